@@ -1,5 +1,6 @@
 """Ways to run a DataFrame well: reuse it, cut its lineage, spread it, or broadcast it safely."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from pledgecast.sources.scratch import scratch_folder
+from pledgecast.sources.files import write_parquet
+from pledgecast.sources.scratch import scratch_folder, short_lived_folder
 
 Result = TypeVar("Result")
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+MIN_ROWS_PER_TASK = 25_000
 _BYTES_PER_FIELD = 16
 
 
@@ -33,30 +36,34 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into shared storage, where it outlives any executor."""
-    spark = table.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return write_parquet(table, f"{scratch_folder(table.sparkSession)}/rows")
+
+
+@contextmanager
+def staged(table: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a large table that is of no use once the block ends."""
+    with short_lived_folder(table.sparkSession) as folder:
+        yield write_parquet(table, f"{folder}/rows")
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Materialize a join side and mark it for broadcast only if its measured size allows.
+    """Measure a join side, and mark it for broadcast only if its size allows.
 
     A larger side comes back unmarked, so the join shuffles and adaptive execution splits the
-    partitions of hot keys. Nested columns are not measured and never broadcast.
+    partitions of hot keys. Measuring reads the side once more: ``materialize`` a costly one first.
+    Nested columns are not measured and never broadcast.
     """
-    stored = materialize(table)
-    fields = stored.schema.fields
+    fields = table.schema.fields
     if not all(isinstance(field.dataType, AtomicType) for field in fields):
-        return stored
+        return table
     text_bytes = [
         F.sum(F.octet_length(field.name))
         for field in fields
         if isinstance(field.dataType, (StringType, BinaryType))
     ]
-    n_rows, *sizes = stored.agg(F.count("*"), *text_bytes).collect()[0]
+    n_rows, *sizes = table.agg(F.count("*"), *text_bytes).collect()[0]
     size = n_rows * len(fields) * _BYTES_PER_FIELD + sum(filter(None, sizes))
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return F.broadcast(table) if size <= max_bytes else table
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -68,6 +75,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def gather(table: DataFrame, n_rows: int) -> DataFrame:
+    """Merge partitions too small to be worth a task, ahead of many short passes over them."""
+    return table.coalesce(max(1, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+
+
 def in_parallel(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], width: int = 4
 ) -> list[Result]:

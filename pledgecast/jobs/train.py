@@ -6,16 +6,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgecast.execution import cached, in_parallel
+from pledgecast.execution import in_parallel, staged
+from pledgecast.ml import tuning
 from pledgecast.ml.features import Featurizer
 from pledgecast.ml.logistic import logistic_regression
-from pledgecast.ml.models import score
+from pledgecast.ml.models import encoded, score
 from pledgecast.ml.store import save_model, save_tuned_model
 from pledgecast.ml.tree import SparseTreeClassifier
-from pledgecast.ml.tuning import TunedModel, best_point, search_tree, tune_logistic
 from pledgecast.operators.evaluation import accuracy, confusion_matrix
 from pledgecast.operators.splitting import TEST_SPLIT, VALIDATION_SPLIT, HashSplit
-from pledgecast.schema import LABEL
 from pledgecast.sources.commits import VersionedFolder
 from pledgecast.sources.files import read_parquet
 
@@ -24,8 +23,11 @@ def train(
     spark: SparkSession,
     clean_path: str,
     model_path: str,
+    *,
     split: HashSplit = TEST_SPLIT,
     folds: HashSplit = VALIDATION_SPLIT,
+    logistic_grid: tuning.LogisticGrid = tuning.LOGISTIC_GRID,
+    tree_grid: tuning.TreeGrid = tuning.TREE_GRID,
 ) -> DataFrame:
     """Fit a logistic model and a tree, plain and tuned, and compare them on the same test rows.
 
@@ -34,57 +36,60 @@ def train(
     error of all four are stored beside them as ``evaluation``, and returned.
     """
     training, test = split.split(read_parquet(spark, clean_path))
-
-    def tuned_logistic() -> dict[str, PipelineModel]:
-        tuned = tune_logistic(training, folds=folds)
-        save_tuned_model(spark, tuned, f"{model_path}/logistic_tuned")
-        return {"logistic_tuned": tuned.model}
-
-    first, others = in_parallel(
-        spark, [tuned_logistic, partial(_full_vocabulary_models, training, folds, model_path)]
+    tree_results, logistic_tuned, features, n_train = in_parallel(
+        spark,
+        [
+            partial(tuning.search_tree, training, tree_grid, folds),
+            partial(tuning.tune_logistic, training, logistic_grid, folds),
+            partial(Featurizer().fit, training),
+            training.count,
+        ],
     )
-    report = _evaluate(dict(sorted((first | others).items())), training.count(), test)
-    stored = VersionedFolder(spark, f"{model_path}/evaluation").publish(report.write.parquet)
-    return read_parquet(spark, stored)
-
-
-def _full_vocabulary_models(
-    training: DataFrame, folds: HashSplit, model_path: str
-) -> dict[str, PipelineModel]:
-    """Fit the three models that keep every term, on one encoding of the training rows."""
-    spark = training.sparkSession
-    features = Featurizer().fit(training)
-    with cached(features.transform(training).select("features", LABEL)) as examples:
-
-        def logistic() -> PipelineModel:
-            return PipelineModel([features, logistic_regression().fit(examples)])
-
-        def tree() -> PipelineModel:
-            model = PipelineModel([features, SparseTreeClassifier().fit(examples)])
-            save_model(spark, model, f"{model_path}/tree")
-            return model
 
-        def tree_tuned() -> PipelineModel:
-            results = search_tree(training, folds=folds)
-            best = best_point(results)
-            classifier = SparseTreeClassifier(maxDepth=best.max_depth, maxBins=best.max_bins)
-            model = PipelineModel([features, classifier.fit(examples)])
-            save_tuned_model(spark, TunedModel(model, results), f"{model_path}/tree_tuned")
-            return model
-
-        fits = {"logistic": logistic, "tree": tree, "tree_tuned": tree_tuned}
-        return dict(zip(fits, in_parallel(spark, fits.values()), strict=True))
+    # The other three models keep every term, so they share one encoding of the training rows.
+    best = tuning.best_point(tree_results)
+    classifiers = [
+        logistic_regression(),
+        SparseTreeClassifier(),
+        SparseTreeClassifier(maxDepth=best.max_depth, maxBins=best.max_bins),
+    ]
+    with encoded(training, features) as examples:
+        fitted = in_parallel(spark, [partial(each.fit, examples) for each in classifiers])
+    logistic, tree, best_tree = [PipelineModel([features, classifier]) for classifier in fitted]
+
+    tree_tuned = tuning.TunedModel(best_tree, tree_results)
+    models = {
+        "logistic": logistic,
+        "logistic_tuned": logistic_tuned.model,
+        "tree": tree,
+        "tree_tuned": best_tree,
+    }
+    report, *_ = in_parallel(
+        spark,
+        [
+            partial(_publish_evaluation, models, n_train, test, f"{model_path}/evaluation"),
+            partial(save_tuned_model, spark, logistic_tuned, f"{model_path}/logistic_tuned"),
+            partial(save_model, spark, tree, f"{model_path}/tree"),
+            partial(save_tuned_model, spark, tree_tuned, f"{model_path}/tree_tuned"),
+        ],
+    )
+    return report
 
 
-def _evaluate(models: dict[str, PipelineModel], n_train: int, test: DataFrame) -> DataFrame:
-    reports = [
-        accuracy(confusion_matrix(score(model, test))).select(
-            F.lit(name).alias("model"),
-            F.lit(n_train).cast("bigint").alias("n_train"),
-            F.col("n_rows").alias("n_test"),
-            *("n_positive", "tp", "fp", "fn", "tn", "accuracy"),
-            F.col("error_rate").alias("test_error"),
-        )
-        for name, model in models.items()
-    ]
-    return reduce(DataFrame.union, reports)
+def _publish_evaluation(
+    models: dict[str, PipelineModel], n_train: int, test: DataFrame, path: str
+) -> DataFrame:
+    spark = test.sparkSession
+    with staged(test) as test_rows:
+        reports = [
+            accuracy(confusion_matrix(score(model, test_rows))).select(
+                F.lit(name).alias("model"),
+                F.lit(n_train).cast("bigint").alias("n_train"),
+                F.col("n_rows").alias("n_test"),
+                *("n_positive", "tp", "fp", "fn", "tn", "accuracy"),
+                F.col("error_rate").alias("test_error"),
+            )
+            for name, model in models.items()
+        ]
+        report = reduce(DataFrame.union, reports)
+        return read_parquet(spark, VersionedFolder(spark, path).publish(report.write.parquet))

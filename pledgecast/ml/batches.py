@@ -1,5 +1,6 @@
 """A task's batch of ML vectors as flat NumPy arrays, for vectorised work inside Arrow UDFs."""
 
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -9,6 +10,7 @@ import pyarrow.compute as pc
 
 _INDEX_BITS = 32
 _SPARSE = 0
+_SEPARATORS_TO_SPACES = re.sub(rb"\W", b" ", bytes(range(256)))
 
 
 class SparseRows:
@@ -66,6 +68,16 @@ class SparseRows:
         return keys, np.append(self.values, 0.0)
 
 
+def split_ascii_words(texts: pa.StringArray) -> pa.ListArray:
+    """The pieces between runs of characters other than ASCII letters, digits and underscores."""
+    validity, offsets, characters = texts.buffers()
+    spaced = pa.py_buffer(characters.to_pybytes().translate(_SEPARATORS_TO_SPACES))
+    buffers = [validity, offsets, spaced]
+    return pc.ascii_split_whitespace(
+        pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
+    )
+
+
 def flatten(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     """The row of each element of a list column, and the elements."""
     return pc.list_parent_indices(lists).to_numpy(), lists.flatten()

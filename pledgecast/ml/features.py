@@ -7,6 +7,7 @@ stage, and ships a description of every feature with every task.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,23 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgecast.execution import in_parallel, materialize
-from pledgecast.functions.text import ENGLISH_TERMS, TermRule
-from pledgecast.ml.batches import SparseRows, flatten
+from pledgecast.execution import in_parallel, staged
+from pledgecast.functions.text import ASCII_SEPARATORS, ENGLISH_TERMS, TermRule
+from pledgecast.ml.batches import SparseRows, flatten, split_ascii_words
 from pledgecast.ml.persistence import TableBackedModel
-from pledgecast.operators.categories import index_categories
-from pledgecast.operators.terms import VOCABULARY_SIZE, select_vocabulary, term_statistics, with_idf
+from pledgecast.operators.terms import (
+    VOCABULARY_SIZE,
+    piece_statistics,
+    select_vocabulary,
+    with_idf,
+)
 from pledgecast.schema import CATEGORY_FEATURES, FEATURE_PREFIXES, NUMERIC_FEATURES, TEXT
 
 # A model goes to every executor whole. Beyond these bounds fitting fails; nothing is cut to fit.
 MAX_CATEGORIES = 1_000_000
 MAX_LAYOUT_BYTES = 256 * 1024 * 1024
 
+_TAG = "ROW "
 _LAYOUT_SCHEMA = pa.schema({"source": pa.string(), "value": pa.string(), "scale": pa.float64()})
 
 
@@ -77,43 +83,43 @@ class Featurizer(Estimator, _FeatureParams, DefaultParamsReadable, DefaultParams
         self._set(**params)
 
     def fit_cut_offs(self, training: DataFrame, min_dfs: Sequence[int]) -> list["FeatureModel"]:
-        """One model per ``minDF``, for the price of a single pass over the texts."""
-        spark = training.sparkSession
-        statistics, n_documents, others = in_parallel(
-            spark,
-            [
-                lambda: self._common_terms(training, min(min_dfs)),
-                training.count,
-                lambda: self._numbers_and_categories(training),
-            ],
-        )
+        """One model per ``minDF``, all from a single scan of ``training``.
+
+        Categories and rows are counted along with the terms, as extra pieces of each document.
+        Their tags are in upper case, which no piece of a lower-cased text can be.
+        """
+        rule, categorical = self.term_rule, self.getOrDefault("categoryCols")
+        tagged = [F.concat(F.lit(f"{_TAG}{name}="), name) for name in categorical]
+        pieces = F.concat(rule.pieces(TEXT), F.array(F.lit(_TAG), *tagged))
+        is_tagged = F.col("term").startswith(_TAG)
+        counted = piece_statistics(training, pieces, lambda piece: is_tagged | rule.is_term(piece))
 
-        def fit(min_df: int) -> FeatureModel:
-            vocabulary = select_vocabulary(statistics, min_df, self.getOrDefault("vocabSize"))
-            terms = with_idf(vocabulary, n_documents).toArrow().sort_by("term_index")
-            layout = pa.concat_tables([_layout([TEXT] * len(terms), terms["term"], terms["idf"]), others])
-            return self._copyValues(FeatureModel(layout), {self.minDF: min_df})
+        with staged(counted.where(is_tagged | (F.col("n_docs") >= min(min_dfs)))) as counts:
+            n_rows, others = self._rows_and_other_features(counts.where(is_tagged))
+            statistics, size = counts.where(~is_tagged), self.getOrDefault("vocabSize")
 
-        return in_parallel(spark, [lambda min_df=min_df: fit(min_df) for min_df in min_dfs])
+            def fit(min_df: int) -> FeatureModel:
+                weights = with_idf(select_vocabulary(statistics, min_df, size), n_rows)
+                terms = weights.select("term_index", "term", "idf").toArrow().sort_by("term_index")
+                layout = pa.concat_tables([_layout(TEXT, terms["term"], terms["idf"]), *others])
+                return self._copyValues(FeatureModel(layout), {self.minDF: min_df})
+
+            return in_parallel(training.sparkSession, [partial(fit, min_df) for min_df in min_dfs])
 
     def _fit(self, dataset: DataFrame) -> "FeatureModel":
         return self.fit_cut_offs(dataset, [self.getOrDefault("minDF")])[0]
 
-    def _common_terms(self, training: DataFrame, min_df: int) -> DataFrame:
-        statistics = term_statistics(training, self.term_rule)
-        return materialize(statistics.where(F.col("n_docs") >= min_df))
-
-    def _numbers_and_categories(self, training: DataFrame) -> pa.Table:
-        numeric, categorical = self.getOrDefault("numericCols"), self.getOrDefault("categoryCols")
-        parts = [_layout(numeric, [None] * len(numeric), np.ones(len(numeric)))]
-        if categorical:
-            index = index_categories(training, categorical).limit(MAX_CATEGORIES + 1).toArrow()
-            if len(index) > MAX_CATEGORIES:
-                raise ValueError(f"{categorical} hold over {MAX_CATEGORIES} values: not categories")
-            for column in categorical:
-                known = index.filter(pc.field("column_name") == column).sort_by("category_index")
-                parts.append(_layout(known["column_name"], known["category"], np.ones(len(known))))
-        return pa.concat_tables(parts)
+    def _rows_and_other_features(self, tagged: DataFrame) -> tuple[int, list[pa.Table]]:
+        counts = tagged.limit(MAX_CATEGORIES + 2).toArrow()
+        if len(counts) > MAX_CATEGORIES + 1:
+            raise ValueError(f"the category columns hold more than {MAX_CATEGORIES} values")
+        tags = counts.sort_by([("n_docs", "descending"), ("term", "ascending")])["term"]
+        layouts = [_layout(name, [None]) for name in self.getOrDefault("numericCols")]
+        for name in self.getOrDefault("categoryCols"):
+            prefix = f"{_TAG}{name}="
+            own = tags.filter(pc.starts_with(tags, prefix))
+            layouts.append(_layout(name, pc.utf8_slice_codeunits(own, len(prefix))))
+        return sum(counts.filter(pc.field("term") == _TAG)["n_docs"].to_pylist()), layouts
 
 
 class FeatureModel(Model, _FeatureParams, TableBackedModel):
@@ -167,35 +173,40 @@ class FeatureModel(Model, _FeatureParams, TableBackedModel):
             pa.table({"feature": self.names, "feature_index": indices, **columns})
         )
 
-    def vector(self, dataset: DataFrame) -> Column:
-        """The feature vector as an expression over the columns of ``dataset``."""
+    def vector(self, spark: SparkSession) -> Column:
+        """The feature vector as an expression over the columns of a clean table."""
         if self.table.nbytes > MAX_LAYOUT_BYTES:
             raise ValueError("the vocabulary is too large to broadcast; lower vocabSize")
-        shared = dataset.sparkSession.sparkContext.broadcast(self.table.select(["value", "scale"]))
-        spans, size = self.spans, self.n_features
+        shared = spark.sparkContext.broadcast(self.table.select(["value", "scale"]))
+        spans, size, rule = self.spans, self.n_features, self.term_rule
+        # Whole texts cross into Python at a fraction of the cost of their pieces.
+        split_in_task = rule.separators == ASCII_SEPARATORS
 
-        def encode(*columns: pa.Array) -> pa.Array:
+        def encode(texts: pa.Array, *others: pa.Array) -> pa.Array:
             known, scales = shared.value.columns
+            columns = (split_ascii_words(texts) if split_in_task else texts, *others)
             parts = [
                 _entries(source, column, span.start, known[span.start : span.stop])
                 for (source, span), column in zip(spans.items(), columns, strict=True)
             ]
-            rows = SparseRows.from_entries(len(columns[0]), parts)
+            rows = SparseRows.from_entries(len(texts), parts)
             return rows.scaled(scales.to_numpy()).to_vectors(size)
 
         return F.arrow_udf(encode, VectorUDT())(
-            self.term_rule.pieces(TEXT),
+            F.lower(TEXT) if split_in_task else rule.pieces(TEXT),
             *[F.col(name).cast("double") for name in self.getOrDefault("numericCols")],
-            *self.getOrDefault("categoryCols"),
+            *[F.col(name).cast("string") for name in self.getOrDefault("categoryCols")],
         )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         name, length = self.getOutputCol(), {"ml_attr": {"num_attrs": self.n_features}}
-        return dataset.drop(name).select("*", self.vector(dataset).alias(name, metadata=length))
+        vector = self.vector(dataset.sparkSession).alias(name, metadata=length)
+        return dataset.drop(name).select("*", vector)
 
 
-def _layout(sources, values, scales) -> pa.Table:
-    return pa.table([sources, values, scales], schema=_LAYOUT_SCHEMA)
+def _layout(source: str, values: Sequence, scales: Sequence | None = None) -> pa.Table:
+    scales = np.ones(len(values)) if scales is None else scales
+    return pa.table([pa.repeat(source, len(values)), values, scales], schema=_LAYOUT_SCHEMA)
 
 
 def _entries(

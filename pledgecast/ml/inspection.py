@@ -101,10 +101,10 @@ def explain_scores(model: PipelineModel, campaigns: DataFrame, keep: list[str])
         return pa.StructArray.from_arrays(list(sums), effects)
 
     by_source = F.arrow_udf(add_up, ", ".join(f"`{name}` double" for name in effects))
-    intercept = F.lit(regression.intercept)
+    vector, intercept = features.vector(campaigns.sparkSession), F.lit(regression.intercept)
     margin = sum(map(F.col, effects), intercept)
     return (
-        campaigns.select(*keep, by_source(features.vector(campaigns)).alias("effects"))
+        campaigns.select(*keep, by_source(vector).alias("effects"))
         .select(*keep, "effects.*")
         .select(
             *keep,

@@ -1,11 +1,14 @@
 """Fitting and applying a campaign model: a ``PipelineModel`` of features and a classifier."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgecast.execution import cached
+from pledgecast.execution import gather, staged
 from pledgecast.functions.vectors import dense_element
 from pledgecast.ml.features import FeatureModel, Featurizer
 from pledgecast.ml.logistic import (
@@ -17,9 +20,21 @@ from pledgecast.ml.tree import SparseTreeClassifier
 from pledgecast.schema import LABEL, SUCCEEDED
 
 
-def fit_classifier(training: DataFrame, features: FeatureModel, classifier: Estimator) -> PipelineModel:
+@contextmanager
+def encoded(training: DataFrame, features: FeatureModel) -> Iterator[DataFrame]:
+    """The vectors and labels of ``training``, stored for the many passes that a solver makes."""
+    with staged(features.transform(training).select("features", LABEL)) as examples:
+        n_rows = examples.count()
+        if n_rows == 0:
+            raise ValueError("there are no rows to learn from")
+        yield gather(examples, n_rows)
+
+
+def fit_classifier(
+    training: DataFrame, features: FeatureModel, classifier: Estimator
+) -> PipelineModel:
     """Fit any ``pyspark.ml`` classifier behind fitted features, encoding each row once."""
-    with cached(features.transform(training).select("features", LABEL)) as examples:
+    with encoded(training, features) as examples:
         return PipelineModel([features, classifier.fit(examples)])
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pledgecast.execution import cached
 from pledgecast.functions.vectors import vector_size
-from pledgecast.ml.batches import SparseRows, flatten, nest, run_starts
+from pledgecast.ml.batches import SparseRows, run_starts
 from pledgecast.ml.tree.binning import find_cuts
 from pledgecast.ml.tree.histograms import Cuts, Level, merge
 from pledgecast.ml.tree.nodes import ROOT, Node, Tree
@@ -26,6 +26,7 @@ from pledgecast.ml.tree.nodes import ROOT, Node, Tree
 MAX_DEPTH = 30
 _MAX_CELLS_PER_SHARD = 32_000_000
 
+_BLOCK_SCHEMA = "labels binary, lengths binary, cuts binary"
 _PARTIAL_SCHEMA = "shard int, cells binary, counts binary"
 _SPLIT_SCHEMA = "leaf bigint, cut bigint, gain double, n_rows bigint, n_succeeded bigint"
 
@@ -44,18 +45,20 @@ class GrowthLimits:
 
 
 def grow_trees(examples: DataFrame, bin_counts: Sequence[int], limits: GrowthLimits) -> list[Tree]:
-    """One tree for each of ``bin_counts``, from rows of ``features`` and a 0/1 ``label``."""
+    """One tree for each of ``bin_counts``, from rows of ``features`` and a 0/1 ``label``.
+
+    ``examples`` is read three times and should be a stored or cached table.
+    """
     if min(bin_counts) < 2:
         raise ValueError("a feature needs at least 2 bins to be split")
-    with cached(examples):
-        root, n_features = _root(examples)
-        trees = [Tree([root]) for _ in bin_counts]
-        cuts = find_cuts(examples, root.n_rows, n_features, bin_counts)
-        if len(cuts.feature):
-            shared = examples.sparkSession.sparkContext.broadcast(vars(cuts))
-            with cached(_locate_entries(examples, shared)) as located:
-                _grow(trees, located, shared, limits)
-            shared.unpersist()
+    root, n_features = _root(examples)
+    trees = [Tree([root]) for _ in bin_counts]
+    cuts = find_cuts(examples, root.n_rows, n_features, bin_counts)
+    if len(cuts.feature):
+        shared = examples.sparkSession.sparkContext.broadcast(vars(cuts))
+        with cached(_locate_entries(examples, shared)) as located:
+            _grow(trees, located, shared, limits)
+        shared.unpersist()
     return trees
 
 
@@ -72,14 +75,17 @@ def _root(examples: DataFrame) -> tuple[Node, int]:
 
 
 def _locate_entries(examples: DataFrame, shared: Broadcast) -> DataFrame:
-    """Replace each vector by one cut number per entry, which is all that the levels read."""
+    """Blocks of rows with one cut number per entry, which is all that the levels read."""
 
-    def locate(vectors: pa.Array) -> pa.Array:
-        rows, cut = Cuts(**shared.value).locate(SparseRows.from_vectors(vectors))
-        return nest(len(vectors), rows, cut.astype(np.int32))
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cuts = Cuts(**shared.value)
+        for batch in batches:
+            rows, cut = cuts.locate(SparseRows.from_vectors(batch["features"]))
+            labels, lengths = batch["label"].to_numpy(), np.bincount(rows, minlength=len(batch))
+            block = [[part.astype(np.int32).tobytes()] for part in (labels, lengths, cut)]
+            yield pa.record_batch(block, ["labels", "lengths", "cuts"])
 
-    located = F.arrow_udf(locate, "array<int>")("features")
-    return examples.select(F.col("label").cast("tinyint"), located.alias("cuts"))
+    return examples.mapInArrow(locate, _BLOCK_SCHEMA)
 
 
 def _grow(trees: list[Tree], located: DataFrame, shared: Broadcast, limits: GrowthLimits) -> None:
@@ -121,22 +127,18 @@ def _best_splits(located: DataFrame, shared: Broadcast, level: Level) -> list[Ro
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = Cuts(**shared.value)
-
-        def count_batch(batch: pa.RecordBatch):
-            rows, cut = flatten(batch["cuts"])
-            return level.count(cuts, batch["label"].to_numpy(), rows, cut.to_numpy())
-
-        cells, counts = merge(map(count_batch, batches))
+        cells, counts = merge(level.count(cuts, *block) for block in _unpack(batches, np.int32))
         if len(cells):
             yield _pack(cells // level.shard_width(cuts), cells, counts)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histogram = merge(partial for batch in batches for partial in _unpack(batch))
+        histogram = merge(_unpack(batches, np.int64))
         yield pa.record_batch(level.best_splits(Cuts(**shared.value), histogram))
 
     candidates = (
         located.mapInArrow(count, _PARTIAL_SCHEMA)
         .repartitionById(level.n_shards, "shard")
+        .drop("shard")
         .mapInArrow(search, _SPLIT_SCHEMA)
     )
     winner = F.expr("max_by(struct(*), struct(gain, -cut))").alias("winner")
@@ -162,6 +164,8 @@ def _pack(shards: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.Recor
     )
 
 
-def _unpack(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for cells, counts in zip(batch["cells"], batch["counts"], strict=True):
-        yield np.frombuffer(cells.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), np.int64)
+def _unpack(batches: Iterator[pa.RecordBatch], dtype: type) -> Iterator[list[np.ndarray]]:
+    """The binary fields of each row, as arrays."""
+    for batch in batches:
+        for fields in zip(*batch.columns, strict=True):
+            yield [np.frombuffer(field.as_buffer(), dtype) for field in fields]

@@ -82,8 +82,11 @@ class Level:
     n_shards: int
     min_rows: int
 
-    def count(self, cuts: Cuts, labels: np.ndarray, rows: np.ndarray, cut: np.ndarray) -> Histogram:
-        """The histogram of one batch of located entries."""
+    def count(
+        self, cuts: Cuts, labels: np.ndarray, lengths: np.ndarray, cut: np.ndarray
+    ) -> Histogram:
+        """The histogram of a block of rows, each with a label and so many located entries."""
+        rows = np.repeat(np.arange(len(labels)), lengths)
         batch = cuts.stand_ins(len(labels), rows, cut)
         shard_and_label = batch.indices % self.n_shards * self.shard_width(cuts) + labels[rows]
         cells = []

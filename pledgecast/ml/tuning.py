@@ -4,7 +4,6 @@ Everything, features included, is learned on the ``fit`` fold and judged by accu
 ``validation`` fold. The winner is then fitted again on all training rows.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -15,12 +14,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pledgecast.execution import cached, in_parallel
+from pledgecast.execution import gather, in_parallel, staged
 from pledgecast.ml.batches import SparseRows, nest
 from pledgecast.ml.features import Featurizer
 from pledgecast.ml.journal import SearchJournal
 from pledgecast.ml.logistic import logistic_regression
-from pledgecast.ml.models import fit_logistic, fit_tree
+from pledgecast.ml.models import encoded, fit_logistic, fit_tree
 from pledgecast.ml.tree import GrowthLimits, Tree, grow_trees
 from pledgecast.operators.splitting import VALIDATION_SPLIT, HashSplit
 from pledgecast.schema import LABEL
@@ -28,12 +27,6 @@ from pledgecast.sources.records import from_records
 
 METRIC = "accuracy"
 
-# The default grids: 12 logistic models and 77 trees.
-MIN_DFS = (55, 75, 95)
-PENALTIES = (1e-7, 1e-5, 1e-3, 0.1)
-MAX_DEPTHS = tuple(range(1, 12))
-MAX_BINS = (2, 10, 20, 40, 60, 80, 100)
-
 _LOGISTIC_RESULTS = (
     "grid_no int, min_df int, penalty double, n_terms int, n_fit bigint, n_validation bigint, "
     "accuracy double, is_best boolean, run_no int"
@@ -44,6 +37,31 @@ _TREE_RESULTS = (
 )
 
 
+@dataclass(frozen=True)
+class LogisticGrid:
+    """Every vocabulary cut-off with every penalty."""
+
+    min_dfs: tuple[int, ...] = (55, 75, 95)
+    penalties: tuple[float, ...] = (1e-7, 1e-5, 1e-3, 0.1)
+
+    @property
+    def points(self) -> list[dict]:
+        """The settings in grid order, in which the cut-off varies fastest."""
+        pairs = product(self.penalties, self.min_dfs)
+        return [{"min_df": min_df, "penalty": float(penalty)} for penalty, min_df in pairs]
+
+
+@dataclass(frozen=True)
+class TreeGrid:
+    """Every depth with every bin count."""
+
+    max_depths: tuple[int, ...] = tuple(range(1, 12))
+    max_bins: tuple[int, ...] = (2, 10, 20, 40, 60, 80, 100)
+
+
+LOGISTIC_GRID, TREE_GRID = LogisticGrid(), TreeGrid()
+
+
 @dataclass(frozen=True)
 class TunedModel:
     """The refitted winner of a search, and one row of ``results`` per grid point."""
@@ -63,30 +81,38 @@ def best_point(results: DataFrame) -> Row:
     return best
 
 
-def tune_logistic(training: DataFrame, **search_options) -> TunedModel:
+def tune_logistic(
+    training: DataFrame,
+    grid: LogisticGrid = LOGISTIC_GRID,
+    folds: HashSplit = VALIDATION_SPLIT,
+    *,
+    journal_path: str | None = None,
+) -> TunedModel:
     """Run ``search_logistic`` and refit its winner."""
-    results = search_logistic(training, **search_options)
+    results = search_logistic(training, grid, folds, journal_path=journal_path)
     best = best_point(results)
     return TunedModel(fit_logistic(training, best.min_df, best.penalty), results)
 
 
-def tune_tree(training: DataFrame, min_df: int = 1, **search_options) -> TunedModel:
+def tune_tree(
+    training: DataFrame, grid: TreeGrid = TREE_GRID, folds: HashSplit = VALIDATION_SPLIT
+) -> TunedModel:
     """Run ``search_tree`` and refit its winner."""
-    results = search_tree(training, min_df=min_df, **search_options)
+    results = search_tree(training, grid, folds)
     best = best_point(results)
-    return TunedModel(fit_tree(training, best.max_depth, best.max_bins, min_df), results)
+    return TunedModel(fit_tree(training, best.max_depth, best.max_bins), results)
 
 
 def search_logistic(
     training: DataFrame,
-    min_dfs: Sequence[int] = MIN_DFS,
-    penalties: Sequence[float] = PENALTIES,
+    grid: LogisticGrid = LOGISTIC_GRID,
     folds: HashSplit = VALIDATION_SPLIT,
+    *,
     journal_path: str | None = None,
     budget: int | None = None,
     parallelism: int = 6,
 ) -> DataFrame:
-    """Try every vocabulary cut-off with every penalty; the first of equally good points wins.
+    """The accuracy of every point of ``grid``; the first of equally good points wins.
 
     With a ``journal_path`` each point is stored as it finishes, and a later call fits only those
     still missing. A ``budget`` ends this call after that many fits, for clusters that are rented
@@ -95,47 +121,36 @@ def search_logistic(
     spark = training.sparkSession
     sizes = _fold_sizes(training, folds)
     journal = SearchJournal(spark, journal_path, identity=sizes.asDict())
-    grid = [
-        {"min_df": min_df, "penalty": float(penalty)}
-        for penalty, min_df in product(penalties, min_dfs)
-    ]
-    waiting = [point for point in grid if journal.result(point) is None][:budget]
+    waiting = [point for point in grid.points if journal.result(point) is None][:budget]
     if waiting:
         _fit_logistic_points(training, folds, waiting, journal, parallelism)
     results = [
         {"grid_no": grid_no, **point, **sizes.asDict(), **result}
-        for grid_no, point in enumerate(grid, start=1)
+        for grid_no, point in enumerate(grid.points, start=1)
         if (result := journal.result(point))
     ]
     return from_records(spark, _mark_best(results), _LOGISTIC_RESULTS)
 
 
 def search_tree(
-    training: DataFrame,
-    max_depths: Sequence[int] = MAX_DEPTHS,
-    max_bins: Sequence[int] = MAX_BINS,
-    folds: HashSplit = VALIDATION_SPLIT,
-    min_df: int = 1,
+    training: DataFrame, grid: TreeGrid = TREE_GRID, folds: HashSplit = VALIDATION_SPLIT
 ) -> DataFrame:
-    """Try every depth with every bin count; the simplest of equally good trees wins.
+    """The accuracy of every point of ``grid``; the simplest of equally good trees wins.
 
     A shallow tree is the top of a deeper one, so only the deepest is grown for each bin count, and
     these grow together. The 77 default points cost 11 passes over the fit fold and one over the
     validation fold.
     """
     fit_rows, validation_rows = folds.split(training)
-    features = Featurizer(minDF=min_df).fit(fit_rows)
-
-    def examples(rows: DataFrame) -> DataFrame:
-        return features.transform(rows).select("features", F.col(LABEL).alias("label"))
-
-    max_bins = sorted(max_bins)
-    trees = grow_trees(examples(fit_rows), max_bins, GrowthLimits(max(max_depths)))
-    arrivals = _count_arrivals(examples(validation_rows), trees)
+    features = Featurizer().fit(fit_rows)
+    max_bins, limits = sorted(grid.max_bins), GrowthLimits(max(grid.max_depths))
+    with encoded(fit_rows, features) as examples:
+        trees = grow_trees(examples.withColumnRenamed(LABEL, "label"), max_bins, limits)
+    arrivals = _count_arrivals(features.transform(validation_rows), trees)
     results = [
         {"max_depth": depth, "max_bins": n_bins, "n_features": features.n_features}
         | _judge_tree(tree, depth, arrived)
-        for depth in sorted(max_depths)
+        for depth in sorted(grid.max_depths)
         for n_bins, tree, arrived in zip(max_bins, trees, arrivals, strict=True)
     ]
     return from_records(training.sparkSession, _mark_best(results), _TREE_RESULTS)
@@ -158,22 +173,26 @@ def _fit_logistic_points(
     training: DataFrame, folds: HashSplit, points: list[dict], journal: SearchJournal, width: int
 ) -> None:
     """Fit and record ``points``. The texts are read twice, however many points there are."""
+    spark = training.sparkSession
+    fit_rows, validation_rows = folds.split(training)
     min_dfs = sorted({point["min_df"] for point in points})
-    fitted = Featurizer().fit_cut_offs(folds.split(training)[0], min_dfs)
-    features = dict(zip(min_dfs, fitted, strict=True))
-    vectors = [model.vector(training).alias(f"df_{min_df}") for min_df, model in features.items()]
+    features = dict(zip(min_dfs, Featurizer().fit_cut_offs(fit_rows, min_dfs), strict=True))
+    vectors = [model.vector(spark).alias(f"df_{min_df}") for min_df, model in features.items()]
 
-    with cached(training.select(LABEL, folds.learns().alias("in_fit"), *vectors)) as encoded:
+    with (
+        staged(fit_rows.select(LABEL, *vectors)) as stored,
+        staged(validation_rows.select(LABEL, *vectors)) as held_out,
+    ):
+        examples = gather(stored, stored.count())
 
         def fit(point: dict) -> None:
-            examples = encoded.withColumnRenamed(f"df_{point['min_df']}", "features")
-            model = logistic_regression(point["penalty"]).fit(examples.where("in_fit"))
-            hit = (F.col("prediction") == F.col(LABEL)).cast("int")
-            [[accuracy]] = model.transform(examples.where("not in_fit")).agg(F.avg(hit)).collect()
+            own = F.col(f"df_{point['min_df']}").alias("features")
+            model = logistic_regression(point["penalty"]).fit(examples.select(LABEL, own))
+            scored = model.transform(held_out.select(LABEL, own))
+            [[accuracy]] = scored.selectExpr(f"avg(int(prediction = {LABEL}))").collect()
             journal.record(point, {"n_terms": features[point["min_df"]].n_terms, METRIC: accuracy})
 
-        encoded.count()
-        in_parallel(training.sparkSession, [partial(fit, point) for point in points], width)
+        in_parallel(spark, [partial(fit, point) for point in points], width)
 
 
 def _count_arrivals(examples: DataFrame, trees: list[Tree]) -> list[list[Row]]:
@@ -188,8 +207,8 @@ def _count_arrivals(examples: DataFrame, trees: list[Tree]) -> list[list[Row]]:
         return nest(batch.n_rows, rows, np.column_stack(leaves).ravel())
 
     leaves = F.posexplode(F.arrow_udf(find_leaves, "array<int>")("features"))
-    reached = examples.select("label", leaves.alias("tree_no", "node_id"))
-    counts = reached.groupBy("tree_no", "node_id", "label").agg(F.count("*").alias("n")).collect()
+    reached = examples.select(LABEL, leaves.alias("tree_no", "node_id"))
+    counts = reached.groupBy("tree_no", "node_id", LABEL).agg(F.count("*").alias("n")).collect()
     return [[row for row in counts if row.tree_no == number] for number in range(len(trees))]
 
 

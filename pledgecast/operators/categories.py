@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgecast.execution import broadcast_if_small
+from pledgecast.execution import broadcast_if_small, materialize
 from pledgecast.operators.profiling import value_counts
 from pledgecast.operators.ranking import most_frequent_first, number_rows
 from pledgecast.schema import CATEGORY_FEATURES
@@ -19,8 +19,9 @@ def category_counts(table: DataFrame, columns: Sequence[str] = CATEGORY_FEATURES
 
 def index_categories(table: DataFrame, columns: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
     """Number each column's values from 0, most frequent first and ties by value."""
+    counts = materialize(category_counts(table, columns))
     order = most_frequent_first("n_rows", "category")
-    numbered = number_rows(category_counts(table, columns), ["column_name"], order, "category_index")
+    numbered = number_rows(counts, ["column_name"], order, "category_index")
     return numbered.select("column_name", "category", "category_index", "n_rows")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgecast.execution import broadcast_if_small
+from pledgecast.execution import broadcast_if_small, materialize
 from pledgecast.operators.ranking import top_rows_per_group
 from pledgecast.schema import KEY
 
@@ -23,6 +23,7 @@ def upsert_campaigns(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     Only the updated keys meet the stored table, which is not shuffled while they fit a broadcast.
     """
-    updated_keys = broadcast_if_small(snapshots.select(KEY).distinct())
-    untouched = stored.join(updated_keys, KEY, "left_anti")
-    return untouched.unionByName(newest_snapshots(snapshots).select(*stored.columns))
+    as_stored = [F.col(name).cast(data_type) for name, data_type in stored.dtypes]
+    updates = materialize(newest_snapshots(snapshots).select(*as_stored))
+    untouched = stored.join(broadcast_if_small(updates.select(KEY)), KEY, "left_anti")
+    return untouched.unionByName(updates)

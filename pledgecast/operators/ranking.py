@@ -31,13 +31,13 @@ def top_rows_per_group(
         place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
         best = table.withColumn("place", place).where(F.col("place") <= k)
     else:
-        numbered = number_rows(table, by, order, "place", limit=k)
+        numbered = number_rows(materialize(table), by, order, "place", limit=k)
         best = numbered.withColumn("place", F.col("place") + 1)
     return best.select(*by, "place", *[name for name in table.columns if name not in by])
 
 
 def number_rows(
-    table: DataFrame,
+    stored: DataFrame,
     by: Sequence[str],
     order: Sequence[Column],
     name: str,
@@ -46,10 +46,9 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of every group from 0 in ``order``, keeping the first ``limit`` if given.
 
-    The table is stored and counted first. A small one is numbered by a plain window, a large one
-    range by range.
+    The table is counted first, so it should be a stored one. If it is small it is numbered by a
+    plain window, and otherwise range by range.
     """
-    stored = materialize(table)
     if stored.count() <= max_rows_per_sort:
         number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1
         numbered = stored.withColumn(name, number)

@@ -68,7 +68,8 @@ def approx_frequent_words(lines: DataFrame, column: str = "line", share: float =
         F.count("*").alias("n_words"),
         F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
     )
-    merged = lanes.agg(
+    # Grouping by a constant gives no row for no input, where combining nothing would fail.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.sum("n_words").alias("n_words"),
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
     )

@@ -4,7 +4,8 @@ Every row of the input is one document, whether or not its key repeats. Whatever
 document is worked out inside its row, so documents need no identifier and are never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,34 +42,41 @@ def distinct_terms(
     return documents.select(*keep, pieces).where(rule.is_term(F.col("term")))
 
 
-def term_statistics(
-    documents: DataFrame, rule: TermRule = ENGLISH_TERMS, by: Sequence[str] = ()
+def piece_statistics(
+    documents: DataFrame, pieces: Column, counts: Callable[[Column], Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Every term's ``occurrences`` and the number of documents that hold it, in one shuffle.
+    """The ``term_statistics`` of any array of ``pieces``, for each piece that ``counts``.
 
     A document emits all its pieces and then each distinct piece once more. The first stretch adds
     to the occurrences and the second to the documents.
     """
-    split = documents.select(*by, rule.pieces(TEXT).alias("pieces"))
-    emitted = split.select(
+    emitted = documents.select(*by, pieces.alias("pieces")).select(
         *by,
         F.size("pieces").alias("n_pieces"),
         F.posexplode(F.concat("pieces", F.array_distinct("pieces"))).alias("position", "term"),
     )
     in_text = F.col("position") < F.col("n_pieces")
     return (
-        emitted.where(rule.is_term(F.col("term")))
+        emitted.where(counts(F.col("term")))
         .groupBy(*by, "term")
         .agg(F.count_if(in_text).alias("occurrences"), F.count_if(~in_text).alias("n_docs"))
     )
 
 
+def term_statistics(
+    documents: DataFrame, rule: TermRule = ENGLISH_TERMS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Every term's ``occurrences`` and the number of documents that hold it, in one shuffle."""
+    return piece_statistics(documents, rule.pieces(TEXT), rule.is_term, by)
+
+
 def select_vocabulary(
     statistics: DataFrame, min_df: int = 1, size: int = VOCABULARY_SIZE, by: Sequence[str] = ()
 ) -> DataFrame:
     """Of the terms in at least ``min_df`` documents, the ``size`` most used, with a ``term_index``.
 
-    Ties go by term, so the indices do not depend on how the data is partitioned.
+    Ties go by term, so the indices do not depend on how the data is partitioned. ``statistics``
+    is read more than once and should be a stored table.
     """
     common = statistics.where(F.col("n_docs") >= min_df)
     order = most_frequent_first("occurrences", "term")
@@ -84,7 +92,7 @@ def fit_vocabulary(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Learn one vocabulary, or one for each group."""
-    return select_vocabulary(term_statistics(documents, rule, by), min_df, size, by)
+    return select_vocabulary(materialize(term_statistics(documents, rule, by)), min_df, size, by)
 
 
 def with_idf(terms: DataFrame, n_documents: Column | int) -> DataFrame:
@@ -106,7 +114,7 @@ def count_terms(
     documents: DataFrame, vocabulary: DataFrame, keep: Sequence[str], rule: TermRule = ENGLISH_TERMS
 ) -> DataFrame:
     """One row per document and known term: its ``occurrences`` there and its vocabulary entry."""
-    known = broadcast_if_small(vocabulary.drop("occurrences", "n_docs"))
+    known = broadcast_if_small(materialize(vocabulary.drop("occurrences", "n_docs")))
     return _count_pieces(documents, keep, rule).join(known, "term")
 
 
@@ -218,13 +226,12 @@ def vocabulary_coverage(
 
 def _memberships(statistics: DataFrame, bits: dict[int, int], size: int) -> DataFrame:
     """Each term of any of the vocabularies, with the ``bits`` of those that it belongs to."""
-    first, *others = [
+    vocabularies = [
         select_vocabulary(statistics, min_df, size).select("term", F.lit(1 << bit).alias("bits"))
         for min_df, bit in bits.items()
     ]
-    for other in others:
-        first = first.union(other)
-    return broadcast_if_small(first.groupBy("term").agg(F.bit_or("bits").alias("bits")))
+    members = reduce(DataFrame.union, vocabularies).groupBy("term")
+    return broadcast_if_small(materialize(members.agg(F.bit_or("bits").alias("bits"))))
 
 
 def _count_pieces(documents: DataFrame, keep: Sequence[str], rule: TermRule) -> DataFrame:

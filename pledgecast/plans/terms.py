@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgecast.execution import spread
 from pledgecast.functions.text import MULTILINGUAL_TERMS
 from pledgecast.ml.logistic import STANDARD_MIN_DF
-from pledgecast.ml.tuning import MIN_DFS
+from pledgecast.ml.tuning import LOGISTIC_GRID
 from pledgecast.operators import terms
 from pledgecast.plans import inputs
 from pledgecast.schema import KEY
@@ -70,4 +70,4 @@ def vocabulary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each vocabulary cut-off of the logistic search costs in coverage of unseen text."""
     training, test = inputs.training_and_test(spark, data_dir)
-    return terms.vocabulary_coverage(training, test, (1, *MIN_DFS))
+    return terms.vocabulary_coverage(training, test, (1, *LOGISTIC_GRID.min_dfs))

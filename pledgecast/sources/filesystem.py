@@ -1,5 +1,7 @@
 """File operations on any storage that the session can reach, through Hadoop's FileSystem API."""
 
+import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -28,12 +30,21 @@ class FileSystem:
         if not self._files.mkdirs(self._path(path)):
             raise OSError(f"cannot create {path}")
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self.make_folder(path)
-        self._files.deleteOnExit(self._path(path))
+    def make_temporary_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """Create a folder under a new name, to be removed when the application ends.
+
+        Returns its path and a function that removes it sooner. Nothing else is ever removed.
+        """
+        name = f"{parent}/pledgecast-{uuid.uuid4().hex}"
+        folder = self._path(name)
+        self.make_folder(name)
+        self._files.deleteOnExit(folder)
+
+        def remove() -> None:
+            self._files.delete(folder, True)
+            self._files.cancelDeleteOnExit(folder)
+
+        return name, remove
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small file, failing if it exists."""

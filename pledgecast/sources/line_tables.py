@@ -6,17 +6,24 @@ pieces, so that no task has to write or read it whole.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pledgecast.execution import broadcast_if_small
+from pledgecast.execution import broadcast_if_small, materialize
 from pledgecast.schema import EXPORT_COLUMNS
 
 LINES_PER_PIECE = 100_000
 HEADER_LINE_NO = 1
 
-# monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
-_ROW_IN_PARTITION = (1 << 33) - 1
+# Only the CSV writer puts a header on every file. It writes lines unchanged once each of its
+# special characters is set to a carriage return, which no line holds.
+_VERBATIM = {
+    **dict.fromkeys(("sep", "quote", "escape", "comment"), "\r"),
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": "0",
+}
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -29,11 +36,15 @@ def restore_text(lines: DataFrame, path: str) -> None:
     lines.select("line").write.text(path)
 
 
-def restore_csv(lines: DataFrame, path: str, columns: Sequence[str] = EXPORT_COLUMNS) -> None:
-    """Write one-line records as CSV files, one per task, each with a header. Nothing shuffles."""
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
-    text = _without_headers(lines).select(_under_header(opens_file, columns))
-    text.write.option("maxRecordsPerFile", 0).text(path)
+def restore_csv(
+    lines: DataFrame,
+    path: str,
+    columns: Sequence[str] = EXPORT_COLUMNS,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Write one-line records as CSV files, each with a header, without a shuffle."""
+    records = record_lines(lines).select(*partition_by, F.col("line").alias(",".join(columns)))
+    records.write.options(**_VERBATIM).partitionBy(*partition_by).csv(path, header=True)
 
 
 def restore_multiline_csv(
@@ -43,31 +54,18 @@ def restore_multiline_csv(
     lines_per_piece: int = LINES_PER_PIECE,
 ) -> None:
     """Write RFC 4180 files in line order, in pieces that begin and end between records."""
-    body = with_pieces(lines, lines_per_piece)
-    spills = broadcast_if_small(_records_spilling_over(body))
+    body = _without_headers(lines).withColumn("piece", F.expr(f"line_no div {lines_per_piece:d}"))
+    spills = broadcast_if_small(materialize(_records_spilling_over(body)))
     owner = F.when(F.col("line_no") <= F.col("last_spilled_line"), F.col("opened_in"))
-    aligned = body.join(spills, ["file_id", "piece"], "left").withColumn(
-        "piece", F.coalesce(owner, F.col("piece"))
-    )
-    write_csv_pieces(aligned, path, ["file_id", "piece"], columns)
-
-
-def with_pieces(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
-    """Drop the headers and number each file's stretches of ``lines_per_piece`` as ``piece``."""
-    return _without_headers(lines).withColumn("piece", F.expr(f"line_no div {lines_per_piece:d}"))
-
-
-def write_csv_pieces(
-    lines: DataFrame, path: str, piece_key: Sequence[str], columns: Sequence[str] = EXPORT_COLUMNS
-) -> None:
-    """Write one CSV file, with a header and in line order, for each value of ``piece_key``."""
-    opens_file = F.row_number().over(Window.partitionBy(*piece_key).orderBy("line_no")) == 1
+    opens_file = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
     (
-        lines.select(*piece_key, "line_no", _under_header(opens_file, columns))
-        .sortWithinPartitions(*piece_key, "line_no")
-        .drop("line_no")
+        body.join(spills, ["file_id", "piece"], "left")
+        .withColumn("piece", F.concat_ws("_", "file_id", F.coalesce(owner, F.col("piece"))))
+        .withColumn("line", F.concat_ws("\n", F.when(opens_file, ",".join(columns)), "line"))
+        .sortWithinPartitions("piece", "line_no")
+        .select("piece", "line")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*piece_key)
+        .partitionBy("piece")
         .text(path)
     )
 
@@ -76,11 +74,6 @@ def _without_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != HEADER_LINE_NO)
 
 
-def _under_header(opens_file: Column, columns: Sequence[str]) -> Column:
-    header = F.when(opens_file, ",".join(columns))
-    return F.concat_ws("\n", header, "line").alias("line")
-
-
 def _records_spilling_over(body: DataFrame) -> DataFrame:
     """The pieces that begin inside a quoted field: where that record ends and where it began.
 
@@ -88,11 +81,10 @@ def _records_spilling_over(body: DataFrame) -> DataFrame:
     in a file's earlier pieces tells whether one is open. The window sees one row per piece.
     """
     toggles = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1
+    first_toggle = F.min(F.when(toggles, F.col("line_no")))
     pieces = body.groupBy("file_id", "piece").agg(
         F.count_if(toggles).alias("n_toggles"),
-        F.coalesce(F.min(F.when(toggles, F.col("line_no"))), F.max("line_no")).alias(
-            "last_spilled_line"
-        ),
+        F.coalesce(first_toggle, F.max("line_no")).alias("last_spilled_line"),
     )
     in_file = Window.partitionBy("file_id").orderBy("piece")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,7 +1,8 @@
 """Working space that every executor can reach."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make an empty folder in shared storage that lasts until the application ends."""
-    path = f"{shared_folder(spark)}/pledgecast-{uuid.uuid4().hex}"
-    FileSystem(spark, path).make_temporary_folder(path)
+    parent = shared_folder(spark)
+    path, _ = FileSystem(spark, parent).make_temporary_folder(parent)
     return path
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """Make an empty folder in shared storage that lasts until the block ends."""
+    parent = shared_folder(spark)
+    path, remove = FileSystem(spark, parent).make_temporary_folder(parent)
+    try:
+        yield path
+    finally:
+        remove()

@@ -1,6 +1,7 @@
 """Streams of files that land in a folder, and replays of stored tables through such a folder."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from pledgecast.schema import CSV_SCHEMA
 from pledgecast.sources.files import csv_options
 from pledgecast.sources.filesystem import FileSystem
-from pledgecast.sources.line_tables import with_pieces, write_csv_pieces
+from pledgecast.sources.line_tables import restore_csv
 from pledgecast.sources.scratch import scratch_folder
 from pledgecast.streaming.tables import StreamedTable
 
@@ -18,8 +19,6 @@ from pledgecast.streaming.tables import StreamedTable
 # cluster and a failure costs little.
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
-N_DELIVERIES = 3
-
 
 def parquet_arrivals(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """The rows of the Parquet files that land under ``folder``."""
@@ -36,30 +35,32 @@ def text_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return _reader(spark).text(folder).toDF("line")
 
 
-def replay(history: DataFrame, target: StreamedTable, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+def replay(history: DataFrame, target: StreamedTable, n_deliveries: int = 3) -> DataFrame:
     """Backfill ``target`` from stored rows through its streaming code, and return the result.
 
     The rows are dealt out over several deliveries with no regard to time. The stream is started
     for each delivery and stopped after it, as a scheduler would run it.
     """
-    dealt = history.withColumn("delivery", F.monotonically_increasing_id() % n_deliveries)
     return _deliver(
-        dealt.write.partitionBy("delivery").parquet,
-        lambda folder: parquet_arrivals(history.sparkSession, folder, history.schema),
+        _dealt(history, n_deliveries).write.partitionBy("delivery").parquet,
+        partial(parquet_arrivals, history.sparkSession, schema=history.schema),
         target,
     )
 
 
-def replay_csv(lines: DataFrame, target: StreamedTable, n_deliveries: int = N_DELIVERIES) -> DataFrame:
+def replay_csv(lines: DataFrame, target: StreamedTable, n_deliveries: int = 3) -> DataFrame:
     """Like ``replay``, for archived CSV lines, which arrive as CSV files again."""
-    dealt = with_pieces(lines).withColumn("delivery", F.pmod("line_no", F.lit(n_deliveries)))
     return _deliver(
-        lambda folder: write_csv_pieces(dealt, folder, ["delivery", "file_id", "piece"]),
-        lambda folder: csv_arrivals(lines.sparkSession, folder),
+        partial(restore_csv, _dealt(lines, n_deliveries), partition_by=["delivery"]),
+        partial(csv_arrivals, lines.sparkSession),
         target,
     )
 
 
+def _dealt(rows: DataFrame, n_deliveries: int) -> DataFrame:
+    return rows.withColumn("delivery", F.monotonically_increasing_id() % n_deliveries)
+
+
 def _reader(spark: SparkSession) -> DataStreamReader:
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)

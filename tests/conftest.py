@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from pledgecast.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +38,11 @@ def data_root() -> Path:
 def data_dir(data_root) -> str:
     """Tables that are large enough for models to learn from."""
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """Small tables full of nulls, junk, copies and repeated keys."""
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(spark, folder)
+    return folder

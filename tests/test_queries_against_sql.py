@@ -108,5 +108,7 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_query_matches_its_statement(spark, request, tables, query):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
