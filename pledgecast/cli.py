@@ -11,6 +11,7 @@ from pledgecast.jobs.merge import CampaignTable
 from pledgecast.jobs.preprocess import preprocess
 from pledgecast.jobs.train import train
 from pledgecast.jobs.word_count import word_count
+from pledgecast.ml.export import export_model
 from pledgecast.ml.store import load_model
 from pledgecast.ml.tuning import search_logistic
 from pledgecast.operators.cleaning import DEFAULT_RULES, CleaningRules
@@ -22,7 +23,7 @@ from pledgecast.sources.files import DIALECTS, read_parquet, write_parquet
 from pledgecast.streaming import arrivals, campaigns, scoring, text
 from pledgecast.streaming.tables import StreamedTable
 
-Command = Callable[[SparkSession, Namespace], DataFrame]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 _STREAMED_TABLES = {
     "clean-exports": campaigns.CleanExports,
@@ -50,7 +51,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             if getattr(args, option) is None:
                 parser.error(f"stream {args.kind} needs --{option}")
     spark = SparkSession.getActiveSession() or build_session(f"pledgecast {args.command}")
-    args.run(spark, args).show(args.show, truncate=40)
+    result = args.run(spark, args)
+    if result is not None:
+        result.show(args.show, truncate=40)
 
 
 def _preprocess(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -61,7 +64,8 @@ def _preprocess(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, tune, evaluate and save the models."""
-    split, folds = replace(TEST_SPLIT, seed=args.seed), replace(VALIDATION_SPLIT, seed=args.seed + 1)
+    split = replace(TEST_SPLIT, seed=args.seed)
+    folds = replace(VALIDATION_SPLIT, seed=args.seed + 1)
     return train(spark, args.clean, args.models, split=split, folds=folds)
 
 
@@ -76,6 +80,11 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     return score_campaigns(spark, args.model, args.live, args.output, _rules(args))
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write a saved model as a pipeline that any Spark job can load without this package."""
+    export_model(load_model(spark, args.model)).save(args.output)
+
+
 def _csv_to_scores(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean, train and score in one run, which resumes if it was stopped."""
     return csv_to_scores(spark, args.csv, args.live, args.work, rules=_rules(args))
@@ -164,6 +173,7 @@ def _parser() -> ArgumentParser:
     own.add_argument("--budget", type=int, help="stop after fitting this many points")
 
     command("score", _score, "model", "live", "output", cleans=True)
+    command("export", _export, "model", "output")
     command("csv-to-scores", _csv_to_scores, "csv", "live", "work", cleans=True)
 
     own = command("word-count", _word_count, "text")

@@ -67,17 +67,22 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan ahead of heavy per-row work.
+    """Give every core a share of a Parquet scan ahead of heavy per-row work.
 
-    Only a scan with fewer splits than cores is shuffled, so a large table never is.
+    Only a table that would leave half the cores idle is shuffled, so a large one never is, and
+    neither is one so small that it makes a single split. Where there are few splits, those that
+    hold rows are counted, as a row group cannot be divided and may leave its neighbours empty.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    busy = n_splits = scan.rdd.getNumPartitions()
+    if cores / 2 < n_splits <= 4 * cores:
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if n_splits > 1 and busy <= cores / 2 else scan
 
 
-def gather(table: DataFrame, n_rows: int) -> DataFrame:
+def gather(stored: DataFrame) -> DataFrame:
     """Merge partitions too small to be worth a task, ahead of many short passes over them."""
-    return table.coalesce(max(1, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+    return stored.coalesce(max(1, math.ceil(stored.count() / MIN_ROWS_PER_TASK)))
 
 
 def in_parallel(

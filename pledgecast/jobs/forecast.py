@@ -15,7 +15,9 @@ from pledgecast.sources.commits import CommitFolder, fingerprint
 from pledgecast.sources.files import read_parquet, write_parquet
 
 
-def forecast(model: PipelineModel, live: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def forecast(
+    model: PipelineModel, live: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Clean raw running campaigns and give each its chance of success and a prediction."""
     return score(model, prepare_campaigns(live, rules)).select(KEY, "probability", "prediction")
 

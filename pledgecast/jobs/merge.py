@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_campaigns
-from pledgecast.operators.merging import upsert_campaigns
+from pledgecast.operators.merging import newest_snapshots, replace_campaigns
 from pledgecast.sources.commits import VersionedFolder
 from pledgecast.sources.files import read_parquet
 
@@ -12,27 +12,47 @@ from pledgecast.sources.files import read_parquet
 class CampaignTable:
     """Clean campaigns under ``path``, each with the ``snapshot_id`` that last changed it, if any.
 
-    Every change is a new version, so readers keep a whole table while a merge runs or if it fails.
+    The table is a full copy and the campaigns updated since. A merge rewrites only the updates,
+    until they outgrow ``max_update_share`` of the full copy and the two are joined into a new one.
+    Either is published whole, so readers keep a complete table while a merge runs or if it fails.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_update_share: float = 0.25):
         self._spark = spark
-        self._versions = VersionedFolder(spark, path)
+        self._copies = VersionedFolder(spark, path)
+        self._max_update_share = max_update_share
 
     def exists(self) -> bool:
         """Whether any version has been stored."""
-        return bool(self._versions.history())
+        return bool(self._copies.history())
 
     def read(self) -> DataFrame:
-        """The current version."""
-        return read_parquet(self._spark, self._versions.current())
+        """The current rows."""
+        full, updates = self._open()
+        if not updates.history():
+            return full
+        return replace_campaigns(full, read_parquet(self._spark, updates.current(), full.schema))
 
     def store(self, clean: DataFrame) -> None:
-        """Make a clean export the current version."""
-        unmerged = clean.withColumn("snapshot_id", F.lit(None).cast("bigint"))
-        self._versions.publish(unmerged.write.parquet)
+        """Replace the whole table by a clean export."""
+        self._publish_copy(clean.withColumn("snapshot_id", F.lit(None).cast("bigint")))
 
     def merge(self, feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
         """Upsert each campaign's newest labelled snapshot. Doing so twice changes nothing."""
-        merged = upsert_campaigns(self.read(), clean_campaigns(feed, rules))
-        self._versions.publish(merged.write.parquet)
+        full, updates = self._open()
+        as_stored = [F.col(name).cast(data_type) for name, data_type in full.dtypes]
+        changed = newest_snapshots(clean_campaigns(feed, rules)).select(*as_stored)
+        if updates.history():
+            earlier = read_parquet(self._spark, updates.current(), full.schema)
+            changed = replace_campaigns(earlier, changed)
+        stored = read_parquet(self._spark, updates.publish(changed.write.parquet), full.schema)
+        if stored.count() > self._max_update_share * full.count():
+            self._publish_copy(replace_campaigns(full, stored))
+
+    def _publish_copy(self, rows: DataFrame) -> None:
+        self._copies.publish(lambda folder: rows.write.parquet(f"{folder}/rows"))
+
+    def _open(self) -> tuple[DataFrame, VersionedFolder]:
+        folder = self._copies.current()
+        full = read_parquet(self._spark, f"{folder}/rows")
+        return full, VersionedFolder(self._spark, f"{folder}/updates")

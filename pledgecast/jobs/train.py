@@ -10,7 +10,7 @@ from pledgecast.execution import in_parallel, staged
 from pledgecast.ml import tuning
 from pledgecast.ml.features import Featurizer
 from pledgecast.ml.logistic import logistic_regression
-from pledgecast.ml.models import encoded, score
+from pledgecast.ml.models import encoded, fit_encoded, score
 from pledgecast.ml.store import save_model, save_tuned_model
 from pledgecast.ml.tree import SparseTreeClassifier
 from pledgecast.operators.evaluation import accuracy, confusion_matrix
@@ -54,8 +54,8 @@ def train(
         SparseTreeClassifier(maxDepth=best.max_depth, maxBins=best.max_bins),
     ]
     with encoded(training, features) as examples:
-        fitted = in_parallel(spark, [partial(each.fit, examples) for each in classifiers])
-    logistic, tree, best_tree = [PipelineModel([features, classifier]) for classifier in fitted]
+        fits = [partial(fit_encoded, examples, features, classifier) for classifier in classifiers]
+        logistic, tree, best_tree = in_parallel(spark, fits)
 
     tree_tuned = tuning.TunedModel(best_tree, tree_results)
     models = {

@@ -1,12 +1,14 @@
 """Two rules of thumb that a trained model has to beat to be worth running."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgecast.ml.logistic import SUCCESS_THRESHOLD
 from pledgecast.operators.profiling import value_counts
 from pledgecast.schema import LABEL
 
+BASELINES = ("majority", "country_rate")
+
 
 def baseline_confusion(split: DataFrame, threshold: float = SUCCESS_THRESHOLD) -> DataFrame:
     """The confusion matrix of each baseline on each ``subset`` of a clean, split table.
@@ -18,7 +20,7 @@ def baseline_confusion(split: DataFrame, threshold: float = SUCCESS_THRESHOLD) -
     """
     training_rows = F.when(F.col("subset") == "train", F.col("n_rows"))
 
-    def rate_exceeds(limit: float, *group: str):
+    def rate_exceeds(limit: float, *group: str) -> Column:
         window = Window.partitionBy(*group)
         succeeded = F.sum(training_rows * F.col(LABEL)).over(window)
         rate = F.try_divide(succeeded, F.sum(training_rows).over(window))
@@ -31,7 +33,7 @@ def baseline_confusion(split: DataFrame, threshold: float = SUCCESS_THRESHOLD) -
         .groupBy("subset", LABEL, "country_rate")
         .agg(n_rows)
         .withColumn("majority", rate_exceeds(0.5))
-        .unpivot(["subset", LABEL, "n_rows"], ["majority", "country_rate"], "baseline", "prediction")
+        .unpivot(["subset", LABEL, "n_rows"], BASELINES, "baseline", "prediction")
         .groupBy("baseline", "subset", LABEL, "prediction")
         .agg(n_rows)
     )

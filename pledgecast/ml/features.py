@@ -47,7 +47,9 @@ class _FeatureParams(HasOutputCol):
         Params._dummy(), "separators", "pattern between tokens", TypeConverters.toString
     )
     stopWords = Param(Params._dummy(), "stopWords", "tokens to ignore", TypeConverters.toListString)
-    minTokenLength = Param(Params._dummy(), "minTokenLength", "shortest token", TypeConverters.toInt)
+    minTokenLength = Param(
+        Params._dummy(), "minTokenLength", "shortest token to keep", TypeConverters.toInt
+    )
     numericCols = Param(
         Params._dummy(), "numericCols", "columns taken as they are", TypeConverters.toListString
     )

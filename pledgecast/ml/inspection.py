@@ -8,7 +8,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgecast.execution import broadcast_if_small
 from pledgecast.functions.vectors import vector_entries
 from pledgecast.ml.batches import SparseRows
 from pledgecast.ml.features import FeatureModel
@@ -25,7 +24,8 @@ _EFFECT_NAMES = {
 def feature_entries(features: FeatureModel, campaigns: DataFrame, keep: list[str]) -> DataFrame:
     """The vectors in long form: one row per campaign and non-zero feature."""
     entries = features.transform(campaigns).select(*keep, F.inline(vector_entries("features")))
-    names = broadcast_if_small(features.describe(campaigns.sparkSession))
+    # The names are as large as the model, whose size the transform above has checked.
+    names = F.broadcast(features.describe(campaigns.sparkSession))
     n_features = F.lit(features.n_features).alias("n_features")
     return entries.join(names, "feature_index").select(
         *keep, "feature_index", "feature", "feature_value", n_features

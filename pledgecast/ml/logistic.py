@@ -13,6 +13,9 @@ STANDARD_PENALTY = 1e-7
 
 _NO_ITERATION_LIMIT = 2**31 - 1
 
+# With a gradient any smaller, a step changes the objective by less than a double can show.
+_TIGHTEST_TOLERANCE = 1e-7
+
 
 def logistic_regression(
     penalty: float = 0.0,
@@ -38,4 +41,4 @@ def converged_logistic_regression(penalty: float = 0.1) -> LogisticRegression:
     """
     if penalty <= 0:
         raise ValueError("without a positive penalty the optimum may not exist")
-    return logistic_regression(penalty, _NO_ITERATION_LIMIT, tolerance=1e-8)
+    return logistic_regression(penalty, _NO_ITERATION_LIMIT, _TIGHTEST_TOLERANCE)

@@ -1,10 +1,9 @@
 """Fitting and applying a campaign model: a ``PipelineModel`` of features and a classifier."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,22 +19,28 @@ from pledgecast.ml.tree import SparseTreeClassifier
 from pledgecast.schema import LABEL, SUCCEEDED
 
 
-@contextmanager
-def encoded(training: DataFrame, features: FeatureModel) -> Iterator[DataFrame]:
+def encoded(training: DataFrame, features: FeatureModel) -> AbstractContextManager[DataFrame]:
     """The vectors and labels of ``training``, stored for the many passes that a solver makes."""
-    with staged(features.transform(training).select("features", LABEL)) as examples:
-        n_rows = examples.count()
-        if n_rows == 0:
-            raise ValueError("there are no rows to learn from")
-        yield gather(examples, n_rows)
+    return staged(features.transform(training).select("features", LABEL))
+
+
+def fit_encoded(
+    examples: DataFrame, features: FeatureModel, classifier: Estimator
+) -> PipelineModel:
+    """Fit any ``pyspark.ml`` classifier on ``encoded`` rows."""
+    if examples.select(LABEL).isEmpty():
+        raise ValueError("there are no rows to learn from")
+    if isinstance(classifier, LogisticRegression):
+        examples = gather(examples)
+    return PipelineModel([features, classifier.fit(examples)])
 
 
 def fit_classifier(
     training: DataFrame, features: FeatureModel, classifier: Estimator
 ) -> PipelineModel:
-    """Fit any ``pyspark.ml`` classifier behind fitted features, encoding each row once."""
+    """Fit a classifier behind fitted features, encoding each row once."""
     with encoded(training, features) as examples:
-        return PipelineModel([features, classifier.fit(examples)])
+        return fit_encoded(examples, features, classifier)
 
 
 def fit_model(training: DataFrame, classifier: Estimator, min_df: int = 1) -> PipelineModel:

@@ -1,8 +1,13 @@
 """Lets this package's fitted stages be saved and loaded inside a ``PipelineModel``."""
 
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 
+from pledgecast.execution import in_parallel
+
 _ROW_NO = "row_no"
 
 
@@ -23,10 +28,10 @@ class TableBackedModel(MLReadable, MLWritable):
 
 class _TableWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        table = self.instance.table
-        numbered = table.append_column(_ROW_NO, pa.array(range(len(table)), pa.int32()))
-        self.sparkSession.createDataFrame(numbered).write.parquet(f"{path}/data")
+        spark, table = self.sparkSession, self.instance.table
+        numbered = table.append_column(_ROW_NO, [np.arange(len(table))])
+        write_table = partial(spark.createDataFrame(numbered).write.parquet, f"{path}/data")
+        in_parallel(spark, [partial(super().saveImpl, path), write_table])
 
 
 class _TableReader(DefaultParamsReader):

@@ -13,6 +13,9 @@ from pledgecast.ml.tree.histograms import Cuts
 # rows that one feature sends to a window, and does so without a sample or an order of arrival.
 _GRADES_PER_FACTOR_E = 1024
 
+# Cuts go to every executor, so fitting fails beyond this many. A full vocabulary has about 300,000.
+MAX_CUTS = 8_000_000
+
 
 def find_cuts(vectors: DataFrame, n_rows: int, n_features: int, bin_counts: Sequence[int]) -> Cuts:
     """For each of ``bin_counts``, the cuts that divide every feature into at most that many bins.
@@ -32,7 +35,9 @@ def find_cuts(vectors: DataFrame, n_rows: int, n_features: int, bin_counts: Sequ
     )
     chosen = [_is_cut(n_bins).alias(f"tree_{number}") for number, n_bins in enumerate(bin_counts)]
     flagged = gaps.where(F.isnotnull("threshold")).select("feature_index", "threshold", *chosen)
-    table = flagged.where(" or ".join(flagged.columns[2:])).toArrow()
+    table = flagged.where(" or ".join(flagged.columns[2:])).limit(MAX_CUTS + 1).toArrow()
+    if len(table) > MAX_CUTS:
+        raise ValueError(f"the features have over {MAX_CUTS} cuts; use fewer features or bins")
 
     ordered = table.sort_by([("feature_index", "ascending"), ("threshold", "ascending")])
     feature, threshold, *allowed = [column.to_numpy() for column in ordered.columns]
@@ -42,6 +47,7 @@ def find_cuts(vectors: DataFrame, n_rows: int, n_features: int, bin_counts: Sequ
 
 def _grades(vectors: DataFrame, n_rows: int, n_features: int) -> DataFrame:
     """The count and range of every feature's values per grade, its implicit zeros included."""
+    spark = vectors.sparkSession
     value, zero = F.col("feature_value"), F.lit(0.0)
     grade = F.floor(F.log(F.abs(value)) * _GRADES_PER_FACTOR_E)
     stored = (
@@ -51,18 +57,18 @@ def _grades(vectors: DataFrame, n_rows: int, n_features: int) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
         .select("feature_index", "n", "lowest", "highest")
     )
-    zeros = vectors.sparkSession.range(n_features).select(
-        F.col("id").cast("int"), F.lit(None), zero, zero
-    )
+    zeros = spark.range(n_features).select(F.col("id").cast("int"), F.lit(None), zero, zero)
     n_zeros = n_rows - F.sum("n").over(Window.partitionBy("feature_index"))
-    return stored.union(zeros).withColumn("n", F.coalesce("n", n_zeros)).where("n > 0")
+    # The rows are small but their windows are costly, so they must not be merged into one task.
+    cores = spark.sparkContext.defaultParallelism
+    by_feature = stored.union(zeros).repartition(cores, "feature_index")
+    return by_feature.withColumn("n", F.coalesce("n", n_zeros)).where("n > 0")
 
 
 def _is_cut(n_bins: int) -> Column:
     """Whether a quantile lies between the middles of the two grades that a gap separates."""
-    return F.expr(
-        f"n_grades <= {n_bins:d} or floor(share_above * {n_bins:d}) > floor(share_below * {n_bins:d})"
-    )
+    holds_quantile = f"floor(share_above * {n_bins:d}) > floor(share_below * {n_bins:d})"
+    return F.expr(f"n_grades <= {n_bins:d} or {holds_quantile}")
 
 
 def _nearest_allowed(feature: np.ndarray, threshold: np.ndarray, allowed: np.ndarray) -> np.ndarray:

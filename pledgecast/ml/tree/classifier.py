@@ -70,7 +70,7 @@ class SparseTreeClassifier(Estimator, _TreeParams, DefaultParamsReadable, Defaul
 
     def _fit(self, dataset: DataFrame) -> "SparseTreeModel":
         get = self.getOrDefault
-        examples = dataset.select(self.getFeaturesCol(), self.getLabelCol()).toDF("features", "label")
+        examples = dataset.select(get("featuresCol"), get("labelCol")).toDF("features", "label")
         limits = GrowthLimits(get("maxDepth"), get("minInstancesPerNode"), get("minInfoGain"))
         [tree] = grow_trees(examples, [get("maxBins")], limits)
         table = pa.Table.from_pylist([asdict(node) for node in tree.nodes], _NODE_SCHEMA)

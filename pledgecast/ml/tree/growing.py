@@ -24,6 +24,10 @@ from pledgecast.ml.tree.nodes import ROOT, Node, Tree
 
 # Node ids double with every level and have to fit 32 bits.
 MAX_DEPTH = 30
+
+# A counting task sends its histogram off at the first size. Shards are numerous enough that none
+# could reach the second even if every leaf held every cut. A cell takes 16 bytes.
+_MAX_CELLS_PER_COUNTER = 4_000_000
 _MAX_CELLS_PER_SHARD = 32_000_000
 
 _BLOCK_SCHEMA = "labels binary, lengths binary, cuts binary"
@@ -112,9 +116,10 @@ def _describe_level(
     trees: list[Tree], leaves: list[tuple[Tree, Node]], n_shards: int, min_rows: int
 ) -> Level:
     numbers = {leaf: number for number, leaf in enumerate(leaves)}
+    leaf_no = [np.array([numbers.get((tree, node), -1) for node in tree.nodes]) for tree in trees]
     return Level(
         routes=[tree.routes() for tree in trees],
-        leaf_no=[np.array([numbers.get((tree, node), -1) for node in tree.nodes]) for tree in trees],
+        leaf_no=leaf_no,
         n_rows=np.array([node.n_rows for _, node in leaves]),
         n_succeeded=np.array([node.n_succeeded for _, node in leaves]),
         n_shards=n_shards,
@@ -127,13 +132,13 @@ def _best_splits(located: DataFrame, shared: Broadcast, level: Level) -> list[Ro
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = Cuts(**shared.value)
-        cells, counts = merge(level.count(cuts, *block) for block in _unpack(batches, np.int32))
-        if len(cells):
+        blocks = (level.count(cuts, *block) for block in _unpack(batches, np.int32))
+        for cells, counts in merge(blocks, _MAX_CELLS_PER_COUNTER):
             yield _pack(cells // level.shard_width(cuts), cells, counts)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histogram = merge(_unpack(batches, np.int64))
-        yield pa.record_batch(level.best_splits(Cuts(**shared.value), histogram))
+        for whole_shard in merge(_unpack(batches, np.int64)):
+            yield pa.record_batch(level.best_splits(Cuts(**shared.value), whole_shard))
 
     candidates = (
         located.mapInArrow(count, _PARTIAL_SCHEMA)

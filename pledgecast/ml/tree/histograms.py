@@ -5,7 +5,8 @@ outer sides are ever counted; the other side is the node's total less that count
 proportional to the non-zero entries, however many features there are.
 """
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from pledgecast.ml.batches import SparseRows, run_starts, sum_by_key
 
 Histogram = tuple[np.ndarray, np.ndarray]
 
-_MIN_CELLS_TO_MERGE = 4_000_000
+_MIN_CELLS_TO_MERGE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -124,16 +125,20 @@ class Level:
         return {name: values[best] for name, values in found.items()}
 
 
-def merge(histograms: Iterable[Histogram]) -> Histogram:
-    """Add up histograms as they come, holding about twice the distinct cells at most."""
-    nothing = np.zeros(0, np.int64)
-    held, n_waiting = [(nothing, nothing)], 0
+def merge(histograms: Iterable[Histogram], max_cells: float = math.inf) -> Iterator[Histogram]:
+    """Add up histograms as they come, giving out a sum early whenever it passes ``max_cells``."""
+    nothing = (np.zeros(0, np.int64),) * 2
+    total, waiting, n_waiting = nothing, [], 0
     for histogram in histograms:
-        held.append(histogram)
+        waiting.append(histogram)
         n_waiting += len(histogram[0])
-        if n_waiting > max(len(held[0][0]), _MIN_CELLS_TO_MERGE):
-            held, n_waiting = [_add_up(held)], 0
-    return _add_up(held)
+        if n_waiting > max(len(total[0]), _MIN_CELLS_TO_MERGE):
+            total, waiting, n_waiting = _add_up([total, *waiting]), [], 0
+            if len(total[0]) > max_cells:
+                yield total
+                total = nothing
+    if n_waiting or len(total[0]):
+        yield _add_up([total, *waiting])
 
 
 def _add_up(histograms: list[Histogram]) -> Histogram:

@@ -52,7 +52,9 @@ class Tree:
         """All nodes in id order, which is level by level."""
         return [self._nodes[node_id] for node_id in sorted(self._nodes)]
 
-    def split(self, leaf: Node, feature_index: int, threshold: float, left: tuple[int, int]) -> None:
+    def split(
+        self, leaf: Node, feature_index: int, threshold: float, left: tuple[int, int]
+    ) -> None:
         """Give a leaf two children; ``left`` holds the rows and successes of the first."""
         n_rows, n_succeeded = left
         for node in (

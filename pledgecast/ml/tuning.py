@@ -183,7 +183,7 @@ def _fit_logistic_points(
         staged(fit_rows.select(LABEL, *vectors)) as stored,
         staged(validation_rows.select(LABEL, *vectors)) as held_out,
     ):
-        examples = gather(stored, stored.count())
+        examples = gather(stored)
 
         def fit(point: dict) -> None:
             own = F.col(f"df_{point['min_df']}").alias("features")

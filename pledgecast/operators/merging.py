@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgecast.execution import broadcast_if_small, materialize
+from pledgecast.execution import broadcast_if_small
 from pledgecast.operators.ranking import top_rows_per_group
 from pledgecast.schema import KEY
 
@@ -18,12 +18,10 @@ def newest_snapshots(snapshots: DataFrame) -> DataFrame:
     return top_rows_per_group(snapshots, [KEY], newest_first, 1).drop("place")
 
 
-def upsert_campaigns(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Replace all stored rows of each campaign in ``snapshots`` by its newest snapshot.
+def replace_campaigns(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Replace all stored rows of each campaign in ``updates``, and add those that are new.
 
-    Only the updated keys meet the stored table, which is not shuffled while they fit a broadcast.
+    Only the updated keys meet the stored rows, which are not shuffled while those fit a broadcast.
     """
-    as_stored = [F.col(name).cast(data_type) for name, data_type in stored.dtypes]
-    updates = materialize(newest_snapshots(snapshots).select(*as_stored))
     untouched = stored.join(broadcast_if_small(updates.select(KEY)), KEY, "left_anti")
     return untouched.unionByName(updates)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.operators.ranking import most_frequent_first, top_rows, top_rows_per_group
@@ -84,22 +84,29 @@ def completeness(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def infer_types(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The narrowest type that fits every value of each text column, within each group."""
-    fits = table.select(*by, *[_fitting_types(F.col(name)).alias(name) for name in columns])
-    n_rows = F.count("*")
-    summary = {
-        name: {
-            "column_no": F.lit(column_no),
-            "data_type": F.bit_and(name),
-            "n_rows": n_rows,
-            "n_filled": F.count(name),
-        }
-        for column_no, name in enumerate(columns, start=1)
-    }
-    shared = F.col("data_type")
+    """The narrowest type that fits every value of each text column, within each group.
+
+    The values are stacked before they are tested. Testing them side by side generates a method
+    too long for the JVM to compile.
+    """
+    cells = table.select(*by, F.posexplode(F.array(*columns)).alias("position", "value"))
+    fits = cells.select(
+        *by, "position", F.lit(1).alias("n_rows"), _fitting_types(F.col("value")).alias("types")
+    )
+    if not by:
+        fits = fits.unionByName(_no_cells(table, columns), allowMissingColumns=True)
+    shared = F.bit_and("types")
     narrowest = [F.when(shared.bitwiseAND(bit) > 0, name) for bit, name in _TYPE_NAMES.items()]
-    return aggregate_to_rows(fits, "column_name", summary, by).withColumn(
-        "data_type", F.coalesce(*narrowest, F.lit("string"))
+    return (
+        fits.groupBy(*by, "position")
+        .agg(
+            F.get(F.lit(list(columns)), "position").alias("column_name"),
+            (F.col("position") + 1).alias("column_no"),
+            F.coalesce(*narrowest, F.lit("string")).alias("data_type"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count("types").alias("n_filled"),
+        )
+        .drop("position")
     )
 
 
@@ -132,5 +139,5 @@ def _cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _no_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A zero count for every column, so that an empty table still gets its report."""
-    names = F.explode(F.lit(list(columns))).alias("column_name")
+    names = F.posexplode(F.lit(list(columns))).alias("position", "column_name")
     return table.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("n_rows"))

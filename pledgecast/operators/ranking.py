@@ -69,8 +69,8 @@ def _number_by_ranges(
     ranged = materialize(table.repartitionByRange(*by, *order).withColumn("_range", range_id))
 
     in_group = Window.partitionBy(*[f"_range.{key}" for key in by]).orderBy("_range._range_no")
-    sizes = ranged.groupBy("_range").count()
-    offsets = sizes.select("_range", (F.sum("count").over(in_group) - F.col("count")).alias("_start"))
+    rows_before = F.sum("count").over(in_group) - F.col("count")
+    offsets = ranged.groupBy("_range").count().select("_range", rows_before.alias("_start"))
     if limit is not None:
         offsets = offsets.where(F.col("_start") < limit)
 

@@ -55,7 +55,9 @@ def approx_quantiles(
     return cuts.select("feature", (F.col("position") + 1).alias("cut_no"), "n_values", "cut_value")
 
 
-def approx_frequent_words(lines: DataFrame, column: str = "line", share: float = 0.001) -> DataFrame:
+def approx_frequent_words(
+    lines: DataFrame, column: str = "line", share: float = 0.001
+) -> DataFrame:
     """Every lower-cased word with at least ``share`` of all words, and none below half of it.
 
     A frequent-items sketch that tracks m words miscounts none by more than 3.5 / m of the total,

@@ -14,7 +14,8 @@ _STOP_WORDS = ", ".join(f"'{word}'" for word in ENGLISH_STOP_WORDS)
 def integer(text: str) -> str:
     """The lenient 32-bit reading of a text."""
     whole = f"regexp_replace(split_part(trim({text}, ' '), '.', 1), '^[+-]?$', '0')"
-    return f"(CASE WHEN regexp_full_match({text}, {PLAIN_NUMBER}) THEN try_cast({whole} AS INT) END)"
+    is_number = f"regexp_full_match({text}, {PLAIN_NUMBER})"
+    return f"(CASE WHEN {is_number} THEN try_cast({whole} AS INT) END)"
 
 
 def utc_time(epoch: str) -> str:
@@ -32,10 +33,11 @@ def cells(table: str, columns: tuple[str, ...], expression: str = "{}::VARCHAR")
     return f"({' UNION ALL '.join(parts)})"
 
 
-DAYS = f"date_diff('day', {utc_time(integer('launched_at'))}::DATE, {utc_time(integer('deadline'))}::DATE)::INT"
+_LAUNCH_DATE = f"{utc_time(integer('launched_at'))}::DATE"
+DAYS = f"date_diff('day', {_LAUNCH_DATE}, {utc_time(integer('deadline'))}::DATE)::INT"
 _SECONDS = f"({integer('launched_at')}::BIGINT - {integer('created_at')})"
 HOURS = f"(sign({_SECONDS}) * ((abs({_SECONDS}) * 10 + 18) // 36) / 1000)"
-LAUNCH_MONTH = f"date_trunc('month', {utc_time(integer('launched_at'))})::DATE"
+LAUNCH_MONTH = f"date_trunc('month', {_LAUNCH_DATE})::DATE"
 COUNTRY = "(CASE WHEN country = 'False' THEN currency ELSE country END)"
 CURRENCY = "(CASE WHEN length(currency) = 3 THEN currency END)"
 TEXT = "lower(name || ' ' || description || ' ' || keywords)"

@@ -28,12 +28,14 @@ entries AS (
 
 
 def _indicator(name: str) -> str:
-    known = f"(SELECT list(category ORDER BY category_index) FROM known WHERE column_name = '{name}2')"
     return f"""(
-    SELECT project_id, coalesce(list_position(codes, {name}2) - 1, len(codes))::INT AS {name}_indexed,
+    SELECT project_id,
+           coalesce(list_position(codes, {name}2) - 1, len(codes))::INT AS {name}_indexed,
            array_to_string(list_transform(codes, lambda code: (code = {name}2)::INT), '')
                AS {name}_onehot
-    FROM (SELECT *, {known} AS codes FROM live))"""
+    FROM (SELECT *, (SELECT list(category ORDER BY category_index) FROM known
+                     WHERE column_name = '{name}2') AS codes
+          FROM live))"""
 
 
 CATEGORY_INDEX = f"{WITH_CLEAN} SELECT * FROM {categories('clean')}"

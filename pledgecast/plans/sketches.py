@@ -21,7 +21,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of all text, found without counting every word."""
-    return sketches.approx_frequent_words(inputs.table(spark, data_dir, "text_lines"))
+    return sketches.approx_frequent_words(spread(inputs.table(spark, data_dir, "text_lines")))
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgecast.execution import spread
 from pledgecast.functions import text
 from pledgecast.jobs import word_count as job
 from pledgecast.operators import words
@@ -58,4 +59,4 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.table(spark, data_dir, "text_lines")
+    return spread(inputs.table(spark, data_dir, "text_lines"))

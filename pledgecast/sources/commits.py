@@ -37,12 +37,15 @@ class CommitFolder:
 
     def commit(self, name: str, write: Writer) -> str:
         """Have ``write`` fill a new path, publish that as ``name`` and return it."""
-        attempt = f"{name}.{uuid.uuid4().hex[:12]}"
-        path = f"{self._root}/{attempt}"
+        path = f"{self._root}/{name}.{uuid.uuid4().hex[:12]}"
         write(path)
-        self._files.write_text(f"{self._markers}/{attempt}", "")
+        self._files.write_text(self.marker_of(path), "")
         return path
 
+    def marker_of(self, path: str) -> str:
+        """The file whose existence publishes the output at ``path``."""
+        return f"{self._markers}/{path.rpartition('/')[2]}"
+
     def ensure(self, name: str, write: Writer) -> str:
         """The path of ``name``, which is written first unless an earlier run finished it."""
         return self.committed().get(name) or self.commit(name, write)

@@ -4,13 +4,18 @@ from collections.abc import Mapping
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# A long text that loses its quoting splits at every comma. Spark fails the whole read at a record
+# of more fields than this, and by default already at 20,480.
+_MAX_FIELDS = {"maxColumns": "2000000"}
 
 # One record per line, with backslash as the escape. Files split freely across tasks, but a
 # doubled quote ends the quoting, so a comma after it pushes later values to the right.
-LINE_DIALECT = MappingProxyType({"escape": "\\", "multiLine": "false"})
+LINE_DIALECT = MappingProxyType({"escape": "\\", "multiLine": "false", **_MAX_FIELDS})
 
 # RFC 4180: doubled quotes and quoted line breaks. No value shifts, but one task reads each file.
-STANDARD_DIALECT = MappingProxyType({"escape": '"', "multiLine": "true"})
+STANDARD_DIALECT = MappingProxyType({"escape": '"', "multiLine": "true", **_MAX_FIELDS})
 
 DIALECTS = MappingProxyType({"line": LINE_DIALECT, "standard": STANDARD_DIALECT})
 
@@ -44,7 +49,9 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).toDF("line")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
     """Read a Parquet table. A declared ``schema`` saves the job that would look it up."""
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(path)
@@ -56,4 +63,4 @@ def write_parquet(table: DataFrame, path: str, *, append: bool = False) -> DataF
     An existing ``path`` is an error, and is left as it was, unless ``append`` is set.
     """
     table.write.parquet(path, mode="append" if append else "errorifexists")
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    return read_parquet(table.sparkSession, path, table.schema)

@@ -7,13 +7,14 @@ therefore use no watermark, and each is built so that order and repeats cannot c
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgecast.execution import cached
+from pledgecast.execution import broadcast_if_small, cached
 from pledgecast.functions.codes import is_shifted, repaired_currency
 from pledgecast.functions.numbers import lenient_integer
 from pledgecast.functions.times import utc_date
 from pledgecast.operators.cleaning import clean_campaigns, is_valid_label, prepare_campaigns
 from pledgecast.operators.merging import newest_snapshots
 from pledgecast.schema import KEY, LABEL, TEXT_COLUMNS
+from pledgecast.streaming.repeats import drop_repeats
 from pledgecast.streaming.tables import AppendedTable, CountTable, MergedTable
 
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -85,7 +86,8 @@ class OutcomesByCountry(CountTable):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(newest_snapshots(batch)) as arrived:
             self._counted.absorb(arrived, batch_id)
-            earlier = self._counted.unmerged_before(batch_id).join(arrived, KEY, "left_semi")
+            touched = broadcast_if_small(arrived.select(KEY))
+            earlier = self._counted.unmerged_before(batch_id).join(touched, KEY, "left_semi")
             leaving = newest_snapshots(earlier).withColumn("n_campaigns", F.lit(-1))
             entering = newest_snapshots(earlier.unionByName(arrived))
             moves = entering.withColumn("n_campaigns", F.lit(1)).unionByName(leaving)
@@ -122,7 +124,7 @@ class DailyDefects(CountTable):
             F.isnull(lenient_integer(F.col("goal"))).alias("n_bad_goal"),
             F.greatest(*map(F.isnull, TEXT_COLUMNS)).alias("n_no_text"),
         )
-        return flags.dropDuplicates(["snapshot_id"]).drop("snapshot_id")
+        return drop_repeats(flags).drop("snapshot_id")
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         flags = [name for name in batch.columns if name not in self.keys]

@@ -4,10 +4,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgecast.execution import broadcast_if_small, cached
 from pledgecast.functions.times import utc_date
 from pledgecast.ml.models import score
 from pledgecast.operators.cleaning import clean_campaigns, prepare_campaigns
 from pledgecast.schema import KEY, LABEL
+from pledgecast.streaming.repeats import drop_repeats
 from pledgecast.streaming.tables import AppendedTable, CountTable
 
 
@@ -22,8 +24,7 @@ class SnapshotScores(AppendedTable):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scored = score(self._model, prepare_campaigns(stream))
-        scores = scored.select("snapshot_id", KEY, "probability", "prediction")
-        return scores.dropDuplicates(["snapshot_id"])
+        return drop_repeats(scored.select("snapshot_id", KEY, "probability", "prediction"))
 
 
 class WeeklyAccuracy(CountTable):
@@ -45,17 +46,21 @@ class WeeklyAccuracy(CountTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         week_start = F.trunc(utc_date(F.col("observed_at")), "week").alias("week_start")
         scored = score(self._model, clean_campaigns(stream))
-        outcomes = scored.select("snapshot_id", KEY, week_start, LABEL, "prediction")
-        return outcomes.dropDuplicates(["snapshot_id"])
+        return drop_repeats(scored.select("snapshot_id", KEY, week_start, LABEL, "prediction"))
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        # Both sides are reduced before the join, so no much-watched campaign can skew it.
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         per_campaign = batch.groupBy(KEY, "week_start").agg(
             F.count("*").alias("n_snapshots"),
             F.sum(LABEL).alias("n_positive"),
             F.count_if(F.col("prediction") == F.col(LABEL)).alias("n_correct"),
         )
-        return self.merge(per_campaign.join(self._known.distinct(), KEY, "left_anti").drop(KEY))
+        with cached(per_campaign):
+            super().absorb(per_campaign, batch_id)
+
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        # The history is searched for the batch's campaigns where it lies, rather than shuffled.
+        known = self._known.join(broadcast_if_small(batch.select(KEY)), KEY, "left_semi")
+        return self.merge(batch.join(known.distinct(), KEY, "left_anti").drop(KEY))
 
     def read(self) -> DataFrame:
         return super().read().withColumn("accuracy", F.try_divide("n_correct", "n_snapshots"))

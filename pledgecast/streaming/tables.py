@@ -93,8 +93,12 @@ class MergedTable(StreamedTable):
         return self._read_parts(self.spark, self._live_parts(before=batch_id))
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader will open, for a retention job to remove."""
-        return sorted(set(self._parts.committed().values()) - set(self._live_parts()))
+        """The paths that neither a new reader nor a restart needs, for a retention job."""
+        parts = self._parts.committed()
+        last_batch = max(map(_batch_of, parts), default=0)
+        needed = {*self._live_parts(), *self._live_parts(before=last_batch)}
+        stale = [path for path in parts.values() if path not in needed]
+        return [*map(self._parts.marker_of, stale), *stale]
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of the prepared stream, unless it is stored already."""

@@ -127,14 +127,9 @@ def best_split_worth(matrix: np.ndarray, outcomes: np.ndarray) -> float:
     def impurity(part: np.ndarray) -> float:
         return 2 * part.sum() * (len(part) - part.sum()) / len(part)
 
-    return max(
-        (
-            impurity(outcomes) - impurity(outcomes[values <= cut]) - impurity(outcomes[values > cut])
-            for values in matrix.T
-            for cut in np.unique(values)[:-1]
-        ),
-        default=0.0,
-    )
+    sides = [values <= cut for values in matrix.T for cut in np.unique(values)[:-1]]
+    remaining = [impurity(outcomes[left]) + impurity(outcomes[~left]) for left in sides]
+    return impurity(outcomes) - min(remaining, default=impurity(outcomes))
 
 
 def _by_frequency(values) -> list[str]:

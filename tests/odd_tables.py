@@ -1,4 +1,4 @@
-"""A small data folder of awkward rows. Everything in it, junk included, is made up for the tests."""
+"""A small data folder of awkward rows. All of it, junk included, is made up for the tests."""
 
 import random
 from itertools import cycle
@@ -18,9 +18,10 @@ from tests.support import (
     table,
 )
 
-_NUMBERS = [" 12 ", "12.7", "-12.7", "+7", ".5", ".", "", "1e3", "５", "-1", "0", "2147483648", "\t1"]
+_NUMBERS = [" 12 ", "12.7", "-12.7", "+7", ".5", ".", "", "1e3", "５", "-1", "0", str(2**31), "\t1"]
 _TIMES = ["0", "-86401", "2147483647", "-2147483648", "1600000000000", "2021-03-04", "1600001809"]
-_CODES = [("False", "US"), ("False", "USD"), ("False", None), ("false", "123"), ("", ""), (" US", "US ")]
+_SHIFTED_CODES = [("False", "US"), ("False", "USD"), ("False", None)]
+_CODES = [*_SHIFTED_CODES, ("false", "123"), ("", ""), (" US", "US ")]
 _TEXTS = ["", "the of and", "Café I'll a_b 3D-print", "森 🚀", "a\tb c  d", "echo " * 3000, "ROW "]
 _LABELS = ["1.0", " 1", "0.9", "17", "canceled", ""]
 _WORDS = "album band comic dice film game novel opera print quilt".split()

@@ -57,7 +57,8 @@ def column(spark: SparkSession, field: str, values: Iterable) -> DataFrame:
 def raw_campaigns(spark: SparkSession, *changes: dict) -> DataFrame:
     """One raw campaign per argument: a tidy one with those changes, numbered from 1."""
     records = [
-        {**TIDY_CAMPAIGN, "project_id": number, **change} for number, change in enumerate(changes, 1)
+        {**TIDY_CAMPAIGN, "project_id": number, **change}
+        for number, change in enumerate(changes, 1)
     ]
     return from_records(spark, records, CAMPAIGNS_SCHEMA)
 

@@ -86,7 +86,8 @@ def test_columns_that_are_already_numbers_are_cast_and_filled(spark):
 
 
 def test_rules_adapt_cleaning_to_another_export(spark):
-    raw = raw_campaigns(spark, {"goal": None, "launched_at": "1420068600", "deadline": "1420072200"})
+    over_utc_midnight = {"launched_at": "1420068600", "deadline": "1420072200"}
+    raw = raw_campaigns(spark, {"goal": None, **over_utc_midnight})
     other = raw.withColumnRenamed("description", "desc").selectExpr("*", "'kept' as extra")
     rules = CleaningRules(("name", "desc"), time_zone="Europe/Paris", missing_number=-9)
     clean = cleaning.clean_campaigns(other, rules)
@@ -108,8 +109,11 @@ def test_the_newest_snapshot_goes_by_observation_and_then_by_id(spark):
     assert rows(newest_snapshots(snapshots), "project_id", "snapshot_id") == [(1, 3), (2, 5)]
 
 
-def test_merging_is_repeatable_and_a_failed_merge_changes_nothing(spark, tmp_path):
-    stored = CampaignTable(spark, str(tmp_path))
+@pytest.mark.parametrize("max_update_share", [0, 10], ids=["rewriting", "keeping updates apart"])
+def test_merging_is_repeatable_and_a_failed_merge_changes_nothing(
+    spark, tmp_path, max_update_share
+):
+    stored = CampaignTable(spark, str(tmp_path), max_update_share)
     export = raw_campaigns(spark, *[{"project_id": key} for key in (1, 1, 2, 2)])
     stored.store(cleaning.clean_campaigns(export))
     updates = feed(
@@ -129,3 +133,6 @@ def test_merging_is_repeatable_and_a_failed_merge_changes_nothing(spark, tmp_pat
     with pytest.raises(Exception, match="stopped"):
         stored.merge(updates.repartition(2).where("project_id < 3 or raise_error('stopped')"))
     assert rows(stored.read(), "project_id", "goal", "snapshot_id") == merged
+
+    stored.merge(feed(spark, snapshot(13, project_id=3, hour=2, goal="9")))
+    assert rows(stored.read(), "project_id", "goal", "snapshot_id") == [*merged[:3], (3, 9, 13)]

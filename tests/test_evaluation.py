@@ -47,7 +47,8 @@ def test_calibration_keeps_empty_bins_and_puts_certainty_in_the_last(spark):
 
 def test_the_area_under_the_curve_is_exact_with_ties_and_crowded_scores(spark):
     draw = np.random.default_rng(8)
-    chances = np.concatenate([np.full(300, 0.5), draw.random(300) * 1e-30, draw.random(300).round(2)])
+    tied, crowded = draw.random(300).round(2), draw.random(300) * 1e-30
+    chances = np.concatenate([np.full(300, 0.5), tied, crowded])
     outcomes = (draw.random(900) < 0.2 + chances / 2).astype(int)
     scored = [("mixed", int(y), float(p)) for y, p in zip(outcomes, chances, strict=True)]
     quality = evaluation.ranking_quality(

@@ -29,7 +29,8 @@ READABLE = {
     "-2147483648": -(2**31),
     "0" * 40 + "1": 1,
 }
-UNREADABLE = [None, "", " ", "-", "False", "1e3", "NaN", "2,500", "５", "1.2.3", "\t1", "1\n", "2147483648"]
+JUNK = ["", " ", "-", "False", "1e3", "NaN", "2,500", "５", "1.2.3", "\t1", "1\n"]
+UNREADABLE = [None, *JUNK, "2147483648"]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -68,8 +69,10 @@ def test_local_time_follows_daylight_saving_of_the_chosen_zone_only(spark):
     # Every half hour of a year meets the clock changes of both that zone and the session's.
     epochs = [*range(1_609_459_200, 1_640_995_200, 1_800), -(2**31), 2**31 - 1]
     zone = "America/New_York"
-    spelled = values(column(spark, "epoch int", epochs), times.local_time_text(F.col("epoch"), zone))
-    assert spelled == [f"{datetime.fromtimestamp(e, ZoneInfo(zone)):%Y-%m-%d %H:%M:%S}" for e in epochs]
+    spelled = times.local_time_text(F.col("epoch"), zone)
+    assert values(column(spark, "epoch int", epochs), spelled) == [
+        f"{datetime.fromtimestamp(epoch, ZoneInfo(zone)):%Y-%m-%d %H:%M:%S}" for epoch in epochs
+    ]
 
 
 def test_hours_take_halves_away_from_zero_and_never_overflow(spark):
@@ -98,9 +101,9 @@ def test_codes_are_repaired_from_the_raw_values(spark):
         (None, None): (None, None),
     }
     country, currency = F.col("country"), F.col("currency")
-    repaired = F.struct(codes.repaired_country(country, currency), codes.repaired_currency(currency))
+    repaired = [codes.repaired_country(country, currency), codes.repaired_currency(currency)]
     raw = table(spark, "country string, currency string", cases)
-    assert values(raw, repaired) == list(cases.values())
+    assert values(raw, F.struct(*repaired)) == list(cases.values())
 
 
 def test_one_null_part_makes_the_joined_text_null(spark):
@@ -110,7 +113,8 @@ def test_one_null_part_makes_the_joined_text_null(spark):
 
 def test_the_two_splits_differ_only_in_trailing_empty_words(spark):
     lines, line = column(spark, "line string", ["a  b ", "", "  ", " é\t"]), F.col("line")
-    assert values(lines, text.split_words(line)) == [["a", "", "b", ""], [""], [""] * 3, ["", "é\t"]]
+    all_words = values(lines, text.split_words(line))
+    assert all_words == [["a", "", "b", ""], [""], [""] * 3, ["", "é\t"]]
     assert values(lines, text.split_words_trimmed(line)) == [["a", "", "b"], [""], [], ["", "é\t"]]
     assert values(lines, text.count_trailing_empty_words(line)) == [1, 0, 3, 0]
 
@@ -131,6 +135,7 @@ def test_stop_words_are_those_of_spark_that_a_token_can_equal(spark):
 
 
 def test_sparse_and_dense_vectors_are_read_alike(spark):
-    both = spark.createDataFrame([(Vectors.sparse(3, {2: 5.0}),), (Vectors.dense([0.0, 4.0]),)], ["v"])
+    sparse, dense = Vectors.sparse(3, {2: 5.0}), Vectors.dense([0.0, 4.0])
+    both = spark.createDataFrame([(sparse,), (dense,)], ["v"])
     assert values(both, vectors.vector_size("v")) == [3, 2]
     assert values(both, vectors.vector_entries("v")) == [[(2, 5.0)], [(0, 0.0), (1, 4.0)]]

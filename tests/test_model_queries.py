@@ -235,11 +235,13 @@ class TestTreeModel:
             visited.append(nodes[2 * node.node_id + goes_right])
         return visited
 
-    def leaf_score(self, nodes: dict, entries: dict) -> tuple[int, float, int]:
-        leaf = self.path(nodes, entries)[-1]
+    def leaf_score(self, nodes: dict, features: Features, row: dict) -> tuple[int, float, int]:
+        leaf = self.path(nodes, features.entries(row))[-1]
         return leaf.node_id, leaf.n_succeeded / leaf.n_rows, leaf.prediction
 
-    def test_the_published_rules_account_for_every_training_row(self, nodes, training, all_features):
+    def test_the_published_rules_account_for_every_training_row(
+        self, nodes, training, all_features
+    ):
         reached, succeeded = Counter(), Counter()
         for row in training:
             for node in self.path(nodes, all_features.entries(row)):
@@ -252,15 +254,17 @@ class TestTreeModel:
 
     def test_scores_follow_from_the_rules(self, spark, data_dir, nodes, clean, all_features):
         expected = [
-            (row[KEY], row["subset"], row[LABEL], *self.leaf_score(nodes, all_features.entries(row)))
+            (row[KEY], row["subset"], row[LABEL], *self.leaf_score(nodes, all_features, row))
             for row in clean
         ]
         assert_same_rows(models.score_tree(spark, data_dir).collect(), expected)
 
-    def test_a_saved_tree_scores_by_the_same_rules(self, spark, data_dir, nodes, live, all_features):
+    def test_a_saved_tree_scores_by_the_same_rules(
+        self, spark, data_dir, nodes, live, all_features
+    ):
         width = len(all_features.names)
         expected = [
-            (row[KEY], width, *self.leaf_score(nodes, all_features.entries(row))[1:]) for row in live
+            (row[KEY], width, *self.leaf_score(nodes, all_features, row)[1:]) for row in live
         ]
         assert_same_rows(models.score_with_saved_tree(spark, data_dir).collect(), expected)
 
@@ -299,7 +303,8 @@ class TestTreeModel:
         for name, row in report.items():
             assert (row.n_train, row.n_test) == (len(training), len(held_out))
             assert row.tp + row.fn == row.n_positive == labels(held_out).sum()
-            assert row.accuracy == (row.tp + row.tn) / row.n_test == pytest.approx(1 - row.test_error)
+            assert row.accuracy == (row.tp + row.tn) / row.n_test
+            assert row.test_error == pytest.approx(1 - row.accuracy)
             assert name == "logistic" or row.tp * row.tn > row.fp * row.fn
-        predicted = [self.leaf_score(nodes, all_features.entries(row))[2] for row in held_out]
+        predicted = [self.leaf_score(nodes, all_features, row)[2] for row in held_out]
         assert report["tree"][4:8] == confusion(np.array(predicted), labels(held_out))

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def test_a_type_has_to_fit_every_value(spark):
 
 
 def test_statistics_of_two_one_and_no_values(spark):
-    numbers = table(spark, "a int, b int, c int", [(1, 5, None), (None, None, None), (4, None, None)])
+    numbers = table(spark, "a int, b int, c int", [(1, 5, None), (None,) * 3, (4, None, None)])
     assert_same_rows(
         profiling.describe(numbers, ["a", "b", "c"]).collect(),
         [
@@ -83,7 +84,7 @@ def test_quantile_estimates_hold_their_rank(spark, folder):
     clean = run_sql(folder, f"{sql.WITH_CLEAN} SELECT * FROM clean").to_pydict()
     ordered = {name: sorted(clean[name]) for name in NUMERIC_FEATURES}
     cuts = rows(queries.approx_feature_quantiles(spark, folder))
-    assert [cut[:2] for cut in cuts] == [(name, k) for name in sorted(ordered) for k in range(1, 32)]
+    assert [cut[:2] for cut in cuts] == list(product(sorted(ordered), range(1, 32)))
     for name, cut_no, n_values, value in cuts:
         assert n_values == len(ordered[name]) and value in ordered[name]
         first, last = bisect_left(ordered[name], value) + 1, bisect_right(ordered[name], value)

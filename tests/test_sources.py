@@ -27,7 +27,8 @@ def test_line_dialect_shifts_after_a_doubled_quote_and_the_standard_one_does_not
 
 
 def test_malformed_records_are_padded_or_cut_and_never_trimmed(spark, tmp_path):
-    lines = ["a,b,c", "1", '2,"", x ,extra', "", "   ", r'3,"q\"q, r",s', '4,"open, end', '5,6" nail']
+    quoted = [r'3,"q\"q, r",s', '4,"open, end', '5,6" nail']
+    lines = ["a,b,c", "1", '2,"", x ,extra', "", "   ", *quoted]
     (tmp_path / "export.csv").write_text("\n".join(lines))
     assert rows(files.read_csv(spark, str(tmp_path), THREE_COLUMNS)) == [
         ("1", None, None),
@@ -38,6 +39,11 @@ def test_malformed_records_are_padded_or_cut_and_never_trimmed(spark, tmp_path):
     ]
 
 
+def test_a_text_that_splits_into_very_many_fields_does_not_stop_the_read(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('a,b,c\n1,"x ""y"",' + "z," * 50_000 + '"\n')
+    assert rows(files.read_csv(spark, str(tmp_path))) == [("1", '"x ""y""', "z")]
+
+
 def test_csv_types_are_inferred_on_request(spark, tmp_path):
     (tmp_path / "export.csv").write_text("n,x,flag\n1,2.5,False\n")
     typed = files.read_csv(spark, str(tmp_path), infer_types=True)
@@ -45,7 +51,8 @@ def test_csv_types_are_inferred_on_request(spark, tmp_path):
 
 
 def random_lines(count: int) -> list[str]:
-    fields = ["", "x", " y ", '""', '"a, b"', '"a, ""b"", c"', '"a ""b"" c, d"', r'"a\", b"', '5" x']
+    quoted = ['""', '"a, b"', '"a, ""b"", c"', '"a ""b"" c, d"', r'"a\", b"']
+    fields = ["", "x", " y ", *quoted, '5" x']
     endings = ["x", "", '"open, end']
     pick = random.Random(2)
     return [
@@ -73,7 +80,8 @@ def test_fields_are_counted_as_the_parser_splits_them(spark):
 
 
 def test_only_lines_of_the_wrong_width_are_malformed(spark):
-    file = [HEADER, csv_line(goal="junk"), "", "  ", csv_line() + ",", '1,2,"cut, here', "x" * 10**6]
+    sound = [HEADER, csv_line(goal="junk"), "", "  "]
+    file = [*sound, csv_line() + ",", '1,2,"cut, here', "x" * 10**6]
     found = malformed_lines(line_table(spark, file))
     assert rows(found, "line_no", "n_fields", "problem") == [
         (5, 16, "long"),
@@ -93,7 +101,8 @@ def test_multiline_records_survive_being_cut_into_pieces(spark, tmp_path, lines_
         csv.writer(content, lineterminator="\n").writerows([("a", "b", "c"), *part])
         return content.getvalue().split("\n")
 
-    lines, path = line_table(spark, as_lines(records[:20]), as_lines(records[20:])), f"{tmp_path}/csv"
+    path = f"{tmp_path}/csv"
+    lines = line_table(spark, as_lines(records[:20]), as_lines(records[20:]))
     line_tables.restore_multiline_csv(lines, path, ("a", "b", "c"), lines_per_piece)
     read_back = files.read_csv(spark, path, THREE_COLUMNS, dialect=files.STANDARD_DIALECT)
     assert_same_rows(read_back.collect(), [[field or None for field in row] for row in records])
@@ -101,13 +110,14 @@ def test_multiline_records_survive_being_cut_into_pieces(spark, tmp_path, lines_
 
 def test_an_unclosed_quote_does_not_swallow_the_next_file(spark, tmp_path):
     lines = line_table(spark, *[["a,b,c", f'{number},"never closed'] for number in range(6)])
-    line_tables.restore_multiline_csv(lines, f"{tmp_path}/csv", ("a", "b", "c"))
-    records = files.read_csv(spark, f"{tmp_path}/csv", THREE_COLUMNS, dialect=files.STANDARD_DIALECT)
+    path = f"{tmp_path}/csv"
+    line_tables.restore_multiline_csv(lines, path, ("a", "b", "c"))
+    records = files.read_csv(spark, path, THREE_COLUMNS, dialect=files.STANDARD_DIALECT)
     assert [row[0] for row in rows(records)] == list("012345")
 
 
 def test_restored_files_hold_a_header_and_the_lines_unchanged(spark, tmp_path):
-    records = ["#hash", '"quoted, ""twice""', " pad \t", "\0nul\0", "back\\", "\ufeff森", "a,,", "\t"]
+    records = ["#hash", '"a, ""b""', " pad \t", "\0nul\0", "back\\", "\ufeff森", "a,,", "\t"]
     lines = line_table(spark, [HEADER, *records]).withColumn("hand", F.col("line_no") % 2)
     line_tables.restore_csv(lines, f"{tmp_path}/csv", partition_by=["hand"])
     written = [file.read_text("utf-8").split("\n")[:-1] for file in tmp_path.rglob("*.csv")]

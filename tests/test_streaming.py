@@ -139,8 +139,10 @@ def test_word_counts_are_right_before_and_after_compaction(spark, landing, path)
         (landing / f"{number}.txt").write_text("Ab ab\n\n")
         counts.catch_up(arrivals.text_arrivals(spark, str(landing)))
         assert rows(counts.read()) == [("", number), ("ab", 2 * number)]
-    assert len(counts.superseded()) == 3
-    assert not any(part in file for part in counts.superseded() for file in counts.read().inputFiles())
+        assert bool(counts.superseded()) == (number == 5)
+
+    for stale in map(Path, counts.superseded()):
+        assert not any(stale.name in file for file in counts.read().inputFiles())
 
 
 def test_a_running_stream_takes_in_files_as_they_land(spark, landing, path):

@@ -49,7 +49,8 @@ def test_models_find_the_signal_in_held_out_rows(campaigns, fit):
 
 
 def test_constant_features_get_no_weight(spark, campaigns):
-    weights = dict(rows(inspection.logistic_weights(spark, fit_logistic(campaigns)), "feature", "weight"))
+    published = inspection.logistic_weights(spark, fit_logistic(campaigns))
+    weights = dict(rows(published, "feature", "weight"))
     assert weights["days_campaign"] == weights["currency:USD"] == 0
     assert weights["goal"] < 0 < weights["term:dice"]
 

@@ -30,7 +30,8 @@ def members_by_node(tree, matrix):
         if not node.is_leaf:
             here = members[node.node_id]
             goes_left = matrix[here, node.feature_index] <= node.threshold
-            members[2 * node.node_id], members[2 * node.node_id + 1] = here[goes_left], here[~goes_left]
+            members[2 * node.node_id] = here[goes_left]
+            members[2 * node.node_id + 1] = here[~goes_left]
     return members
 
 
@@ -49,7 +50,7 @@ def sample():
             draw.poisson(0.15, (400, 8)) * 1.7,
         ]
     )
-    signal = 0.3 * matrix[:, 0] - 0.1 * matrix[:, 1] - 0.3 * matrix[:, 2] + matrix[:, 3] + matrix[:, 7]
+    signal = matrix[:, [0, 1, 2, 3, 7]] @ [0.3, -0.1, -0.3, 1, 1]
     return matrix, (signal + draw.normal(size=400) > 0).astype(int)
 
 
@@ -106,7 +107,8 @@ def test_cuts_respect_the_bin_count_and_fill_bins_evenly(examples, sample):
         assert len(thresholds(1, feature)) <= 3
     possible = np.array([np.sum(matrix[:, 1] <= threshold) for threshold in thresholds(2, 1)])
     for threshold, quartile in zip(thresholds(1, 1), [100, 200, 300], strict=True):
-        assert abs(np.sum(matrix[:, 1] <= threshold) - quartile) == np.abs(possible - quartile).min()
+        n_below = np.sum(matrix[:, 1] <= threshold)
+        assert abs(n_below - quartile) == np.abs(possible - quartile).min()
 
 
 def test_scores_are_the_training_shares_of_the_leaf(examples):
@@ -145,9 +147,13 @@ def test_bad_input_is_refused(spark, examples):
         GrowthLimits(max_depth=31)
 
 
-def test_histograms_add_up_alike_however_often_they_are_compacted(monkeypatch):
+@pytest.mark.parametrize("max_cells", [20, 1000])
+def test_histograms_add_up_alike_however_they_are_compacted_and_sent(monkeypatch, max_cells):
     draw = np.random.default_rng(6)
     batches = [draw.integers(0, 50, 40) for _ in range(20)]
     monkeypatch.setattr(histograms, "_MIN_CELLS_TO_MERGE", 10)
-    merged = histograms.merge(np.unique(batch, return_counts=True) for batch in batches)
+    counted = [np.unique(batch, return_counts=True) for batch in batches]
+    sent = list(histograms.merge(counted, max_cells))
+    assert (len(sent) > 1) == (max_cells < 50)
+    [merged] = histograms.merge(sent)
     np.testing.assert_array_equal(merged, np.unique(batches, return_counts=True))
