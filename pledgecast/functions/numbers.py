@@ -1,4 +1,4 @@
-"""Reading numbers out of dirty text without ever raising."""
+"""Reading numbers out of dirty text without ever raising, and turning margins into chances."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +27,8 @@ def lenient_integer(text: Column, to: str = "int") -> Column:
     whole = F.substring_index(F.trim(text), ".", 1)
     value = F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast(to))
     return F.when(is_plain_number(text), value)
+
+
+def sigmoid(margin: Column) -> Column:
+    """The probability that has ``margin`` as its log odds."""
+    return 1 / (1 + F.exp(-margin))

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgecast.functions.numbers import sigmoid
 from pledgecast.functions.vectors import vector_entries
 from pledgecast.ml.batches import SparseRows
 from pledgecast.ml.features import FeatureModel
@@ -106,12 +107,7 @@ def explain_scores(model: PipelineModel, campaigns: DataFrame, keep: list[str])
     return (
         campaigns.select(*keep, by_source(vector).alias("effects"))
         .select(*keep, "effects.*")
-        .select(
-            *keep,
-            (1 / (1 + F.exp(-margin))).alias("probability"),
-            intercept.alias("intercept"),
-            *effects,
-        )
+        .select(*keep, sigmoid(margin).alias("probability"), intercept.alias("intercept"), *effects)
     )
 
 

@@ -2,12 +2,13 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.execution import gather, staged
+from pledgecast.functions.numbers import sigmoid
 from pledgecast.functions.vectors import dense_element
 from pledgecast.ml.features import FeatureModel, Featurizer
 from pledgecast.ml.logistic import (
@@ -70,15 +71,15 @@ def score(model: PipelineModel, campaigns: DataFrame) -> DataFrame:
 
     A logistic model also adds its ``margin``, and a tree its ``leaf_id``.
     """
-    features, classifier = model.stages
-    return score_vectors(classifier, features.transform(campaigns))
-
-
-def score_vectors(classifier: Model, examples: DataFrame) -> DataFrame:
-    """Like ``score``, for rows that already have their ``features``."""
-    probability = dense_element("probability", SUCCEEDED)
-    plain = {"probability": probability, "prediction": F.col("prediction").cast("int")}
+    classifier = model.stages[-1]
     if isinstance(classifier, LogisticRegressionModel):
-        plain["margin"] = dense_element("rawPrediction", SUCCEEDED)
-        plain["prediction"] = (probability > classifier.getThreshold()).cast("int")
-    return classifier.transform(examples).withColumns(plain).drop("features", "rawPrediction")
+        # MLlib takes one minus the chance of failure, which loses the digits of a small chance.
+        margin = dense_element("rawPrediction", SUCCEEDED)
+        probability = sigmoid(margin)
+        prediction = probability > classifier.getThreshold()
+        extra = {"margin": margin}
+    else:
+        probability, prediction = dense_element("probability", SUCCEEDED), F.col("prediction")
+        extra = {}
+    plain = {"probability": probability, "prediction": prediction.cast("int"), **extra}
+    return model.transform(campaigns).withColumns(plain).drop("features", "rawPrediction")

@@ -4,6 +4,7 @@ Everything, features included, is learned on the ``fit`` fold and judged by accu
 ``validation`` fold. The winner is then fitted again on all training rows.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -110,7 +111,6 @@ def search_logistic(
     *,
     journal_path: str | None = None,
     budget: int | None = None,
-    parallelism: int = 6,
 ) -> DataFrame:
     """The accuracy of every point of ``grid``; the first of equally good points wins.
 
@@ -123,7 +123,7 @@ def search_logistic(
     journal = SearchJournal(spark, journal_path, identity=sizes.asDict())
     waiting = [point for point in grid.points if journal.result(point) is None][:budget]
     if waiting:
-        _fit_logistic_points(training, folds, waiting, journal, parallelism)
+        _fit_logistic_points(training, folds, waiting, journal)
     results = [
         {"grid_no": grid_no, **point, **sizes.asDict(), **result}
         for grid_no, point in enumerate(grid.points, start=1)
@@ -170,7 +170,7 @@ def _fold_sizes(training: DataFrame, folds: HashSplit) -> Row:
 
 
 def _fit_logistic_points(
-    training: DataFrame, folds: HashSplit, points: list[dict], journal: SearchJournal, width: int
+    training: DataFrame, folds: HashSplit, points: list[dict], journal: SearchJournal
 ) -> None:
     """Fit and record ``points``. The texts are read twice, however many points there are."""
     spark = training.sparkSession
@@ -192,6 +192,9 @@ def _fit_logistic_points(
             [[accuracy]] = scored.selectExpr(f"avg(int(prediction = {LABEL}))").collect()
             journal.record(point, {"n_terms": features[point["min_df"]].n_terms, METRIC: accuracy})
 
+        # Each fit caches its own copy of the rows, so fits overlap only if one leaves cores idle.
+        cores = spark.sparkContext.defaultParallelism
+        width = math.ceil(4 * cores / examples.rdd.getNumPartitions())
         in_parallel(spark, [partial(fit, point) for point in points], width)
 
 

@@ -9,7 +9,7 @@ from pledgecast.execution import broadcast_if_small, materialize
 
 # Up to this k, Spark cuts each group to its best k rows in every task before it shuffles.
 _MAP_SIDE_TOP_K = 1_000
-MAX_ROWS_PER_SORT = 2_000_000
+MAX_ROWS_PER_SORT = 1_000_000
 
 
 def most_frequent_first(count: str, *values: str) -> list[Column]:

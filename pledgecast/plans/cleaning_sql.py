@@ -9,6 +9,24 @@ def _new_york(text: str) -> str:
     return f"timezone('America/New_York', to_timestamp({integer(text)}))"
 
 
+def audit_of(raw: str) -> str:
+    """The cleaning audit of any raw table."""
+    return f"""
+UNPIVOT (
+    SELECT count(*) AS read, count(*) FILTER (NOT valid) AS label_dropped,
+           count(*) FILTER (valid) AS kept,
+           count(*) FILTER (valid AND country = 'False') AS country_repaired,
+           count(*) FILTER (valid AND length(currency) <> 3) AS currency_rejected,
+           count(*) FILTER (valid AND {integer("goal")} IS NULL) AS goal_filled,
+           count(*) FILTER (valid AND {sql.DAYS} IS NULL) AS days_filled,
+           count(*) FILTER (valid AND {sql.HOURS} IS NULL) AS hours_filled,
+           count(*) FILTER (valid AND {sql.COUNTRY} IS NULL) AS country_filled,
+           count(*) FILTER (valid AND {sql.CURRENCY} IS NULL) AS currency_filled,
+           count(*) FILTER (valid AND {sql.TEXT} IS NULL) AS text_filled
+    FROM (SELECT *, coalesce({integer("final_status")} IN (0, 1), false) AS valid FROM {raw})
+) ON COLUMNS(*) INTO NAME measure VALUE n_rows"""
+
+
 CLEAN_CAMPAIGNS = f"{WITH_CLEAN} SELECT project_id, creator_id, {CLEAN_VALUES} FROM clean"
 
 CLEAN_LIVE_CAMPAIGNS = f"""{WITH_CLEAN}
@@ -50,20 +68,7 @@ SELECT project_id, final_status AS raw_status,
 FROM (SELECT *, {integer("final_status")} AS label FROM campaigns)
 WHERE label IS NULL OR label NOT IN (0, 1)"""
 
-CLEANING_AUDIT = f"""
-UNPIVOT (
-    SELECT count(*) AS read, count(*) FILTER (NOT valid) AS label_dropped,
-           count(*) FILTER (valid) AS kept,
-           count(*) FILTER (valid AND country = 'False') AS country_repaired,
-           count(*) FILTER (valid AND length(currency) <> 3) AS currency_rejected,
-           count(*) FILTER (valid AND {integer("goal")} IS NULL) AS goal_filled,
-           count(*) FILTER (valid AND {sql.DAYS} IS NULL) AS days_filled,
-           count(*) FILTER (valid AND {sql.HOURS} IS NULL) AS hours_filled,
-           count(*) FILTER (valid AND {sql.COUNTRY} IS NULL) AS country_filled,
-           count(*) FILTER (valid AND {sql.CURRENCY} IS NULL) AS currency_filled,
-           count(*) FILTER (valid AND {sql.TEXT} IS NULL) AS text_filled
-    FROM (SELECT *, coalesce({integer("final_status")} IN (0, 1), false) AS valid FROM campaigns)
-) ON COLUMNS(*) INTO NAME measure VALUE n_rows"""
+CLEANING_AUDIT = audit_of("campaigns")
 
 MERGED_CAMPAIGNS = f"""{WITH_CLEAN}, winners AS {sql.newest(sql.cleaned("campaign_feed"))}
 SELECT project_id, creator_id, {CLEAN_VALUES}, snapshot_id FROM winners

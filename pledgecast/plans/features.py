@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pledgecast.ml import inspection
 from pledgecast.ml.features import Featurizer
-from pledgecast.operators import categories, terms
-from pledgecast.operators.splitting import with_fold, with_subset
+from pledgecast.operators import categories, drift, terms
+from pledgecast.operators.splitting import TEST_SPLIT, with_fold, with_subset
 from pledgecast.plans import inputs
 from pledgecast.schema import CATEGORY_FEATURES, FEATURE_PREFIXES, KEY, LABEL
 
@@ -52,8 +52,14 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms and codes of running campaigns that features learned from ended ones ignore."""
-    corpus, live = inputs.corpus(spark, data_dir), inputs.live(spark, data_dir)
-    new_terms = terms.unseen_terms(live, terms.fit_vocabulary(corpus))
-    new_codes = categories.unseen_categories(live, categories.category_counts(corpus))
+    clean, live = inputs.clean(spark, data_dir), inputs.live(spark, data_dir)
+    new_terms = terms.unseen_terms(live, terms.fit_vocabulary(inputs.corpus(spark, data_dir)))
+    new_codes = categories.unseen_categories(live, categories.category_counts(clean))
     unseen = new_codes.union(new_terms.select(F.lit("term"), "term", "n_rows"))
     return unseen.toDF("kind", "unseen_value", "n_rows")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the numbers and codes of running campaigns have moved from the training rows'."""
+    training = inputs.clean(spark, data_dir).where(TEST_SPLIT.learns())
+    return drift.feature_drift(training, inputs.live(spark, data_dir))

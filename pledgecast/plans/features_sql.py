@@ -1,7 +1,7 @@
 """The results of the feature queries, stated in DuckDB SQL."""
 
 from pledgecast.plans.common_sql import WITH_CLEAN, categories, cells, term_counts, vocabulary
-from pledgecast.schema import NUMERIC_FEATURES
+from pledgecast.schema import CATEGORY_FEATURES, NUMERIC_FEATURES
 
 
 def _with_entries(learned_from: str, applied_to: str) -> str:
@@ -68,3 +68,21 @@ FROM {term_counts("live")} ANTI JOIN {vocabulary("clean")} USING (term) GROUP BY
 UNION ALL
 SELECT column_name, category, n_rows
 FROM {categories("live")} ANTI JOIN {categories("clean")} USING (column_name, category)"""
+
+_BAND = "(sign(trunc({})) * length(bin(abs(trunc({}))::BIGINT)))::VARCHAR"
+
+FEATURE_DRIFT = f"""{WITH_CLEAN},
+compared AS (
+    SELECT true AS past, days_campaign, hours_prepa, goal, country2, currency2 FROM training
+    UNION ALL SELECT false, days_campaign, hours_prepa, goal, country2, currency2 FROM live),
+bands AS (
+    SELECT column_name AS feature, count(*) FILTER (past) AS earlier,
+           count(*) FILTER (NOT past) AS later
+    FROM (FROM {cells("compared", NUMERIC_FEATURES, _BAND)}
+          UNION ALL FROM {cells("compared", CATEGORY_FEATURES)})
+    GROUP BY column_name, column_value)
+SELECT feature, sum(earlier)::BIGINT AS n_past, sum(later)::BIGINT AS n_present,
+       coalesce(sum(later) FILTER (earlier = 0), 0)::BIGINT AS n_unprecedented,
+       1 - sum(least(earlier / (SELECT count(*) FROM training),
+                     later / (SELECT count(*) FROM live))) AS drift
+FROM bands GROUP BY feature"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgecast.jobs.preprocess import preprocess
 from pledgecast.operators import csv_lines, profiling
+from pledgecast.operators.auditing import cleaning_audit
 from pledgecast.plans import inputs
 from pledgecast.schema import CSV_SCHEMA, EXPORT_COLUMNS
 from pledgecast.sources import files
@@ -23,6 +24,13 @@ def csv_scan_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv(spark, folder, CSV_SCHEMA, dialect=files.STANDARD_DIALECT)
 
 
+def csv_dialect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning audit under both CSV dialects, which shows how many rows shifting costs."""
+    by_line = cleaning_audit(csv_scan(spark, data_dir)).toDF("measure", "line_dialect")
+    standard = cleaning_audit(csv_scan_standard(spark, data_dir))
+    return by_line.join(standard.toDF("measure", "standard_dialect"), "measure")
+
+
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines with too few or too many fields, with their file and line number."""
     malformed = csv_lines.malformed_lines(inputs.table(spark, data_dir, "campaign_csv_lines"))

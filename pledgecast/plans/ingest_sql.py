@@ -1,5 +1,6 @@
 """The results of the ingest queries, stated in DuckDB SQL."""
 
+from pledgecast.plans.cleaning_sql import audit_of
 from pledgecast.plans.common_sql import (
     CLEAN_VALUES,
     CSV_RECORDS,
@@ -34,6 +35,11 @@ SELECT {NAMED_FIELDS} FROM (
         lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END) AS unquoted
     FROM records WHERE record <> '')"""
 
+DIALECT_AUDIT = f"""
+SELECT measure, by_line.n_rows AS line_dialect, standard.n_rows AS standard_dialect
+FROM ({audit_of(CSV_RECORDS)}) AS by_line
+JOIN ({audit_of(f"({STANDARD_RECORDS})")}) AS standard USING (measure)"""
+
 MALFORMED_LINES = f"""
 SELECT file_id, line_no, line, len(fields)::INT AS n_fields,
        CASE WHEN len(fields) < 15 THEN 'short' ELSE 'long' END AS problem

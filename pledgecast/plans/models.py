@@ -1,16 +1,19 @@
 """Training, tuning, saving and applying the models of campaign success."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgecast.functions.vectors import dense_element
 from pledgecast.jobs.forecast import csv_to_scores
 from pledgecast.jobs.train import train
 from pledgecast.ml import inspection, store, tuning
+from pledgecast.ml.export import export_model
 from pledgecast.ml.logistic import STANDARD_MIN_DF, STANDARD_PENALTY
 from pledgecast.ml.models import fit_converged_logistic, fit_logistic, fit_tree, score
 from pledgecast.operators.splitting import with_subset
 from pledgecast.plans import inputs
-from pledgecast.schema import CSV_SCHEMA, KEY, LABEL
+from pledgecast.schema import CSV_SCHEMA, KEY, LABEL, SUCCEEDED
 from pledgecast.sources.files import write_parquet
 from pledgecast.sources.scratch import scratch_folder
 
@@ -105,6 +108,15 @@ def score_with_saved_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_with_exported_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running campaigns scored by a logistic model that was saved as Spark's own stages only."""
+    path = f"{scratch_folder(spark)}/model"
+    export_model(fit_converged_logistic(inputs.training(spark, data_dir))).save(path)
+    scored = PipelineModel.load(path).transform(inputs.live(spark, data_dir))
+    probability = dense_element("probability", SUCCEEDED).alias("probability")
+    return scored.select(KEY, probability, F.col("prediction").cast("int"))
+
+
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, tune and save the models from the clean Parquet table, and compare them."""
     out = scratch_folder(spark)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pledgecast.execution import broadcast_if_small, materialize
 from pledgecast.schema import EXPORT_COLUMNS
 
-LINES_PER_PIECE = 100_000
 HEADER_LINE_NO = 1
+_MIN_LINES_PER_PIECE, _MAX_LINES_PER_PIECE = 5_000, 500_000
 
 # Only the CSV writer puts a header on every file. It writes lines unchanged once each of its
 # special characters is set to a carriage return, which no line holds.
@@ -51,9 +51,10 @@ def restore_multiline_csv(
     lines: DataFrame,
     path: str,
     columns: Sequence[str] = EXPORT_COLUMNS,
-    lines_per_piece: int = LINES_PER_PIECE,
+    lines_per_piece: int | None = None,
 ) -> None:
     """Write RFC 4180 files in line order, in pieces that begin and end between records."""
+    lines_per_piece = lines_per_piece or _piece_size(lines)
     body = _without_headers(lines).withColumn("piece", F.expr(f"line_no div {lines_per_piece:d}"))
     spills = broadcast_if_small(materialize(_records_spilling_over(body)))
     owner = F.when(F.col("line_no") <= F.col("last_spilled_line"), F.col("opened_in"))
@@ -70,6 +71,11 @@ def restore_multiline_csv(
     )
 
 
+def _piece_size(lines: DataFrame) -> int:
+    share_of_a_core = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
+    return min(max(share_of_a_core // 2, _MIN_LINES_PER_PIECE), _MAX_LINES_PER_PIECE)
+
+
 def _without_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != HEADER_LINE_NO)
 

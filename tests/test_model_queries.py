@@ -127,6 +127,10 @@ class TestConvergedModel:
         np.testing.assert_allclose(explained.intercept, optimum.intercept, atol=1e-5)
         np.testing.assert_allclose(explained.probability, optimum.probabilities(live), atol=1e-5)
 
+    def test_exported_scores(self, spark, data_dir, live, optimum):
+        scores = models.score_with_exported_model(spark, data_dir)
+        assert_scores(scores, live, optimum.probabilities(live))
+
     def test_backtest(self, spark, data_dir, clean):
         expected = [(1900, 0, 0, 0, 0, None, None)]
         for year in (2021, 2022, 2023):

@@ -27,6 +27,7 @@ from tests.support import assert_matches_sql
 STATEMENTS = {
     ingest.csv_scan: ingest_sql.LINE_RECORDS,
     ingest.csv_scan_standard: ingest_sql.STANDARD_RECORDS,
+    ingest.csv_dialect_audit: ingest_sql.DIALECT_AUDIT,
     ingest.csv_malformed_lines: ingest_sql.MALFORMED_LINES,
     ingest.table_profile: ingest_sql.TABLE_PROFILE,
     ingest.csv_file_schemas: ingest_sql.FILE_SCHEMAS,
@@ -96,6 +97,7 @@ STATEMENTS = {
     features.replay_features: features_sql.TEST_FEATURE_ENTRIES,
     features.feature_statistics: features_sql.FEATURE_STATISTICS,
     features.unseen_values: features_sql.UNSEEN_VALUES,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     evaluation.baseline_confusion_matrix: evaluation_sql.BASELINE_CONFUSION,
     evaluation.baseline_accuracy: evaluation_sql.BASELINE_ACCURACY,
     streams.stream_preprocess_csv: ingest_sql.CLEAN_RECORDS,
