@@ -51,7 +51,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             if getattr(args, option) is None:
                 parser.error(f"stream {args.kind} needs --{option}")
     spark = SparkSession.getActiveSession() or build_session(f"pledgecast {args.command}")
-    result = args.run(spark, args)
+    try:
+        result = args.run(spark, args)
+    except (FileExistsError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if result is not None:
         result.show(args.show, truncate=40)
 

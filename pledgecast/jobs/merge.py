@@ -38,7 +38,10 @@ class CampaignTable:
         self._publish_copy(clean.withColumn("snapshot_id", F.lit(None).cast("bigint")))
 
     def merge(self, feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
-        """Upsert each campaign's newest labelled snapshot. Doing so twice changes nothing."""
+        """Upsert each campaign's newest labelled snapshot. Doing so twice changes nothing.
+
+        A feed always wins over what is stored, so merge feeds in the order they were taken.
+        """
         full, updates = self._open()
         as_stored = [F.col(name).cast(data_type) for name, data_type in full.dtypes]
         changed = newest_snapshots(clean_campaigns(feed, rules)).select(*as_stored)

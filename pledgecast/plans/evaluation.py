@@ -31,34 +31,34 @@ def converged_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That model's test rows per label and prediction."""
+    """The converged logistic model's test rows per label and prediction."""
     return evaluation.confusion_matrix(_test_scores(spark, data_dir))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That model's accuracy and error rate on the test rows, with the counts behind them."""
+    """The converged logistic model's test accuracy and error rate, with their counts."""
     return evaluation.accuracy(confusion_matrix(spark, data_dir))
 
 
 def accuracy_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That model's test confusion counts and accuracy in each country, to see where it fails."""
+    """Where the converged logistic model fails: its test results in each country."""
     matrix = evaluation.confusion_matrix(_test_scores(spark, data_dir), ["country2"])
     return evaluation.accuracy(matrix, ["country2"]).drop("n_correct", "error_rate")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What that model's test results would be at each threshold other than 0.3."""
+    """The converged logistic model's test results at every threshold, not only at 0.3."""
     return evaluation.threshold_sweep(_test_scores(spark, data_dir))
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether test campaigns succeed as often as that model says they will."""
+    """Whether test campaigns succeed as often as the converged logistic model says they will."""
     table = evaluation.calibration_table(_test_scores(spark, data_dir))
     return table.withColumnRenamed("n_scored", "n_test")
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That model's AUC and Brier score on training and test rows; a gap means overfitting."""
+    """The converged logistic model's AUC and Brier score, on training against test rows."""
     campaigns = with_subset(inputs.corpus(spark, data_dir))
     model = fit_converged_logistic(campaigns.where("subset = 'train'"))
     return evaluation.ranking_quality(score(model, campaigns), ["subset"])
@@ -67,7 +67,7 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_by_year(
     spark: SparkSession, data_dir: str, test_years: tuple[int, ...] = (2021, 2022, 2023)
 ) -> DataFrame:
-    """The accuracy that model would have had in each year, trained on the years before."""
+    """The converged logistic model's accuracy in each year when trained on the years before."""
     dated = inputs.with_launch_month(spread(inputs.table(spark, data_dir, "campaigns")))
     campaigns = clean_campaigns(dated).withColumn("launch_year", F.year("launch_month"))
     return backtest.backtest_by_year(campaigns, "launch_year", test_years)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.functions.vectors import dense_element
-from pledgecast.jobs.forecast import csv_to_scores
+from pledgecast.jobs.forecast import csv_to_scores, forecast
 from pledgecast.jobs.train import train
 from pledgecast.ml import inspection, store, tuning
 from pledgecast.ml.export import export_model
@@ -24,12 +24,18 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That logistic model's scores for the training and the test campaigns."""
+    """The unpenalised logistic model's scores for the training and the test campaigns."""
     campaigns = with_subset(inputs.corpus(spark, data_dir))
     scored = score(fit_logistic(campaigns.where("subset = 'train'")), campaigns)
     return scored.select(KEY, "subset", LABEL, "margin", "probability", "prediction")
 
 
+def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for running campaigns from a logistic model with the standard settings."""
+    model = fit_logistic(inputs.training(spark, data_dir), STANDARD_MIN_DF, STANDARD_PENALTY)
+    return forecast(model, inputs.table(spark, data_dir, "live_campaigns"))
+
+
 def logistic_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training objective per iteration, which shows whether 20 iterations are enough."""
     training = inputs.training(spark, data_dir)
@@ -54,14 +60,14 @@ def train_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That tree's leaf and score for the training and the test campaigns."""
+    """The five-level tree's leaf and score for the training and the test campaigns."""
     campaigns = with_subset(inputs.corpus(spark, data_dir))
     scored = score(fit_tree(campaigns.where("subset = 'train'")), campaigns)
     return scored.select(KEY, "subset", LABEL, "leaf_id", "probability", "prediction")
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much that tree relies on each term, number and code."""
+    """How much the five-level tree relies on each term, number and code."""
     return inspection.feature_importance(spark, fit_tree(inputs.training(spark, data_dir)))
 
 
@@ -82,6 +88,13 @@ def resume_grid_search(spark: SparkSession, data_dir: str, first_budget: int = 6
     return tuning.search_logistic(training, journal_path=journal_path).drop("n_fit", "n_validation")
 
 
+def save_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the tuned tree, and return the search record that a later job finds with it."""
+    path = scratch_folder(spark)
+    store.save_tuned_model(spark, tuning.tune_tree(inputs.training(spark, data_dir)), path)
+    return store.load_tuned_model(spark, path).results
+
+
 def score_with_saved_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running campaigns scored by a tree that was saved and loaded again."""
     path = scratch_folder(spark)

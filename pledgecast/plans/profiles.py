@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgecast.operators import export_reports, outcomes, profiling
 from pledgecast.operators.cleaning import clean_campaigns
 from pledgecast.plans import inputs
-from pledgecast.schema import RAW_COLUMNS
+from pledgecast.schema import CATEGORY_FEATURES, RAW_COLUMNS
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +33,22 @@ def pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_reports.code_pairs(inputs.table(spark, data_dir, "campaigns"))
 
 
+def filtered_counts(spark: SparkSession, data_dir: str, column: str = "currency") -> DataFrame:
+    """The whole frequency table of one raw column among the shifted rows."""
+    shifted = export_reports.shifted_rows(inputs.table(spark, data_dir, "campaigns"))
+    return profiling.value_counts(shifted, [column])
+
+
 def shifted_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most frequent currency values among shifted rows."""
     return export_reports.shifted_currencies(inputs.table(spark, data_dir, "campaigns"))
 
 
+def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of country and currency that survives cleaning, and so reaches the models."""
+    return profiling.distinct_values(inputs.clean(spark, data_dir), CATEGORY_FEATURES)
+
+
 def distinct_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct deadline, with null once for those that cannot be read."""
     return export_reports.distinct_deadlines(inputs.table(spark, data_dir, "campaigns"))

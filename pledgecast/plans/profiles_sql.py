@@ -35,11 +35,16 @@ SELECT row_number() OVER (
        country, currency, count(*) AS n_rows
 FROM campaigns GROUP BY country, currency QUALIFY place <= 50"""
 
+SHIFTED_CURRENCY_COUNTS = """
+SELECT currency, count(*) AS n_rows FROM campaigns WHERE country = 'False' GROUP BY currency"""
+
 SHIFTED_CURRENCIES = """
 SELECT row_number() OVER (ORDER BY count(*) DESC, currency NULLS LAST)::INT AS place,
        currency, count(*) AS n_rows
 FROM campaigns WHERE country = 'False' GROUP BY currency QUALIFY place <= 50"""
 
+CLEAN_CODE_PAIRS = f"{WITH_CLEAN} SELECT DISTINCT country2, currency2 FROM clean"
+
 DISTINCT_DEADLINES = f"SELECT DISTINCT {integer('deadline')} AS deadline FROM campaigns"
 
 COMPLETENESS = f"""

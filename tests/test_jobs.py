@@ -41,12 +41,13 @@ def test_preprocess_writes_the_table_and_every_report(spark, export, tmp_path):
     assert balance == [(None, 1), (0, 40), (1, 20), (12, 1)]
 
 
-def test_preprocess_leaves_an_existing_output_untouched(spark, export, tmp_path):
+def test_preprocess_leaves_an_existing_output_untouched(spark, export, tmp_path, capsys):
     taken = tmp_path / "clean"
     taken.mkdir()
     (taken / "precious.txt").write_text("keep me")
-    with pytest.raises(FileExistsError):
+    with pytest.raises(SystemExit, match="1"):
         main(["preprocess", export, str(taken), "--reports", f"{tmp_path}/reports"])
+    assert f"{taken} already exists" in capsys.readouterr().err
     assert [file.name for file in taken.iterdir()] == ["precious.txt"]
     assert not (tmp_path / "reports").exists()
 

@@ -210,6 +210,11 @@ class TestLogisticModel:
         assert list(resumed.pop("run_no")) == [1] * 6 + [2] * 6
         pd.testing.assert_frame_equal(resumed, results[resumed.columns])
 
+    def test_standard_forecasts_are_near_their_optimum(self, spark, data_dir, training, live):
+        scored = models.score_batch(spark, data_dir).orderBy(KEY).toPandas()
+        exact = Optimum(training, penalty=1e-7).probabilities(live)
+        assert np.abs(scored.probability - exact).mean() < 0.03
+
     def test_the_saved_winner_scores_near_its_optimum(self, spark, data_dir, training, live):
         scored = models.score_with_saved_search(spark, data_dir).orderBy(KEY).toPandas()
         exact = Optimum(training, scored.min_df[0], scored.penalty[0])
@@ -299,6 +304,9 @@ class TestTreeModel:
         assert results.fit_accuracy.min() >= np.mean(labels(fit) == 0)
         assert results.groupby("max_bins").fit_accuracy.is_monotonic_increasing.all()
 
+        saved = models.save_tuned_model(spark, data_dir).orderBy("max_depth", "max_bins").toPandas()
+        pd.testing.assert_frame_equal(saved, results.assign(metric="accuracy"))
+
     def test_the_training_job_reports_all_four_models(
         self, spark, data_dir, nodes, training, held_out, all_features
     ):

@@ -63,7 +63,9 @@ STATEMENTS = {
     profiles.top_values: profiles_sql.TOP_VALUES,
     profiles.class_balance: profiles_sql.CLASS_BALANCE,
     profiles.pair_counts: profiles_sql.CODE_PAIRS,
+    profiles.filtered_counts: profiles_sql.SHIFTED_CURRENCY_COUNTS,
     profiles.shifted_row_counts: profiles_sql.SHIFTED_CURRENCIES,
+    profiles.distinct_values: profiles_sql.CLEAN_CODE_PAIRS,
     profiles.distinct_deadlines: profiles_sql.DISTINCT_DEADLINES,
     profiles.column_completeness: profiles_sql.COMPLETENESS,
     profiles.preview_rows: profiles_sql.PREVIEW,
