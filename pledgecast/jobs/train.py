@@ -3,14 +3,14 @@
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.execution import in_parallel, staged
 from pledgecast.ml import tuning
-from pledgecast.ml.features import Featurizer
+from pledgecast.ml.features import FeatureModel, Featurizer
 from pledgecast.ml.logistic import logistic_regression
-from pledgecast.ml.models import encoded, fit_encoded, score
+from pledgecast.ml.models import encoded, fit_classifier, fit_encoded, score
 from pledgecast.ml.store import save_model, save_tuned_model
 from pledgecast.ml.tree import SparseTreeClassifier
 from pledgecast.operators.evaluation import accuracy, confusion_matrix
@@ -18,6 +18,8 @@ from pledgecast.operators.splitting import TEST_SPLIT, VALIDATION_SPLIT, HashSpl
 from pledgecast.sources.commits import VersionedFolder
 from pledgecast.sources.files import read_parquet
 
+_EVERY_TERM = 1
+
 
 def train(
     spark: SparkSession,
@@ -36,46 +38,51 @@ def train(
     error of all four are stored beside them as ``evaluation``, and returned.
     """
     training, test = split.split(read_parquet(spark, clean_path))
-    tree_results, logistic_tuned, features, n_train = in_parallel(
+    min_dfs = (_EVERY_TERM, *logistic_grid.min_dfs)
+    tree_results, logistic_results, features, n_train = in_parallel(
         spark,
         [
             partial(tuning.search_tree, training, tree_grid, folds),
-            partial(tuning.tune_logistic, training, logistic_grid, folds),
-            partial(Featurizer().fit, training),
+            partial(tuning.search_logistic, training, logistic_grid, folds),
+            partial(Featurizer().fit_cut_offs, training, min_dfs),
             training.count,
         ],
     )
+    winners = tuning.best_point(logistic_results), tuning.best_point(tree_results)
+    models = _fit_final_models(training, features, *winners)
 
-    # The other three models keep every term, so they share one encoding of the training rows.
-    best = tuning.best_point(tree_results)
-    classifiers = [
-        logistic_regression(),
-        SparseTreeClassifier(),
-        SparseTreeClassifier(maxDepth=best.max_depth, maxBins=best.max_bins),
-    ]
-    with encoded(training, features) as examples:
-        fits = [partial(fit_encoded, examples, features, classifier) for classifier in classifiers]
-        logistic, tree, best_tree = in_parallel(spark, fits)
+    def save_tuned(name: str, results: DataFrame) -> None:
+        save_tuned_model(spark, tuning.TunedModel(models[name], results), f"{model_path}/{name}")
 
-    tree_tuned = tuning.TunedModel(best_tree, tree_results)
-    models = {
-        "logistic": logistic,
-        "logistic_tuned": logistic_tuned.model,
-        "tree": tree,
-        "tree_tuned": best_tree,
-    }
     report, *_ = in_parallel(
         spark,
         [
             partial(_publish_evaluation, models, n_train, test, f"{model_path}/evaluation"),
-            partial(save_tuned_model, spark, logistic_tuned, f"{model_path}/logistic_tuned"),
-            partial(save_model, spark, tree, f"{model_path}/tree"),
-            partial(save_tuned_model, spark, tree_tuned, f"{model_path}/tree_tuned"),
+            partial(save_tuned, "logistic_tuned", logistic_results),
+            partial(save_model, spark, models["tree"], f"{model_path}/tree"),
+            partial(save_tuned, "tree_tuned", tree_results),
         ],
     )
     return report
 
 
+def _fit_final_models(
+    training: DataFrame, features: dict[int, FeatureModel], best_logistic: Row, best_tree: Row
+) -> dict[str, PipelineModel]:
+    """Fit all four on all training rows. The three that keep every term share one encoding."""
+    full, pruned = features[_EVERY_TERM], features[best_logistic.min_df]
+    tuned_regression = logistic_regression(best_logistic.penalty)
+    tuned_tree = SparseTreeClassifier(maxDepth=best_tree.max_depth, maxBins=best_tree.max_bins)
+    with encoded(training, full) as examples:
+        fits = {
+            "logistic": partial(fit_encoded, examples, full, logistic_regression()),
+            "logistic_tuned": partial(fit_classifier, training, pruned, tuned_regression),
+            "tree": partial(fit_encoded, examples, full, SparseTreeClassifier()),
+            "tree_tuned": partial(fit_encoded, examples, full, tuned_tree),
+        }
+        return dict(zip(fits, in_parallel(training.sparkSession, fits.values()), strict=True))
+
+
 def _publish_evaluation(
     models: dict[str, PipelineModel], n_train: int, test: DataFrame, path: str
 ) -> DataFrame:

@@ -26,7 +26,7 @@ class SparseRows:
     def from_vectors(cls, vectors: pa.StructArray) -> "SparseRows":
         """Read the Arrow form of a vector column, sparse and dense vectors alike."""
         rows, values = flatten(vectors.field("values"))
-        indices = np.arange(len(rows)) - np.searchsorted(rows, np.arange(len(vectors)))[rows]
+        indices = _positions(len(vectors), rows)
         is_sparse = vectors.field("type").to_numpy() == _SPARSE
         indices[is_sparse[rows]] = vectors.field("indices").flatten().to_numpy()
         return cls(len(vectors), rows, indices, values.to_numpy())
@@ -41,8 +41,15 @@ class SparseRows:
     def scaled(self, factors: np.ndarray) -> "SparseRows":
         """Multiply each feature by its factor, dropping the entries that become zero."""
         values = self.values * factors[self.indices]
-        kept = values != 0
-        return SparseRows(self.n_rows, self.rows[kept], self.indices[kept], values[kept])
+        return SparseRows(self.n_rows, self.rows, self.indices, values).where(values != 0)
+
+    def where(self, kept: np.ndarray) -> "SparseRows":
+        """The same rows with only the ``kept`` entries."""
+        return SparseRows(self.n_rows, self.rows[kept], self.indices[kept], self.values[kept])
+
+    def positions(self) -> np.ndarray:
+        """The position of each entry within its row, from 0."""
+        return _positions(self.n_rows, self.rows)
 
     def lookup(self, rows: np.ndarray, indices: np.ndarray) -> np.ndarray:
         """The value of one given feature in each of the given rows."""
@@ -102,5 +109,9 @@ def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[starts], np.add.reduceat(amounts[order], starts)
 
 
+def _positions(n_rows: int, rows: np.ndarray) -> np.ndarray:
+    return np.arange(len(rows)) - np.searchsorted(rows, np.arange(n_rows))[rows]
+
+
 def _entry_keys(rows: np.ndarray, indices: np.ndarray) -> np.ndarray:
     return rows << _INDEX_BITS | indices

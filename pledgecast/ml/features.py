@@ -84,8 +84,10 @@ class Featurizer(Estimator, _FeatureParams, DefaultParamsReadable, DefaultParams
         super().__init__()
         self._set(**params)
 
-    def fit_cut_offs(self, training: DataFrame, min_dfs: Sequence[int]) -> list["FeatureModel"]:
-        """One model per ``minDF``, all from a single scan of ``training``.
+    def fit_cut_offs(
+        self, training: DataFrame, min_dfs: Sequence[int]
+    ) -> dict[int, "FeatureModel"]:
+        """A model for each ``minDF``, all from a single scan of ``training``.
 
         Categories and rows are counted along with the terms, as extra pieces of each document.
         Their tags are in upper case, which no piece of a lower-cased text can be.
@@ -106,10 +108,12 @@ class Featurizer(Estimator, _FeatureParams, DefaultParamsReadable, DefaultParams
                 layout = pa.concat_tables([_layout(TEXT, terms["term"], terms["idf"]), *others])
                 return self._copyValues(FeatureModel(layout), {self.minDF: min_df})
 
-            return in_parallel(training.sparkSession, [partial(fit, min_df) for min_df in min_dfs])
+            fits = {min_df: partial(fit, min_df) for min_df in min_dfs}
+            return dict(zip(fits, in_parallel(training.sparkSession, fits.values()), strict=True))
 
     def _fit(self, dataset: DataFrame) -> "FeatureModel":
-        return self.fit_cut_offs(dataset, [self.getOrDefault("minDF")])[0]
+        min_df = self.getOrDefault("minDF")
+        return self.fit_cut_offs(dataset, [min_df])[min_df]
 
     def _rows_and_other_features(self, tagged: DataFrame) -> tuple[int, list[pa.Table]]:
         counts = tagged.limit(MAX_CATEGORIES + 2).toArrow()
@@ -146,6 +150,11 @@ class FeatureModel(Model, _FeatureParams, TableBackedModel):
         """The size of the vocabulary."""
         return len(self.spans[TEXT])
 
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The terms, which are the first features."""
+        return self.table["value"][: self.n_terms].combine_chunks()
+
     @property
     def spans(self) -> dict[str, range]:
         """The feature indices that each input column fills, in vector order."""

@@ -1,6 +1,6 @@
 """Grid searches on one hold-out, sharing all the work that grid points have in common.
 
-Everything, features included, is learned on the ``fit`` fold and judged by accuracy on the
+Everything, features included, is learned on the ``fit`` fold and rated by accuracy on the
 ``validation`` fold. The winner is then fitted again on all training rows.
 """
 
@@ -149,7 +149,7 @@ def search_tree(
     arrivals = _count_arrivals(features.transform(validation_rows), trees)
     results = [
         {"max_depth": depth, "max_bins": n_bins, "n_features": features.n_features}
-        | _judge_tree(tree, depth, arrived)
+        | _measure_tree(tree, depth, arrived)
         for depth in sorted(grid.max_depths)
         for n_bins, tree, arrived in zip(max_bins, trees, arrivals, strict=True)
     ]
@@ -175,8 +175,7 @@ def _fit_logistic_points(
     """Fit and record ``points``. The texts are read twice, however many points there are."""
     spark = training.sparkSession
     fit_rows, validation_rows = folds.split(training)
-    min_dfs = sorted({point["min_df"] for point in points})
-    features = dict(zip(min_dfs, Featurizer().fit_cut_offs(fit_rows, min_dfs), strict=True))
+    features = Featurizer().fit_cut_offs(fit_rows, [point["min_df"] for point in points])
     vectors = [model.vector(spark).alias(f"df_{min_df}") for min_df, model in features.items()]
 
     with (
@@ -215,7 +214,7 @@ def _count_arrivals(examples: DataFrame, trees: list[Tree]) -> list[list[Row]]:
     return [[row for row in counts if row.tree_no == number] for number in range(len(trees))]
 
 
-def _judge_tree(tree: Tree, depth: int, arrivals: list[Row]) -> dict:
+def _measure_tree(tree: Tree, depth: int, arrivals: list[Row]) -> dict:
     leaves = [node for node in tree.truncated(depth).nodes if node.is_leaf]
     n_fit = sum(leaf.n_rows for leaf in leaves)
     n_fitted = sum(max(leaf.n_succeeded, leaf.n_rows - leaf.n_succeeded) for leaf in leaves)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgecast.execution import spread
 from pledgecast.functions.text import MULTILINGUAL_TERMS
+from pledgecast.ml.features import Featurizer
 from pledgecast.ml.logistic import STANDARD_MIN_DF
+from pledgecast.ml.tagging import top_terms_per_document
 from pledgecast.ml.tuning import LOGISTIC_GRID
 from pledgecast.operators import terms
 from pledgecast.plans import inputs
@@ -47,7 +49,8 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_terms_per_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five terms that best tell each campaign from the others, for use as tags."""
     corpus = inputs.corpus(spark, data_dir)
-    return terms.top_terms_per_document(corpus, terms.fit_idf(corpus), [KEY])
+    weights = Featurizer(numericCols=[], categoryCols=[]).fit(corpus)
+    return top_terms_per_document(corpus, weights, [KEY])
 
 
 def top_terms_per_creator(spark: SparkSession, data_dir: str) -> DataFrame:

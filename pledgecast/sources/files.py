@@ -6,16 +6,14 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# A long text that loses its quoting splits at every comma. Spark fails the whole read at a record
-# of more fields than this, and by default already at 20,480.
-_MAX_FIELDS = {"maxColumns": "2000000"}
-
 # One record per line, with backslash as the escape. Files split freely across tasks, but a
-# doubled quote ends the quoting, so a comma after it pushes later values to the right.
-LINE_DIALECT = MappingProxyType({"escape": "\\", "multiLine": "false", **_MAX_FIELDS})
+# doubled quote ends the quoting, so every comma after it pushes later values to the right.
+# Spark fails the read at a record of more than maxColumns fields. The value here is five times the
+# default and still costs nothing; much larger ones slow the parser several times over.
+LINE_DIALECT = MappingProxyType({"escape": "\\", "multiLine": "false", "maxColumns": "100000"})
 
 # RFC 4180: doubled quotes and quoted line breaks. No value shifts, but one task reads each file.
-STANDARD_DIALECT = MappingProxyType({"escape": '"', "multiLine": "true", **_MAX_FIELDS})
+STANDARD_DIALECT = MappingProxyType({"escape": '"', "multiLine": "true"})
 
 DIALECTS = MappingProxyType({"line": LINE_DIALECT, "standard": STANDARD_DIALECT})
 

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "pledgecast-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",

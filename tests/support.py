@@ -1,7 +1,8 @@
 """Builders of small tables, and comparisons. All campaigns built here are made up for the tests."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -146,6 +147,24 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def working_ahead(work: Callable, cases: Iterable[tuple]) -> Iterator[Callable]:
+    """Start on ``work(*case)`` for a few cases at a time, and give a function that awaits one.
+
+    A query on small tables mostly waits for planning and scheduling, so several overlap well.
+    """
+    pool = ThreadPoolExecutor(max_workers=4)
+    started = {case: pool.submit(work, *case) for case in cases}
+
+    def result(*case):
+        return work(*case) if started[case].cancel() else started[case].result()
+
+    try:
+        yield result
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as database:

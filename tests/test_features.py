@@ -81,7 +81,7 @@ def test_zeros_unseen_values_and_null_text_give_no_entries(spark):
 def test_the_vocabulary_limit_applies_after_each_cut_off(spark):
     training = clean_table(spark, {"text": "loud loud loud wide"}, {"text": "wide"}, {"text": "x"})
     models = Featurizer(vocabSize=1).fit_cut_offs(training, [1, 2, 3])
-    first_names = [model.names[0].as_py() for model in models]
+    first_names = [model.names[0].as_py() for model in models.values()]
     assert first_names == ["term:loud", "term:wide", "days_campaign"]
 
 

@@ -12,7 +12,36 @@ from pledgecast.plans import evaluation, ingest_sql, models, streams
 from pledgecast.schema import KEY, LABEL
 from tests import brute_force
 from tests.brute_force import Features, Optimum, labels
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, rows, run_sql, working_ahead
+
+QUERIES = [
+    evaluation.converged_logistic,
+    evaluation.confusion_matrix,
+    evaluation.accuracy,
+    evaluation.accuracy_by_country,
+    evaluation.threshold_sweep,
+    evaluation.calibration_table,
+    evaluation.ranking_quality,
+    models.explain_scores,
+    models.score_with_exported_model,
+    streams.stream_score_campaigns,
+    streams.stream_model_accuracy,
+    models.train_logistic,
+    models.score_logistic,
+    models.logistic_loss_history,
+    models.tune_logistic,
+    models.resume_grid_search,
+    models.score_batch,
+    models.score_with_saved_search,
+    models.csv_to_scores_job,
+    models.train_tree,
+    models.score_tree,
+    models.score_with_saved_tree,
+    models.tree_feature_importance,
+    models.tune_tree,
+    models.save_tuned_model,
+    models.train_job,
+]
 
 
 def records(data_dir: str, statement: str) -> list[dict]:
@@ -33,6 +62,12 @@ def confusion(predicted: np.ndarray, outcomes: np.ndarray) -> tuple[int, ...]:
     return cells[1, 1], cells[1, 0], cells[0, 1], cells[0, 0]
 
 
+@pytest.fixture(scope="module")
+def run(spark, data_dir):
+    with working_ahead(lambda query: query(spark, data_dir), zip(QUERIES)) as result:
+        yield result
+
+
 @pytest.fixture(scope="module")
 def clean(data_dir):
     return records(data_dir, f"SELECT *, year({sql.LAUNCH_MONTH}) AS year FROM clean")
@@ -69,8 +104,8 @@ def all_features(training):
 
 
 class TestConvergedModel:
-    def test_scores_are_those_of_the_optimum(self, spark, data_dir, held_out, chances):
-        assert_scores(evaluation.converged_logistic(spark, data_dir), held_out, chances)
+    def test_scores_are_those_of_the_optimum(self, run, held_out, chances):
+        assert_scores(run(evaluation.converged_logistic), held_out, chances)
 
     def test_scores_are_those_of_the_optimum_on_odd_rows(self, spark, odd_dir):
         odd = records(odd_dir, "SELECT * FROM clean")
@@ -78,37 +113,37 @@ class TestConvergedModel:
         expected = Optimum(where(odd, subset="train")).probabilities(test)
         assert_scores(evaluation.converged_logistic(spark, odd_dir), test, expected)
 
-    def test_confusion_matrix_and_accuracy(self, spark, data_dir, held_out, chances):
+    def test_confusion_matrix_and_accuracy(self, run, held_out, chances):
         tp, fp, fn, tn = confusion(chances > 0.3, labels(held_out))
-        matrix = rows(evaluation.confusion_matrix(spark, data_dir))
+        matrix = rows(run(evaluation.confusion_matrix))
         assert matrix == [(0, 0, tn), (0, 1, fp), (1, 0, fn), (1, 1, tp)]
-        summary = rows(evaluation.accuracy(spark, data_dir), "n_rows", "accuracy")
+        summary = rows(run(evaluation.accuracy), "n_rows", "accuracy")
         assert summary == [(len(held_out), (tp + tn) / len(held_out))]
 
-    def test_accuracy_by_country(self, spark, data_dir, held_out, optimum):
+    def test_accuracy_by_country(self, run, held_out, optimum):
         expected = []
         for country in {row["country2"] for row in held_out}:
             own = where(held_out, country2=country)
             tp, fp, fn, tn = confusion(optimum.probabilities(own) > 0.3, labels(own))
             expected.append((country, len(own), tp + fn, tp, fp, fn, tn, (tp + tn) / len(own)))
-        assert_same_rows(evaluation.accuracy_by_country(spark, data_dir).collect(), expected)
+        assert_same_rows(run(evaluation.accuracy_by_country).collect(), expected)
 
-    def test_threshold_sweep(self, spark, data_dir, held_out, chances):
-        sweep = evaluation.threshold_sweep(spark, data_dir)
+    def test_threshold_sweep(self, run, held_out, chances):
+        sweep = run(evaluation.threshold_sweep)
         assert rows(sweep, "threshold_pct", "tp", "fp", "fn", "tn") == [
             (pct, *confusion(chances > pct / 100, labels(held_out))) for pct in range(1, 100)
         ]
 
-    def test_calibration_table(self, spark, data_dir, held_out, chances):
+    def test_calibration_table(self, run, held_out, chances):
         bins = (chances * 10).astype(int)
-        table = evaluation.calibration_table(spark, data_dir)
+        table = run(evaluation.calibration_table)
         assert rows(table, "bin_no", "n_test", "n_rows", "n_succeeded") == [
             (number, len(bins), np.sum(bins == number), labels(held_out)[bins == number].sum())
             for number in range(10)
         ]
 
-    def test_ranking_quality(self, spark, data_dir, clean, optimum):
-        results = evaluation.ranking_quality(spark, data_dir).collect()
+    def test_ranking_quality(self, run, clean, optimum):
+        results = run(evaluation.ranking_quality).collect()
         assert {result.subset for result in results} == {"train", "test"}
         for result in results:
             own = where(clean, subset=result.subset)
@@ -116,8 +151,8 @@ class TestConvergedModel:
             area, brier = brute_force.area_under_curve(scores, outcomes), (scores - outcomes) ** 2
             assert result[1:] == pytest.approx((len(own), outcomes.sum(), area, brier.mean()))
 
-    def test_explanations(self, spark, data_dir, live, optimum):
-        explained = models.explain_scores(spark, data_dir).orderBy(KEY).toPandas()
+    def test_explanations(self, run, live, optimum):
+        explained = run(models.explain_scores).orderBy(KEY).toPandas()
         pulls = optimum.features.matrix(live) * optimum.weights
         names = np.array(optimum.features.names)
         for group in ("text", "days", "hours", "goal", "country", "currency"):
@@ -127,8 +162,8 @@ class TestConvergedModel:
         np.testing.assert_allclose(explained.intercept, optimum.intercept, atol=1e-5)
         np.testing.assert_allclose(explained.probability, optimum.probabilities(live), atol=1e-5)
 
-    def test_exported_scores(self, spark, data_dir, live, optimum):
-        scores = models.score_with_exported_model(spark, data_dir)
+    def test_exported_scores(self, run, live, optimum):
+        scores = run(models.score_with_exported_model)
         assert_scores(scores, live, optimum.probabilities(live))
 
     def test_backtest(self, spark, data_dir, clean):
@@ -142,13 +177,13 @@ class TestConvergedModel:
         result = evaluation.backtest_by_year(spark, data_dir, (1900, 2021, 2022, 2023))
         assert_same_rows(result.collect(), expected)
 
-    def test_streamed_scores(self, spark, data_dir, optimum):
+    def test_streamed_scores(self, run, data_dir, optimum):
         feed = records(data_dir, f"SELECT DISTINCT * FROM {sql.prepared('campaign_feed')}")
-        scores = streams.stream_score_campaigns(spark, data_dir)
+        scores = run(streams.stream_score_campaigns)
         assert_scores(scores, feed, optimum.probabilities(feed), key="snapshot_id")
         assert scores.where("prediction != int(probability > 0.3)").isEmpty()
 
-    def test_streamed_accuracy(self, spark, data_dir, optimum):
+    def test_streamed_accuracy(self, run, data_dir, optimum):
         feed = records(
             data_dir,
             f"""SELECT DISTINCT *, make_timestamp(epoch_us(observed_at))::DATE AS day
@@ -161,12 +196,12 @@ class TestConvergedModel:
             own = where(feed, week=week)
             hits = (optimum.probabilities(own) > 0.3) == labels(own)
             expected.append((week, len(own), labels(own).sum(), hits.sum(), hits.mean()))
-        assert_same_rows(streams.stream_model_accuracy(spark, data_dir).collect(), expected)
+        assert_same_rows(run(streams.stream_model_accuracy).collect(), expected)
 
 
 class TestLogisticModel:
-    def test_scores_follow_from_the_published_weights(self, spark, data_dir, clean, all_features):
-        published = models.train_logistic(spark, data_dir).orderBy("feature_index").toPandas()
+    def test_scores_follow_from_the_published_weights(self, run, clean, all_features):
+        published = run(models.train_logistic).orderBy("feature_index").toPandas()
         assert list(published.feature) == ["intercept", *all_features.names]
         assert list(published.feature_index) == list(range(-1, len(all_features.names)))
         weight = dict(zip(published.feature, published.weight, strict=True))
@@ -174,7 +209,7 @@ class TestLogisticModel:
             sum(weight[name] * value for name, value in all_features.entries(row).items())
             for row in clean
         ]
-        scores = models.score_logistic(spark, data_dir)
+        scores = run(models.score_logistic)
         assert_scores(scores, clean, brute_force.sigmoid(np.array(margins) + weight["intercept"]))
 
         scored = scores.toPandas()
@@ -183,8 +218,8 @@ class TestLogisticModel:
         loss = brute_force.log_loss(fitted.margin, fitted[LABEL])
         assert loss < 0.9 * brute_force.entropy(fitted[LABEL])
 
-    def test_the_loss_falls_from_the_entropy_to_near_its_minimum(self, spark, data_dir, training):
-        history = models.logistic_loss_history(spark, data_dir).orderBy("iteration").toPandas()
+    def test_the_loss_falls_from_the_entropy_to_near_its_minimum(self, run, training):
+        history = run(models.logistic_loss_history).orderBy("iteration").toPandas()
         best = Optimum(training, penalty=1e-7)
         assert list(history.iteration) == list(range(len(history))) and len(history) <= 21
         assert set(history.n_train) == {len(training)}
@@ -193,9 +228,9 @@ class TestLogisticModel:
         assert history.objective.is_monotonic_decreasing
         assert best.objective <= history.objective.iloc[-1] <= 1.05 * best.objective
 
-    def test_the_search_tracks_the_optima_and_survives_a_stop(self, spark, data_dir, training):
+    def test_the_search_tracks_the_optima_and_survives_a_stop(self, run, training):
         fit, validation = where(training, fold="fit"), where(training, fold="validation")
-        results = models.tune_logistic(spark, data_dir).orderBy("grid_no").toPandas()
+        results = run(models.tune_logistic).orderBy("grid_no").toPandas()
         assert list(results.min_df) == [55, 75, 95] * 4
         assert list(results.penalty[::3]) == [1e-7, 1e-5, 1e-3, 0.1]
         assert list(results.index[results.is_best]) == [results.accuracy.idxmax()]
@@ -206,26 +241,26 @@ class TestLogisticModel:
             sizes = (exact.features.n_terms, len(fit), len(validation))
             assert (point.n_terms, point.n_fit, point.n_validation) == sizes
 
-        resumed = models.resume_grid_search(spark, data_dir).orderBy("grid_no").toPandas()
+        resumed = run(models.resume_grid_search).orderBy("grid_no").toPandas()
         assert list(resumed.pop("run_no")) == [1] * 6 + [2] * 6
         pd.testing.assert_frame_equal(resumed, results[resumed.columns])
 
-    def test_standard_forecasts_are_near_their_optimum(self, spark, data_dir, training, live):
-        scored = models.score_batch(spark, data_dir).orderBy(KEY).toPandas()
+    def test_standard_forecasts_are_near_their_optimum(self, run, training, live):
+        scored = run(models.score_batch).orderBy(KEY).toPandas()
         exact = Optimum(training, penalty=1e-7).probabilities(live)
         assert np.abs(scored.probability - exact).mean() < 0.03
 
-    def test_the_saved_winner_scores_near_its_optimum(self, spark, data_dir, training, live):
-        scored = models.score_with_saved_search(spark, data_dir).orderBy(KEY).toPandas()
+    def test_the_saved_winner_scores_near_its_optimum(self, run, training, live):
+        scored = run(models.score_with_saved_search).orderBy(KEY).toPandas()
         exact = Optimum(training, scored.min_df[0], scored.penalty[0])
         assert set(scored.n_grid_points) == {12}
         assert np.abs(scored.probability - exact.probabilities(live)).mean() < 0.03
 
-    def test_forecasts_from_csv_files_are_near_the_optimum(self, spark, data_dir, live):
+    def test_forecasts_from_csv_files_are_near_the_optimum(self, run, data_dir, live):
         exported = run_sql(data_dir, ingest_sql.CLEAN_RECORDS).to_pylist()
         kept = [row for row in exported if not row[KEY] or brute_force.bucket(42, row[KEY]) < 90]
         exact = Optimum(kept, penalty=1e-7)
-        scored = models.csv_to_scores_job(spark, data_dir).orderBy(KEY).toPandas()
+        scored = run(models.csv_to_scores_job).orderBy(KEY).toPandas()
         assert set(zip(scored.n_train, scored.n_terms)) == {(len(kept), exact.features.n_terms)}
         assert np.abs(scored.probability - exact.probabilities(live)).mean() < 0.05
 
@@ -233,8 +268,8 @@ class TestLogisticModel:
 class TestTreeModel:
     @pytest.fixture(scope="class")
     @classmethod
-    def nodes(cls, spark, data_dir):
-        return {node.node_id: node for node in models.train_tree(spark, data_dir).collect()}
+    def nodes(cls, run):
+        return {node.node_id: node for node in run(models.train_tree).collect()}
 
     @staticmethod
     def path(nodes: dict, entries: dict) -> list:
@@ -261,23 +296,21 @@ class TestTreeModel:
             assert (node.n_rows, node.n_succeeded) == (reached[node_id], succeeded[node_id])
             assert node.prediction == (2 * node.n_succeeded > node.n_rows)
 
-    def test_scores_follow_from_the_rules(self, spark, data_dir, nodes, clean, all_features):
+    def test_scores_follow_from_the_rules(self, run, nodes, clean, all_features):
         expected = [
             (row[KEY], row["subset"], row[LABEL], *self.leaf_score(nodes, all_features, row))
             for row in clean
         ]
-        assert_same_rows(models.score_tree(spark, data_dir).collect(), expected)
+        assert_same_rows(run(models.score_tree).collect(), expected)
 
-    def test_a_saved_tree_scores_by_the_same_rules(
-        self, spark, data_dir, nodes, live, all_features
-    ):
+    def test_a_saved_tree_scores_by_the_same_rules(self, run, nodes, live, all_features):
         width = len(all_features.names)
         expected = [
             (row[KEY], width, *self.leaf_score(nodes, all_features, row)[1:]) for row in live
         ]
-        assert_same_rows(models.score_with_saved_tree(spark, data_dir).collect(), expected)
+        assert_same_rows(run(models.score_with_saved_tree).collect(), expected)
 
-    def test_importance_follows_from_the_rules(self, spark, data_dir, nodes, all_features):
+    def test_importance_follows_from_the_rules(self, run, nodes, all_features):
         def impurity(node_id: int) -> float:
             node = nodes[node_id]
             return 2 * node.n_succeeded * (1 - node.n_succeeded / node.n_rows)
@@ -291,11 +324,11 @@ class TestTreeModel:
             (name, index, n_splits[name], worth[name] / worth.total())
             for index, name in enumerate(all_features.names)
         ]
-        assert_same_rows(models.tree_feature_importance(spark, data_dir).collect(), expected)
+        assert_same_rows(run(models.tree_feature_importance).collect(), expected)
         assert worth.most_common(1)[0][0] == "goal"
 
-    def test_the_search_finds_a_tree_that_beats_the_majority(self, spark, data_dir, training):
-        results = models.tune_tree(spark, data_dir).orderBy("max_depth", "max_bins").toPandas()
+    def test_the_search_finds_a_tree_that_beats_the_majority(self, run, training):
+        results = run(models.tune_tree).orderBy("max_depth", "max_bins").toPandas()
         fit, validation = where(training, fold="fit"), where(training, fold="validation")
         assert len(results) == 77
         assert set(zip(results.n_fit, results.n_validation)) == {(len(fit), len(validation))}
@@ -304,13 +337,13 @@ class TestTreeModel:
         assert results.fit_accuracy.min() >= np.mean(labels(fit) == 0)
         assert results.groupby("max_bins").fit_accuracy.is_monotonic_increasing.all()
 
-        saved = models.save_tuned_model(spark, data_dir).orderBy("max_depth", "max_bins").toPandas()
+        saved = run(models.save_tuned_model).orderBy("max_depth", "max_bins").toPandas()
         pd.testing.assert_frame_equal(saved, results.assign(metric="accuracy"))
 
     def test_the_training_job_reports_all_four_models(
-        self, spark, data_dir, nodes, training, held_out, all_features
+        self, run, nodes, training, held_out, all_features
     ):
-        report = {row.model: row for row in models.train_job(spark, data_dir).collect()}
+        report = {row.model: row for row in run(models.train_job).collect()}
         assert set(report) == {"logistic", "logistic_tuned", "tree", "tree_tuned"}
         for name, row in report.items():
             assert (row.n_train, row.n_test) == (len(training), len(held_out))

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against that statement in DuckDB."""
 
+from itertools import product
+
 import pytest
 
 from pledgecast.plans import (
@@ -22,7 +24,7 @@ from pledgecast.plans import (
     words,
     words_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, working_ahead
 
 STATEMENTS = {
     ingest.csv_scan: ingest_sql.LINE_RECORDS,
@@ -111,8 +113,18 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def compare(spark, data_dir, odd_dir):
+    folders = {"site tables": data_dir, "odd rows": odd_dir}
+
+    def run(tables, query) -> None:
+        assert_matches_sql(query(spark, folders[tables]), folders[tables], STATEMENTS[query])
+
+    with working_ahead(run, product(folders, STATEMENTS)) as outcome:
+        yield outcome
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_query_matches_its_statement(spark, request, tables, query):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
+@pytest.mark.parametrize("tables", ["site tables", "odd rows"])
+def test_query_matches_its_statement(compare, tables, query):
+    compare(tables, query)

@@ -4,6 +4,8 @@ import math
 
 import pytest
 
+from pledgecast.ml.features import Featurizer
+from pledgecast.ml.tagging import top_terms_per_document
 from pledgecast.operators import categories, terms, words
 from pledgecast.operators.splitting import TEST_SPLIT, HashSplit
 from tests import brute_force
@@ -61,7 +63,7 @@ def test_scores_are_the_same_when_the_vocabulary_is_too_large_to_broadcast(spark
 def test_rows_that_share_an_id_are_ranked_separately(spark):
     texts = ["x x y z", "x x y z", "w y", "alone"]
     corpus = clean_table(spark, *[{"project_id": 1, "text": text} for text in texts]).coalesce(1)
-    top = terms.top_terms_per_document(corpus, terms.fit_idf(corpus), ["project_id"], k=2)
+    top = top_terms_per_document(corpus, Featurizer().fit(corpus), ["project_id"], k=2)
     assert rows(top, "place", "term") == [
         *[(1, term) for term in ("alone", "w", "x", "x")],
         *[(2, term) for term in ("y", "z", "z")],

@@ -1,6 +1,7 @@
 """Fitting, searching and saving models, on made-up campaigns with a planted signal."""
 
 import random
+from functools import partial
 from itertools import product
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.ml.param import Params
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
-from pledgecast.execution import materialize
+from pledgecast.execution import in_parallel, materialize
 from pledgecast.ml import inspection, store, tuning
 from pledgecast.ml.features import Featurizer
 from pledgecast.ml.models import fit_converged_logistic, fit_logistic, fit_tree, score
@@ -67,12 +68,14 @@ def test_training_on_nothing_fails_plainly(campaigns, fit):
         fit(campaigns.where("goal < 0"))
 
 
-def test_the_tree_search_equals_fitting_every_point_alone(campaigns):
+def test_the_tree_search_equals_fitting_every_point_alone(spark, campaigns):
     fit, validation = VALIDATION_SPLIT.split(campaigns)
-    expected = []
-    for depth, n_bins in product((1, 3), (2, 20)):
+
+    def alone(depth: int, n_bins: int) -> tuple:
         model = fit_tree(fit, depth, n_bins)
-        expected.append((depth, n_bins, accuracy(model, fit), accuracy(model, validation)))
+        return depth, n_bins, accuracy(model, fit), accuracy(model, validation)
+
+    expected = in_parallel(spark, [partial(alone, *point) for point in product((1, 3), (2, 20))])
     tuned = tuning.tune_tree(campaigns, tuning.TreeGrid(max_depths=(3, 1), max_bins=(20, 2)))
     assert rows(tuned.results, "max_depth", "max_bins", "fit_accuracy", "accuracy") == expected
 
@@ -80,9 +83,9 @@ def test_the_tree_search_equals_fitting_every_point_alone(campaigns):
     assert tuned.model.stages[-1].tree.nodes == refitted.stages[-1].tree.nodes
 
 
-def test_the_logistic_search_equals_fitting_every_point_alone(campaigns):
+def test_the_logistic_search_equals_fitting_every_point_alone(spark, campaigns):
     fit, validation = VALIDATION_SPLIT.split(campaigns)
-    models = [fit_logistic(fit, **point) for point in SMALL_GRID.points]
+    models = in_parallel(spark, [partial(fit_logistic, fit, **each) for each in SMALL_GRID.points])
     results = tuning.search_logistic(campaigns, SMALL_GRID).orderBy("grid_no")
     assert values(results, "accuracy") == [accuracy(model, validation) for model in models]
     assert values(results, "n_terms") == [8, 0, 8, 0]
