@@ -1,4 +1,4 @@
-"""Approximate profiles whose memory and shuffle size do not grow with the data."""
+"""Approximate profiles, for which each task keeps and shuffles sketches of a fixed size."""
 
 import math
 from collections.abc import Sequence
@@ -13,6 +13,9 @@ from pledgecast.schema import TEXT
 # 2**15 registers give a standard error of 0.6%.
 _HLL_LOG2_REGISTERS = 15
 
+# A quantile sketch of this size is within 0.02% of the true rank in 99 cases out of 100.
+_KLL_SIZE = 16_384
+
 # Tasks' sketches are merged in this many lanes first, so that no task has to merge them all.
 _MERGE_LANES = 256
 
@@ -35,23 +38,24 @@ def approx_distinct(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate_to_rows(lanes, "column_name", merged)
 
 
-def approx_quantiles(
-    table: DataFrame, columns: Sequence[str], n_bins: int = 32, rank_error: float = 0.001
-) -> DataFrame:
-    """The values that cut each column into ``n_bins`` equally full bins, within ``rank_error``."""
-    shares = F.lit([cut_no / n_bins for cut_no in range(1, n_bins)])
-    # Merging the summaries of many tasks adds error of its own, hence the margin.
-    accuracy = math.ceil(4 / rank_error)
-    summary = {
-        name: {
-            "n_values": F.count(name),
-            "cuts": F.percentile_approx(F.col(name).cast("double"), shares, accuracy),
-        }
+def approx_quantiles(table: DataFrame, columns: Sequence[str], n_bins: int = 32) -> DataFrame:
+    """The values that cut each column into ``n_bins`` bins, each within 0.1% of its true rank."""
+    numbers = table.select(*[F.col(name).cast("double") for name in columns], _lane())
+    sketched = {
+        name: {"n_values": F.count(name), "sketch": F.kll_sketch_agg_double(name, _KLL_SIZE)}
         for name in columns
     }
-    cuts = aggregate_to_rows(table, "feature", summary).select(
-        "feature", "n_values", F.posexplode("cuts").alias("position", "cut_value")
+    features = (
+        aggregate_to_rows(numbers, "feature", sketched, by=["_lane"])
+        .where("n_values > 0")
+        .groupBy("feature")
+        .agg(F.sum("n_values").alias("n_values"), F.collect_list("sketch").alias("lanes"))
     )
+    first, others = F.get("lanes", 0), F.slice("lanes", 2, _MERGE_LANES)
+    merged = F.reduce(others, first, lambda total, lane: F.kll_sketch_merge_double(total, lane))
+    shares = F.lit([cut_no / n_bins for cut_no in range(1, n_bins)])
+    values = F.posexplode(F.kll_sketch_get_quantile_double(merged, shares))
+    cuts = features.select("feature", "n_values", values.alias("position", "cut_value"))
     return cuts.select("feature", (F.col("position") + 1).alias("cut_no"), "n_values", "cut_value")
 
 

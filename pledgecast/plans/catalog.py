@@ -21,8 +21,19 @@ from pledgecast.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_BATCH_TOPICS = (ingest, cleaning, steps, profiles, sketches, words, terms, features)
-_TOPICS = (*_BATCH_TOPICS, models, evaluation, streams)
+_TOPICS = (
+    ingest,
+    cleaning,
+    steps,
+    profiles,
+    sketches,
+    words,
+    terms,
+    features,
+    models,
+    evaluation,
+    streams,
+)
 
 
 def named_queries() -> dict[str, Query]:

@@ -11,11 +11,11 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone far from UTC, so that any reliance on the zone shows."""
+    """A local session that retries a task once, in a time zone far enough from UTC to matter."""
     session = build_session(
         "pledgecast-tests",
         {
-            "spark.master": "local[8]",
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -92,6 +92,14 @@ def test_quantile_estimates_hold_their_rank(spark, folder):
         assert first - slack <= cut_no * n_values / 32 <= last + slack
 
 
+def test_quantile_estimates_hold_their_rank_across_many_full_sketches(spark):
+    n_rows = 3_000_000
+    numbers = spark.range(n_rows, numPartitions=12).selectExpr("id", "cast(null as int) as unknown")
+    cuts = rows(sketches.approx_quantiles(numbers, ["id", "unknown"]))
+    assert [cut[:3] for cut in cuts] == [("id", cut_no, n_rows) for cut_no in range(1, 32)]
+    assert all(abs(value - cut_no * n_rows / 32) <= 0.001 * n_rows for _, cut_no, _, value in cuts)
+
+
 def assert_frequent_words(result, counts: Counter) -> None:
     total = counts.total()
     reported = {word: estimate for word, estimate, _ in result.collect()}
