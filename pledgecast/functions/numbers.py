@@ -1,4 +1,4 @@
-"""Reading numbers out of dirty text without ever raising, and turning margins into chances."""
+"""Reading numbers out of dirty text without ever raising, and arithmetic that recurs."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def lenient_integer(text: Column, to: str = "int") -> Column:
     return F.when(is_plain_number(text), value)
 
 
+def total(amount: Column | str) -> Column:
+    """The sum as an aggregate, which is 0 rather than null when there is nothing to add."""
+    return F.coalesce(F.sum(amount), F.lit(0))
+
+
 def sigmoid(margin: Column) -> Column:
     """The probability that has ``margin`` as its log odds."""
     return 1 / (1 + F.exp(-margin))

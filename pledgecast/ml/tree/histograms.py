@@ -103,18 +103,13 @@ class Level:
 
     def best_splits(self, cuts: Cuts, histogram: Histogram) -> dict[str, np.ndarray]:
         """For each leaf, the cut of one shard that lowers its impurity most; the first on ties."""
-        cells, counts = histogram
-        starts = run_starts(cells >> 1)
-        leaf, cut = np.divmod(cells[starts] % self.shard_width(cuts) >> 1, len(cuts.feature))
-
-        above_zero = cuts.threshold[cut] >= 0
-        side = (leaf << 32 | cuts.feature[cut]) * 2 + above_zero
-        n_rows = _sum_outwards(np.add.reduceat(counts, starts), side, above_zero)
-        n_succeeded = _sum_outwards(np.add.reduceat(counts * (cells & 1), starts), side, above_zero)
+        leaf, cut, n_rows, n_succeeded = self._outer_sides(cuts, histogram)
 
+        # The Gini gain is 2 * surplus**2 / (outer rows * inner rows), where the surplus is how many
+        # more successes the outer side has than the leaf's rate would give it.
         total = self.n_rows[leaf].astype(float)
-        imbalance = n_succeeded * total - n_rows * self.n_succeeded[leaf].astype(float)
-        gain = 2 * (imbalance / total) ** 2 / (n_rows * np.maximum(total - n_rows, 1))
+        surplus = (n_succeeded * total - n_rows * self.n_succeeded[leaf].astype(float)) / total
+        gain = 2 * surplus**2 / (n_rows * np.maximum(total - n_rows, 1))
         gain[np.minimum(n_rows, total - n_rows) < self.min_rows] = 0
 
         highest = np.zeros(len(self.n_rows))
@@ -124,6 +119,19 @@ class Level:
         found = dict(leaf=leaf, cut=cut, gain=gain, n_rows=n_rows, n_succeeded=n_succeeded)
         return {name: values[best] for name, values in found.items()}
 
+    def _outer_sides(self, cuts: Cuts, histogram: Histogram) -> tuple[np.ndarray, ...]:
+        """Each leaf and cut that occurs, with the rows and successes on the cut's outer side."""
+        cells, counts = histogram
+        leaf_and_cut, label = np.divmod(cells % self.shard_width(cuts), 2)
+        starts = run_starts(leaf_and_cut)
+        leaf, cut = np.divmod(leaf_and_cut[starts], len(cuts.feature))
+
+        above_zero = cuts.threshold[cut] >= 0
+        side = (leaf << 32 | cuts.feature[cut]) * 2 + above_zero
+        n_rows = _sum_outwards(np.add.reduceat(counts, starts), side, above_zero)
+        n_succeeded = _sum_outwards(np.add.reduceat(counts * label, starts), side, above_zero)
+        return leaf, cut, n_rows, n_succeeded
+
 
 def merge(histograms: Iterable[Histogram], max_cells: float = math.inf) -> Iterator[Histogram]:
     """Add up histograms as they come, giving out a sum early whenever it passes ``max_cells``."""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pledgecast.execution import materialize
+from pledgecast.functions.numbers import total
 from pledgecast.operators.profiling import value_counts
 from pledgecast.schema import FAILED, LABEL, SUCCEEDED
 
@@ -32,7 +33,7 @@ def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def accuracy(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Condense a confusion matrix to one row per group: its counts, accuracy and error rate."""
     cells = [
-        _total(F.expr(f"if({LABEL} = {label} and prediction = {guess}, n_rows, 0)")).alias(name)
+        total(F.expr(f"if({LABEL} = {label} and prediction = {guess}, n_rows, 0)")).alias(name)
         for name, (label, guess) in _CELLS.items()
     ]
     return (
@@ -122,24 +123,20 @@ def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
     )
     below = F.sum(negatives).over(Window.partitionBy(*by).orderBy("range_no")) - negatives
-    n_rows = _total(positives + negatives)
+    n_rows = total(positives + negatives)
     n_pairs = F.sum(positives).cast("double") * F.sum(negatives)
     return (
         ranges.withColumn("wins", F.col("wins") + positives * below.cast("double"))
         .groupBy(*by)
         .agg(
             n_rows.alias("n_rows"),
-            _total(positives).alias("n_positive"),
+            total(positives).alias("n_positive"),
             F.try_divide(F.sum("wins"), n_pairs).alias("auc"),
             F.try_divide(F.sum("loss"), n_rows).alias("brier"),
         )
     )
 
 
-def _total(amount: Column) -> Column:
-    return F.coalesce(F.sum(amount), F.lit(0))
-
-
 def _histogram(scored: DataFrame, bucket: Column, name: str, expected: range) -> DataFrame:
     """Rows, successes and summed probability per bucket, with zeros for empty ``expected`` ones."""
     placeholders = scored.sparkSession.range(expected.start, expected.stop, numPartitions=1)
@@ -148,7 +145,7 @@ def _histogram(scored: DataFrame, bucket: Column, name: str, expected: range) ->
     )
     return rows.groupBy(name).agg(
         F.count(LABEL).alias("n_rows"),
-        _total(F.col(LABEL)).alias("n_succeeded"),
+        total(LABEL).alias("n_succeeded"),
         F.sum("probability").alias("sum_probability"),
     )
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pledgecast.functions.numbers import total
 from pledgecast.functions.text import ENGLISH_TERMS, TermRule, split_words
 from pledgecast.operators.reshaping import aggregate_to_rows
 from pledgecast.schema import TEXT
@@ -30,7 +31,7 @@ def approx_distinct(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     merged = {
         name: {
-            "n_filled": F.coalesce(F.sum(f"{name}.n"), F.lit(0)),
+            "n_filled": total(f"{name}.n"),
             "approx_distinct": F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")),
         }
         for name in columns
@@ -52,7 +53,7 @@ def approx_quantiles(table: DataFrame, columns: Sequence[str], n_bins: int = 32)
         .agg(F.sum("n_values").alias("n_values"), F.collect_list("sketch").alias("lanes"))
     )
     first, others = F.get("lanes", 0), F.slice("lanes", 2, _MERGE_LANES)
-    merged = F.reduce(others, first, lambda total, lane: F.kll_sketch_merge_double(total, lane))
+    merged = F.reduce(others, first, lambda so_far, lane: F.kll_sketch_merge_double(so_far, lane))
     shares = F.lit([cut_no / n_bins for cut_no in range(1, n_bins)])
     values = F.posexplode(F.kll_sketch_get_quantile_double(merged, shares))
     cuts = features.select("feature", "n_values", values.alias("position", "cut_value"))

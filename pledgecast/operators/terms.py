@@ -5,7 +5,6 @@ document is worked out inside its row, so documents need no identifier and are n
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from pledgecast.execution import broadcast_if_small, materialize
 from pledgecast.functions.text import ENGLISH_TERMS, TermRule
 from pledgecast.operators.outcomes import success_rates
 from pledgecast.operators.ranking import most_frequent_first, number_rows, top_rows_per_group
-from pledgecast.operators.reshaping import aggregate_to_rows
 from pledgecast.schema import LABEL, TEXT
 
 VOCABULARY_SIZE = 262_144
@@ -150,69 +148,6 @@ def unseen_terms(
     return used.join(vocabulary, "term", "left_anti")
 
 
-def vocabulary_coverage(
-    training: DataFrame,
-    held_out: DataFrame,
-    min_dfs: Sequence[int],
-    size: int = VOCABULARY_SIZE,
-    rule: TermRule = ENGLISH_TERMS,
-) -> DataFrame:
-    """For each cut-off, the size of the training vocabulary and how much held-out text it knows.
-
-    Each table is read once: a term carries one bit for every vocabulary that it belongs to.
-    """
-    bits = {min_df: bit for bit, min_df in enumerate(min_dfs)}
-    statistics = materialize(term_statistics(training, rule))
-    members = _memberships(statistics, bits, size)
-
-    def belongs(column: str, bit: int) -> Column:
-        return F.getbit(F.coalesce(column, F.lit(0)), F.lit(bit)) == 1
-
-    pieces = held_out.select(
-        F.sha2(TEXT, 256).alias("digest"), rule.pieces(TEXT).alias("pieces")
-    ).select("digest", F.posexplode_outer("pieces").alias("position", "term"))
-    texts = (
-        pieces.join(members, "term", "left")
-        .groupBy("digest")
-        .agg(
-            F.count_if(F.col("position") == 0).alias("n_copies"),
-            F.count_if(rule.is_term(F.col("term"))).alias("n_occurrences"),
-            *[F.count_if(belongs("bits", bit)).alias(f"n_known_{bit}") for bit in bits.values()],
-        )
-    )
-
-    def total(amount: Column | str) -> Column:
-        return F.coalesce(F.sum(amount), F.lit(0))
-
-    totals = {
-        min_df: {
-            "n_occurrences": total("n_occurrences"),
-            "n_known": total(f"n_known_{bit}"),
-            "n_rows_uncovered": total(F.when(F.col(f"n_known_{bit}") == 0, F.col("n_copies"))),
-        }
-        for min_df, bit in bits.items()
-    }
-    sizes = {
-        min_df: {"n_terms": F.count_if(belongs("bits", bit)).cast("int")}
-        for min_df, bit in bits.items()
-    }
-    return (
-        aggregate_to_rows(members, "min_df", sizes)
-        .join(aggregate_to_rows(texts, "min_df", totals), "min_df")
-        .withColumn("coverage", F.try_divide("n_known", "n_occurrences"))
-    )
-
-
-def _memberships(statistics: DataFrame, bits: dict[int, int], size: int) -> DataFrame:
-    """Each term of any of the vocabularies, with the ``bits`` of those that it belongs to."""
-    vocabularies = [
-        select_vocabulary(statistics, min_df, size).select("term", F.lit(1 << bit).alias("bits"))
-        for min_df, bit in bits.items()
-    ]
-    members = reduce(DataFrame.union, vocabularies).groupBy("term")
-    return broadcast_if_small(materialize(members.agg(F.bit_or("bits").alias("bits"))))
-
-
 def _count_pieces(documents: DataFrame, keep: Sequence[str], rule: TermRule) -> DataFrame:
     """Count equal pieces within each row, as the lengths of their runs once sorted."""
     pieces, starts = F.col("pieces"), F.col("starts")

@@ -52,7 +52,7 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms and codes of running campaigns that features learned from ended ones ignore."""
-    clean, live = inputs.clean(spark, data_dir), inputs.live(spark, data_dir)
+    clean, live = inputs.clean(spark, data_dir), inputs.live_corpus(spark, data_dir)
     new_terms = terms.unseen_terms(live, terms.fit_vocabulary(inputs.corpus(spark, data_dir)))
     new_codes = categories.unseen_categories(live, categories.category_counts(clean))
     unseen = new_codes.union(new_terms.select(F.lit("term"), "term", "n_rows"))

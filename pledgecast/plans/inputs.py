@@ -58,6 +58,11 @@ def live(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_campaigns(table(spark, data_dir, "live_campaigns"))
 
 
+def live_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean running campaigns, laid out over all cores for work on their texts."""
+    return prepare_campaigns(spread(table(spark, data_dir, "live_campaigns")))
+
+
 def with_launch_month(raw: DataFrame) -> DataFrame:
     """Add the UTC month of launch to raw campaigns, whose launch time cleaning will drop."""
     return raw.withColumn("launch_month", utc_month(lenient_integer(F.col("launched_at"))))

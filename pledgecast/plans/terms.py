@@ -8,7 +8,7 @@ from pledgecast.ml.features import Featurizer
 from pledgecast.ml.logistic import STANDARD_MIN_DF
 from pledgecast.ml.tagging import top_terms_per_document
 from pledgecast.ml.tuning import LOGISTIC_GRID
-from pledgecast.operators import terms
+from pledgecast.operators import coverage, terms
 from pledgecast.plans import inputs
 from pledgecast.schema import KEY
 
@@ -31,7 +31,7 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each running campaign uses each term known from the ended ones."""
     vocabulary = fit_vocabulary(spark, data_dir)
-    counts = terms.count_terms(inputs.live(spark, data_dir), vocabulary, [KEY])
+    counts = terms.count_terms(inputs.live_corpus(spark, data_dir), vocabulary, [KEY])
     return counts.select(KEY, "term", "term_index", "occurrences")
 
 
@@ -73,4 +73,4 @@ def vocabulary_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each vocabulary cut-off of the logistic search costs in coverage of unseen text."""
     training, test = inputs.training_and_test(spark, data_dir)
-    return terms.vocabulary_coverage(training, test, (1, *LOGISTIC_GRID.min_dfs))
+    return coverage.vocabulary_coverage(training, test, (1, *LOGISTIC_GRID.min_dfs))

@@ -6,7 +6,7 @@ import pytest
 
 from pledgecast.ml.features import Featurizer
 from pledgecast.ml.tagging import top_terms_per_document
-from pledgecast.operators import categories, terms, words
+from pledgecast.operators import categories, coverage, terms, words
 from pledgecast.operators.splitting import TEST_SPLIT, HashSplit
 from tests import brute_force
 from tests.support import assert_same_rows, clean_table, column, rows, settings, values
@@ -81,7 +81,7 @@ def test_each_cut_off_gets_a_vocabulary_limit_of_its_own(spark):
     training = documents(spark, "loud loud loud wide", "wide")
     held_out = documents(spark, "wide wide", "wide wide", "loud new", "the", None)
     assert_same_rows(
-        terms.vocabulary_coverage(training, held_out, [1, 2, 3], size=1).collect(),
+        coverage.vocabulary_coverage(training, held_out, [1, 2, 3], size=1).collect(),
         [(1, 1, 6, 1, 4, 1 / 6), (2, 1, 6, 4, 3, 4 / 6), (3, 0, 6, 0, 5, 0.0)],
     )
 
