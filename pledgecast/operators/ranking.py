@@ -43,20 +43,43 @@ def number_rows(
     name: str,
     limit: int | None = None,
     max_rows_per_sort: int = MAX_ROWS_PER_SORT,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Number the rows of every group from 0 in ``order``, keeping the first ``limit`` if given.
 
     The table is counted first, so it should be a stored one. If it is small it is numbered by a
-    plain window, and otherwise range by range.
+    plain window, and otherwise range by range. Where ``order`` starts with a descending count,
+    naming it as ``frequency`` lets a large table shed the rows beyond ``limit`` unsorted.
     """
-    if stored.count() <= max_rows_per_sort:
+    is_large = stored.count() > max_rows_per_sort
+    if is_large and frequency and limit is not None:
+        stored = _contenders(stored, by, frequency, limit)
+        is_large = stored.count() > max_rows_per_sort
+    if is_large:
+        numbered = _number_by_ranges(stored, by, order, name, limit)
+    else:
         number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1
         numbered = stored.withColumn(name, number)
-    else:
-        numbered = _number_by_ranges(stored, by, order, name, limit)
     return numbered if limit is None else numbered.where(F.col(name) < limit)
 
 
+def _contenders(stored: DataFrame, by: Sequence[str], frequency: str, limit: int) -> DataFrame:
+    """The rows that fewer than ``limit`` rows of their group exceed in ``frequency``.
+
+    The window sees one row per distinct frequency, and n things have under sqrt(2n) of those.
+    """
+    downwards = Window.partitionBy(*by).orderBy(F.desc(frequency))
+    levels = materialize(
+        stored.groupBy(*by, frequency)
+        .agg(F.count("*").alias("_n"))
+        .withColumn("_n_ahead", F.sum("_n").over(downwards) - F.col("_n"))
+        .where(F.col("_n_ahead") < limit)
+        .select(*by, frequency)
+    )
+    same_level = [stored[key].eqNullSafe(levels[key]) for key in levels.columns]
+    return stored.join(broadcast_if_small(levels), same_level, "left_semi")
+
+
 def _number_by_ranges(
     table: DataFrame, by: Sequence[str], order: Sequence[Column], name: str, limit: int | None
 ) -> DataFrame:

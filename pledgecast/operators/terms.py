@@ -78,7 +78,7 @@ def select_vocabulary(
     """
     common = statistics.where(F.col("n_docs") >= min_df)
     order = most_frequent_first("occurrences", "term")
-    numbered = number_rows(common, by, order, "term_index", limit=size)
+    numbered = number_rows(common, by, order, "term_index", limit=size, frequency="occurrences")
     return numbered.select(*by, "term", "term_index", "occurrences", "n_docs")
 
 

@@ -39,6 +39,15 @@ def test_rows_are_numbered_within_their_group(spark, counts, limit, max_rows_per
     assert_same_rows(result.collect(), expected)
 
 
+@pytest.mark.parametrize("limit", [1, 300, 5000])
+@pytest.mark.parametrize("max_rows_per_sort", [10, 1500])
+def test_shedding_rare_rows_first_changes_no_number(spark, counts, limit, max_rows_per_sort):
+    stored = table(spark, "topic string, word string, n int", counts)
+    order = most_frequent_first(*ORDER)
+    result = number_rows(stored, ["topic"], order, "no", limit, max_rows_per_sort, frequency="n")
+    assert_same_rows(result.collect(), [row for row in numbered(counts) if row[-1] < limit])
+
+
 def test_a_large_table_is_numbered_without_a_single_partition(spark, counts):
     stored = table(spark, "topic string, word string, n int", counts).drop("topic")
     result = number_rows(stored, [], most_frequent_first(*ORDER), "number", max_rows_per_sort=10)
