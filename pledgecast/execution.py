@@ -85,6 +85,25 @@ def gather(stored: DataFrame) -> DataFrame:
     return stored.coalesce(max(1, math.ceil(stored.count() / MIN_ROWS_PER_TASK)))
 
 
+def once_per_worker(
+    spark: SparkSession, build: Callable[..., Result], *arguments
+) -> Callable[[], Result]:
+    """A function for tasks to call, which gives ``build(*arguments)`` without building it anew.
+
+    The ``arguments`` are broadcast, so they must be plain data of bounded size. A Python worker
+    keeps what it has built until it is given a task that has no use for it.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> Result:
+        held = shared.value
+        if "result" not in held:
+            held["result"] = build(*held["arguments"])
+        return held["result"]
+
+    return built
+
+
 def in_parallel(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], width: int = 4
 ) -> list[Result]:
