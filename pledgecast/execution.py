@@ -19,6 +19,7 @@ Result = TypeVar("Result")
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 MIN_ROWS_PER_TASK = 25_000
 _BYTES_PER_FIELD = 16
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
@@ -46,6 +47,21 @@ def staged(table: DataFrame) -> Iterator[DataFrame]:
         yield write_parquet(table, f"{folder}/rows")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action in the block as soon as that action ends.
+
+    Spark otherwise keeps them until a garbage collection, so one large shuffle can still fill the
+    executors' disks while the next is written. The session's own setting is restored afterwards.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a join side, and mark it for broadcast only if its size allows.
 
@@ -95,7 +111,7 @@ def once_per_worker(
     """
     shared = spark.sparkContext.broadcast({"arguments": arguments})
 
-    def built() -> Result:
+    def built():
         held = shared.value
         if "result" not in held:
             held["result"] = build(*held["arguments"])
