@@ -5,10 +5,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads input over the high bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 WORD_BYTES = 8
+_OUTPUT_BYTES = 1 << 21
+_BYTES_PER_ROW = 64
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -26,6 +30,15 @@ def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def deal(hashes: np.ndarray, n_parts: int) -> np.ndarray:
+    """A part from 0 for each hash, evenly even if the hashes were picked for being small.
+
+    The parts for a multiple of ``n_parts`` subdivide those for ``n_parts``.
+    """
+    half = np.uint64(32)
+    return (((hashes ^ (hashes >> half)) * _MIXER) >> half).astype(np.int64) % n_parts
+
+
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of the ranges ``[start, start + length)``, one range after the other."""
     ends = np.cumsum(lengths)
@@ -63,6 +76,22 @@ def bundles[Item](
         yield bundle
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches as Python values, converted one row at a time."""
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            yield tuple(cell.as_py() for cell in cells)
+
+
+def to_batches(
+    rows: Iterable[tuple], schema: StructType, n_bytes: Callable[[tuple], int]
+) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of a few megabytes, going by a rough size for each row."""
+    fields = to_arrow_schema(schema)
+    for bundle in bundles(rows, _OUTPUT_BYTES, lambda row: _BYTES_PER_ROW + n_bytes(row)):
+        yield pa.record_batch(list(map(pa.array, zip(*bundle), fields.types)), schema=fields)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """Recut batches that are sorted by non-null ``keys`` so that no group spans two of them."""
     held = None

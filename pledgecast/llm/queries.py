@@ -5,13 +5,31 @@ from pyspark.sql import functions as F
 
 from pledgecast.execution import spread
 from pledgecast.llm import bpe
+from pledgecast.llm.chat import format_conversations, read_back
+from pledgecast.llm.chat_audit import digest_conversations
 from pledgecast.llm.credentials import find_credentials
 from pledgecast.llm.documents import doc_id, text_bytes, text_hash
+from pledgecast.llm.embedding_dedup import similar_vectors
 from pledgecast.llm.exact_dedup import exact_duplicates
+from pledgecast.llm.packing import cut_pieces, place_pieces
 from pledgecast.llm.simhash import near_duplicates
+from pledgecast.llm.skew import look_up
+from pledgecast.llm.suffix_dedup import remove_repeats
+from pledgecast.llm.suffix_index import Sampler
+from pledgecast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from pledgecast.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, url_path
 from pledgecast.llm.vocabularies import tokenizer_file
 from pledgecast.sources.files import read_parquet
 
+SEQUENCE_TOKENS = 2048
+
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
@@ -55,6 +73,22 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the held-out fifth."""
+    model = toxicity_model(spark, read_table(spark, data_dir, "documents"), data_dir)
+    return score_toxicity(read_documents(spark, data_dir), model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier that ``documents`` and the data folder's labels give, held-out ones aside."""
+    return fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~_held_out()))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint over 3-word shingles, and its group at 3 bits or fewer."""
     groups = near_duplicates(read_documents(spark, data_dir), shingle_words=3, max_distance=3)
@@ -62,6 +96,24 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, then digest the turns and the learned text that their tokens hold."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    return digest_conversations(read_back(format_conversations(turns, tokenizer), tokenizer))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to 50-byte strings of earlier ones, and a digest of the rest."""
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return remove_repeats(read_documents(spark, data_dir), Sampler(window_bytes=50)).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        _sha256(F.col("kept")).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
@@ -73,5 +125,41 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of at most 2048 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """The placed pieces of ``documents``, each with a checksum instead of its token ids."""
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    pieces = cut_pieces(spread(documents), tokenizer, SEQUENCE_TOKENS, end_id=0, wordwise=True)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or else by its path template.
+
+    The last number in a path is the id of the document that the page shows. The page counts as
+    bad if that document is labelled toxic or of low quality, and as unlabelled if it has no label.
+    """
+    shown = F.regexp_extract(F.reverse(url_path(F.col("url"))), "[0-9]+", 0)
+    pages = read_table(spark, data_dir, "pages").select(
+        "page_id", "url", F.reverse(shown).try_cast("long").alias("doc_id")
+    )
+    bad = F.bool_or((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(bad)
+    return judge_urls(look_up(pages, labels, ["doc_id"], spread_by=["page_id"]), URL_RULES)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group among those of its label, at a cosine of 0.93 or more."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)

@@ -1,4 +1,4 @@
-"""Joining and numbering when one key may hold a large share of all rows."""
+"""Joining, numbering and sampling without gathering a large share of all rows in one task."""
 
 from collections.abc import Sequence
 
@@ -38,6 +38,12 @@ def number_within(rows: DataFrame, key: str, identity: Sequence[str], name: str)
     return salted.join(shares, [key, "_salt"]).select(*rows.columns, number)
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """All rows if there are at most ``limit``, else nearly that many, picked by hashing ``key``."""
+    lot = F.pmod(F.xxhash64(key), F.lit(max(1, rows.count())))
+    return rows.where(lot < limit).orderBy(lot, key).limit(limit)
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     n_salts = shuffle_width(rows.sparkSession)
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
