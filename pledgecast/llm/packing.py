@@ -63,7 +63,7 @@ def cut_pieces(
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int = 2048, n_groups: int = 256, small_share: float = 0.25
+    pieces: DataFrame, capacity: int = 2048, n_groups: int = 192, small_share: float = 0.2
 ) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset`` there, in as few sequences as possible.
 

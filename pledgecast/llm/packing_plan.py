@@ -21,7 +21,7 @@ _MAX_PRICINGS = 400
 
 
 def plan_layouts(
-    histogram: Mapping[int, int], capacity: int, n_groups: int = 256, small_share: float = 0.25
+    histogram: Mapping[int, int], capacity: int, n_groups: int = 192, small_share: float = 0.2
 ) -> Counter[Layout]:
     """How many sequences of each layout hold exactly the pieces that ``histogram`` counts.
 
