@@ -51,7 +51,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
         exact_duplicates(documents)
         .withColumn("row", F.struct("doc_id", "text_hash"))
         .join(digests.distinct(), "row")
-        .select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "n_chunks")
+        .select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
     )
 
 

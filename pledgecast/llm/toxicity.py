@@ -11,6 +11,7 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,7 @@ IDENTITY_TERMS = (
 
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]")
-_STEM_LENGTHS = (4, 6)
+_LONGEST_STEM, _SHORTEST_STEM = 8, 3
 _MAX_SWEEPS = 60
 _MAX_STEP = 2.0
 _CONVERGED_STEP = 0.01
@@ -49,15 +50,14 @@ class TrainingSettings:
 
     At most ``max_examples`` labelled documents are learned from, picked by a hash of their id,
     and at most ``max_features`` features. A feature must be ``min_lift`` times as common in toxic
-    texts as in others. ``sparsity`` is the L1 penalty, which eases as the G statistic of a feature
-    grows beyond ``evidence``. ``pairing`` weighs the counterfactual penalty; zero turns it off.
+    texts as in others. A feature's L1 penalty is ``sparsity`` divided by the G statistic of that
+    difference. ``pairing`` weighs the counterfactual penalty; zero turns it off.
     """
 
     max_examples: int = 50_000
-    max_features: int = 1_000
+    max_features: int = 1_500
     min_lift: float = 3.0
-    sparsity: float = 0.3
-    evidence: float = 20.0
+    sparsity: float = 10.0
     pairing: float = 1.0
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
 
@@ -71,13 +71,23 @@ class ToxicityModel:
 
     def probability(self, content: str) -> float:
         """The chance that a text is toxic."""
-        present = self.weights.keys() & features(_words(content))
+        beginnings = self._beginnings
+        relevant = {word for word in _words(content) if word[:_SHORTEST_STEM] in beginnings}
+        present = self.weights.keys() & features(relevant)
         return float(_sigmoid(self.intercept + math.fsum(map(self.weights.get, present))))
 
+    @cached_property
+    def _beginnings(self) -> set[str]:
+        return {feature[:_SHORTEST_STEM] for feature in self.weights}
+
 
 def features(words: set[str]) -> set[str]:
     """The words with their stems, through which inflected forms share what is known of them."""
-    return words.union(*[[word[:length] for word in words] for length in _STEM_LENGTHS])
+    found, stems = set(words), words
+    for length in range(_LONGEST_STEM, _SHORTEST_STEM - 1, -1):
+        stems = {stem[:length] for stem in stems}
+        found |= stems
+    return found
 
 
 def fit_toxicity(
@@ -101,7 +111,7 @@ def fit_toxicity(
     with staged(labelled) as examples:
         evidence = _screen_features(examples, settings)
         observed = _encode(examples, list(evidence), settings.identity_terms)
-    penalties = settings.sparsity * settings.evidence / np.array(list(evidence.values()))
+    penalties = settings.sparsity / np.array(list(evidence.values()))
     intercept, weights = _minimise(observed, penalties, settings.pairing)
     return ToxicityModel(intercept, {name: w for name, w in zip(evidence, weights.tolist()) if w})
 
