@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -129,6 +130,18 @@ def values(result: DataFrame, expression) -> list:
     return [row[0] for row in result.select(expression).collect()]
 
 
+def unreliable(source: DataFrame) -> DataFrame:
+    """The same rows, from tasks that fail at the end of their first attempt."""
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    whole_rows = source.repartition(3).selectExpr("struct(*) AS whole")
+    return whole_rows.mapInArrow(fail_once, whole_rows.schema).select("whole.*")
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -1,7 +1,6 @@
 """Results stay the same when tasks fail and when cached partitions are lost."""
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from pledgecast.ml.models import fit_converged_logistic, fit_tree
@@ -9,18 +8,7 @@ from pledgecast.ml.tree import growing
 from pledgecast.operators import terms
 from pledgecast.plans import inputs
 from pledgecast.schema import KEY
-from tests.support import rows
-
-
-def unreliable(table: DataFrame) -> DataFrame:
-    """The same rows, from tasks that fail at the end of their first attempt."""
-
-    def fail_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
-    return table.repartition(3).mapInArrow(fail_once, table.schema)
+from tests.support import rows, unreliable
 
 
 @pytest.fixture(scope="module")
