@@ -43,9 +43,14 @@ def plan_layouts(
 
 
 def round_up(histogram: Mapping[int, int], n_groups: int) -> Counter[int]:
-    """Cut the pieces, longest first, into groups of equal count that each take their top length."""
+    """Cut the pieces, longest first, into groups of equal count that each take their top length.
+
+    Lengths that are no more numerous than the groups are few enough already, and stay exact.
+    """
+    if len(histogram) <= n_groups:
+        return Counter(histogram)
     total = sum(histogram.values())
-    cardinality = max(1, math.ceil(total / n_groups))
+    cardinality = math.ceil(total / n_groups)
     lengths = sorted(histogram, reverse=True)
     ends = list(accumulate(histogram[length] for length in lengths))
     rounded: Counter[int] = Counter()

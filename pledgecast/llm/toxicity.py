@@ -50,14 +50,14 @@ class TrainingSettings:
 
     At most ``max_examples`` labelled documents are learned from, picked by a hash of their id,
     and at most ``max_features`` features. A feature must be ``min_lift`` times as common in toxic
-    texts as in others. A feature's L1 penalty is ``sparsity`` divided by the G statistic of that
+    texts as in others. Its elastic-net penalty is ``shrinkage`` divided by the G statistic of that
     difference. ``pairing`` weighs the counterfactual penalty; zero turns it off.
     """
 
     max_examples: int = 50_000
     max_features: int = 1_500
     min_lift: float = 3.0
-    sparsity: float = 10.0
+    shrinkage: float = 2.0
     pairing: float = 1.0
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS
 
@@ -111,7 +111,7 @@ def fit_toxicity(
     with staged(labelled) as examples:
         evidence = _screen_features(examples, settings)
         observed = _encode(examples, list(evidence), settings.identity_terms)
-    penalties = settings.sparsity / np.array(list(evidence.values()))
+    penalties = settings.shrinkage / np.array(list(evidence.values()))
     intercept, weights = _minimise(observed, penalties, settings.pairing)
     return ToxicityModel(intercept, {name: w for name, w in zip(evidence, weights.tolist()) if w})
 
@@ -216,7 +216,7 @@ def _swaps(
 def _minimise(
     observed: _Observations, penalties: np.ndarray, pairing: float
 ) -> tuple[float, np.ndarray]:
-    """Coordinate descent on log loss, counterfactual penalty and L1 penalty, by Newton steps."""
+    """Coordinate descent on log loss, counterfactual penalty and elastic net, by Newton steps."""
     is_example = observed.labels >= 0
     margins = np.zeros(len(is_example))
 
@@ -240,7 +240,8 @@ def _minimise(
         for column, penalty in enumerate(penalties):
             rows, values = observed.rows[entries[column]], observed.values[entries[column]]
             slope, curvature = slope_and_curvature(rows, values)
-            step = max(-weights[column], min(-(slope + penalty) / curvature, _MAX_STEP), -1.0)
+            newton = -(slope + penalty * (1 + weights[column])) / (curvature + penalty)
+            step = max(-weights[column], -_MAX_STEP / 2, min(newton, _MAX_STEP))
             weights[column] += step
             margins[rows] += step * values
             steps.append(step)
