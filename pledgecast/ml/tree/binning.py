@@ -6,12 +6,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pledgecast.execution import broadcast_if_small, materialize
 from pledgecast.functions.vectors import vector_entries
 from pledgecast.ml.tree.histograms import Cuts
+from pledgecast.operators.ranking import running_totals
 
-# Values within about 0.1% of each other share a grade and are never separated. This bounds the
-# rows that one feature sends to a window, and does so without a sample or an order of arrival.
-_GRADES_PER_FACTOR_E = 1024
+# A feature with more distinct values than this is first condensed, range by range over many tasks.
+# The cuts are the same either way.
+MAX_VALUES_PER_SORT = 100_000
 
 # Cuts go to every executor, so fitting fails beyond this many. A full vocabulary has about 300,000.
 MAX_CUTS = 8_000_000
@@ -26,10 +28,12 @@ def find_cuts(vectors: DataFrame, n_rows: int, n_features: int, bin_counts: Sequ
     in_order = Window.partitionBy("feature_index").orderBy("lowest")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n, n_up_to = F.col("n"), F.sum("n").over(in_order)
-    gaps = _grades(vectors, n_rows, n_features).select(
+    below, above = F.col("highest"), F.lead("lowest").over(in_order)
+    midway = below / 2 + above / 2
+    gaps = _grades(vectors, n_rows, n_features, bin_counts).select(
         "feature_index",
-        (F.col("highest") / 2 + F.lead("lowest").over(in_order) / 2).alias("threshold"),
-        F.count("*").over(whole).alias("n_grades"),
+        F.when(midway >= above, below).otherwise(midway).alias("threshold"),
+        F.sum("n_values").over(whole).alias("n_values"),
         ((n_up_to - n / 2) / n_rows).alias("share_below"),
         ((n_up_to + F.lead("n").over(in_order) / 2) / n_rows).alias("share_above"),
     )
@@ -45,30 +49,64 @@ def find_cuts(vectors: DataFrame, n_rows: int, n_features: int, bin_counts: Sequ
     return Cuts(feature, threshold, np.array(usable, np.int32))
 
 
-def _grades(vectors: DataFrame, n_rows: int, n_features: int) -> DataFrame:
-    """The count and range of every feature's values per grade, its implicit zeros included."""
+def _grades(
+    vectors: DataFrame, n_rows: int, n_features: int, bin_counts: Sequence[int]
+) -> DataFrame:
+    """Every feature's values, implicit zeros included, in runs that no cut can fall within."""
     spark = vectors.sparkSession
-    value, zero = F.col("feature_value"), F.lit(0.0)
-    grade = F.floor(F.log(F.abs(value)) * _GRADES_PER_FACTOR_E)
-    stored = (
+    counts = (
         vectors.select(F.inline(vector_entries("features")))
-        .where(value != 0)
-        .groupBy("feature_index", value > 0, grade)
-        .agg(F.count("*").alias("n"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
-        .select("feature_index", "n", "lowest", "highest")
+        .where(F.col("feature_value") != 0)
+        .groupBy("feature_index", "feature_value")
+        .agg(F.count("*").alias("n"))
     )
-    zeros = spark.range(n_features).select(F.col("id").cast("int"), F.lit(None), zero, zero)
+    if n_rows > MAX_VALUES_PER_SORT:
+        stored = _condensed(materialize(counts), n_rows, bin_counts)
+    else:
+        stored = _singly(counts)
+    zeros = spark.range(n_features).selectExpr("int(id)", "0D", "null").toDF(*counts.columns)
     n_zeros = n_rows - F.sum("n").over(Window.partitionBy("feature_index"))
     # The rows are small but their windows are costly, so they must not be merged into one task.
     cores = spark.sparkContext.defaultParallelism
-    by_feature = stored.union(zeros).repartition(cores, "feature_index")
+    by_feature = stored.union(_singly(zeros)).repartition(cores, "feature_index")
     return by_feature.withColumn("n", F.coalesce("n", n_zeros)).where("n > 0")
 
 
+def _singly(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr(
+        "feature_index", "n", "1L AS n_values", "feature_value AS lowest", "feature_value AS highest"
+    )
+
+
+def _condensed(counts: DataFrame, n_rows: int, bin_counts: Sequence[int]) -> DataFrame:
+    """In features of very many values, join the values between those that hold a quantile."""
+    crowded = materialize(
+        counts.groupBy("feature_index")
+        .agg(F.count("*").alias("n_values"), (n_rows - F.sum("n")).alias("n_zeros"))
+        .where(F.col("n_values") > max(MAX_VALUES_PER_SORT, *bin_counts))
+    )
+    zeros = crowded.where("n_zeros > 0").select("feature_index", F.lit(0.0), "n_zeros")
+    crowded = broadcast_if_small(crowded)
+    values = counts.join(crowded, "feature_index", "left_semi").union(zeros)
+
+    def n_quantiles(n_below: Column) -> Column:
+        return sum(F.floor(n_below / n_rows * n_bins) for n_bins in bin_counts)
+
+    n_up_to = F.col("n_up_to")
+    quantiles = F.struct(n_quantiles(n_up_to - F.col("n")), n_quantiles(n_up_to))
+    runs = (
+        running_totals(values, ["feature_index"], ["feature_value"], {"n_up_to": "n"})
+        .groupBy("feature_index", quantiles.alias("quantiles"))
+        .agg(F.sum("n"), F.count("*"), F.min("feature_value"), F.max("feature_value"))
+        .drop("quantiles")
+    )
+    return _singly(counts.join(crowded, "feature_index", "left_anti")).union(runs)
+
+
 def _is_cut(n_bins: int) -> Column:
     """Whether a quantile lies between the middles of the two grades that a gap separates."""
     holds_quantile = f"floor(share_above * {n_bins:d}) > floor(share_below * {n_bins:d})"
-    return F.expr(f"n_grades <= {n_bins:d} or {holds_quantile}")
+    return F.expr(f"n_values <= {n_bins:d} or {holds_quantile}")
 
 
 def _nearest_allowed(feature: np.ndarray, threshold: np.ndarray, allowed: np.ndarray) -> np.ndarray:

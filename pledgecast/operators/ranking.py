@@ -1,6 +1,6 @@
-"""Top-k and row numbering that never sort a large group in one task."""
+"""Top-k, row numbering and running totals that never sort a large group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,10 +56,11 @@ def number_rows(
         stored = _contenders(stored, by, frequency, limit)
         is_large = stored.count() > max_rows_per_sort
     if is_large:
-        numbered = _number_by_ranges(stored, by, order, name, limit)
-    else:
-        number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1
-        numbered = stored.withColumn(name, number)
+        counted = running_totals(stored, by, order, {name: F.lit(1)})
+        wanted = counted if limit is None else counted.where(F.col(name) <= limit)
+        return wanted.withColumn(name, (F.col(name) - 1).cast("int"))
+    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1
+    numbered = stored.withColumn(name, number)
     return numbered if limit is None else numbered.where(F.col(name) < limit)
 
 
@@ -80,24 +81,29 @@ def _contenders(stored: DataFrame, by: Sequence[str], frequency: str, limit: int
     return stored.join(broadcast_if_small(levels), same_level, "left_semi")
 
 
-def _number_by_ranges(
-    table: DataFrame, by: Sequence[str], order: Sequence[Column], name: str, limit: int | None
+def running_totals(
+    table: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column | str],
 ) -> DataFrame:
-    """Cut the order into even ranges, number each alone and add the sizes of those before it.
+    """Add, under each name of ``amounts``, its sum over the group's rows up to and with this one.
 
-    Range bounds come from a sample, so the ranges are stored: both readers below, and any task
-    that is run again, must see the same ones.
+    The order is cut into even ranges, each range is summed alone, and the totals of those before
+    it are added. Range bounds come from a sample, so the ranges are stored: both readers below,
+    and any task that is run again, must see the same ones.
     """
     range_id = F.struct(F.spark_partition_id().alias("_range_no"), *by)
     ranged = materialize(table.repartitionByRange(*by, *order).withColumn("_range", range_id))
 
     in_group = Window.partitionBy(*[f"_range.{key}" for key in by]).orderBy("_range._range_no")
-    rows_before = F.sum("count").over(in_group) - F.col("count")
-    offsets = ranged.groupBy("_range").count().select("_range", rows_before.alias("_start"))
-    if limit is not None:
-        offsets = offsets.where(F.col("_start") < limit)
-
-    number = F.col("_start") + F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
-    return ranged.join(broadcast_if_small(offsets), "_range").select(
-        *table.columns, number.cast("int").alias(name)
-    )
+    sums = ranged.groupBy("_range").agg(*[F.sum(of).alias(name) for name, of in amounts.items()])
+    before = [(F.sum(name).over(in_group) - F.col(name)).alias(f"_{name}") for name in amounts]
+
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [
+        (F.col(f"_{name}") + F.sum(of).over(so_far)).alias(name) for name, of in amounts.items()
+    ]
+    offsets = broadcast_if_small(sums.select("_range", *before))
+    return ranged.join(offsets, "_range").select(*table.columns, *totals)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 
-from pledgecast.ml.tree import GrowthLimits, SparseTreeClassifier, grow_trees, histograms
+from pledgecast.ml.tree import GrowthLimits, SparseTreeClassifier, binning, grow_trees, histograms
 from pledgecast.ml.tree.binning import find_cuts
 from tests.brute_force import best_split_worth
 from tests.support import settings, values
@@ -111,6 +111,27 @@ def test_cuts_respect_the_bin_count_and_fill_bins_evenly(examples, sample):
         assert abs(n_below - quartile) == np.abs(possible - quartile).min()
 
 
+@pytest.mark.parametrize("pair", [(9999, 10000), (1.6e9, 1.6e9 + 1)])
+def test_close_values_are_told_apart_as_mllib_does(spark, pair):
+    close = examples_of(spark, [[value] for value in pair * 5], [0, 1] * 5)
+    for classifier in (SparseTreeClassifier, DecisionTreeClassifier):
+        scored = classifier(labelCol="label").fit(close).transform(close)
+        assert values(scored, "prediction") == [0, 1] * 5
+
+
+def test_epoch_seconds_get_all_their_bins_whether_or_not_they_are_condensed(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    with_zeros = draw.integers(-200, 200, 640) * draw.integers(0, 2, 640)
+    matrix = np.column_stack([1.6e9 + draw.permutation(640), with_zeros, draw.integers(0, 9, 640)])
+    vectors = examples_of(spark, matrix, np.zeros(640))
+    sorted_whole = find_cuts(vectors, *matrix.shape, [4, 32])
+    assert list(sorted_whole.threshold[:31] - 1.6e9) == list(np.arange(19.5, 620, 20))
+    monkeypatch.setattr(binning, "MAX_VALUES_PER_SORT", 50)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        condensed = find_cuts(vectors, *matrix.shape, [4, 32])
+    np.testing.assert_equal(vars(condensed), vars(sorted_whole))
+
+
 def test_scores_are_the_training_shares_of_the_leaf(examples):
     scored = SparseTreeClassifier(labelCol="label", maxDepth=2).fit(examples).transform(examples)
     for _, leaf in scored.toPandas().groupby("leaf_id"):
