@@ -19,7 +19,8 @@ from pledgecast.operators.splitting import TEST_SPLIT, VALIDATION_SPLIT
 from pledgecast.plans.catalog import named_queries
 from pledgecast.schema import CAMPAIGNS_SCHEMA, FEED_SCHEMA
 from pledgecast.session import build_session
-from pledgecast.sources.files import DIALECTS, read_parquet, write_parquet
+from pledgecast.sources.csv_records import DIALECTS
+from pledgecast.sources.files import read_parquet, write_parquet
 from pledgecast.streaming import arrivals, campaigns, scoring, text
 from pledgecast.streaming.tables import StreamedTable
 

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.schema import CSV_SCHEMA, EXPORT_COLUMNS
-from pledgecast.sources.files import LINE_DIALECT
+from pledgecast.sources.csv_records import LINE_DIALECT, fields, is_blank
 from pledgecast.sources.line_tables import record_lines
 
 # From a quote that opens a field up to the next quote without a backslash, or the line's end.
-_QUOTED_STRETCH = r'(?s)"(?<![^,]")[^"\\]*+(?:\\.?[^"\\]*+)*+"?'
+_QUOTED_STRETCH = rf'"(?<![^,]"){LINE_DIALECT.quoted}"?'
 
 
 def count_fields(line: Column) -> Column:
@@ -30,6 +30,5 @@ def malformed_lines(lines: DataFrame, n_columns: int = len(EXPORT_COLUMNS)) -> D
 
 def parse_lines(lines: DataFrame, schema: str = CSV_SCHEMA) -> DataFrame:
     """Split each line into the columns of ``schema``, beside its ``file_id`` and ``line_no``."""
-    record = F.from_csv("line", schema, dict(LINE_DIALECT)).alias("record")
-    parsed = record_lines(lines).select("file_id", "line_no", record)
-    return parsed.select("file_id", "line_no", "record.*")
+    records = record_lines(lines).where(~is_blank(F.col("line")))
+    return records.select("file_id", "line_no", fields(F.col("line"), schema, LINE_DIALECT))

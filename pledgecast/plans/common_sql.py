@@ -134,6 +134,6 @@ CSV_RECORDS = rf"""(
     SELECT file_id, {NAMED_FIELDS} FROM (
         SELECT file_id, list_transform(fields, lambda f: CASE
             WHEN regexp_full_match(f, '"(?:[^"\\]|\\.)*"?')
-            THEN replace(regexp_extract(f, '^"((?:[^"\\]|\\.)*)', 1), '\"', '"')
+            THEN regexp_replace(regexp_extract(f, '^"((?:[^"\\]|\\.)*)', 1), '\\(["\\])', '\1', 'g')
             ELSE f END) AS unquoted
-        FROM {SPLIT_LINES}))"""
+        FROM {SPLIT_LINES} WHERE regexp_matches(line, '[^\x00-\x20]')))"""

@@ -8,6 +8,7 @@ from pledgecast.operators.auditing import cleaning_audit
 from pledgecast.plans import inputs
 from pledgecast.schema import CSV_SCHEMA, EXPORT_COLUMNS
 from pledgecast.sources import files
+from pledgecast.sources.csv_records import STANDARD_DIALECT
 from pledgecast.sources.line_tables import restore_multiline_csv
 from pledgecast.sources.scratch import scratch_folder
 
@@ -21,7 +22,7 @@ def csv_scan_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export read by RFC 4180, so that quotes and line breaks shift no value."""
     folder = f"{scratch_folder(spark)}/export"
     restore_multiline_csv(inputs.table(spark, data_dir, "campaign_csv_lines"), folder)
-    return files.read_csv(spark, folder, CSV_SCHEMA, dialect=files.STANDARD_DIALECT)
+    return files.read_csv(spark, folder, CSV_SCHEMA, dialect=STANDARD_DIALECT)
 
 
 def csv_dialect_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,23 @@
 """Readers and writers for CSV, text and Parquet files."""
 
-from collections.abc import Mapping
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-# One record per line, with backslash as the escape. Files split freely across tasks, but a
-# doubled quote ends the quoting, so every comma after it pushes later values to the right.
-# Spark fails the read at a record of more than maxColumns fields. The value here is five times the
-# default and still costs nothing; much larger ones slow the parser several times over.
-LINE_DIALECT = MappingProxyType({"escape": "\\", "multiLine": "false", "maxColumns": "100000"})
+from pledgecast.sources.csv_records import LINE_DIALECT, Dialect, fields, join_records
 
-# RFC 4180: doubled quotes and quoted line breaks. No value shifts, but one task reads each file.
-STANDARD_DIALECT = MappingProxyType({"escape": '"', "multiLine": "true"})
-
-DIALECTS = MappingProxyType({"line": LINE_DIALECT, "standard": STANDARD_DIALECT})
-
-
-def csv_options(dialect: Mapping[str, str] = LINE_DIALECT, header: bool = True) -> dict[str, str]:
-    """Reader options under which short records are padded with nulls and long ones are cut."""
-    lenient = {"mode": "PERMISSIVE", "recursiveFileLookup": "true"}
-    return {**lenient, "header": str(header).lower(), **dialect}
+# Only the CSV source handles a header on every file. It passes lines unchanged once each of its
+# special characters is set to a carriage return, which no line holds.
+WHOLE_LINES = MappingProxyType(
+    {
+        **dict.fromkeys(("sep", "quote", "escape", "comment"), "\r"),
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+)
 
 
 def read_csv(
@@ -29,17 +25,43 @@ def read_csv(
     path: str,
     schema: str | None = None,
     *,
-    dialect: Mapping[str, str] = LINE_DIALECT,
+    dialect: Dialect = LINE_DIALECT,
     header: bool = True,
     infer_types: bool = False,
 ) -> DataFrame:
-    """Read the CSV files under ``path``, keeping malformed records.
+    """Read the CSV files under ``path``. Short records are padded, and long ones cut, at any width.
 
     A ``schema`` binds columns by position. Without one the header names them and all are text,
-    unless ``infer_types`` asks for an extra pass over the files to type them.
+    unless ``infer_types`` asks for Spark's extra pass over the files to type them.
     """
-    reader = spark.read.options(**csv_options(dialect, header))
-    return reader.csv(path, schema=schema, inferSchema=infer_types)
+    if schema is None:
+        whole_files = dialect.multi_line and infer_types
+        probe = spark.read.options(escape=dialect.escape, multiLine=whole_files)
+        found = probe.csv(path, header=header, inferSchema=infer_types, recursiveFileLookup=True)
+        schema = found.schema.toDDL()
+    reader = spark.read.option("recursiveFileLookup", True)
+    if not dialect.multi_line:
+        return read_csv_lines(reader, path, schema, dialect, header)
+    lines = reader.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
+    records = join_records(lines).where(~(F.col("is_header") & F.lit(header)))
+    return records.select(fields(F.col("record"), schema, dialect))
+
+
+def read_csv_lines(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: str,
+    dialect: Dialect = LINE_DIALECT,
+    header: bool = True,
+) -> DataFrame:
+    """One record for each line that is not blank, as a table or a stream and without a shuffle."""
+    lines = reader.options(**WHOLE_LINES, header=header).schema("line string").csv(path)
+    return lines.select(fields(F.col("line"), schema, dialect))
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:

@@ -6,28 +6,22 @@ pieces, so that no task has to write or read it whole.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pledgecast.execution import broadcast_if_small, materialize
 from pledgecast.schema import EXPORT_COLUMNS
+from pledgecast.sources.csv_records import join_records
+from pledgecast.sources.files import WHOLE_LINES
 
 HEADER_LINE_NO = 1
-_MIN_LINES_PER_PIECE, _MAX_LINES_PER_PIECE = 5_000, 500_000
+LINES_PER_PIECE = 100_000
 
-# Only the CSV writer puts a header on every file. It writes lines unchanged once each of its
-# special characters is set to a carriage return, which no line holds.
-_VERBATIM = {
-    **dict.fromkeys(("sep", "quote", "escape", "comment"), "\r"),
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": "0",
-}
+# The ids that Spark generates count the rows of a partition in this many low bits.
+_ROW_NUMBER_BITS = 33
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
-    """The lines of archived CSV files that are neither a header nor blank."""
+    """The lines of archived CSV files that are neither a header nor only spaces."""
     return _without_headers(lines).where(F.trim("line") != "")
 
 
@@ -44,60 +38,26 @@ def restore_csv(
 ) -> None:
     """Write one-line records as CSV files, each with a header, without a shuffle."""
     records = record_lines(lines).select(*partition_by, F.col("line").alias(",".join(columns)))
-    records.write.options(**_VERBATIM).partitionBy(*partition_by).csv(path, header=True)
+    writer = records.write.options(**WHOLE_LINES, emptyValue="", maxRecordsPerFile=0)
+    writer.partitionBy(*partition_by).csv(path, header=True)
 
 
 def restore_multiline_csv(
     lines: DataFrame,
     path: str,
     columns: Sequence[str] = EXPORT_COLUMNS,
-    lines_per_piece: int | None = None,
+    lines_per_piece: int = LINES_PER_PIECE,
 ) -> None:
-    """Write RFC 4180 files in line order, in pieces that begin and end between records."""
-    lines_per_piece = lines_per_piece or _piece_size(lines)
-    body = _without_headers(lines).withColumn("piece", F.expr(f"line_no div {lines_per_piece:d}"))
-    spills = broadcast_if_small(materialize(_records_spilling_over(body)))
-    owner = F.when(F.col("line_no") <= F.col("last_spilled_line"), F.col("opened_in"))
-    opens_file = F.row_number().over(Window.partitionBy("piece").orderBy("line_no")) == 1
-    (
-        body.join(spills, ["file_id", "piece"], "left")
-        .withColumn("piece", F.concat_ws("_", "file_id", F.coalesce(owner, F.col("piece"))))
-        .withColumn("line", F.concat_ws("\n", F.when(opens_file, ",".join(columns)), "line"))
-        .sortWithinPartitions("piece", "line_no")
-        .select("piece", "line")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("piece")
-        .text(path)
-    )
-
-
-def _piece_size(lines: DataFrame) -> int:
-    share_of_a_core = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
-    return min(max(share_of_a_core // 2, _MIN_LINES_PER_PIECE), _MAX_LINES_PER_PIECE)
+    """Write whole RFC 4180 records as CSV files, each with a header.
+
+    ``lines_per_piece`` bounds the lines that one task sorts, and has no effect on the records.
+    """
+    piece = F.expr(f"line_no div {lines_per_piece:d}")
+    body = _without_headers(lines).withColumns({"file": F.col("file_id"), "piece": piece})
+    opens_file = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
+    headed = F.concat_ws("\n", F.when(opens_file, ",".join(columns)), "record")
+    join_records(body).select(headed).write.option("maxRecordsPerFile", 0).text(path)
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != HEADER_LINE_NO)
-
-
-def _records_spilling_over(body: DataFrame) -> DataFrame:
-    """The pieces that begin inside a quoted field: where that record ends and where it began.
-
-    A line with an odd number of quotes opens or closes such a field, so the count of those lines
-    in a file's earlier pieces tells whether one is open. The window sees one row per piece.
-    """
-    toggles = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2 == 1
-    first_toggle = F.min(F.when(toggles, F.col("line_no")))
-    pieces = body.groupBy("file_id", "piece").agg(
-        F.count_if(toggles).alias("n_toggles"),
-        F.coalesce(first_toggle, F.max("line_no")).alias("last_spilled_line"),
-    )
-    in_file = Window.partitionBy("file_id").orderBy("piece")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    may_open_record = ~F.col("begins_inside") | (F.col("n_toggles") > 0)
-    return (
-        pieces.withColumn("begins_inside", (F.sum("n_toggles").over(earlier) % 2).eqNullSafe(1))
-        .withColumn("opened_in", F.max(F.when(may_open_record, F.col("piece"))).over(earlier))
-        .where("begins_inside")
-        .select("file_id", "piece", "last_spilled_line", "opened_in")
-    )

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pledgecast.schema import CSV_SCHEMA
-from pledgecast.sources.files import csv_options
+from pledgecast.sources.files import read_csv_lines
 from pledgecast.sources.filesystem import FileSystem
 from pledgecast.sources.line_tables import restore_csv
 from pledgecast.sources.scratch import scratch_folder
@@ -27,7 +27,7 @@ def parquet_arrivals(spark: SparkSession, folder: str, schema: str | StructType)
 
 def csv_arrivals(spark: SparkSession, folder: str, schema: str = CSV_SCHEMA) -> DataFrame:
     """The records of the CSV files, each with a header, that land under ``folder``."""
-    return _reader(spark).options(**csv_options()).schema(schema).csv(folder)
+    return read_csv_lines(_reader(spark), folder, schema)
 
 
 def text_arrivals(spark: SparkSession, folder: str) -> DataFrame:

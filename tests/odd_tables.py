@@ -70,6 +70,8 @@ def write_odd_tables(spark: SparkSession, folder: str) -> None:
         csv_line(description='"one, two"', goal='""'),
         *csv_line(description='"first half\nsecond, half"').split("\n"),
         "",
+        "\t",
+        csv_line(name=r'"a\\b"'),
         "3,7,too short",
         csv_line() + ",extra,",
         csv_line(project_id="", goal=" 12 "),

@@ -11,10 +11,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from pledgecast.operators.csv_lines import count_fields, malformed_lines, parse_lines
+from pledgecast.plans import ingest
 from pledgecast.schema import CSV_SCHEMA, EXPORT_COLUMNS
 from pledgecast.sources import files, line_tables, scratch
 from pledgecast.sources.commits import CommitFolder, VersionedFolder
-from tests.support import HEADER, assert_same_rows, column, csv_line, line_table, rows, values
+from pledgecast.sources.csv_records import LINE_DIALECT, STANDARD_DIALECT, join_records
+from tests.support import (
+    HEADER,
+    assert_same_rows,
+    column,
+    csv_line,
+    line_table,
+    plan_of,
+    rows,
+    settings,
+    values,
+)
 
 THREE_COLUMNS = "a string, b string, c string"
 
@@ -22,7 +34,7 @@ THREE_COLUMNS = "a string, b string, c string"
 def test_line_dialect_shifts_after_a_doubled_quote_and_the_standard_one_does_not(spark, tmp_path):
     (tmp_path / "export.csv").write_text('a,b,c\n1,"say ""hi"", ok",x\n')
     assert rows(files.read_csv(spark, str(tmp_path))) == [("1", '"say ""hi""', ' ok"')]
-    standard = files.read_csv(spark, str(tmp_path), dialect=files.STANDARD_DIALECT)
+    standard = files.read_csv(spark, str(tmp_path), dialect=STANDARD_DIALECT)
     assert rows(standard) == [("1", 'say "hi", ok', "x")]
 
 
@@ -39,11 +51,33 @@ def test_malformed_records_are_padded_or_cut_and_never_trimmed(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("dialect", [LINE_DIALECT, STANDARD_DIALECT])
+def test_a_record_of_any_width_is_one_row(spark, tmp_path, dialect):
+    commas = "z," * 200_000
+    (tmp_path / "export.csv").write_text(f'a,b,c\n1,"x, y",{commas}\n2,"{commas}",\uffffend\n')
+    records = files.read_csv(spark, str(tmp_path), dialect=dialect)
+    assert rows(records) == [("1", "x, y", "z"), ("2", commas, "\ufffdend")]
+
+
 def test_a_text_that_splits_into_very_many_fields_does_not_stop_the_read(spark, tmp_path):
-    (tmp_path / "export.csv").write_text('a,b,c\n1,"x ""y"",' + "z," * 50_000 + '"\n')
+    (tmp_path / "export.csv").write_text('a,b,c\n1,"x ""y"",' + "z," * 200_000 + '"\n')
     assert rows(files.read_csv(spark, str(tmp_path))) == [("1", '"x ""y""', "z")]
 
 
+def test_a_record_is_parsed_once_however_it_is_filtered(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("a,b,c\n1,2,3\n")
+    plan = plan_of(files.read_csv(spark, str(tmp_path)).where("a < b and c is not null"))
+    assert plan.count("from_csv") == 1 and "Exchange" not in plan
+
+
+def test_scan_and_profiles_agree_on_lines_of_control_characters(spark, tmp_path):
+    lines = line_table(spark, [HEADER, csv_line(), "\t", "\0 ", "\0x", csv_line() + "," * 200_000])
+    lines.write.parquet(f"{tmp_path}/campaign_csv_lines.parquet")
+    assert ingest.csv_scan(spark, str(tmp_path)).count() == 3
+    for profile in (ingest.table_profile, ingest.csv_file_schemas):
+        assert set(values(profile(spark, str(tmp_path)), "n_rows")) == {3}
+
+
 def test_csv_types_are_inferred_on_request(spark, tmp_path):
     (tmp_path / "export.csv").write_text("n,x,flag\n1,2.5,False\n")
     typed = files.read_csv(spark, str(tmp_path), infer_types=True)
@@ -75,7 +109,7 @@ def test_fields_are_counted_as_the_parser_splits_them(spark):
     closed = [f"{line},last" for line in random_lines(400) if not line.endswith("end")]
     wide = ", ".join(f"c{number} string" for number in range(40))
     lines = column(spark, "line string", closed)
-    parsed = values(lines, F.from_csv("line", wide, dict(files.LINE_DIALECT)))
+    parsed = values(lines, F.from_csv("line", wide, {"escape": LINE_DIALECT.escape}))
     assert values(lines, count_fields(F.col("line"))) == [row.index("last") + 1 for row in parsed]
 
 
@@ -104,15 +138,47 @@ def test_multiline_records_survive_being_cut_into_pieces(spark, tmp_path, lines_
     path = f"{tmp_path}/csv"
     lines = line_table(spark, as_lines(records[:20]), as_lines(records[20:]))
     line_tables.restore_multiline_csv(lines, path, ("a", "b", "c"), lines_per_piece)
-    read_back = files.read_csv(spark, path, THREE_COLUMNS, dialect=files.STANDARD_DIALECT)
+    read_back = files.read_csv(spark, path, THREE_COLUMNS, dialect=STANDARD_DIALECT)
     assert_same_rows(read_back.collect(), [[field or None for field in row] for row in records])
 
 
+@pytest.mark.parametrize(("lines_per_piece", "bytes_per_split"), [(1, 150), (7, 997), (999, 10**6)])
+def test_stray_quotes_harm_no_record_at_any_piece_size(
+    spark, tmp_path, lines_per_piece, bytes_per_split
+):
+    cells = ['6" nail', 'x"', "plain", '"first\nsecond"', '",\n,"', '"a ""b""\n\n""c"""', '"\n"']
+    pick = random.Random(4)
+    records = [",".join([str(number), *pick.choices(cells, k=2)]) for number in range(150)]
+    content = "\n".join(["a,b,c", *records])
+    expected = list(csv.reader(io.StringIO(content)))[1:]
+
+    (tmp_path / "whole.csv").write_text(content)
+    lines = line_table(spark, content.split("\n"))
+    line_tables.restore_multiline_csv(lines, f"{tmp_path}/cut", ("a", "b", "c"), lines_per_piece)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(bytes_per_split)}):
+        both = files.read_csv(spark, str(tmp_path), THREE_COLUMNS, dialect=STANDARD_DIALECT)
+        assert_same_rows(both.collect(), expected * 2)
+
+
+def test_a_stray_quote_leaves_a_large_file_spread_over_tasks(spark):
+    lines = line_table(spark, ['0,6" nail', *map(str, range(4000))])
+    pieces = lines.selectExpr("*", "file_id AS file", "line_no div 100 AS piece")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        per_task = values(join_records(pieces).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 4001 and max(per_task) < 2000
+
+
+def test_standard_files_may_end_their_lines_with_carriage_returns(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(b'\r\na,b,c\r\n1,"x\r\ny","z"\r\n\r\n2,,w\r\n')
+    records = files.read_csv(spark, str(tmp_path), THREE_COLUMNS, dialect=STANDARD_DIALECT)
+    assert rows(records) == [("1", "x\r\ny", "z"), ("2", None, "w")]
+
+
 def test_an_unclosed_quote_does_not_swallow_the_next_file(spark, tmp_path):
     lines = line_table(spark, *[["a,b,c", f'{number},"never closed'] for number in range(6)])
     path = f"{tmp_path}/csv"
     line_tables.restore_multiline_csv(lines, path, ("a", "b", "c"))
-    records = files.read_csv(spark, path, THREE_COLUMNS, dialect=files.STANDARD_DIALECT)
+    records = files.read_csv(spark, path, THREE_COLUMNS, dialect=STANDARD_DIALECT)
     assert [row[0] for row in rows(records)] == list("012345")
 
 
