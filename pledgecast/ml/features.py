@@ -6,8 +6,9 @@ differently from run to run, rejects the empty string as a category, tokenizes o
 stage, and ships a description of every feature with every task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,16 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pledgecast.execution import in_parallel, staged
+from pledgecast.execution import in_parallel, once_per_worker, staged
 from pledgecast.functions.text import ASCII_SEPARATORS, ENGLISH_TERMS, TermRule
 from pledgecast.ml.batches import SparseRows, flatten, split_ascii_words
 from pledgecast.ml.persistence import TableBackedModel
+from pledgecast.operators.cleaning import DEFAULT_RULES
 from pledgecast.operators.terms import (
+    ROW_TAG,
     VOCABULARY_SIZE,
     piece_statistics,
     select_vocabulary,
@@ -36,7 +39,7 @@ from pledgecast.schema import CATEGORY_FEATURES, FEATURE_PREFIXES, NUMERIC_FEATU
 MAX_CATEGORIES = 1_000_000
 MAX_LAYOUT_BYTES = 256 * 1024 * 1024
 
-_TAG = "ROW "
+_TOO_LARGE = "the terms and codes are too large to broadcast; lower vocabSize"
 _LAYOUT_SCHEMA = pa.schema({"source": pa.string(), "value": pa.string(), "scale": pa.float64()})
 
 
@@ -56,6 +59,9 @@ class _FeatureParams(HasOutputCol):
     categoryCols = Param(
         Params._dummy(), "categoryCols", "columns to one-hot encode", TypeConverters.toListString
     )
+    cleaningRules = Param(
+        Params._dummy(), "cleaningRules", "how the rows were cleaned", TypeConverters.toString
+    )
 
     def __init__(self):
         super().__init__()
@@ -67,9 +73,15 @@ class _FeatureParams(HasOutputCol):
             minTokenLength=ENGLISH_TERMS.min_length,
             numericCols=list(NUMERIC_FEATURES),
             categoryCols=list(CATEGORY_FEATURES),
+            cleaningRules=DEFAULT_RULES.to_json(),
             outputCol="features",
         )
 
+    @property
+    def input_columns(self) -> list[str]:
+        """The columns that this stage reads, in vector order."""
+        return [TEXT, *self.getOrDefault("numericCols"), *self.getOrDefault("categoryCols")]
+
     @property
     def term_rule(self) -> TermRule:
         """How this stage turns text into terms."""
@@ -87,45 +99,69 @@ class Featurizer(Estimator, _FeatureParams, DefaultParamsReadable, DefaultParams
     def fit_cut_offs(
         self, training: DataFrame, min_dfs: Sequence[int]
     ) -> dict[int, "FeatureModel"]:
-        """A model for each ``minDF``, all from a single scan of ``training``.
+        """A model for each ``minDF``, all from a single scan of ``training``."""
+        [models] = self._fit_scopes(training, min_dfs)
+        return models
 
-        Categories and rows are counted along with the terms, as extra pieces of each document.
-        Their tags are in upper case, which no piece of a lower-cased text can be.
-        """
-        rule, categorical = self.term_rule, self.getOrDefault("categoryCols")
-        tagged = [F.concat(F.lit(f"{_TAG}{name}="), name) for name in categorical]
-        pieces = F.concat(rule.pieces(TEXT), F.array(F.lit(_TAG), *tagged))
-        is_tagged = F.col("term").startswith(_TAG)
-        counted = piece_statistics(training, pieces, lambda piece: is_tagged | rule.is_term(piece))
+    def fit_nested(
+        self, training: DataFrame, inner: Column, min_dfs: Sequence[int]
+    ) -> list[dict[int, "FeatureModel"]]:
+        """``fit_cut_offs`` of the rows that meet ``inner`` and of all rows, still from one scan."""
+        return self._fit_scopes(training, min_dfs, inner)
 
+    def _fit(self, dataset: DataFrame) -> "FeatureModel":
+        min_df = self.getOrDefault("minDF")
+        return self.fit_cut_offs(dataset, [min_df])[min_df]
+
+    def _fit_scopes(
+        self, training: DataFrame, min_dfs: Sequence[int], inner: Column | None = None
+    ) -> list[dict[int, "FeatureModel"]]:
+        """Categories and rows are counted along with the terms, as tagged pieces of each row."""
+        rule, categorical = self.term_rule, self.getOrDefault("categoryCols")
+        tagged = [F.concat(F.lit(f"{ROW_TAG}{name}="), name) for name in categorical]
+        pieces = F.concat(rule.pieces(TEXT), F.array(F.lit(ROW_TAG), *tagged))
+        is_tagged = F.col("term").startswith(ROW_TAG)
+        counted = piece_statistics(
+            training, pieces, lambda piece: is_tagged | rule.is_term(piece), inner=inner
+        )
         with staged(counted.where(is_tagged | (F.col("n_docs") >= min(min_dfs)))) as counts:
-            n_rows, others = self._rows_and_other_features(counts.where(is_tagged))
-            statistics, size = counts.where(~is_tagged), self.getOrDefault("vocabSize")
 
-            def fit(min_df: int) -> FeatureModel:
-                weights = with_idf(select_vocabulary(statistics, min_df, size), n_rows)
-                terms = weights.select("term_index", "term", "idf").toArrow().sort_by("term_index")
-                layout = pa.concat_tables([_layout(TEXT, terms["term"], terms["idf"]), *others])
-                return self._copyValues(FeatureModel(layout), {self.minDF: min_df})
+            def fit(prefix: str) -> dict[int, FeatureModel]:
+                own = counts.selectExpr(
+                    "term", f"{prefix}occurrences AS occurrences", f"{prefix}n_docs AS n_docs"
+                ).where("n_docs > 0")
+                return self._models(own.where(~is_tagged), own.where(is_tagged), min_dfs)
 
-            fits = {min_df: partial(fit, min_df) for min_df in min_dfs}
-            return dict(zip(fits, in_parallel(training.sparkSession, fits.values()), strict=True))
+            prefixes = [""] if inner is None else ["inner_", ""]
+            return in_parallel(training.sparkSession, [partial(fit, each) for each in prefixes])
 
-    def _fit(self, dataset: DataFrame) -> "FeatureModel":
-        min_df = self.getOrDefault("minDF")
-        return self.fit_cut_offs(dataset, [min_df])[min_df]
+    def _models(
+        self, statistics: DataFrame, tagged: DataFrame, min_dfs: Sequence[int]
+    ) -> dict[int, "FeatureModel"]:
+        """A vocabulary that the size limit has not cut holds those of all higher cut-offs."""
+        n_rows, others = self._rows_and_other_features(tagged)
+        models, terms, size = {}, None, self.getOrDefault("vocabSize")
+        for min_df in sorted(set(min_dfs)):
+            if terms is None or len(terms) == size:
+                weights = with_idf(select_vocabulary(statistics, min_df, size), n_rows)
+                terms = _collect_terms(weights.drop("occurrences")).sort_by("term_index")
+            terms = terms.filter(pc.greater_equal(terms["n_docs"], min_df))
+            layout = pa.concat_tables([_layout(TEXT, terms["term"], terms["idf"]), *others])
+            model = self._copyValues(FeatureModel(layout), {self.minDF: min_df})
+            models[min_df] = model._set(numRows=n_rows)
+        return models
 
     def _rows_and_other_features(self, tagged: DataFrame) -> tuple[int, list[pa.Table]]:
-        counts = tagged.limit(MAX_CATEGORIES + 2).toArrow()
+        counts = _collect_terms(tagged.limit(MAX_CATEGORIES + 2))
         if len(counts) > MAX_CATEGORIES + 1:
             raise ValueError(f"the category columns hold more than {MAX_CATEGORIES} values")
         tags = counts.sort_by([("n_docs", "descending"), ("term", "ascending")])["term"]
         layouts = [_layout(name, [None]) for name in self.getOrDefault("numericCols")]
         for name in self.getOrDefault("categoryCols"):
-            prefix = f"{_TAG}{name}="
+            prefix = f"{ROW_TAG}{name}="
             own = tags.filter(pc.starts_with(tags, prefix))
             layouts.append(_layout(name, pc.utf8_slice_codeunits(own, len(prefix))))
-        return sum(counts.filter(pc.field("term") == _TAG)["n_docs"].to_pylist()), layouts
+        return sum(counts.filter(pc.field("term") == ROW_TAG)["n_docs"].to_pylist()), layouts
 
 
 class FeatureModel(Model, _FeatureParams, TableBackedModel):
@@ -136,10 +172,17 @@ class FeatureModel(Model, _FeatureParams, TableBackedModel):
     number is an error.
     """
 
+    numRows = Param(Params._dummy(), "numRows", "rows learned from", TypeConverters.toInt)
+
     def __init__(self, table: pa.Table | None = None):
         super().__init__()
         self.table = table
 
+    @property
+    def n_rows(self) -> int:
+        """How many rows the features were learned from."""
+        return self.getOrDefault("numRows")
+
     @property
     def n_features(self) -> int:
         """The length of the vectors."""
@@ -159,7 +202,7 @@ class FeatureModel(Model, _FeatureParams, TableBackedModel):
     def spans(self) -> dict[str, range]:
         """The feature indices that each input column fills, in vector order."""
         spans, start = {}, 0
-        for source in (TEXT, *self.getOrDefault("numericCols"), *self.getOrDefault("categoryCols")):
+        for source in self.input_columns:
             width = pc.sum(pc.equal(self.table["source"], source), min_count=0).as_py()
             spans[source] = range(start, start + width)
             start += width
@@ -184,24 +227,27 @@ class FeatureModel(Model, _FeatureParams, TableBackedModel):
             pa.table({"feature": self.names, "feature_index": indices, **columns})
         )
 
+    def require_broadcastable(self) -> None:
+        """Fail if the model is too large to be sent to every executor."""
+        if self.table.nbytes > MAX_LAYOUT_BYTES:
+            raise ValueError(_TOO_LARGE)
+
     def vector(self, spark: SparkSession) -> Column:
         """The feature vector as an expression over the columns of a clean table."""
-        if self.table.nbytes > MAX_LAYOUT_BYTES:
-            raise ValueError("the vocabulary is too large to broadcast; lower vocabSize")
-        shared = spark.sparkContext.broadcast(self.table.select(["value", "scale"]))
-        spans, size, rule = self.spans, self.n_features, self.term_rule
+        self.require_broadcastable()
+        size, rule = self.n_features, self.term_rule
+        lookups = once_per_worker(spark, _lookups, self.table.drop_columns("source"), self.spans)
         # Whole texts cross into Python at a fraction of the cost of their pieces.
         split_in_task = rule.separators == ASCII_SEPARATORS
 
         def encode(texts: pa.Array, *others: pa.Array) -> pa.Array:
-            known, scales = shared.value.columns
+            indices, scales = lookups()
             columns = (split_ascii_words(texts) if split_in_task else texts, *others)
             parts = [
-                _entries(source, column, span.start, known[span.start : span.stop])
-                for (source, span), column in zip(spans.items(), columns, strict=True)
+                _entries(source, column, index_of)
+                for (source, index_of), column in zip(indices.items(), columns, strict=True)
             ]
-            rows = SparseRows.from_entries(len(texts), parts)
-            return rows.scaled(scales.to_numpy()).to_vectors(size)
+            return SparseRows.from_entries(len(texts), parts).scaled(scales).to_vectors(size)
 
         return F.arrow_udf(encode, VectorUDT())(
             F.lower(TEXT) if split_in_task else rule.pieces(TEXT),
@@ -220,8 +266,24 @@ def _layout(source: str, values: Sequence, scales: Sequence | None = None) -> pa
     return pa.table([pa.repeat(source, len(values)), values, scales], schema=_LAYOUT_SCHEMA)
 
 
+def _collect_terms(bounded: DataFrame) -> pa.Table:
+    """Fetch a bounded number of rows, whose terms stay on the cluster if they are too large."""
+    fit_a_model = F.sum(F.octet_length("term")).over(Window.partitionBy()) <= MAX_LAYOUT_BYTES
+    table = bounded.withColumn("term", F.when(fit_a_model, F.col("term"))).toArrow()
+    if table["term"].null_count:
+        raise ValueError(_TOO_LARGE)
+    return table
+
+
+def _lookups(layout: pa.Table, spans: Mapping[str, range]) -> tuple[dict[str, dict], np.ndarray]:
+    """For each input column the index of each of its values, and the scale of every feature."""
+    values = layout["value"].to_numpy()
+    indices = {source: dict(zip(values[span.start :], span)) for source, span in spans.items()}
+    return indices, layout["scale"].to_numpy()
+
+
 def _entries(
-    source: str, column: pa.Array, start: int, known: pa.ChunkedArray
+    source: str, column: pa.Array, index_of: Mapping[str | None, int]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The (rows, indices, values) that one input column adds to a batch of vectors."""
     rows = np.arange(len(column))
@@ -229,9 +291,11 @@ def _entries(
         numbers = column.to_numpy(zero_copy_only=False)
         if not np.isfinite(numbers).all():
             raise ValueError(f"{source} holds a null, NaN or infinite value; fill it first")
-        return rows, np.full(len(rows), start), numbers
+        return rows, np.full(len(rows), index_of[None]), numbers
     if pa.types.is_list(column.type):
         rows, column = flatten(column)
-    positions = pc.index_in(column, value_set=known).fill_null(-1).to_numpy()
-    found = positions >= 0
-    return rows[found], start + positions[found], np.ones(found.sum())
+    encoded = column.dictionary_encode(null_encoding="encode")
+    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+    indices = np.fromiter(map(index_of.get, distinct, repeat(-1)), np.int64)[encoded.indices]
+    found = indices >= 0
+    return rows[found], indices[found], np.ones(found.sum())

@@ -5,13 +5,14 @@ from dataclasses import asdict
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.functions.numbers import sigmoid
-from pledgecast.functions.vectors import vector_entries
 from pledgecast.ml.batches import SparseRows
 from pledgecast.ml.features import FeatureModel
+from pledgecast.operators.terms import with_piece_counts
+from pledgecast.schema import FEATURE_PREFIXES, TEXT
 from pledgecast.sources.records import from_records
 
 _EFFECT_NAMES = {
@@ -23,13 +24,34 @@ _EFFECT_NAMES = {
 
 
 def feature_entries(features: FeatureModel, campaigns: DataFrame, keep: list[str]) -> DataFrame:
-    """The vectors in long form: one row per campaign and non-zero feature."""
-    entries = features.transform(campaigns).select(*keep, F.inline(vector_entries("features")))
-    # The names are as large as the model, whose size the transform above has checked.
-    names = F.broadcast(features.describe(campaigns.sparkSession))
-    n_features = F.lit(features.n_features).alias("n_features")
-    return entries.join(names, "feature_index").select(
-        *keep, "feature_index", "feature", "feature_value", n_features
+    """The vectors in long form: one row per campaign and non-zero feature.
+
+    No vector is built. Each row names its own terms, numbers and codes, and these meet the model
+    in a broadcast join.
+    """
+    features.require_broadcastable()
+    layout = features.describe(campaigns.sparkSession, scale=features.table["scale"])
+
+    def entry(source: str, value: Column | None, amount: Column) -> Column:
+        prefix = F.lit(FEATURE_PREFIXES.get(source, source))
+        name = prefix if value is None else F.concat(prefix, F.lit(":"), value.cast("string"))
+        return F.struct(name.alias("feature"), amount.cast("double").alias("amount"))
+
+    numeric, categorical = map(features.getOrDefault, ("numericCols", "categoryCols"))
+    entries = F.concat(
+        F.transform("piece_counts", lambda piece: entry(TEXT, piece.term, piece.occurrences)),
+        *[F.array(entry(name, None, F.col(name))) for name in numeric],
+        *[F.array(entry(name, F.col(name), F.lit(1))) for name in categorical],
+    )
+    carried = list(dict.fromkeys([*keep, *numeric, *categorical]))
+    return (
+        with_piece_counts(campaigns, carried, features.term_rule)
+        .select(*keep, F.inline_outer(entries))
+        .join(F.broadcast(layout), "feature")
+        .withColumn("feature_value", F.col("amount") * F.col("scale"))
+        .where(F.col("feature_value") != 0)
+        .select(*keep, "feature_index", "feature", "feature_value")
+        .withColumn("n_features", F.lit(features.n_features))
     )
 
 
@@ -41,8 +63,7 @@ def feature_statistics(features: FeatureModel, campaigns: DataFrame) -> DataFram
     """
     n_rows = campaigns.count()
     stored = (
-        features.transform(campaigns)
-        .select(F.inline(vector_entries("features")))
+        feature_entries(features, campaigns, [])
         .groupBy("feature_index")
         .agg(
             F.count("*").alias("n_nonzero"),

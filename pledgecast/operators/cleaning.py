@@ -4,8 +4,9 @@ Every step is a projection or a filter, so cleaning needs no shuffle and works o
 Columns that no step names pass through.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +35,23 @@ _REPLACED_COLUMNS = ("country", "currency", "deadline", "created_at", "launched_
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """What differs between exports. Use the same rules for training and for scoring."""
+    """What differs between exports. Clean tables and models carry the rules that made them."""
 
     text_columns: tuple[str, ...] = TEXT_COLUMNS
     time_zone: str = UTC
     missing_number: int = MISSING_NUMBER
     missing_text: str = MISSING_TEXT
 
+    def to_json(self) -> str:
+        """The rules as text."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "CleaningRules":
+        """The inverse of ``to_json``."""
+        fields = json.loads(text)
+        return cls(tuple(fields.pop("text_columns")), **fields)
+
 
 DEFAULT_RULES = CleaningRules()
 

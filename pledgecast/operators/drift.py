@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pledgecast.execution import materialize
 from pledgecast.operators.reshaping import named_rows
 from pledgecast.schema import CATEGORY_FEATURES, NUMERIC_FEATURES
 
@@ -25,13 +26,18 @@ def feature_drift(
     bands |= {name: {"band": F.col(name)} for name in categorical}
     cells = named_rows("feature", bands)
     is_past = F.col("is_past")
-    n_past, n_present = (table.agg(F.count("*")).scalar() for table in (past, present))
-    return (
+    counts = materialize(
         past.select(cells, F.lit(True).alias("is_past"))
         .union(present.select(cells, F.lit(False)))
         .groupBy("feature", "band")
         .agg(F.count_if(is_past).alias("before"), F.count_if(~is_past).alias("now"))
-        .withColumn("gap", F.abs(F.try_divide("now", n_present) - F.try_divide("before", n_past)))
+    )
+    past_share, present_share = (
+        F.try_divide(side, counts.agg(F.sum(side) / len(bands)).scalar())
+        for side in ("before", "now")
+    )
+    return (
+        counts.withColumn("gap", F.abs(present_share - past_share))
         .groupBy("feature")
         .agg(
             F.sum("before").alias("n_past"),

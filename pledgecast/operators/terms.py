@@ -17,6 +17,10 @@ from pledgecast.schema import LABEL, TEXT
 
 VOCABULARY_SIZE = 262_144
 
+# An extra piece of every document, by which the documents are counted along with their terms. It
+# is in upper case, which no piece of a lower-cased text can be.
+ROW_TAG = "ROW "
+
 
 def explode_tokens(
     documents: DataFrame, keep: Sequence[str], rule: TermRule = ENGLISH_TERMS
@@ -41,24 +45,32 @@ def distinct_terms(
 
 
 def piece_statistics(
-    documents: DataFrame, pieces: Column, counts: Callable[[Column], Column], by: Sequence[str] = ()
+    documents: DataFrame,
+    pieces: Column,
+    counts: Callable[[Column], Column],
+    by: Sequence[str] = (),
+    inner: Column | None = None,
 ) -> DataFrame:
     """The ``term_statistics`` of any array of ``pieces``, for each piece that ``counts``.
 
     A document emits all its pieces and then each distinct piece once more. The first stretch adds
-    to the occurrences and the second to the documents.
+    to the occurrences and the second to the documents. With an ``inner`` condition, the documents
+    that meet it are also counted on their own, as ``inner_occurrences`` and ``inner_n_docs``.
     """
-    emitted = documents.select(*by, pieces.alias("pieces")).select(
+    scopes = {"": F.lit(True)} if inner is None else {"": F.lit(True), "inner_": F.col("is_inner")}
+    emitted = documents.select(*by, F.lit(inner).alias("is_inner"), pieces.alias("pieces")).select(
         *by,
+        "is_inner",
         F.size("pieces").alias("n_pieces"),
         F.posexplode(F.concat("pieces", F.array_distinct("pieces"))).alias("position", "term"),
     )
     in_text = F.col("position") < F.col("n_pieces")
-    return (
-        emitted.where(counts(F.col("term")))
-        .groupBy(*by, "term")
-        .agg(F.count_if(in_text).alias("occurrences"), F.count_if(~in_text).alias("n_docs"))
-    )
+    sums = [
+        F.count_if(scope & stretch).alias(prefix + name)
+        for prefix, scope in scopes.items()
+        for name, stretch in (("occurrences", in_text), ("n_docs", ~in_text))
+    ]
+    return emitted.where(counts(F.col("term"))).groupBy(*by, "term").agg(*sums)
 
 
 def term_statistics(
@@ -104,8 +116,12 @@ def fit_idf(
     min_df: int = 1,
     size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
-    """Learn a vocabulary and the weight of each of its terms."""
-    return with_idf(fit_vocabulary(documents, rule, min_df, size), documents.count())
+    """Learn a vocabulary and the weight of each of its terms, in one scan."""
+    is_tag = F.col("term") == ROW_TAG
+    pieces = F.array_append(rule.pieces(TEXT), ROW_TAG)
+    counts = materialize(piece_statistics(documents, pieces, lambda p: is_tag | rule.is_term(p)))
+    n_documents = counts.where(is_tag).agg(F.sum("n_docs")).scalar()
+    return with_idf(select_vocabulary(counts.where(~is_tag), min_df, size), n_documents)
 
 
 def count_terms(
@@ -113,7 +129,8 @@ def count_terms(
 ) -> DataFrame:
     """One row per document and known term: its ``occurrences`` there and its vocabulary entry."""
     known = broadcast_if_small(materialize(vocabulary.drop("occurrences", "n_docs")))
-    return _count_pieces(documents, keep, rule).join(known, "term")
+    counted = with_piece_counts(documents, keep, rule)
+    return counted.select(*keep, F.inline_outer("piece_counts")).join(known, "term")
 
 
 def tfidf(
@@ -134,10 +151,12 @@ def top_terms_per_group(
 
 def term_success_rates(clean: DataFrame, min_df: int, rule: TermRule = ENGLISH_TERMS) -> DataFrame:
     """The success rate of the campaigns that use each common term, and its lift over all."""
-    rates = success_rates(distinct_terms(clean, [LABEL], rule), "term")
-    overall = clean.agg(F.avg(LABEL)).scalar()
-    common = rates.where(F.col("n_rows") >= min_df)
-    return common.withColumn("lift", F.try_divide("success_rate", overall))
+    is_tag = F.col("term") == ROW_TAG
+    pieces = F.explode(F.array_append(F.array_distinct(rule.pieces(TEXT)), ROW_TAG))
+    used = clean.select(LABEL, pieces.alias("term")).where(is_tag | rule.is_term(F.col("term")))
+    common = materialize(success_rates(used, "term").where(F.col("n_rows") >= min_df))
+    overall = common.where(is_tag).agg(F.max("success_rate")).scalar()
+    return common.where(~is_tag).withColumn("lift", F.try_divide("success_rate", overall))
 
 
 def unseen_terms(
@@ -148,8 +167,8 @@ def unseen_terms(
     return used.join(vocabulary, "term", "left_anti")
 
 
-def _count_pieces(documents: DataFrame, keep: Sequence[str], rule: TermRule) -> DataFrame:
-    """Count equal pieces within each row, as the lengths of their runs once sorted."""
+def with_piece_counts(documents: DataFrame, keep: Sequence[str], rule: TermRule) -> DataFrame:
+    """Add ``piece_counts``, each row's own (term, occurrences): the runs of its sorted pieces."""
     pieces, starts = F.col("pieces"), F.col("starts")
 
     def opens_run(position: Column) -> Column:
@@ -163,5 +182,5 @@ def _count_pieces(documents: DataFrame, keep: Sequence[str], rule: TermRule) ->
     return (
         documents.select(*keep, F.sort_array(rule.pieces(TEXT)).alias("pieces"))
         .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), opens_run))
-        .select(*keep, F.inline(F.transform(starts, run)))
+        .select(*keep, F.transform(starts, run).alias("piece_counts"))
     )

@@ -1,6 +1,9 @@
 """Builders of small tables, and comparisons. All campaigns built here are made up for the tests."""
 
 import math
+import re
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -147,6 +150,47 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every action that ran in it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        actions = history.executionsList()
+        return -1 if actions.isEmpty() else actions.last().executionId()
+
+    first = newest_id() + 1
+    yield plans
+    actions = map(history.execution, range(first, newest_id() + 1))
+    plans += [action.get().physicalPlanDescription() for action in actions if action.isDefined()]
+
+
+def scans_in(plans: Iterable[str], containing: str) -> list[set[str]]:
+    """The columns of each Parquet scan whose description holds a given text."""
+    scans = re.findall(r"(?s)\) Scan parquet.*?ReadSchema: [^\n]*", "\n".join(plans))
+    schemas = [scan.rpartition("struct<")[2] for scan in scans if containing in scan]
+    return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many rows its tasks ``read``, ``shuffled`` and ``wrote``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "measured block")
+    try:
+        yield totals
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        totals["read"] += stage.inputRecords()
+        totals["shuffled"] += stage.shuffleWriteRecords()
+        totals["wrote"] += stage.outputRecords()
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""

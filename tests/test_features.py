@@ -1,16 +1,21 @@
 """Feature vectors, against plain Python and against the chain of MLlib stages they replace."""
 
 import math
+import uuid
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.ml import Pipeline
 from pyspark.ml import feature as mllib
+from pyspark.sql import functions as F
 
+from pledgecast.execution import once_per_worker
 from pledgecast.functions.text import UNICODE_SEPARATORS
 from pledgecast.ml import features as features_module
 from pledgecast.ml.features import Featurizer
+from pledgecast.operators.splitting import VALIDATION_SPLIT
 from pledgecast.plans import inputs
 from pledgecast.schema import NUMERIC_FEATURES
 from tests import brute_force
@@ -85,6 +90,24 @@ def test_the_vocabulary_limit_applies_after_each_cut_off(spark):
     assert first_names == ["term:loud", "term:wide", "days_campaign"]
 
 
+def test_nested_models_equal_those_fitted_apart(spark, odd_dir):
+    clean, inner = inputs.clean(spark, odd_dir), VALIDATION_SPLIT.learns()
+    nested = Featurizer().fit_nested(clean, inner, [1, 30])
+    for models, training in zip(nested, [clean.where(inner), clean], strict=True):
+        records = training.toArrow().to_pylist()
+        for min_df, model in models.items():
+            expected = brute_force.Features(records, min_df)
+            assert (model.names.to_pylist(), model.n_rows) == (expected.names, len(records))
+            np.testing.assert_allclose(model.table["scale"], list(expected.scales.values()))
+
+
+def test_a_worker_builds_a_lookup_once_for_all_its_batches(spark):
+    lookup = once_per_worker(spark, uuid.uuid4)
+    stamp = F.arrow_udf(lambda ids: pa.repeat(lookup().hex, len(ids)), "string")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert len(set(values(spark.range(100, numPartitions=1), stamp("id")))) == 1
+
+
 def test_token_rule_and_columns_can_be_changed(spark):
     training = clean_table(spark, {"text": "Crème brûlée ok"}, {"text": "brûlée", "goal": 7})
     featurizer = Featurizer(
@@ -114,6 +137,8 @@ def test_a_model_too_large_to_broadcast_is_refused_rather_than_cut(spark, monkey
     monkeypatch.setattr(features_module, "MAX_LAYOUT_BYTES", 10)
     with pytest.raises(ValueError, match="too large"):
         model.transform(training)
+    with pytest.raises(ValueError, match="too large"):
+        Featurizer().fit(training)
 
 
 def test_encoding_needs_no_shuffle_and_one_trip_to_python(spark, odd_dir):
