@@ -1,5 +1,7 @@
 """Reading numbers out of dirty text without ever raising, and arithmetic that recurs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that changes with any value of ``columns`` and with how often a row occurs."""
+    row_hash = F.xxhash64(*[part for name in columns for part in (F.isnull(name), F.col(name))])
+    return F.sum(row_hash.cast("decimal(38)")).cast("string")
+
+
 def sigmoid(margin: Column) -> Column:
     """The probability that has ``margin`` as its log odds."""
     return 1 / (1 + F.exp(-margin))

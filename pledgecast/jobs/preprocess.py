@@ -1,16 +1,18 @@
 """From dirty campaign CSV files to profile reports and the clean table that training reads."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgecast.execution import cached, in_parallel
+from pledgecast.execution import in_parallel, staged
 from pledgecast.operators import export_reports
 from pledgecast.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_campaigns
 from pledgecast.operators.profiling import table_profile
-from pledgecast.sources.files import LINE_DIALECT, read_csv, write_parquet
-from pledgecast.sources.filesystem import require_absent
+from pledgecast.sources.clean_tables import write_rules
+from pledgecast.sources.commits import files_fingerprint, fingerprint
+from pledgecast.sources.csv_records import LINE_DIALECT, Dialect
+from pledgecast.sources.files import read_csv, read_parquet
+from pledgecast.sources.filesystem import FileSystem, require_absent, write_whole
 
 REPORTS = {
     "table_profile": table_profile,
@@ -30,23 +32,48 @@ def preprocess(
     report_path: str | None = None,
     *,
     schema: str | None = None,
-    dialect: Mapping[str, str] = LINE_DIALECT,
+    dialect: Dialect = LINE_DIALECT,
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Clean the files under ``csv_path`` into ``output_path`` and return the written table.
 
-    With a ``report_path``, each of ``REPORTS`` becomes a Parquet table under it; the files are
-    still parsed only once. Paths that exist are refused before any work is done.
+    With a ``report_path``, each of ``REPORTS`` becomes a Parquet table under it. The files are
+    still parsed once, into a temporary Parquet table of which each report reads only its columns.
+
+    Every output appears whole or not at all, and the clean table comes last. So a finished run is
+    refused before any work is done, and a stopped one can be started again with the same paths.
     """
-    require_absent(spark, output_path, report_path)
+    require_absent(spark, output_path)
     raw = read_csv(spark, csv_path, schema, dialect=dialect)
     if report_path is None:
-        return write_parquet(clean_campaigns(raw, rules), output_path)
+        return _write_clean(raw, rules, output_path)
+
+    run = fingerprint(files_fingerprint(spark, csv_path), schema, dialect, output_path)
+    missing = _missing_reports(spark, report_path, run)
+    with staged(raw) as parsed:
+
+        def write_report(name: str) -> None:
+            write_whole(spark, f"{report_path}/{name}", REPORTS[name](parsed).write.parquet)
+
+        in_parallel(spark, [partial(write_report, name) for name in missing], len(REPORTS))
+        return _write_clean(parsed, rules, output_path)
+
+
+def _missing_reports(spark: SparkSession, report_path: str, run: str) -> list[str]:
+    """Claim the report folder for this run, or find that an earlier attempt at it has."""
+    files, claim = FileSystem(spark, report_path), f"{report_path}/_run-{run}"
+    if not files.exists(claim):
+        require_absent(spark, report_path)
+        files.write_text(claim, "")
+    return [name for name in REPORTS if not files.exists(f"{report_path}/{name}")]
+
+
+def _write_clean(raw: DataFrame, rules: CleaningRules, path: str) -> DataFrame:
+    spark, clean = raw.sparkSession, clean_campaigns(raw, rules)
 
-    def write_report(name: str) -> None:
-        REPORTS[name](raw).write.parquet(f"{report_path}/{name}")
+    def write(folder: str) -> None:
+        clean.write.parquet(folder)
+        write_rules(spark, folder, rules)
 
-    with cached(raw):
-        clean = write_parquet(clean_campaigns(raw, rules), output_path)
-        in_parallel(spark, [partial(write_report, name) for name in REPORTS], len(REPORTS))
-    return clean
+    write_whole(spark, path, write)
+    return read_parquet(spark, path, clean.schema)

@@ -1,10 +1,11 @@
 """Fitting and applying a campaign model: a ``PipelineModel`` of features and a classifier."""
 
+from collections.abc import Hashable, Mapping
 from contextlib import AbstractContextManager
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.execution import gather, staged
@@ -17,7 +18,11 @@ from pledgecast.ml.logistic import (
     logistic_regression,
 )
 from pledgecast.ml.tree import SparseTreeClassifier
-from pledgecast.schema import LABEL, SUCCEEDED
+from pledgecast.operators.cleaning import CleaningRules
+from pledgecast.operators.evaluation import accuracy, confusion_matrix
+from pledgecast.operators.reshaping import named_rows
+from pledgecast.schema import FAILED, LABEL, SUCCEEDED
+from pledgecast.sources.records import from_records
 
 
 def encoded(training: DataFrame, features: FeatureModel) -> AbstractContextManager[DataFrame]:
@@ -66,20 +71,66 @@ def fit_tree(
     return fit_model(training, SparseTreeClassifier(maxDepth=max_depth, maxBins=max_bins), min_df)
 
 
+def with_rules(model: PipelineModel, rules: CleaningRules) -> PipelineModel:
+    """The same model, marked as having learned from rows that were cleaned by ``rules``."""
+    features, classifier = model.stages
+    return PipelineModel([features.copy({features.cleaningRules: rules.to_json()}), classifier])
+
+
+def rules_of(model: PipelineModel) -> CleaningRules:
+    """The rules by which raw rows must be cleaned for a model. They are saved along with it."""
+    return CleaningRules.from_json(model.stages[0].getOrDefault("cleaningRules"))
+
+
 def score(model: PipelineModel, campaigns: DataFrame) -> DataFrame:
     """Add the ``probability`` of success and a 0/1 ``prediction`` to a clean table or stream.
 
-    A logistic model also adds its ``margin``, and a tree its ``leaf_id``.
+    ``raw_0`` and ``raw_1`` are the raw predictions for the two labels: a tree's training rows in
+    the leaf, which it names as ``leaf_id``, or a logistic model's ``margin`` with either sign.
+    """
+    classifier, raw = model.stages[-1], F.col("rawPrediction")
+    columns = {f"raw_{label}": dense_element(raw, label) for label in (FAILED, SUCCEEDED)}
+    if isinstance(classifier, LogisticRegressionModel):
+        columns["margin"] = dense_element(raw, SUCCEEDED)
+    scored = model.transform(campaigns).withColumns(_verdict(classifier) | columns)
+    return scored.drop("features", "rawPrediction")
+
+
+def predict_together(
+    examples: DataFrame, classifiers: Mapping[Hashable, tuple[str, Model]]
+) -> DataFrame:
+    """The label, ``model``, ``probability`` and ``prediction`` of several classifiers in one pass.
+
+    Each is given by name, with the column of ``examples`` that holds its feature vectors.
     """
-    classifier = model.stages[-1]
+    verdicts = {}
+    for number, (name, (column, classifier)) in enumerate(classifiers.items()):
+        scored = classifier.transform(examples.withColumn("features", F.col(column)))
+        own = {f"{field}_{number}": value for field, value in _verdict(classifier).items()}
+        examples = scored.withColumns(own).select(*examples.columns, *own)
+        verdicts[name] = {alias.rpartition("_")[0]: F.col(alias) for alias in own}
+    return examples.select(LABEL, named_rows("model", verdicts))
+
+
+def compare_models(models: Mapping[str, PipelineModel], test: DataFrame) -> DataFrame:
+    """Each ``model``'s confusion counts and accuracy, encoding the rows once per feature model."""
+    spark = test.sparkSession
+    columns, classifiers = {}, {}
+    for name, model in models.items():
+        features, classifier = model.stages
+        classifiers[name] = columns.setdefault(features, f"vectors_{len(columns)}"), classifier
+    vectors = [features.vector(spark).alias(column) for features, column in columns.items()]
+    predictions = predict_together(test.select(LABEL, *vectors), classifiers)
+    matrix = confusion_matrix(predictions, ["model"])
+    names = from_records(spark, [{"model": name} for name in models], "model string")
+    return accuracy(matrix.unionByName(names, allowMissingColumns=True), ["model"])
+
+
+def _verdict(classifier: Model) -> dict[str, Column]:
     if isinstance(classifier, LogisticRegressionModel):
         # MLlib takes one minus the chance of failure, which loses the digits of a small chance.
-        margin = dense_element("rawPrediction", SUCCEEDED)
-        probability = sigmoid(margin)
+        probability = sigmoid(dense_element("rawPrediction", SUCCEEDED))
         prediction = probability > classifier.getThreshold()
-        extra = {"margin": margin}
     else:
         probability, prediction = dense_element("probability", SUCCEEDED), F.col("prediction")
-        extra = {}
-    plain = {"probability": probability, "prediction": prediction.cast("int"), **extra}
-    return model.transform(campaigns).withColumns(plain).drop("features", "rawPrediction")
+    return {"probability": probability, "prediction": prediction.cast("int")}

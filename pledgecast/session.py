@@ -8,11 +8,6 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every snapshot id, which outgrows the default in-memory state store.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from pledgecast.functions.numbers import checksum
 from pledgecast.sources.filesystem import FileSystem
 
 Writer = Callable[[str], None]
@@ -22,6 +23,12 @@ def fingerprint(*settings: object) -> str:
     return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short name for the files under ``path``, by their names, sizes and modification times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return fingerprint(path, *files.agg(checksum(["path", "length", "modificationTime"])).first())
+
+
 class CommitFolder:
     """A folder of named outputs, each written at most once."""
 
@@ -39,13 +46,9 @@ class CommitFolder:
         """Have ``write`` fill a new path, publish that as ``name`` and return it."""
         path = f"{self._root}/{name}.{uuid.uuid4().hex[:12]}"
         write(path)
-        self._files.write_text(self.marker_of(path), "")
+        self._files.write_text(f"{self._markers}/{path.rpartition('/')[2]}", "")
         return path
 
-    def marker_of(self, path: str) -> str:
-        """The file whose existence publishes the output at ``path``."""
-        return f"{self._markers}/{path.rpartition('/')[2]}"
-
     def ensure(self, name: str, write: Writer) -> str:
         """The path of ``name``, which is written first unless an earlier run finished it."""
         return self.committed().get(name) or self.commit(name, write)

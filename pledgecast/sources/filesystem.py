@@ -25,6 +25,14 @@ class FileSystem:
         entries = self._files.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, path: str) -> int:
+        """The bytes of all files under ``path``."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
+    def parent(self, path: str) -> str:
+        """The full path of the folder that ``path`` lies in."""
+        return self._files.makeQualified(self._path(path)).getParent().toString()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         if not self._files.mkdirs(self._path(path)):
@@ -62,8 +70,18 @@ class FileSystem:
             raise OSError(f"cannot move {source} to {target}")
 
 
-def require_absent(spark: SparkSession, *paths: str | None) -> None:
-    """Fail now, rather than after hours of work, if any of the given output paths is taken."""
-    for path in filter(None, paths):
-        if FileSystem(spark, path).exists(path):
-            raise FileExistsError(f"{path} already exists")
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail now, rather than after hours of work, if an output path is taken."""
+    if FileSystem(spark, path).exists(path):
+        raise FileExistsError(f"{path} already exists")
+
+
+def write_whole(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have ``write`` fill a draft beside ``path``, which takes that name once it is complete."""
+    files = FileSystem(spark, path)
+    folder, remove = files.make_temporary_folder(files.parent(path))
+    try:
+        write(f"{folder}/draft")
+        files.move(f"{folder}/draft", path)
+    finally:
+        remove()

@@ -7,15 +7,21 @@ therefore use no watermark, and each is built so that order and repeats cannot c
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgecast.execution import broadcast_if_small, cached
+from pledgecast.execution import cached
 from pledgecast.functions.codes import is_shifted, repaired_currency
 from pledgecast.functions.numbers import lenient_integer
 from pledgecast.functions.times import utc_date
-from pledgecast.operators.cleaning import clean_campaigns, is_valid_label, prepare_campaigns
+from pledgecast.operators.cleaning import (
+    DEFAULT_RULES,
+    CleaningRules,
+    clean_campaigns,
+    is_valid_label,
+    prepare_campaigns,
+)
 from pledgecast.operators.merging import newest_snapshots
 from pledgecast.schema import KEY, LABEL, TEXT_COLUMNS
-from pledgecast.streaming.repeats import drop_repeats
-from pledgecast.streaming.tables import AppendedTable, CountTable, MergedTable
+from pledgecast.streaming.repeats import SnapshotCounts
+from pledgecast.streaming.tables import AppendedTable, CountTable, MergedTable, SortedTable
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -31,14 +37,13 @@ class CleanExports(AppendedTable):
     schema = f"project_id string, creator_id string, {_CLEAN_VALUES}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_campaigns(stream)
+        return clean_campaigns(stream, self.rules)
 
 
 class _NewestSnapshots(MergedTable):
     """One row per campaign, upserted so that an older snapshot never replaces a newer one."""
 
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        return newest_snapshots(batch)
+    keys = (KEY,)
 
     def merge(self, parts: DataFrame) -> DataFrame:
         return newest_snapshots(parts)
@@ -54,11 +59,11 @@ class LatestCampaigns(_NewestSnapshots):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         label = F.col(LABEL)
-        prepared = prepare_campaigns(stream).drop("received_at")
+        prepared = prepare_campaigns(stream, self.rules).drop("received_at")
         return prepared.withColumn(LABEL, F.when(is_valid_label(label), label))
 
 
-class _LatestOutcomes(_NewestSnapshots):
+class _LatestOutcomes(_NewestSnapshots, SortedTable):
     schema = (
         "project_id bigint, snapshot_id bigint, observed_at timestamp_ltz, country2 string, "
         "final_status int"
@@ -74,27 +79,15 @@ class OutcomesByCountry(CountTable):
 
     schema = "country2 string, final_status int, n_campaigns bigint"
     keys = ("country2", LABEL)
-    max_pending = 0
+    max_parts = 1
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES):
+        super().__init__(spark, path, rules)
         self._counted = _LatestOutcomes(spark, f"{self.path}/counted")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_campaigns(stream).select(KEY, "snapshot_id", "observed_at", *self.keys)
-
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(newest_snapshots(batch)) as arrived:
-            self._counted.absorb(arrived, batch_id)
-            touched = broadcast_if_small(arrived.select(KEY))
-            earlier = self._counted.unmerged_before(batch_id).join(touched, KEY, "left_semi")
-            leaving = newest_snapshots(earlier).withColumn("n_campaigns", F.lit(-1))
-            entering = newest_snapshots(earlier.unionByName(arrived))
-            moves = entering.withColumn("n_campaigns", F.lit(1)).unionByName(leaving)
-            super().absorb(moves, batch_id)
-
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        return self.merge(batch.select(*self.keys, "n_campaigns"))
+        clean = clean_campaigns(stream, self.rules)
+        return clean.select(KEY, "snapshot_id", "observed_at", *self.keys)
 
     def merge(self, parts: DataFrame) -> DataFrame:
         return super().merge(parts).where("n_campaigns != 0")
@@ -102,8 +95,19 @@ class OutcomesByCountry(CountTable):
     def superseded(self) -> list[str]:
         return super().superseded() + self._counted.superseded()
 
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        with (
+            cached(newest_snapshots(batch)) as arrived,
+            cached(self._counted.earlier_rows(arrived, batch_id)) as earlier,
+        ):
+            self._counted.store(arrived, batch_id)
+            leaving = newest_snapshots(earlier).withColumn("n_campaigns", F.lit(-1))
+            entering = newest_snapshots(earlier.unionByName(arrived))
+            moves = entering.withColumn("n_campaigns", F.lit(1)).unionByName(leaving)
+            self.store(self.merge(moves.select(*self.keys, "n_campaigns")), batch_id)
+
 
-class DailyDefects(CountTable):
+class DailyDefects(SnapshotCounts):
     """Late, shifted and unreadable snapshots per UTC day of observation, each counted once."""
 
     schema = (
@@ -111,10 +115,10 @@ class DailyDefects(CountTable):
         "n_bad_currency bigint, n_bad_goal bigint, n_no_text bigint"
     )
     keys = ("observed_day",)
-    max_pending = 0
+    max_parts = 1
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        flags = stream.select(
+        return stream.select(
             "snapshot_id",
             utc_date(F.col("observed_at")).alias("observed_day"),
             F.lit(True).alias("n_snapshots"),
@@ -124,7 +128,6 @@ class DailyDefects(CountTable):
             F.isnull(lenient_integer(F.col("goal"))).alias("n_bad_goal"),
             F.greatest(*map(F.isnull, TEXT_COLUMNS)).alias("n_no_text"),
         )
-        return drop_repeats(flags).drop("snapshot_id")
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         flags = [name for name in batch.columns if name not in self.keys]

@@ -1,23 +1,51 @@
-"""Counting each snapshot once, however often and however late it is delivered."""
+"""Counting each snapshot once, however often and however late it is delivered.
 
-from collections.abc import Iterator
+Lateness has no bound, so every snapshot id must be remembered. The ids are kept in sorted Parquet
+files beside the table, not in the state store, and take no executor memory in any session.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from pledgecast.execution import cached
+from pledgecast.operators.cleaning import DEFAULT_RULES, CleaningRules
+from pledgecast.streaming.tables import CountTable, SortedTable
 
-def drop_repeats(stream: DataFrame, key: str = "snapshot_id") -> DataFrame:
-    """Keep the first row of each integer ``key``. Spark's state store remembers every key.
+SNAPSHOT_ID = "snapshot_id"
 
-    On a stream, ``dropDuplicates`` sends all copies of a key to one task without combining them
-    first. Each task therefore thins out its own copies beforehand, so that a storm of
-    redeliveries cannot pile up there.
-    """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
+class FirstDeliveries(SortedTable):
+    """One row for each snapshot: that of the first batch to hold it."""
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    schema = f"{SNAPSHOT_ID} bigint"
+    keys = (SNAPSHOT_ID,)
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of a cached batch without repeats, less those that earlier batches held."""
+        seen = self.earlier_rows(batch, batch_id).select(SNAPSHOT_ID)
+        return batch.dropDuplicates([SNAPSHOT_ID]).join(seen, SNAPSHOT_ID, "left_anti")
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        return parts
+
+    def read(self) -> DataFrame:
+        return self._read_parts(self._live_parts())
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(self.unseen(batch, batch_id)) as new:
+            self.store(new, batch_id)
+
+
+class SnapshotCounts(CountTable):
+    """Counts over the feed to which each snapshot adds once. ``prepare`` must keep its id."""
+
+    def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES):
+        super().__init__(spark, path, rules)
+        self._seen = FirstDeliveries(spark, f"{self.path}/seen")
+
+    def superseded(self) -> list[str]:
+        return super().superseded() + self._seen.superseded()
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch), cached(self._seen.unseen(batch, batch_id)) as new:
+            self._seen.store(new.select(SNAPSHOT_ID), batch_id)
+            self.store(self.summarise(new.drop(SNAPSHOT_ID)), batch_id)

@@ -1,66 +1,71 @@
 """Applying a fitted model to the snapshot feed, and watching how well it does."""
 
+from functools import cached_property, partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgecast.execution import broadcast_if_small, cached
+from pledgecast.functions.numbers import checksum
 from pledgecast.functions.times import utc_date
-from pledgecast.ml.models import score
+from pledgecast.ml.models import rules_of, score
 from pledgecast.operators.cleaning import clean_campaigns, prepare_campaigns
 from pledgecast.schema import KEY, LABEL
-from pledgecast.streaming.repeats import drop_repeats
-from pledgecast.streaming.tables import AppendedTable, CountTable
+from pledgecast.sources.commits import CommitFolder, fingerprint
+from pledgecast.sources.files import read_parquet
+from pledgecast.sources.sorted_tables import rows_with_keys, write_sorted
+from pledgecast.streaming.repeats import SNAPSHOT_ID, FirstDeliveries, SnapshotCounts
 
 
-class SnapshotScores(AppendedTable):
+class SnapshotScores(FirstDeliveries):
     """The score of every snapshot, once. Scoring comes first, so only scores are shuffled."""
 
     schema = "snapshot_id bigint, project_id bigint, probability double, prediction int"
 
     def __init__(self, spark: SparkSession, path: str, model: PipelineModel):
-        super().__init__(spark, path)
+        super().__init__(spark, path, rules_of(model))
         self._model = model
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scored = score(self._model, prepare_campaigns(stream))
-        return drop_repeats(scored.select("snapshot_id", KEY, "probability", "prediction"))
+        scored = score(self._model, prepare_campaigns(stream, self.rules))
+        return scored.select(SNAPSHOT_ID, KEY, "probability", "prediction")
 
 
-class WeeklyAccuracy(CountTable):
+class WeeklyAccuracy(SnapshotCounts):
     """The model's accuracy on labelled snapshots, by the Monday of the week they were observed.
 
     Campaigns in ``history``, the table that the model learned from, would flatter it and are left
-    out.
+    out. Their ids are stored in order once, and again only if a later run brings other ones.
     """
 
     schema = "week_start date, n_snapshots bigint, n_positive bigint, n_correct bigint"
     keys = ("week_start",)
-    max_pending = 0
+    max_parts = 1
 
     def __init__(self, spark: SparkSession, path: str, model: PipelineModel, history: DataFrame):
-        super().__init__(spark, path)
+        super().__init__(spark, path, rules_of(model))
         self._model = model
-        self._known = history.select(KEY)
+        self._history = history.select(F.col(KEY).try_cast("bigint"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         week_start = F.trunc(utc_date(F.col("observed_at")), "week").alias("week_start")
-        scored = score(self._model, clean_campaigns(stream))
-        return drop_repeats(scored.select("snapshot_id", KEY, week_start, LABEL, "prediction"))
+        scored = score(self._model, clean_campaigns(stream, self.rules))
+        return scored.select(SNAPSHOT_ID, KEY, week_start, LABEL, "prediction")
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        per_campaign = batch.groupBy(KEY, "week_start").agg(
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        unknown = batch.join(rows_with_keys(self._known, batch, KEY), KEY, "left_anti")
+        return unknown.groupBy("week_start").agg(
             F.count("*").alias("n_snapshots"),
             F.sum(LABEL).alias("n_positive"),
             F.count_if(F.col("prediction") == F.col(LABEL)).alias("n_correct"),
         )
-        with cached(per_campaign):
-            super().absorb(per_campaign, batch_id)
-
-    def summarise(self, batch: DataFrame) -> DataFrame:
-        # The history is searched for the batch's campaigns where it lies, rather than shuffled.
-        known = self._known.join(broadcast_if_small(batch.select(KEY)), KEY, "left_semi")
-        return self.merge(batch.join(known.distinct(), KEY, "left_anti").drop(KEY))
 
     def read(self) -> DataFrame:
         return super().read().withColumn("accuracy", F.try_divide("n_correct", "n_snapshots"))
+
+    @cached_property
+    def _known(self) -> DataFrame:
+        name = fingerprint(*self._history.agg(checksum([KEY])).first())
+        write = partial(write_sorted, self._history.distinct(), KEY)
+        path = CommitFolder(self.spark, f"{self.path}/known").ensure(name, write)
+        return read_parquet(self.spark, path, self._history.schema)

@@ -5,24 +5,29 @@ the stream again resumes it, whether it was stopped or it failed.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pledgecast.sources.commits import CommitFolder
+from pledgecast.execution import broadcast_if_small
+from pledgecast.operators.cleaning import DEFAULT_RULES, CleaningRules
 from pledgecast.sources.filesystem import FileSystem
+from pledgecast.sources.manifests import ManifestLog, Part
 from pledgecast.sources.records import from_records
-
-_FULL, _CHANGES = "full", "changes"
+from pledgecast.sources.sorted_tables import rows_with_keys, write_sorted
 
 
 class StreamedTable(ABC):
-    """A table under ``path`` that is fed by one stream."""
+    """A table under ``path`` that is fed by one stream, whose campaigns it cleans by ``rules``."""
 
     schema: str
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES):
         self.spark = spark
+        self.rules = rules
         self.path = path.rstrip("/")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -36,7 +41,7 @@ class StreamedTable(ABC):
         self.start(stream).awaitTermination()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself: cleaning, scoring, dropping repeats."""
+        """The steps that run on the stream itself: cleaning and scoring."""
         return stream
 
     @abstractmethod
@@ -62,83 +67,102 @@ class AppendedTable(StreamedTable):
 
 
 class MergedTable(StreamedTable):
-    """A table whose rows change, kept as a full copy and the changes of later batches.
+    """A table whose rows change, kept as parts that each sum up a run of batches.
 
-    A batch writes only its own changes, so its cost does not grow with the table. Reading merges
-    them in, and after ``max_pending`` batches the merged table is written as the new full copy.
-    A batch that is delivered again after a failure finds itself committed and writes nothing.
+    A batch writes its own summary as a new part. Beyond ``max_parts`` parts it also takes in the
+    latest ones, but never a part that is larger than all later ones together. So a large table is
+    not rewritten for small changes, and no row is rewritten more than logarithmically often.
+    Reading merges only the ``keys`` changed since the oldest part, and passes the rest through.
+    A batch that is delivered again after a failure finds itself stored and writes nothing.
     """
 
-    max_pending = 16
+    keys: tuple[str, ...]
+    # A table of a few rows sets this to 1, and is then rewritten by every batch.
+    max_parts = 16
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._parts = CommitFolder(spark, f"{self.path}/parts")
+    def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES):
+        super().__init__(spark, path, rules)
+        self._log = ManifestLog(spark, f"{self.path}/parts")
 
-    @abstractmethod
     def summarise(self, batch: DataFrame) -> DataFrame:
         """What this table would hold if ``batch`` were all of the prepared stream."""
+        return self.merge(batch)
 
     @abstractmethod
     def merge(self, parts: DataFrame) -> DataFrame:
-        """Combine several summaries into one. Their order must not matter."""
+        """Combine several summaries into one, key by key. Their order must not matter."""
 
     def read(self) -> DataFrame:
-        paths = self._live_parts()
-        rows = self._read_parts(self.spark, paths)
-        return self.merge(rows) if len(paths) > 1 else rows
-
-    def unmerged_before(self, batch_id: int) -> DataFrame:
-        """The stored summaries of earlier batches, for callers that filter before they merge."""
-        return self._read_parts(self.spark, self._live_parts(before=batch_id))
+        parts = self._live_parts()
+        oldest, later = self._read_parts(parts[:1]), self._read_parts(parts[1:])
+        if len(parts) < 2:
+            return oldest
+        renamed = [F.col(key).alias(f"changed_{key}") for key in self.keys]
+        changed = broadcast_if_small(later.select(*renamed))
+        same_key = [F.equal_null(key, f"changed_{key}") for key in self.keys]
+        merged = self.merge(oldest.join(changed, same_key, "left_semi").unionByName(later))
+        return oldest.join(changed, same_key, "left_anti").unionByName(merged)
 
     def superseded(self) -> list[str]:
         """The paths that neither a new reader nor a restart needs, for a retention job."""
-        parts = self._parts.committed()
-        last_batch = max(map(_batch_of, parts), default=0)
-        needed = {*self._live_parts(), *self._live_parts(before=last_batch)}
-        stale = [path for path in parts.values() if path not in needed]
-        return [*map(self._parts.marker_of, stale), *stale]
+        return self._log.superseded()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of the prepared stream, unless it is stored already."""
-        if any(_batch_of(name) == batch_id for name in self._parts.committed()):
-            # Stateful steps upstream save their state only when the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
+        if not self._log.has(batch_id):
+            self._take_in(batch, batch_id)
+
+    def store(self, summary: DataFrame, batch_id: int) -> None:
+        """Commit the summary of a batch, unless it is stored already."""
+        if self._log.has(batch_id):
             return
-        earlier = self._live_parts()
-        rows, kind = self.summarise(batch), _CHANGES if earlier else _FULL
-        if len(earlier) > self.max_pending:
-            stored = self._read_parts(batch.sparkSession, earlier)
-            rows, kind = self.merge(rows.unionByName(stored)), _FULL
-        self._parts.commit(f"{batch_id:012d}-{kind}", rows.write.parquet)
+        parts = self._log.parts_before(batch_id)
+        n_kept = self._n_parts_to_keep(parts)
+        if n_kept < len(parts):
+            summary = self.merge(summary.unionByName(self._read_parts(parts[n_kept:])))
+        self._log.commit(batch_id, parts[:n_kept], partial(self._write, summary))
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(self.summarise(batch), batch_id)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
 
     def _writer(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self.absorb)
 
-    def _live_parts(self, before: int | None = None) -> list[str]:
-        """The last full copy and the changes after it."""
-        paths = []
-        for name, path in self._parts.committed().items():
-            if before is None or _batch_of(name) < before:
-                paths = [path] if name.endswith(_FULL) else [*paths, path]
-        return paths
+    def _n_parts_to_keep(self, parts: Sequence[Part]) -> int:
+        if self.max_parts == 1:
+            return 0
+        sizes = [part.n_bytes for part in parts]
+        outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+        return outgrown[0] if outgrown and len(parts) >= self.max_parts else len(parts)
 
-    def _read_parts(self, spark: SparkSession, paths: list[str]) -> DataFrame:
-        if not paths:
-            return from_records(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+    def _live_parts(self) -> list[Part]:
+        return self._log.parts_before(self._log.next_batch())
+
+    def _read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return from_records(self.spark, [], self.schema)
+        paths = [self._log.path_of(part.name) for part in parts]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+class SortedTable(MergedTable):
+    """A merged table whose parts are in the order of its one integer key, for batches to search."""
+
+    def earlier_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches stored for the keys of a cached batch, not yet merged."""
+        stored = self._read_parts(self._log.parts_before(batch_id))
+        return rows_with_keys(stored, batch, *self.keys) if batch_id else stored
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        write_sorted(rows, *self.keys, path)
 
 
 class CountTable(MergedTable):
     """A merged table in which every column but the ``keys`` adds up."""
 
-    keys: tuple[str, ...]
-
     def merge(self, parts: DataFrame) -> DataFrame:
         counts = [name for name in parts.columns if name not in self.keys]
         return parts.groupBy(*self.keys).sum(*counts).toDF(*self.keys, *counts)
-
-
-def _batch_of(name: str) -> int:
-    return int(name.partition("-")[0])

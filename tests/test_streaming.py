@@ -1,14 +1,18 @@
 """Streamed tables under late and repeated input, stops and crashes."""
 
 import math
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pledgecast.ml.models import fit_tree
 from pledgecast.schema import CAMPAIGNS_SCHEMA, FEED_SCHEMA
-from pledgecast.sources.commits import CommitFolder
+from pledgecast.sources import sorted_tables
+from pledgecast.sources.filesystem import FileSystem
+from pledgecast.sources.manifests import ManifestLog
 from pledgecast.streaming import arrivals
 from pledgecast.streaming.campaigns import (
     CleanExports,
@@ -23,9 +27,11 @@ from tests.support import (
     assert_same_rows,
     clean_table,
     csv_line,
+    executed_plans,
     feed,
     raw_campaigns,
     rows,
+    rows_moved,
     snapshot,
 )
 
@@ -57,24 +63,24 @@ def deliver(spark, landing):
 @pytest.fixture
 def crash(monkeypatch):
     """Make one of the coming commits fail, either before or after it becomes visible."""
-    commit = CommitFolder.commit
+    commit = ManifestLog.commit
 
     def arm(commit_no: int, visible: bool) -> None:
         started = []
 
-        def failing(folder, name, write):
-            started.append(name)
+        def failing(log, batch_id, kept, write):
+            started.append(batch_id)
             if len(started) != commit_no:
-                return commit(folder, name, write)
+                return commit(log, batch_id, kept, write)
 
             def write_and_fail(target):
                 write(target)
                 raise OSError("crashed")
 
-            commit(folder, name, write if visible else write_and_fail)
+            commit(log, batch_id, kept, write if visible else write_and_fail)
             raise OSError("crashed")
 
-        monkeypatch.setattr(CommitFolder, "commit", failing)
+        monkeypatch.setattr(ManifestLog, "commit", failing)
 
     return arm
 
@@ -133,7 +139,7 @@ def test_late_snapshots_update_their_day_and_repeats_do_not(spark, path, deliver
 
 def test_word_counts_are_right_before_and_after_compaction(spark, landing, path):
     counts = WordCounts(spark, path)
-    counts.max_pending = 2
+    counts.max_parts = 3
     assert rows(counts.read()) == []
     for number in range(1, 6):
         (landing / f"{number}.txt").write_text("Ab ab\n\n")
@@ -196,3 +202,41 @@ def test_weekly_accuracy_leaves_out_known_campaigns(spark, path, deliver, small_
         (date(2024, 1, 1), 2, 2, 1, 0.5),
         (date(2024, 1, 8), 1, 1, 0, 0.0),
     ]
+
+
+@pytest.mark.parametrize(
+    "kind", [LatestCampaigns, OutcomesByCountry, DailyDefects, SnapshotScores, WeeklyAccuracy]
+)
+def test_a_tiny_batch_leaves_a_large_table_where_it_lies(
+    spark, path, small_goals_succeed, monkeypatch, kind
+):
+    n_stored = 200_000
+    tidy = {name: F.lit(value) for name, value in snapshot(0, 0, hour=1).items()}
+    ids = dict.fromkeys(("snapshot_id", "project_id"), F.col("id"))
+    history = spark.range(n_stored, numPartitions=2).withColumns(tidy | ids).to(feed(spark).schema)
+    needs = {SnapshotScores: [small_goals_succeed], WeeklyAccuracy: [small_goals_succeed, history]}
+    table = kind(spark, path, *needs.get(kind, []))
+    monkeypatch.setattr("pledgecast.streaming.tables.MergedTable.max_parts", 2)
+    table.absorb(table.prepare(history), 0)
+
+    monkeypatch.setattr(FileSystem, "names", None)
+    for batch_id in (1, 2, 3):
+        tiny = feed(spark, snapshot(7, 7, hour=1), snapshot(-batch_id, 8, hour=1 + batch_id))
+        with rows_moved(spark) as moved:
+            table.absorb(table.prepare(tiny), batch_id)
+        assert moved["shuffled"] + moved["wrote"] < 50 and moved["read"] < n_stored / 4
+    with rows_moved(spark) as moved:
+        table.read().write.format("noop").mode("append").save()
+    assert moved["shuffled"] < 50
+
+
+def test_repeats_are_dropped_without_python_or_a_state_store(spark, landing, path, monkeypatch):
+    monkeypatch.setattr(sorted_tables, "MAX_PUSHED_KEYS", 2)
+    days = DailyDefects(spark, path)
+    for numbers in ([1, 3, 5, 5], [2, 3, 4, 4, 1]):
+        delivery = feed(spark, *[snapshot(number, 1, hour=1) for number in numbers])
+        delivery.write.parquet(str(landing), mode="append")
+        with executed_plans(spark) as plans:
+            days.catch_up(arrivals.parquet_arrivals(spark, str(landing), FEED_SCHEMA))
+        assert plans and not re.search("Arrow|Python|StateStore|StreamingDedup", "".join(plans))
+    assert rows(days.read(), "n_snapshots") == [(5,)]
