@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pledgecast.jobs.forecast import csv_to_scores, score_campaigns
 from pledgecast.jobs.merge import CampaignTable
 from pledgecast.jobs.preprocess import preprocess
+from pledgecast.jobs.retrain import retrain_and_promote
 from pledgecast.jobs.train import train
 from pledgecast.jobs.word_count import word_count
-from pledgecast.ml.export import export_model
-from pledgecast.ml.store import load_model
+from pledgecast.ml.export import save_exported_model, save_exported_search
+from pledgecast.ml.store import holds_search, load_model, load_tuned_model, save_tuned_model
 from pledgecast.ml.tuning import search_logistic
 from pledgecast.operators.cleaning import DEFAULT_RULES, CleaningRules
 from pledgecast.operators.splitting import TEST_SPLIT, VALIDATION_SPLIT
 from pledgecast.plans.catalog import named_queries
 from pledgecast.schema import CAMPAIGNS_SCHEMA, FEED_SCHEMA
 from pledgecast.session import build_session
+from pledgecast.sources.clean_tables import read_rules
 from pledgecast.sources.csv_records import DIALECTS
 from pledgecast.sources.files import read_parquet, write_parquet
 from pledgecast.streaming import arrivals, campaigns, scoring, text
@@ -81,12 +83,30 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score running campaigns with a saved model."""
-    return score_campaigns(spark, args.model, args.live, args.output, _rules(args))
+    return score_campaigns(spark, args.model, args.live, args.output)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write a saved model as a pipeline that any Spark job can load without this package."""
-    export_model(load_model(spark, args.model)).save(args.output)
+    """Write a saved model, with its search if it has one, in a form that any Spark job can load."""
+    if holds_search(spark, args.model):
+        print(save_exported_search(spark, load_tuned_model(spark, args.model), args.output))
+    else:
+        print(save_exported_model(spark, load_model(spark, args.model), args.output))
+
+
+def _refit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a saved search again on another clean table, and save the result."""
+    search = load_tuned_model(spark, args.model).search
+    search.featurizer.set(search.featurizer.cleaningRules, read_rules(spark, args.clean).to_json())
+    tuned = search.fit(read_parquet(spark, args.clean).where(TEST_SPLIT.learns()))
+    save_tuned_model(spark, tuned, args.output)
+    return tuned.results
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a feed, retrain, serve the new model if it is more accurate, and forecast."""
+    _stored_table(spark, args)
+    return retrain_and_promote(spark, args.table, args.feed, args.live, args.serving, args.work)
 
 
 def _csv_to_scores(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -101,15 +121,13 @@ def _word_count(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert a feed of campaign snapshots into the stored clean table."""
-    table = CampaignTable(spark, args.table)
-    if args.initial and not table.exists():
-        table.store(read_parquet(spark, args.initial))
-    table.merge(read_parquet(spark, args.feed), _rules(args))
+    table = _stored_table(spark, args)
+    table.merge(read_parquet(spark, args.feed))
     return table.read()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep a table current from the files that land in a folder."""
+    """Keep a table current from the files that land in a folder. A model brings its own rules."""
     table = _streamed_table(spark, args)
     table.start(_arrivals(spark, args.kind, args.landing), args.every).awaitTermination()
     return table.read()
@@ -128,11 +146,18 @@ def _kept(result: DataFrame, output: str | None) -> DataFrame:
     return write_parquet(result, output) if output else result
 
 
+def _stored_table(spark: SparkSession, args: Namespace) -> CampaignTable:
+    table = CampaignTable(spark, args.table)
+    if args.initial and not table.exists():
+        table.store(read_parquet(spark, args.initial), read_rules(spark, args.initial))
+    return table
+
+
 def _streamed_table(spark: SparkSession, args: Namespace) -> StreamedTable:
     loaders = {"model": load_model, "history": read_parquet}
     needs = _STREAM_NEEDS.get(args.kind, ())
     loaded = {option: loaders[option](spark, getattr(args, option)) for option in needs}
-    return _STREAMED_TABLES[args.kind](spark, args.table, **loaded)
+    return _STREAMED_TABLES[args.kind](spark, args.table, **loaded or {"rules": _rules(args)})
 
 
 def _arrivals(spark: SparkSession, kind: str, landing: str) -> DataFrame:
@@ -176,18 +201,22 @@ def _parser() -> ArgumentParser:
     own = command("search", _search, "clean", "journal")
     own.add_argument("--budget", type=int, help="stop after fitting this many points")
 
-    command("score", _score, "model", "live", "output", cleans=True)
+    command("score", _score, "model", "live", "output")
     command("export", _export, "model", "output")
+    command("refit", _refit, "model", "clean", "output")
     command("csv-to-scores", _csv_to_scores, "csv", "live", "work", cleans=True)
 
     own = command("word-count", _word_count, "text")
     own.add_argument("--top", type=int, help="words in each list")
     own.add_argument("--output", help="where to write the report as Parquet")
 
-    own = command("merge", _merge, "table", "feed", cleans=True)
-    own.add_argument("--initial", help="a clean table to start from if none is stored yet")
+    for own in (
+        command("merge", _merge, "table", "feed"),
+        command("retrain", _retrain, "table", "feed", "live", "serving", "work"),
+    ):
+        own.add_argument("--initial", help="a clean table to start from if none is stored yet")
 
-    own = command("stream", _stream)
+    own = command("stream", _stream, cleans=True)
     own.add_argument("kind", choices=_STREAMED_TABLES)
     own.add_argument("landing", metavar="LANDING_PATH")
     own.add_argument("table", metavar="TABLE_PATH")

@@ -6,31 +6,26 @@ from pyspark.sql import functions as F
 
 from pledgecast.jobs.preprocess import preprocess
 from pledgecast.ml.logistic import STANDARD_MIN_DF, STANDARD_PENALTY
-from pledgecast.ml.models import fit_logistic, score
+from pledgecast.ml.models import fit_logistic, rules_of, score, with_rules
 from pledgecast.ml.store import load_model, read_model, write_model
 from pledgecast.operators.cleaning import DEFAULT_RULES, CleaningRules, prepare_campaigns
 from pledgecast.operators.splitting import TEST_SPLIT
 from pledgecast.schema import KEY
-from pledgecast.sources.commits import CommitFolder, fingerprint
+from pledgecast.sources.commits import CommitFolder, files_fingerprint, fingerprint
 from pledgecast.sources.files import read_parquet, write_parquet
 
 
-def forecast(
-    model: PipelineModel, live: DataFrame, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
-    """Clean raw running campaigns and give each its chance of success and a prediction."""
-    return score(model, prepare_campaigns(live, rules)).select(KEY, "probability", "prediction")
+def forecast(model: PipelineModel, live: DataFrame) -> DataFrame:
+    """Clean raw running campaigns by the model's rules, and give each a chance and a prediction."""
+    campaigns = prepare_campaigns(live, rules_of(model))
+    return score(model, campaigns).select(KEY, "probability", "prediction")
 
 
 def score_campaigns(
-    spark: SparkSession,
-    model_path: str,
-    live_path: str,
-    output_path: str,
-    rules: CleaningRules = DEFAULT_RULES,
+    spark: SparkSession, model_path: str, live_path: str, output_path: str
 ) -> DataFrame:
     """Score the running campaigns at ``live_path`` with a saved model, and store the scores."""
-    scores = forecast(load_model(spark, model_path), read_parquet(spark, live_path), rules)
+    scores = forecast(load_model(spark, model_path), read_parquet(spark, live_path))
     return write_parquet(scores, output_path)
 
 
@@ -47,26 +42,27 @@ def csv_to_scores(
 ) -> DataFrame:
     """Clean, train and score in one run that can be stopped at any point and started again.
 
-    Each stage commits its output under ``work_path``, named after its settings and the paths it
-    read. A rerun skips the stages that are committed, and a changed setting redoes only those
-    that depend on it. Files changed in place are not noticed: give new data a new path.
+    Each stage commits its output under ``work_path``, named after its settings and the names,
+    sizes and times of the files it read. A rerun skips the stages that are committed, and a changed
+    setting or file redoes only those that depend on it.
     """
     stages = CommitFolder(spark, work_path)
+    export, live = (files_fingerprint(spark, path) for path in (csv_path, live_path))
 
     def clean(path: str) -> None:
         preprocess(spark, csv_path, path, schema=schema, rules=rules)
 
-    clean_path = stages.ensure(f"clean-{fingerprint(csv_path, schema, rules)}", clean)
+    clean_path = stages.ensure(f"clean-{fingerprint(export, schema, rules)}", clean)
     training, _ = TEST_SPLIT.split(read_parquet(spark, clean_path))
 
     def fit(path: str) -> None:
-        write_model(spark, fit_logistic(training, min_df, penalty), path)
+        write_model(spark, with_rules(fit_logistic(training, min_df, penalty), rules), path)
 
     model_path = stages.ensure(f"model-{fingerprint(clean_path, min_df, penalty)}", fit)
 
     def apply(path: str) -> None:
         model = read_model(spark, model_path)
-        forecast(model, read_parquet(spark, live_path), rules).select(
+        forecast(model, read_parquet(spark, live_path)).select(
             KEY,
             F.lit(training.count()).cast("bigint").alias("n_train"),
             F.lit(model.stages[0].n_terms).alias("n_terms"),
@@ -74,4 +70,4 @@ def csv_to_scores(
             "prediction",
         ).write.parquet(path)
 
-    return read_parquet(spark, stages.ensure(f"scores-{fingerprint(model_path, live_path)}", apply))
+    return read_parquet(spark, stages.ensure(f"scores-{fingerprint(model_path, live)}", apply))

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgecast.execution import broadcast_if_small, staged
 from pledgecast.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_campaigns
 from pledgecast.operators.merging import newest_snapshots, replace_campaigns
+from pledgecast.schema import KEY
+from pledgecast.sources.clean_tables import read_rules, write_rules
 from pledgecast.sources.commits import VersionedFolder
 from pledgecast.sources.files import read_parquet
 
+_SNAPSHOT_COLUMNS = {"snapshot_id": "bigint", "observed_at": "timestamp_ltz"}
+
 
 class CampaignTable:
     """Clean campaigns under ``path``, each with the ``snapshot_id`` that last changed it, if any.
@@ -26,36 +31,55 @@ class CampaignTable:
         """Whether any version has been stored."""
         return bool(self._copies.history())
 
+    def version(self) -> str:
+        """A name for the current rows, which every store and every merge changes."""
+        folder = self._copies.current()
+        return [folder, *self._updates(folder).history()][-1]
+
+    def rules(self) -> CleaningRules:
+        """The rules by which the stored rows were cleaned, and by which feeds are."""
+        return read_rules(self._spark, self._copies.current())
+
     def read(self) -> DataFrame:
         """The current rows."""
-        full, updates = self._open()
-        if not updates.history():
-            return full
-        return replace_campaigns(full, read_parquet(self._spark, updates.current(), full.schema))
+        full, updated = self._open(self._copies.current())
+        return (full if updated is None else replace_campaigns(full, updated)).drop("observed_at")
 
-    def store(self, clean: DataFrame) -> None:
-        """Replace the whole table by a clean export."""
-        self._publish_copy(clean.withColumn("snapshot_id", F.lit(None).cast("bigint")))
+    def store(self, clean: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
+        """Replace the whole table by an export that was cleaned by ``rules``."""
+        no_snapshot = {name: F.lit(None).cast(kind) for name, kind in _SNAPSHOT_COLUMNS.items()}
+        self._publish_copy(clean.withColumns(no_snapshot), rules)
 
-    def merge(self, feed: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
-        """Upsert each campaign's newest labelled snapshot. Doing so twice changes nothing.
+    def merge(self, feed: DataFrame) -> None:
+        """Upsert each campaign's newest labelled snapshot, unless a newer one is stored already.
 
-        A feed always wins over what is stored, so merge feeds in the order they were taken.
+        Feeds may therefore be merged in any order and any number of times.
         """
-        full, updates = self._open()
+        folder, rules = self._copies.current(), self.rules()
+        full, updated = self._open(folder)
         as_stored = [F.col(name).cast(data_type) for name, data_type in full.dtypes]
-        changed = newest_snapshots(clean_campaigns(feed, rules)).select(*as_stored)
-        if updates.history():
-            earlier = read_parquet(self._spark, updates.current(), full.schema)
-            changed = replace_campaigns(earlier, changed)
-        stored = read_parquet(self._spark, updates.publish(changed.write.parquet), full.schema)
-        if stored.count() > self._max_update_share * full.count():
-            self._publish_copy(replace_campaigns(full, stored))
-
-    def _publish_copy(self, rows: DataFrame) -> None:
-        self._copies.publish(lambda folder: rows.write.parquet(f"{folder}/rows"))
-
-    def _open(self) -> tuple[DataFrame, VersionedFolder]:
-        folder = self._copies.current()
-        full = read_parquet(self._spark, f"{folder}/rows")
-        return full, VersionedFolder(self._spark, f"{folder}/updates")
+        with staged(newest_snapshots(clean_campaigns(feed, rules)).select(*as_stored)) as arrived:
+            touched = broadcast_if_small(arrived.select(KEY))
+            rivals = full.where(F.isnotnull("snapshot_id")).join(touched, KEY, "left_semi")
+            if updated is not None:
+                rivals = rivals.unionByName(updated)
+            winners = newest_snapshots(rivals.unionByName(arrived))
+            published = self._updates(folder).publish(winners.write.parquet)
+        updated = read_parquet(self._spark, published, full.schema)
+        if updated.count() > self._max_update_share * full.count():
+            self._publish_copy(replace_campaigns(full, updated), rules)
+
+    def _publish_copy(self, rows: DataFrame, rules: CleaningRules) -> None:
+        def write(folder: str) -> None:
+            rows.write.parquet(f"{folder}/rows")
+            write_rules(self._spark, folder, rules)
+
+        self._copies.publish(write)
+
+    def _updates(self, folder: str) -> VersionedFolder:
+        return VersionedFolder(self._spark, f"{folder}/updates")
+
+    def _open(self, folder: str) -> tuple[DataFrame, DataFrame | None]:
+        """A full copy, and the campaigns updated since if there are any."""
+        full, updates = read_parquet(self._spark, f"{folder}/rows"), self._updates(folder).history()
+        return full, read_parquet(self._spark, updates[-1], full.schema) if updates else None

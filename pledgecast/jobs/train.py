@@ -1,20 +1,20 @@
 """From the clean table to four evaluated models of campaign success, three of them saved."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgecast.execution import in_parallel, staged
+from pledgecast.execution import in_parallel
 from pledgecast.ml import tuning
-from pledgecast.ml.features import FeatureModel, Featurizer
+from pledgecast.ml.features import Featurizer
 from pledgecast.ml.logistic import logistic_regression
-from pledgecast.ml.models import encoded, fit_classifier, fit_encoded, score
+from pledgecast.ml.models import compare_models, encoded, fit_classifier, fit_encoded
 from pledgecast.ml.store import save_model, save_tuned_model
 from pledgecast.ml.tree import SparseTreeClassifier
-from pledgecast.operators.evaluation import accuracy, confusion_matrix
 from pledgecast.operators.splitting import TEST_SPLIT, VALIDATION_SPLIT, HashSplit
+from pledgecast.sources.clean_tables import read_rules
 from pledgecast.sources.commits import VersionedFolder
 from pledgecast.sources.files import read_parquet
 
@@ -35,68 +35,61 @@ def train(
 
     ``logistic_tuned``, ``tree`` and ``tree_tuned`` are saved under ``model_path``, each replacing
     its older save; the plain logistic model is only a yardstick. The confusion counts and test
-    error of all four are stored beside them as ``evaluation``, and returned.
+    error of all four are stored beside them as ``evaluation``, and returned. Terms are counted
+    once for every vocabulary, and the models that keep every term share one encoding.
     """
     training, test = split.split(read_parquet(spark, clean_path))
+    featurizer = Featurizer(cleaningRules=read_rules(spark, clean_path).to_json())
     min_dfs = (_EVERY_TERM, *logistic_grid.min_dfs)
-    tree_results, logistic_results, features, n_train = in_parallel(
-        spark,
-        [
-            partial(tuning.search_tree, training, tree_grid, folds),
-            partial(tuning.search_logistic, training, logistic_grid, folds),
-            partial(Featurizer().fit_cut_offs, training, min_dfs),
-            training.count,
-        ],
-    )
-    winners = tuning.best_point(logistic_results), tuning.best_point(tree_results)
-    models = _fit_final_models(training, features, *winners)
+    of_fold, of_all = featurizer.fit_nested(training, folds.learns(), min_dfs)
+
+    with encoded(training, of_all[_EVERY_TERM]) as examples:
+        on_every_term = partial(fit_encoded, examples, of_all[_EVERY_TERM])
+
+        def tune(grid, classifier) -> tuning.TunedModel:
+            search = tuning.Search(grid, classifier, folds, featurizer)
+            results = search.rate(training, of_fold)
+            best = tuning.best_point(results).asDict()
+            min_df, winner = search.min_df_at(best), search.classifier_at(best)
+            if min_df == _EVERY_TERM:
+                return tuning.TunedModel(on_every_term(winner), results, search)
+            model = fit_classifier(training, of_all[min_df], winner)
+            return tuning.TunedModel(model, results, search)
 
-    def save_tuned(name: str, results: DataFrame) -> None:
-        save_tuned_model(spark, tuning.TunedModel(models[name], results), f"{model_path}/{name}")
+        fits = [
+            partial(tune, tree_grid, SparseTreeClassifier()),
+            partial(tune, logistic_grid, logistic_regression()),
+            partial(on_every_term, SparseTreeClassifier()),
+            partial(on_every_term, logistic_regression()),
+        ]
+        tree_tuned, logistic_tuned, tree, logistic = in_parallel(spark, fits)
 
+    models = {
+        "logistic": logistic,
+        "logistic_tuned": logistic_tuned.model,
+        "tree": tree,
+        "tree_tuned": tree_tuned.model,
+    }
     report, *_ = in_parallel(
         spark,
         [
-            partial(_publish_evaluation, models, n_train, test, f"{model_path}/evaluation"),
-            partial(save_tuned, "logistic_tuned", logistic_results),
-            partial(save_model, spark, models["tree"], f"{model_path}/tree"),
-            partial(save_tuned, "tree_tuned", tree_results),
+            partial(_publish_evaluation, models, test, f"{model_path}/evaluation"),
+            partial(save_tuned_model, spark, logistic_tuned, f"{model_path}/logistic_tuned"),
+            partial(save_model, spark, tree, f"{model_path}/tree"),
+            partial(save_tuned_model, spark, tree_tuned, f"{model_path}/tree_tuned"),
         ],
     )
     return report
 
 
-def _fit_final_models(
-    training: DataFrame, features: dict[int, FeatureModel], best_logistic: Row, best_tree: Row
-) -> dict[str, PipelineModel]:
-    """Fit all four on all training rows. The three that keep every term share one encoding."""
-    full, pruned = features[_EVERY_TERM], features[best_logistic.min_df]
-    tuned_regression = logistic_regression(best_logistic.penalty)
-    tuned_tree = SparseTreeClassifier(maxDepth=best_tree.max_depth, maxBins=best_tree.max_bins)
-    with encoded(training, full) as examples:
-        fits = {
-            "logistic": partial(fit_encoded, examples, full, logistic_regression()),
-            "logistic_tuned": partial(fit_classifier, training, pruned, tuned_regression),
-            "tree": partial(fit_encoded, examples, full, SparseTreeClassifier()),
-            "tree_tuned": partial(fit_encoded, examples, full, tuned_tree),
-        }
-        return dict(zip(fits, in_parallel(training.sparkSession, fits.values()), strict=True))
-
-
-def _publish_evaluation(
-    models: dict[str, PipelineModel], n_train: int, test: DataFrame, path: str
-) -> DataFrame:
+def _publish_evaluation(models: dict[str, PipelineModel], test: DataFrame, path: str) -> DataFrame:
     spark = test.sparkSession
-    with staged(test) as test_rows:
-        reports = [
-            accuracy(confusion_matrix(score(model, test_rows))).select(
-                F.lit(name).alias("model"),
-                F.lit(n_train).cast("bigint").alias("n_train"),
-                F.col("n_rows").alias("n_test"),
-                *("n_positive", "tp", "fp", "fn", "tn", "accuracy"),
-                F.col("error_rate").alias("test_error"),
-            )
-            for name, model in models.items()
-        ]
-        report = reduce(DataFrame.union, reports)
-        return read_parquet(spark, VersionedFolder(spark, path).publish(report.write.parquet))
+    report = compare_models(models, test).select(
+        "model",
+        F.lit(models["tree"].stages[0].n_rows).cast("bigint").alias("n_train"),
+        F.col("n_rows").alias("n_test"),
+        *("n_positive", "tp", "fp", "fn", "tn", "accuracy"),
+        F.col("error_rate").alias("test_error"),
+    )
+    published = VersionedFolder(spark, path).publish(report.write.parquet)
+    return read_parquet(spark, published, report.schema)

@@ -1,44 +1,133 @@
-"""Fitted models as pipelines of Spark's own stages, which Scala and Java jobs can load too.
+"""Models and searches as Spark's own stages, which Scala and Java jobs can load too.
 
 An exported pipeline reads the same clean table and gives the same scores, without this package
 and without Python, but more slowly.
 """
 
-from pyspark.ml import PipelineModel, Transformer
+from collections.abc import Sequence
+
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import (
+    IDF,
+    CountVectorizer,
     CountVectorizerModel,
     ElementwiseProduct,
     RegexTokenizer,
     SQLTransformer,
+    StopWordsRemover,
     VectorAssembler,
 )
+from pyspark.ml.tuning import TrainValidationSplit, TrainValidationSplitModel
+from pyspark.ml.util import MLWritable
+from pyspark.sql import SparkSession
 
-from pledgecast.ml.features import FeatureModel
-from pledgecast.ml.tree import SparseTreeModel, Tree
+from pledgecast.ml.features import FeatureModel, Featurizer
+from pledgecast.ml.models import rules_of
+from pledgecast.ml.tree import SparseTreeClassifier, SparseTreeModel, Tree
 from pledgecast.ml.tree.nodes import ROOT
-from pledgecast.schema import TEXT
+from pledgecast.ml.tuning import PARAMETER_NAMES, Search, TunedModel
+from pledgecast.schema import LABEL, TEXT
+from pledgecast.sources.clean_tables import write_rules
+from pledgecast.sources.commits import VersionedFolder
+
+_TREE_PARAMETERS = ("maxDepth", "maxBins", "minInstancesPerNode", "minInfoGain")
 
 
 def export_model(model: PipelineModel) -> PipelineModel:
     """The same model, made of MLlib's stages only.
 
-    A logistic model keeps MLlib's output columns. A tree becomes a SQL statement, which adds
-    ``leaf_id``, ``prediction``, and ``probability`` as the chance of success rather than a vector.
+    Tree and logistic model alike add ``rawPrediction`` and ``probability`` as vectors with one
+    element per label, ``prediction``, and a ``leaf_id`` that is null for the logistic model.
     """
     features, classifier = model.stages
-    pattern = features.term_rule.separators
-    tokenizer = RegexTokenizer(inputCol=TEXT, outputCol="tokens", pattern=pattern)
     if isinstance(classifier, SparseTreeModel):
-        rules = SQLTransformer(statement=_tree_statement(features, classifier.tree))
-        return PipelineModel([tokenizer, rules])
-    return PipelineModel([tokenizer, *_vector_stages(features), classifier])
+        scoring = [
+            _adding(f"inline(array({_tree_outcome(features, classifier.tree)}))"),
+            VectorAssembler(inputCols=["n_failed", "n_succeeded"], outputCol="rawPrediction"),
+            VectorAssembler(inputCols=["failure_rate", "success_rate"], outputCol="probability"),
+        ]
+    else:
+        scoring = [*_vector_stages(features), classifier, _adding("int(null) AS leaf_id")]
+    return PipelineModel([_tokenizer(features), *scoring])
 
 
-def _vector_stages(features: FeatureModel) -> list[Transformer]:
+def export_search(tuned: TunedModel) -> TrainValidationSplitModel:
+    """The exported winner with the unfitted stages, grid, evaluator and results of its search.
+
+    MLlib draws a random hold-out of the same size; ``save_exported_search`` adds the exact one.
+    """
+    search = tuned.search
+    vectorizer, pipeline = _unfitted_stages(search)
+    stages = (vectorizer, pipeline.getStages()[-1])
+    parameters = {
+        key: stage.getParam(name)
+        for key, name in PARAMETER_NAMES.items()
+        for stage in stages
+        if stage.hasParam(name)
+    }
+    points = search.grid.points
+    rated = {row[:-1]: row[-1] for row in tuned.results.select(*points[0], search.metric).collect()}
+    metrics = [rated[tuple(point.values())] for point in points]
+    grid = [
+        {parameters[key]: parameters[key].typeConverter(value) for key, value in point.items()}
+        for point in points
+    ]
+    definition = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=search.evaluator,
+        trainRatio=search.folds.percent / 100,
+        seed=search.folds.seed,
+    )
+    metrics = [float("nan") if metric is None else metric for metric in metrics]
+    return definition._copyValues(TrainValidationSplitModel(export_model(tuned.model), metrics))
+
+
+def save_exported_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
+    """Publish an export that replaces older ones, and return the folder for ``PipelineModel``."""
+    return _publish(spark, model, path, export_model(model))
+
+
+def save_exported_search(spark: SparkSession, tuned: TunedModel, path: str) -> str:
+    """Like ``save_exported_model``, for ``TrainValidationSplitModel``.
+
+    The folder's ``holdOut`` is a ``SQLTransformer`` that adds whether each row is ``in_fit``.
+    """
+    hold_out = _adding(f"{tuned.search.folds.condition} AS in_fit")
+    return _publish(spark, tuned.model, path, export_search(tuned), holdOut=hold_out)
+
+
+def _publish(
+    spark: SparkSession, model: PipelineModel, path: str, export: MLWritable, **extras: MLWritable
+) -> str:
+    def write(folder: str) -> None:
+        export.save(folder)
+        write_rules(spark, folder, rules_of(model))
+        for name, stage in extras.items():
+            stage.save(f"{folder}/{name}")
+
+    return VersionedFolder(spark, path).publish(write)
+
+
+def _adding(*expressions: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT {', '.join(['*', *expressions])} FROM __THIS__")
+
+
+def _tokenizer(features: FeatureModel | Featurizer) -> RegexTokenizer:
+    rule = features.term_rule
+    return RegexTokenizer(
+        inputCol=TEXT, outputCol="tokens", pattern=rule.separators, minTokenLength=rule.min_length
+    )
+
+
+def _codes_as_tokens(columns: Sequence[str]) -> SQLTransformer:
     """A category is counted as a text of one term, since MLlib's encoder rejects empty codes."""
-    categorical = features.getOrDefault("categoryCols")
-    as_terms = "".join(f", array(string(`{name}`)) AS `{name}_tokens`" for name in categorical)
-    stages, parts = [SQLTransformer(statement=f"SELECT *{as_terms} FROM __THIS__")], []
+    return _adding(*[f"array_compact(array(string(`{c}`))) AS `{c}_tokens`" for c in columns])
+
+
+def _vector_stages(features: FeatureModel) -> list[Transformer]:
+    stages, parts = [_codes_as_tokens(features.getOrDefault("categoryCols"))], []
     for source, span in features.spans.items():
         if source in features.getOrDefault("numericCols"):
             parts.append(source)
@@ -55,20 +144,58 @@ def _vector_stages(features: FeatureModel) -> list[Transformer]:
     ]
 
 
-def _tree_statement(features: FeatureModel, tree: Tree) -> str:
+def _unfitted_stages(search: Search) -> tuple[CountVectorizer, Pipeline]:
+    """MLlib's chain for the search's stages, and the stage of it that learns the vocabulary."""
+    get = search.featurizer.getOrDefault
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="counts", minDF=get("minDF"), vocabSize=get("vocabSize")
+    )
+    coders = [
+        CountVectorizer(inputCol=f"{name}_tokens", outputCol=f"{name}_counts")
+        for name in get("categoryCols")
+    ]
+    parts = ["weights", *get("numericCols"), *[coder.getOutputCol() for coder in coders]]
+    stages = [
+        _tokenizer(search.featurizer),
+        StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=get("stopWords")),
+        vectorizer,
+        IDF(inputCol="counts", outputCol="weights"),
+        _codes_as_tokens(get("categoryCols")),
+        *coders,
+        VectorAssembler(inputCols=parts, outputCol="features"),
+        _stock_classifier(search.classifier),
+    ]
+    return vectorizer, Pipeline(stages=stages)
+
+
+def _stock_classifier(classifier: Estimator) -> Estimator:
+    if not isinstance(classifier, SparseTreeClassifier):
+        return classifier
+    settings = {name: classifier.getOrDefault(name) for name in _TREE_PARAMETERS}
+    return DecisionTreeClassifier(labelCol=LABEL, seed=0, **settings)
+
+
+def _tree_outcome(features: FeatureModel, tree: Tree) -> str:
     nodes = {node.node_id: node for node in tree.nodes}
 
     def outcome(node_id: int) -> str:
         node = nodes[node_id]
         if node.is_leaf:
-            chance = node.n_succeeded / node.n_rows
-            fields = f"{node_id} AS leaf_id, {chance}D AS probability"
-            return f"struct({fields}, {node.prediction}D AS prediction)"
+            n_failed = node.n_rows - node.n_succeeded
+            numbers = {
+                "n_failed": n_failed,
+                "n_succeeded": node.n_succeeded,
+                "failure_rate": n_failed / node.n_rows,
+                "success_rate": node.n_succeeded / node.n_rows,
+                "prediction": node.prediction,
+            }
+            fields = ", ".join(f"{value}D AS {name}" for name, value in numbers.items())
+            return f"struct({node_id} AS leaf_id, {fields})"
         [feature] = features.table.slice(node.feature_index, 1).to_pylist()
         goes_left = f"{_value_of(**feature)} <= {node.threshold}D"
         return f"if({goes_left}, {outcome(2 * node_id)}, {outcome(2 * node_id + 1)})"
 
-    return f"SELECT *, inline(array({outcome(ROOT)})) FROM __THIS__"
+    return outcome(ROOT)
 
 
 def _value_of(source: str, value: str | None, scale: float) -> str:

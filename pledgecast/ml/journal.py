@@ -25,10 +25,15 @@ class SearchJournal:
         for name, file in (self._folder.committed() if path else {}).items():
             entry = json.loads(self._files.read_text(file))
             if entry["identity"] != self._identity:
-                raise ValueError(f"{path} holds a search on other rows or other folds")
+                raise ValueError(f"{path} holds a search on other rows, folds or settings")
             self._results[name] = entry["result"]
         self.run_no = 1 + max((result["run_no"] for result in self._results.values()), default=0)
 
+    @property
+    def is_stored(self) -> bool:
+        """Whether results outlast this object."""
+        return self._folder is not None
+
     def result(self, point: Mapping) -> dict | None:
         """The result of a point, if this run or an earlier one finished it."""
         return self._results.get(_name(point))

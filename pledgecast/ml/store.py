@@ -1,29 +1,52 @@
-"""Saving models for later jobs.
+"""Saving models, with their features and cleaning rules, for later jobs.
 
 A save replaces the one before it only once it is complete, so a scoring job never meets half a
 model and a failed save loses nothing.
 """
 
-from pyspark.ml import PipelineModel
+import json
+from dataclasses import asdict
+from functools import partial
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from pledgecast.ml.tuning import METRIC, TunedModel
+from pledgecast.execution import in_parallel
+from pledgecast.ml.tuning import LogisticGrid, Search, TreeGrid, TunedModel
+from pledgecast.operators.splitting import HashSplit
 from pledgecast.sources.commits import VersionedFolder
+from pledgecast.sources.filesystem import FileSystem
+
+_GRIDS = {grid.__name__: grid for grid in (LogisticGrid, TreeGrid)}
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save features and classifier as one model."""
-    VersionedFolder(spark, path).publish(lambda folder: write_model(spark, model, folder))
+    VersionedFolder(spark, path).publish(partial(write_model, spark, model))
 
 
 def save_tuned_model(spark: SparkSession, tuned: TunedModel, path: str) -> None:
-    """Save a search's winner with the grid, the metric and all results, but no losing model."""
+    """Save a search's winner, its results and all it takes to run it again, but no losing model."""
+    search = tuned.search
+    estimator = Pipeline(stages=[search.featurizer, search.classifier])
+    record = tuned.results.withColumn("metric", F.lit(search.metric)).coalesce(1)
+    plan = {
+        "kind": type(search.grid).__name__,
+        "grid": asdict(search.grid),
+        "folds": asdict(search.folds),
+    }
 
     def write(folder: str) -> None:
-        write_model(spark, tuned.model, folder)
-        record = tuned.results.withColumn("metric", F.lit(METRIC))
-        record.coalesce(1).write.parquet(f"{folder}/search")
+        FileSystem(spark, folder).write_text(f"{folder}/plan.json", json.dumps(plan))
+        parts = [
+            partial(write_model, spark, tuned.model, folder),
+            partial(estimator.write().session(spark).save, f"{folder}/estimator"),
+            partial(search.evaluator.save, f"{folder}/evaluator"),
+            partial(record.write.parquet, f"{folder}/search"),
+        ]
+        in_parallel(spark, parts)
 
     VersionedFolder(spark, path).publish(write)
 
@@ -33,10 +56,20 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return read_model(spark, VersionedFolder(spark, path).current())
 
 
+def holds_search(spark: SparkSession, path: str) -> bool:
+    """Whether the model last saved at ``path`` was saved with its search."""
+    return FileSystem(spark, path).exists(f"{VersionedFolder(spark, path).current()}/plan.json")
+
+
 def load_tuned_model(spark: SparkSession, path: str) -> TunedModel:
-    """Load the model last saved at ``path`` together with its search record."""
+    """Load the model last saved at ``path`` with its results and its search, ready to run again."""
     folder = VersionedFolder(spark, path).current()
-    return TunedModel(read_model(spark, folder), spark.read.parquet(f"{folder}/search"))
+    plan = json.loads(FileSystem(spark, folder).read_text(f"{folder}/plan.json"))
+    grid = _GRIDS[plan["kind"]](**{name: tuple(values) for name, values in plan["grid"].items()})
+    featurizer, classifier = Pipeline.read().session(spark).load(f"{folder}/estimator").getStages()
+    metric = MulticlassClassificationEvaluator.load(f"{folder}/evaluator").getMetricName()
+    search = Search(grid, classifier, HashSplit(**plan["folds"]), featurizer, metric)
+    return TunedModel(read_model(spark, folder), spark.read.parquet(f"{folder}/search"), search)
 
 
 def write_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:

@@ -73,9 +73,8 @@ def _grades(
 
 
 def _singly(counts: DataFrame) -> DataFrame:
-    return counts.selectExpr(
-        "feature_index", "n", "1L AS n_values", "feature_value AS lowest", "feature_value AS highest"
-    )
+    bounds = ("feature_value AS lowest", "feature_value AS highest")
+    return counts.selectExpr("feature_index", "n", "1L AS n_values", *bounds)
 
 
 def _condensed(counts: DataFrame, n_rows: int, bin_counts: Sequence[int]) -> DataFrame:

@@ -68,11 +68,16 @@ class SparseTreeClassifier(Estimator, _TreeParams, DefaultParamsReadable, Defaul
         super().__init__()
         self._set(**params)
 
+    @property
+    def limits(self) -> GrowthLimits:
+        """When a leaf stays a leaf."""
+        get = self.getOrDefault
+        return GrowthLimits(get("maxDepth"), get("minInstancesPerNode"), get("minInfoGain"))
+
     def _fit(self, dataset: DataFrame) -> "SparseTreeModel":
         get = self.getOrDefault
         examples = dataset.select(get("featuresCol"), get("labelCol")).toDF("features", "label")
-        limits = GrowthLimits(get("maxDepth"), get("minInstancesPerNode"), get("minInfoGain"))
-        [tree] = grow_trees(examples, [get("maxBins")], limits)
+        [tree] = grow_trees(examples, [get("maxBins")], self.limits)
         table = pa.Table.from_pylist([asdict(node) for node in tree.nodes], _NODE_SCHEMA)
         return self._copyValues(SparseTreeModel(table))
 

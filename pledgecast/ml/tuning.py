@@ -5,25 +5,30 @@ Everything, features included, is learned on the ``fit`` fold and rated by accur
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.param import Params
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pledgecast.execution import gather, in_parallel, staged
+from pledgecast.functions.numbers import checksum
 from pledgecast.ml.batches import SparseRows, nest
-from pledgecast.ml.features import Featurizer
+from pledgecast.ml.features import FeatureModel, Featurizer
 from pledgecast.ml.journal import SearchJournal
 from pledgecast.ml.logistic import logistic_regression
-from pledgecast.ml.models import encoded, fit_logistic, fit_tree
-from pledgecast.ml.tree import GrowthLimits, Tree, grow_trees
+from pledgecast.ml.models import encoded, fit_classifier, predict_together
+from pledgecast.ml.tree import SparseTreeClassifier, Tree, grow_trees
 from pledgecast.operators.splitting import VALIDATION_SPLIT, HashSplit
 from pledgecast.schema import LABEL
+from pledgecast.sources.commits import fingerprint
 from pledgecast.sources.records import from_records
 
 METRIC = "accuracy"
@@ -37,6 +42,16 @@ _TREE_RESULTS = (
     "fit_accuracy double, accuracy double, is_best boolean"
 )
 
+# The stage parameter that each setting of a grid stands for.
+PARAMETER_NAMES = {
+    "min_df": "minDF",
+    "penalty": "regParam",
+    "max_depth": "maxDepth",
+    "max_bins": "maxBins",
+}
+
+FeaturesByCutOff = Mapping[int, FeatureModel]
+
 
 @dataclass(frozen=True)
 class LogisticGrid:
@@ -59,16 +74,72 @@ class TreeGrid:
     max_depths: tuple[int, ...] = tuple(range(1, 12))
     max_bins: tuple[int, ...] = (2, 10, 20, 40, 60, 80, 100)
 
+    @property
+    def points(self) -> list[dict]:
+        """The settings, simplest first."""
+        pairs = product(sorted(self.max_depths), sorted(self.max_bins))
+        return [{"max_depth": depth, "max_bins": n_bins} for depth, n_bins in pairs]
+
 
 LOGISTIC_GRID, TREE_GRID = LogisticGrid(), TreeGrid()
 
 
+@dataclass(frozen=True)
+class Search:
+    """All that defines a search apart from its data: grid, unfitted stages, hold-out and metric."""
+
+    grid: LogisticGrid | TreeGrid
+    classifier: Estimator
+    folds: HashSplit = VALIDATION_SPLIT
+    featurizer: Featurizer = field(default_factory=Featurizer)
+    metric: str = METRIC
+
+    def __post_init__(self):
+        if self.metric != METRIC:
+            raise ValueError(f"searches are rated by {METRIC}, not by {self.metric}")
+
+    @property
+    def evaluator(self) -> MulticlassClassificationEvaluator:
+        """MLlib's evaluator of the same metric."""
+        return MulticlassClassificationEvaluator(labelCol=LABEL, metricName=self.metric)
+
+    @property
+    def min_dfs(self) -> list[int]:
+        """The vocabulary cut-offs that the grid's points need."""
+        return sorted({self.min_df_at(point) for point in self.grid.points})
+
+    def min_df_at(self, point: Mapping) -> int:
+        """The vocabulary cut-off of one point."""
+        return point.get("min_df", self.featurizer.getOrDefault("minDF"))
+
+    def classifier_at(self, point: Mapping) -> Estimator:
+        """The classifier with the settings of one point."""
+        stage = self.classifier
+        own = {key: name for key, name in PARAMETER_NAMES.items() if stage.hasParam(name)}
+        return stage.copy({stage.getParam(name): point[key] for key, name in own.items()})
+
+    def rate(self, training: DataFrame, features: FeaturesByCutOff) -> DataFrame:
+        """The results of all points, given features that were learned on the fit fold."""
+        if isinstance(self.grid, TreeGrid):
+            return _rate_trees(self, training, features)
+        return _rate_regressions(self, training, features)
+
+    def fit(self, training: DataFrame) -> "TunedModel":
+        """Rate all points and refit the winner. The texts' terms are counted once for both."""
+        of_fold, of_all = self.featurizer.fit_nested(training, self.folds.learns(), self.min_dfs)
+        results = self.rate(training, of_fold)
+        best = best_point(results).asDict()
+        model = fit_classifier(training, of_all[self.min_df_at(best)], self.classifier_at(best))
+        return TunedModel(model, results, self)
+
+
 @dataclass(frozen=True)
 class TunedModel:
-    """The refitted winner of a search, and one row of ``results`` per grid point."""
+    """The refitted winner of a ``search``, and one row of ``results`` per grid point."""
 
     model: PipelineModel
     results: DataFrame
+    search: Search
 
     @property
     def best(self) -> Row:
@@ -83,25 +154,17 @@ def best_point(results: DataFrame) -> Row:
 
 
 def tune_logistic(
-    training: DataFrame,
-    grid: LogisticGrid = LOGISTIC_GRID,
-    folds: HashSplit = VALIDATION_SPLIT,
-    *,
-    journal_path: str | None = None,
+    training: DataFrame, grid: LogisticGrid = LOGISTIC_GRID, folds: HashSplit = VALIDATION_SPLIT
 ) -> TunedModel:
-    """Run ``search_logistic`` and refit its winner."""
-    results = search_logistic(training, grid, folds, journal_path=journal_path)
-    best = best_point(results)
-    return TunedModel(fit_logistic(training, best.min_df, best.penalty), results)
+    """Search as ``search_logistic`` does, and refit the winner."""
+    return Search(grid, logistic_regression(), folds).fit(training)
 
 
 def tune_tree(
     training: DataFrame, grid: TreeGrid = TREE_GRID, folds: HashSplit = VALIDATION_SPLIT
 ) -> TunedModel:
-    """Run ``search_tree`` and refit its winner."""
-    results = search_tree(training, grid, folds)
-    best = best_point(results)
-    return TunedModel(fit_tree(training, best.max_depth, best.max_bins), results)
+    """Search as ``search_tree`` does, and refit the winner."""
+    return Search(grid, SparseTreeClassifier(), folds).fit(training)
 
 
 def search_logistic(
@@ -114,22 +177,12 @@ def search_logistic(
 ) -> DataFrame:
     """The accuracy of every point of ``grid``; the first of equally good points wins.
 
-    With a ``journal_path`` each point is stored as it finishes, and a later call fits only those
-    still missing. A ``budget`` ends this call after that many fits, for clusters that are rented
-    by the slot; the results then hold the points finished so far.
+    With a ``journal_path`` each point is stored as it finishes, and a later call on the same rows
+    fits only those still missing. A ``budget`` ends this call after that many fits, for clusters
+    that are rented by the slot; the results then hold the points finished so far.
     """
-    spark = training.sparkSession
-    sizes = _fold_sizes(training, folds)
-    journal = SearchJournal(spark, journal_path, identity=sizes.asDict())
-    waiting = [point for point in grid.points if journal.result(point) is None][:budget]
-    if waiting:
-        _fit_logistic_points(training, folds, waiting, journal)
-    results = [
-        {"grid_no": grid_no, **point, **sizes.asDict(), **result}
-        for grid_no, point in enumerate(grid.points, start=1)
-        if (result := journal.result(point))
-    ]
-    return from_records(spark, _mark_best(results), _LOGISTIC_RESULTS)
+    search = Search(grid, logistic_regression(), folds)
+    return _rate_regressions(search, training, journal_path=journal_path, budget=budget)
 
 
 def search_tree(
@@ -141,42 +194,67 @@ def search_tree(
     these grow together. The 77 default points cost 11 passes over the fit fold and one over the
     validation fold.
     """
-    fit_rows, validation_rows = folds.split(training)
-    features = Featurizer().fit(fit_rows)
-    max_bins, limits = sorted(grid.max_bins), GrowthLimits(max(grid.max_depths))
-    with encoded(fit_rows, features) as examples:
-        trees = grow_trees(examples.withColumnRenamed(LABEL, "label"), max_bins, limits)
-    arrivals = _count_arrivals(features.transform(validation_rows), trees)
+    search = Search(grid, SparseTreeClassifier(), folds)
+    return search.rate(training, _fit_fold_features(search, training))
+
+
+def _fit_fold_features(search: Search, training: DataFrame) -> FeaturesByCutOff:
+    return search.featurizer.fit_cut_offs(training.where(search.folds.learns()), search.min_dfs)
+
+
+def _rate_regressions(
+    search: Search,
+    training: DataFrame,
+    features: FeaturesByCutOff | None = None,
+    journal_path: str | None = None,
+    budget: int | None = None,
+) -> DataFrame:
+    spark, points = training.sparkSession, search.grid.points
+    identity = _describe_folds(search, training)
+    journal = SearchJournal(spark, journal_path, identity)
+    if waiting := [point for point in points if journal.result(point) is None][:budget]:
+        features = features or _fit_fold_features(search, training)
+        _fit_regressions(search, training, features, waiting, journal)
     results = [
-        {"max_depth": depth, "max_bins": n_bins, "n_features": features.n_features}
-        | _measure_tree(tree, depth, arrived)
-        for depth in sorted(grid.max_depths)
-        for n_bins, tree, arrived in zip(max_bins, trees, arrivals, strict=True)
+        {"grid_no": grid_no, **point, **identity, **result}
+        for grid_no, point in enumerate(points, start=1)
+        if (result := journal.result(point))
     ]
-    return from_records(training.sparkSession, _mark_best(results), _TREE_RESULTS)
+    return from_records(spark, _mark_best(results), _LOGISTIC_RESULTS)
 
 
-def _fold_sizes(training: DataFrame, folds: HashSplit) -> Row:
-    """The rows in each fold, and a checksum that tells these folds from any others."""
-    rows = training.select(folds.key, LABEL, folds.learns().alias("in_fit"))
-    sizes = rows.agg(
-        F.count_if("in_fit").alias("n_fit"),
-        F.count_if(~F.col("in_fit")).alias("n_validation"),
-        F.bit_xor(F.xxhash64(*rows.columns)).alias("checksum"),
+def _describe_folds(search: Search, training: DataFrame) -> dict:
+    """The rows in each fold, and a digest of every value and setting that results depend on."""
+    read = dict.fromkeys([search.folds.key, LABEL, *search.featurizer.input_columns])
+    rows = training.select(*read, search.folds.learns().alias("in_fit"))
+    n_fit, n_validation, of_rows = rows.agg(
+        F.count_if("in_fit"), F.count_if(~F.col("in_fit")), checksum(rows.columns)
     ).collect()[0]
-    if sizes.n_fit == 0:
+    if n_fit == 0:
         raise ValueError("there are no rows to learn from")
-    return sizes
+    digest = fingerprint(of_rows, _settings_of(search.featurizer), _settings_of(search.classifier))
+    return {"n_fit": n_fit, "n_validation": n_validation, "checksum": digest}
 
 
-def _fit_logistic_points(
-    training: DataFrame, folds: HashSplit, points: list[dict], journal: SearchJournal
+def _settings_of(stage: Params) -> list[tuple]:
+    return sorted((param.name, value) for param, value in stage.extractParamMap().items())
+
+
+def _fit_regressions(
+    search: Search,
+    training: DataFrame,
+    features: FeaturesByCutOff,
+    points: list[dict],
+    journal: SearchJournal,
 ) -> None:
-    """Fit and record ``points``. The texts are read twice, however many points there are."""
+    """Fit and record ``points``. The texts are encoded once, however many points there are.
+
+    All are rated in one pass over the validation fold, unless each must be stored on finishing.
+    """
     spark = training.sparkSession
-    fit_rows, validation_rows = folds.split(training)
-    features = Featurizer().fit_cut_offs(fit_rows, [point["min_df"] for point in points])
-    vectors = [model.vector(spark).alias(f"df_{min_df}") for min_df, model in features.items()]
+    fit_rows, validation_rows = search.folds.split(training)
+    min_dfs = sorted({point["min_df"] for point in points})
+    vectors = [features[min_df].vector(spark).alias(f"df_{min_df}") for min_df in min_dfs]
 
     with (
         staged(fit_rows.select(LABEL, *vectors)) as stored,
@@ -184,17 +262,45 @@ def _fit_logistic_points(
     ):
         examples = gather(stored)
 
-        def fit(point: dict) -> None:
-            own = F.col(f"df_{point['min_df']}").alias("features")
-            model = logistic_regression(point["penalty"]).fit(examples.select(LABEL, own))
-            scored = model.transform(held_out.select(LABEL, own))
-            [[accuracy]] = scored.selectExpr(f"avg(int(prediction = {LABEL}))").collect()
-            journal.record(point, {"n_terms": features[point["min_df"]].n_terms, METRIC: accuracy})
+        def fit(point: dict) -> tuple[str, Model]:
+            column = f"df_{point['min_df']}"
+            own = examples.select(LABEL, F.col(column).alias("features"))
+            fitted = column, search.classifier_at(point).fit(own)
+            if journal.is_stored:
+                record([point], [fitted])
+            return fitted
+
+        def record(finished: list[dict], fitted: list[tuple[str, Model]]) -> None:
+            hits = F.expr(f"avg(int(prediction = {LABEL}))")
+            predictions = predict_together(held_out, dict(enumerate(fitted)))
+            accuracies = dict(predictions.groupBy("model").agg(hits).collect())
+            for number, point in enumerate(finished):
+                n_terms = features[point["min_df"]].n_terms
+                journal.record(point, {"n_terms": n_terms, METRIC: accuracies.get(number)})
 
         # Each fit caches its own copy of the rows, so fits overlap only if one leaves cores idle.
         cores = spark.sparkContext.defaultParallelism
         width = math.ceil(4 * cores / examples.rdd.getNumPartitions())
-        in_parallel(spark, [partial(fit, point) for point in points], width)
+        all_fitted = in_parallel(spark, [partial(fit, point) for point in points], width)
+        if not journal.is_stored:
+            record(points, all_fitted)
+
+
+def _rate_trees(search: Search, training: DataFrame, by_cut_off: FeaturesByCutOff) -> DataFrame:
+    points, max_bins = search.grid.points, sorted(search.grid.max_bins)
+    features = by_cut_off[search.min_df_at(points[-1])]
+    fit_rows, validation_rows = search.folds.split(training)
+    with encoded(fit_rows, features) as examples:
+        deepest = search.classifier_at(points[-1]).limits
+        trees = grow_trees(examples.withColumnRenamed(LABEL, "label"), max_bins, deepest)
+    arrivals = _count_arrivals(features.transform(validation_rows), trees)
+    grown = dict(zip(max_bins, zip(trees, arrivals, strict=True), strict=True))
+    results = [
+        {**point, "n_features": features.n_features}
+        | _measure_tree(*grown[point["max_bins"]], point["max_depth"])
+        for point in points
+    ]
+    return from_records(training.sparkSession, _mark_best(results), _TREE_RESULTS)
 
 
 def _count_arrivals(examples: DataFrame, trees: list[Tree]) -> list[list[Row]]:
@@ -214,7 +320,7 @@ def _count_arrivals(examples: DataFrame, trees: list[Tree]) -> list[list[Row]]:
     return [[row for row in counts if row.tree_no == number] for number in range(len(trees))]
 
 
-def _measure_tree(tree: Tree, depth: int, arrivals: list[Row]) -> dict:
+def _measure_tree(tree: Tree, arrivals: list[Row], depth: int) -> dict:
     leaves = [node for node in tree.truncated(depth).nodes if node.is_leaf]
     n_fit = sum(leaf.n_rows for leaf in leaves)
     n_fitted = sum(max(leaf.n_succeeded, leaf.n_rows - leaf.n_succeeded) for leaf in leaves)

@@ -24,11 +24,15 @@ class HashSplit:
         if not 0 <= self.percent <= 100:
             raise ValueError(f"percent must lie between 0 and 100, not {self.percent}")
 
+    @property
+    def condition(self) -> str:
+        """The rule of ``learns`` in Spark SQL."""
+        digest = f"md5('{self.seed:d}:' || string(`{self.key}`))"
+        return f"coalesce(bigint(conv(left({digest}, 8), 16, 10)) % 100 < {self.percent}, true)"
+
     def learns(self) -> Column:
         """Whether a row is on the learning side. Never null."""
-        digest = F.md5(F.concat(F.lit(f"{self.seed}:"), F.col(self.key).cast("string")))
-        bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
-        return F.coalesce(bucket < self.percent, F.lit(True))
+        return F.expr(self.condition)
 
     def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows to learn from, and the rows held out."""

@@ -1,19 +1,28 @@
 """Training, tuning, saving and applying the models of campaign success."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgecast.execution import in_parallel
 from pledgecast.functions.vectors import dense_element
 from pledgecast.jobs.forecast import csv_to_scores, forecast
+from pledgecast.jobs.merge import CampaignTable
+from pledgecast.jobs.retrain import retrain_and_promote
 from pledgecast.jobs.train import train
 from pledgecast.ml import inspection, store, tuning
-from pledgecast.ml.export import export_model
+from pledgecast.ml.export import save_exported_model, save_exported_search
 from pledgecast.ml.logistic import STANDARD_MIN_DF, STANDARD_PENALTY
 from pledgecast.ml.models import fit_converged_logistic, fit_logistic, fit_tree, score
-from pledgecast.operators.splitting import with_subset
-from pledgecast.plans import inputs
-from pledgecast.schema import CSV_SCHEMA, KEY, LABEL, SUCCEEDED
+from pledgecast.operators.cleaning import prepare_campaigns
+from pledgecast.operators.realignment import realign
+from pledgecast.operators.splitting import TEST_SPLIT, with_subset
+from pledgecast.plans import cleaning, inputs
+from pledgecast.schema import CSV_SCHEMA, KEY, LABEL, SUCCEEDED, VALID_LABELS
 from pledgecast.sources.files import write_parquet
 from pledgecast.sources.scratch import scratch_folder
 
@@ -123,8 +132,8 @@ def score_with_saved_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_exported_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running campaigns scored by a logistic model that was saved as Spark's own stages only."""
-    path = f"{scratch_folder(spark)}/model"
-    export_model(fit_converged_logistic(inputs.training(spark, data_dir))).save(path)
+    model = fit_converged_logistic(inputs.training(spark, data_dir))
+    path = save_exported_model(spark, model, scratch_folder(spark))
     scored = PipelineModel.load(path).transform(inputs.live(spark, data_dir))
     probability = dense_element("probability", SUCCEEDED).alias("probability")
     return scored.select(KEY, probability, F.col("prediction").cast("int"))
@@ -141,3 +150,63 @@ def csv_to_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for running campaigns, made in one resumable run from the raw CSV files."""
     export, live = inputs.csv_files(spark, data_dir), inputs.table_path(data_dir, "live_campaigns")
     return csv_to_scores(spark, export, live, scratch_folder(spark), schema=CSV_SCHEMA)
+
+
+def realign_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running campaigns with shifted values put back, scored on their real goal and codes."""
+    model = fit_converged_logistic(inputs.training(spark, data_dir))
+    realigned = realign(inputs.table(spark, data_dir, "live_campaigns"))
+    scored = score(model, prepare_campaigns(realigned.withColumn("realigned", F.struct("*"))))
+    return scored.select("realigned.*", "probability")
+
+
+def portable_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ended and running campaigns scored alike by the exported tree and logistic model."""
+    ended = with_subset(inputs.corpus(spark, data_dir))
+    running = inputs.live(spark, data_dir).withColumn("subset", F.lit("live"))
+    campaigns = ended.unionByName(running, allowMissingColumns=True)
+    per_label = [
+        vector_to_array(F.col(vector))[label].alias(f"{prefix}_{label}")
+        for prefix, vector in (("raw", "rawPrediction"), ("probability", "probability"))
+        for label in VALID_LABELS
+    ]
+
+    def scores(name: str, fit: Callable[[DataFrame], PipelineModel]) -> DataFrame:
+        model = fit(ended.where("subset = 'train'"))
+        loaded = PipelineModel.load(save_exported_model(spark, model, scratch_folder(spark)))
+        outputs = ("leaf_id", *per_label, F.col("prediction").cast("int"))
+        return loaded.transform(campaigns).select(
+            F.lit(name).alias("model"), "subset", KEY, LABEL, *outputs
+        )
+
+    fits = {"tree": fit_tree, "logistic": fit_converged_logistic}
+    tree, logistic = in_parallel(spark, [partial(scores, *each) for each in fits.items()])
+    return tree.union(logistic)
+
+
+def refit_saved_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved logistic search beside its rerun on the merged table: does the winner still hold?"""
+    out = scratch_folder(spark)
+
+    def save(tuned: tuning.TunedModel, name: str) -> tuning.TunedModel:
+        own = partial(store.save_tuned_model, spark, tuned, f"{out}/{name}")
+        portable = partial(save_exported_search, spark, tuned, f"{out}/{name}_export")
+        in_parallel(spark, [own, portable])
+        return store.load_tuned_model(spark, f"{out}/{name}")
+
+    saved = save(tuning.tune_logistic(inputs.training(spark, data_dir)), "saved")
+    newer, _ = TEST_SPLIT.split(cleaning.merge_campaign_updates(spark, data_dir))
+    refitted = save(saved.search.fit(newer), "refitted")
+    return (
+        saved.results.select(F.lit("saved").alias("search_run"), "*")
+        .union(refitted.results.select(F.lit("refitted"), "*"))
+        .drop("run_no", "metric")
+    )
+
+
+def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts after the feed is merged and the more accurate of old and new model is serving."""
+    out = scratch_folder(spark)
+    CampaignTable(spark, f"{out}/table").store(inputs.corpus(spark, data_dir))
+    feed, live = (inputs.table_path(data_dir, name) for name in ("campaign_feed", "live_campaigns"))
+    return retrain_and_promote(spark, f"{out}/table", feed, live, f"{out}/serving", f"{out}/work")

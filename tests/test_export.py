@@ -4,39 +4,71 @@ import json
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import TrainValidationSplitModel
 
 from pledgecast.cli import main
 from pledgecast.ml.models import fit_logistic, fit_tree, score
-from pledgecast.ml.store import save_model
+from pledgecast.ml.store import save_model, save_tuned_model
+from pledgecast.ml.tuning import LogisticGrid, TreeGrid, tune_logistic, tune_tree
 from pledgecast.plans import inputs
 from pledgecast.schema import KEY
-from tests.support import assert_same_rows, rows
+from pledgecast.sources.commits import VersionedFolder
+from tests.support import assert_same_rows, rows, values
 
 
-def exported_copy(spark, model: PipelineModel, folder) -> PipelineModel:
-    save_model(spark, model, f"{folder}/own")
+def exported(spark, folder) -> str:
+    """Export the save in ``folder``, which must give Spark's own stages only."""
     main(["export", f"{folder}/own", f"{folder}/portable"])
     saved = [json.loads(file.read_text()) for file in folder.glob("portable/**/metadata/part-*")]
     assert saved and all(stage["class"].startswith("org.apache.spark.ml") for stage in saved)
-    return PipelineModel.load(f"{folder}/portable")
+    return VersionedFolder(spark, f"{folder}/portable").current()
+
+
+def assert_scores_alike(export, model: PipelineModel, live) -> None:
+    raw, probability = vector_to_array("rawPrediction"), vector_to_array("probability")
+    assert_same_rows(
+        export.transform(live).select(KEY, raw[0], raw[1], probability[1], "prediction").collect(),
+        rows(score(model, live), KEY, "raw_0", "raw_1", "probability", "prediction"),
+    )
 
 
 @pytest.mark.parametrize("min_df", [1, 10_000])
 def test_an_exported_logistic_model(spark, odd_dir, tmp_path, min_df):
     model = fit_logistic(inputs.clean(spark, odd_dir), min_df, penalty=0.1)
-    live = inputs.live(spark, odd_dir)
-    scored = exported_copy(spark, model, tmp_path).transform(live)
-    assert_same_rows(
-        scored.select(KEY, vector_to_array("probability")[1], "prediction").collect(),
-        rows(score(model, live), KEY, "probability", "prediction"),
-    )
+    save_model(spark, model, f"{tmp_path}/own")
+    export = PipelineModel.load(exported(spark, tmp_path))
+    assert_scores_alike(export, model, inputs.live(spark, odd_dir))
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
 def test_an_exported_tree(spark, request, tmp_path, tables):
     folder = request.getfixturevalue(tables)
     model, live = fit_tree(inputs.clean(spark, folder), max_depth=11), inputs.live(spark, folder)
-    scored = exported_copy(spark, model, tmp_path).transform(live)
-    columns = (KEY, "leaf_id", "probability", "prediction")
-    assert rows(scored, *columns) == rows(score(model, live), *columns)
+    save_model(spark, model, f"{tmp_path}/own")
+    export = PipelineModel.load(exported(spark, tmp_path))
+    assert_scores_alike(export, model, live)
+    assert rows(export.transform(live), KEY, "leaf_id") == rows(score(model, live), KEY, "leaf_id")
+
+
+@pytest.mark.parametrize(
+    ("tune", "grid"),
+    [(tune_logistic, LogisticGrid((1, 20), (0.1,))), (tune_tree, TreeGrid((1, 2), (200,)))],
+    ids=["logistic", "tree"],
+)
+def test_an_exported_search_keeps_its_record_and_mllib_can_run_it_again(
+    spark, odd_dir, tmp_path, tune, grid
+):
+    clean = inputs.clean(spark, odd_dir)
+    tuned = tune(clean, grid)
+    save_tuned_model(spark, tuned, f"{tmp_path}/own")
+    folder = exported(spark, tmp_path)
+    search = TrainValidationSplitModel.load(folder)
+    assert search.validationMetrics == values(tuned.results, "accuracy")
+    assert_scores_alike(search, tuned.model, inputs.live(spark, odd_dir))
+
+    folds = SQLTransformer.load(f"{folder}/holdOut").transform(clean)
+    first = search.getEstimator().fit(folds.where("in_fit"), search.getEstimatorParamMaps()[0])
+    accuracy = search.getEvaluator().evaluate(first.transform(folds.where("not in_fit")))
+    assert accuracy == pytest.approx(search.validationMetrics[0])

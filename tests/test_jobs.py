@@ -1,17 +1,37 @@
 """The jobs, run through the command line on made-up files."""
 
+from functools import partial
+from itertools import permutations
 from pathlib import Path
 
 import pytest
 
 from pledgecast.cli import main
-from pledgecast.jobs import forecast
+from pledgecast.execution import in_parallel
+from pledgecast.jobs import forecast, retrain
 from pledgecast.jobs.merge import CampaignTable
 from pledgecast.jobs.preprocess import REPORTS
-from pledgecast.ml.store import load_tuned_model
+from pledgecast.ml.models import rules_of
+from pledgecast.ml.store import load_model, load_tuned_model, read_model, save_tuned_model
+from pledgecast.ml.tuning import TreeGrid, tune_tree
+from pledgecast.operators.cleaning import clean_campaigns
 from pledgecast.plans.catalog import named_queries
+from pledgecast.sources.commits import VersionedFolder
+from pledgecast.streaming.scoring import SnapshotScores
 from pledgecast.streaming.text import WordCounts
-from tests.support import HEADER, csv_line, feed, raw_campaigns, rows, snapshot
+from tests.support import (
+    DAY,
+    HEADER,
+    LAUNCH,
+    clean_table,
+    csv_line,
+    executed_plans,
+    feed,
+    raw_campaigns,
+    rows,
+    scans_in,
+    snapshot,
+)
 
 
 @pytest.fixture
@@ -32,7 +52,12 @@ def live(spark, tmp_path) -> str:
 
 
 def test_preprocess_writes_the_table_and_every_report(spark, export, tmp_path):
-    main(["preprocess", export, f"{tmp_path}/clean", "--reports", f"{tmp_path}/reports"])
+    with executed_plans(spark) as plans:
+        main(["preprocess", export, f"{tmp_path}/clean", "--reports", f"{tmp_path}/reports"])
+    assert sum("Scan csv" in plan for plan in plans) == 1
+    assert not any("InMemoryRelation" in plan for plan in plans)
+    staged_reads = [read for read in scans_in(plans, "") if "country2" not in read]
+    assert {"deadline"} in staged_reads and sum("name" in read for read in staged_reads) == 2
     assert spark.read.parquet(f"{tmp_path}/clean").count() == 60
     reports = {name: spark.read.parquet(f"{tmp_path}/reports/{name}") for name in REPORTS}
     assert all(not report.isEmpty() for report in reports.values())
@@ -52,6 +77,23 @@ def test_preprocess_leaves_an_existing_output_untouched(spark, export, tmp_path,
     assert not (tmp_path / "reports").exists()
 
 
+def test_preprocess_finishes_when_rerun_after_a_failed_report(spark, export, tmp_path, monkeypatch):
+    command = ["preprocess", export, f"{tmp_path}/clean", "--reports", f"{tmp_path}/reports"]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setitem(REPORTS, "code_pairs", lambda raw: raw.where("raise_error('disk full')"))
+        main(command)
+    assert not (tmp_path / "clean").exists() and not (tmp_path / "reports/code_pairs").exists()
+    with pytest.raises(SystemExit, match="1"):
+        main([*command, "--dialect", "standard"])
+
+    monkeypatch.setitem(REPORTS, "table_profile", None)
+    main(command)
+    assert spark.read.parquet(f"{tmp_path}/clean").count() == 60
+    assert {folder.name for folder in tmp_path.glob("reports/[a-z]*")} == set(REPORTS)
+    with pytest.raises(SystemExit, match="1"):
+        main(command)
+
+
 def test_preprocess_binds_columns_by_their_header(spark, export, tmp_path):
     Path(export).write_text(Path(export).read_text().replace("description", "desc"))
     options = ["--dialect", "standard", "--text-columns", "name", "desc"]
@@ -62,8 +104,11 @@ def test_preprocess_binds_columns_by_their_header(spark, export, tmp_path):
 
 def test_trained_models_score_batches_and_streams(spark, export, live, tmp_path):
     clean, models = f"{tmp_path}/clean", f"{tmp_path}/models"
-    main(["preprocess", export, clean])
-    main(["train", clean, models])
+    main(["preprocess", export, clean, "--time-zone", "Asia/Tokyo"])
+    with executed_plans(spark) as plans:
+        main(["train", clean, models])
+    assert sum("array_distinct" in plan for plan in plans) == 1
+    assert rules_of(load_model(spark, f"{models}/tree")).time_zone == "Asia/Tokyo"
     for name, n_points in {"logistic_tuned": 12, "tree_tuned": 77}.items():
         assert load_tuned_model(spark, f"{models}/{name}").results.count() == n_points
     for name in ("logistic_tuned", "tree", "tree_tuned"):
@@ -73,7 +118,28 @@ def test_trained_models_score_batches_and_streams(spark, export, live, tmp_path)
 
     feed(spark, snapshot(5, project_id=1, hour=1, goal="50")).write.parquet(f"{tmp_path}/feed")
     main(["stream", "scores", f"{tmp_path}/feed", f"{tmp_path}/out", "--model", f"{models}/tree"])
-    assert rows(spark.read.parquet(f"{tmp_path}/out/rows")) == [(5, 1, 1.0, 1)]
+    streamed = SnapshotScores(spark, f"{tmp_path}/out", load_model(spark, f"{models}/tree"))
+    assert rows(streamed.read()) == [(5, 1, 1.0, 1)]
+
+
+def test_cleaning_rules_reach_batch_and_stream_scores_through_the_saved_model(spark, tmp_path):
+    """A deadline at 23:00 UTC is a day later in Paris, and that day decides the outcome."""
+    late_evening = LAUNCH // DAY * DAY + 30 * DAY + 23 * 3600
+    outcomes = [{"deadline": late_evening, "final_status": 1}, {"final_status": 0}]
+    lines = [csv_line(project_id=number, **outcomes[number % 2]) for number in range(40)]
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *lines]))
+    clean, model, landed = (f"{tmp_path}/{name}" for name in ("clean", "model", "feed"))
+    main(["preprocess", f"{tmp_path}/export.csv", clean, "--time-zone", "Europe/Paris"])
+    elsewhere = tune_tree(clean_table(spark, *[{}] * 9), TreeGrid((1,), (2,)))
+    save_tuned_model(spark, elsewhere, f"{tmp_path}/search")
+    main(["refit", f"{tmp_path}/search", clean, model])
+
+    feed(spark, snapshot(5, 1, hour=1, deadline=str(late_evening))).write.parquet(landed)
+    main(["score", model, landed, f"{tmp_path}/batch"])
+    main(["stream", "scores", landed, f"{tmp_path}/stream", "--model", model])
+    streamed = SnapshotScores(spark, f"{tmp_path}/stream", load_model(spark, model)).read()
+    assert rows(spark.read.parquet(f"{tmp_path}/batch")) == [(1, 1.0, 1)]
+    assert rows(streamed) == [(5, 1, 1.0, 1)]
 
 
 @pytest.mark.parametrize("stop_after", ["preprocess", "write_model", "forecast"])
@@ -111,6 +177,67 @@ def test_csv_to_scores_retrains_but_does_not_clean_again_for_a_new_penalty(
     assert stages == ["clean", "model", "model", "scores", "scores"]
 
 
+def test_csv_to_scores_redoes_the_stages_whose_files_have_changed(spark, export, live, tmp_path):
+    run = partial(forecast.csv_to_scores, spark, export, live, f"{tmp_path}/work")
+    before = run().first().n_train
+    with open(export, "a") as file:
+        file.write("\n" + csv_line(project_id=""))
+    assert run().first().n_train == before + 1
+    raw_campaigns(spark, {"project_id": 3}).drop("final_status").write.parquet(live, mode="append")
+    assert run().count() == 3
+    assert len(list(tmp_path.glob("work/model-*"))) == 2
+
+
+def test_feeds_merge_alike_in_any_order_twice_over_and_across_compactions(spark, tmp_path):
+    stored = clean_campaigns(raw_campaigns(spark, {}, {}, {"project_id": 2}, {}))
+    deliveries = [
+        [snapshot(20, 1, hour=50, goal="222"), snapshot(21, 9, hour=None)],
+        [snapshot(30, 2, hour=5, goal="3"), snapshot(31, 9, hour=0), snapshot(32, 4, hour=None)],
+        [snapshot(10, 1, hour=1, delay=99, goal="111"), snapshot(11, 2, hour=5, delay=99)],
+    ]
+
+    def merged(number: int, order: tuple) -> list[tuple]:
+        compact_from = (0, 0.6, 9)[number % 3]
+        table = CampaignTable(spark, f"{tmp_path}/{number}", max_update_share=compact_from)
+        table.store(stored)
+        for snapshots in (*order, order[0]):
+            table.merge(feed(spark, *snapshots))
+        return rows(table.read(), "project_id", "snapshot_id", "goal")
+
+    runs = [partial(merged, *each) for each in enumerate(permutations(deliveries))]
+    expected = [(1, 20, 222), (2, 30, 3), (4, 32, 5000), (9, 31, 5000)]
+    assert in_parallel(spark, runs, width=6) == [expected] * 6
+
+
+def test_only_a_better_model_is_promoted_and_a_stop_changes_nothing(
+    spark, live, tmp_path, monkeypatch
+):
+    """In the stored table nothing tells the outcome. In the feed, small goals succeed."""
+    table, updates, serving = (f"{tmp_path}/{name}" for name in ("table", "feed", "serving"))
+    alike = raw_campaigns(spark, *[{"final_status": str(number % 2)} for number in range(20)])
+    CampaignTable(spark, table).store(clean_campaigns(alike))
+    outcomes = [{"goal": "50"}, *[{"goal": "9000", "final_status": "0"}] * 2]
+    ended = [snapshot(n, n, hour=1, **outcomes[n % 3]) for n in range(100, 300)]
+    feed(spark, *ended).write.parquet(updates)
+    run = partial(retrain.retrain_and_promote, spark, table, updates, live, serving, str(tmp_path))
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(retrain, "forecast", None)
+        run()
+    with monkeypatch.context() as patch:
+        patch.setattr(retrain, "fit_converged_logistic", None)
+        patch.setattr(CampaignTable, "merge", None)
+        resumed = run()
+        assert rows(run()) == rows(resumed)
+    assert rows(resumed, "project_id", "promoted", "prediction") == [(1, True, 1), (2, True, 0)]
+    old, new = VersionedFolder(spark, serving).history()
+    assert read_model(spark, old).stages[0].n_rows == resumed.first().n_train_old
+
+    feed(spark, snapshot(999, 102, hour=2, goal="50")).write.parquet(updates, mode="append")
+    assert rows(run(), "promoted", "n_train_old") == [(False, resumed.first().n_train_new)] * 2
+    assert VersionedFolder(spark, serving).current() == new
+
+
 def test_search_and_merge_start_from_a_preprocessed_table(spark, export, tmp_path):
     clean, updates, table = f"{tmp_path}/clean", f"{tmp_path}/feed", f"{tmp_path}/table"
     main(["preprocess", export, clean])

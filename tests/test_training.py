@@ -12,13 +12,15 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
 
 from pledgecast.execution import in_parallel, materialize
+from pledgecast.functions.numbers import checksum
 from pledgecast.ml import inspection, store, tuning
 from pledgecast.ml.features import Featurizer
+from pledgecast.ml.logistic import logistic_regression
 from pledgecast.ml.models import fit_converged_logistic, fit_logistic, fit_tree, score
 from pledgecast.ml.tree import SparseTreeClassifier
 from pledgecast.operators.splitting import TEST_SPLIT, VALIDATION_SPLIT, HashSplit
 from pledgecast.schema import KEY, LABEL
-from tests.support import clean_table, rows, values
+from tests.support import clean_table, rows, table, values
 
 SMALL_GRID = tuning.LogisticGrid(min_dfs=(5, 10_000), penalties=(0.01, 1.0))
 
@@ -38,8 +40,8 @@ def campaigns(spark):
     return materialize(clean_table(spark, *[campaign() for _ in range(900)]))
 
 
-def accuracy(model, table) -> float:
-    return score(model, table).selectExpr(f"avg(int(prediction = {LABEL}))").first()[0]
+def accuracy(model, tested) -> float:
+    return score(model, tested).selectExpr(f"avg(int(prediction = {LABEL}))").first()[0]
 
 
 @pytest.mark.parametrize("fit", [fit_logistic, fit_tree])
@@ -97,25 +99,49 @@ def test_without_validation_rows_the_first_point_wins(campaigns):
 
 
 def test_a_crashed_search_fits_only_what_is_missing(campaigns, tmp_path, monkeypatch):
-    build, fitted = tuning.logistic_regression, []
+    classifier_at, fitted = tuning.Search.classifier_at, []
 
-    def crash_on_the_second_penalty(penalty):
-        if penalty == 1.0:
+    def crash_on_the_second_penalty(search, point):
+        if point["penalty"] == 1.0:
             raise OSError("cluster lost")
-        return build(penalty)
+        return classifier_at(search, point)
 
-    def search(table=campaigns):
-        return tuning.search_logistic(table, SMALL_GRID, journal_path=str(tmp_path))
+    def watch(search, point):
+        fitted.append(point["penalty"])
+        return classifier_at(search, point)
 
-    monkeypatch.setattr(tuning, "logistic_regression", crash_on_the_second_penalty)
+    def search(training=campaigns):
+        return tuning.search_logistic(training, SMALL_GRID, journal_path=str(tmp_path))
+
+    monkeypatch.setattr(tuning.Search, "classifier_at", crash_on_the_second_penalty)
     with pytest.raises(OSError, match="cluster lost"):
         search()
-    monkeypatch.setattr(tuning, "logistic_regression", lambda p: fitted.append(p) or build(p))
+    monkeypatch.setattr(tuning.Search, "classifier_at", watch)
     for _ in range(2):
         assert rows(search(), "grid_no", "run_no") == [(1, 1), (2, 1), (3, 2), (4, 2)]
     assert fitted == [1.0, 1.0]
-    with pytest.raises(ValueError, match="other rows"):
-        search(campaigns.where(f"{KEY} > 1"))
+    changes = {"goal": F.col("goal") + 1, "text": F.reverse("text"), "country2": F.lit("US")}
+    others = [campaigns.withColumn(name, value) for name, value in changes.items()]
+    for other in (campaigns.where(f"{KEY} > 1"), *others):
+        with pytest.raises(ValueError, match="other rows"):
+            search(other)
+
+
+def test_the_checksum_tells_repeated_rows_and_moved_nulls_apart(spark):
+    variants = [[(1, 1), (1, 1)], [(2, 2), (2, 2)], [(1, None)], [(None, 1)]]
+    sums = [table(spark, "a int, b int", each).agg(checksum("ab")).first()[0] for each in variants]
+    assert len(set(sums)) == len(variants)
+
+
+def test_a_loaded_search_runs_again_as_it_was_defined(spark, campaigns, tmp_path):
+    stages = logistic_regression(threshold=0.6), HashSplit(60, seed=5), Featurizer(vocabSize=3)
+    search = tuning.Search(SMALL_GRID, *stages)
+    store.save_tuned_model(spark, search.fit(campaigns), str(tmp_path))
+    newer = campaigns.where(f"{KEY} > 300")
+    again, fresh = store.load_tuned_model(spark, str(tmp_path)).search.fit(newer), search.fit(newer)
+    assert rows(again.results) == rows(fresh.results) and again.best.n_fit < 400
+    assert set(values(again.results, "n_terms")) == {0, 3}
+    assert again.model.stages[-1].getThreshold() == 0.6
 
 
 def test_a_save_replaces_the_older_one_and_scores_alike(spark, campaigns, tmp_path):
