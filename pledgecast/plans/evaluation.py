@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgecast.execution import spread
-from pledgecast.ml import backtest
+from pledgecast.ml import ablation, backtest
 from pledgecast.ml.baselines import baseline_confusion
 from pledgecast.ml.models import fit_converged_logistic, score
 from pledgecast.operators import evaluation
@@ -73,6 +73,11 @@ def backtest_by_year(
     return backtest.backtest_by_year(campaigns, "launch_year", test_years)
 
 
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What text, goal, durations and codes are each worth to the converged logistic model."""
+    return ablation.feature_ablation(*inputs.training_and_test(spark, data_dir))
+
+
 def _baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_confusion(with_subset(inputs.clean(spark, data_dir)))
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from pledgecast.ml import inspection
 from pledgecast.ml.features import Featurizer
-from pledgecast.operators import categories, drift, terms
+from pledgecast.operators import categories, drift, leakage, terms
+from pledgecast.operators.cleaning import cast_integers, keep_valid_labels
 from pledgecast.operators.splitting import TEST_SPLIT, with_fold, with_subset
+from pledgecast.operators.track_record import with_track_record
 from pledgecast.plans import inputs
-from pledgecast.schema import CATEGORY_FEATURES, FEATURE_PREFIXES, KEY, LABEL
+from pledgecast.schema import CATEGORY_FEATURES, FEATURE_PREFIXES, INTEGER_COLUMNS, KEY, LABEL
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +65,23 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the numbers and codes of running campaigns have moved from the training rows'."""
     training = inputs.clean(spark, data_dir).where(TEST_SPLIT.learns())
     return drift.feature_drift(training, inputs.live(spark, data_dir))
+
+
+def creator_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ended and running campaign with its creator's record as it was known at launch."""
+    past, live = _labelled(spark, data_dir), inputs.table(spark, data_dir, "live_campaigns")
+    ended, running = (
+        rows.select(F.lit(origin).alias("origin"), KEY, "creator_id", "launched_at")
+        for origin, rows in (("past", past), ("live", cast_integers(live)))
+    )
+    return with_track_record(ended.union(running), past)
+
+
+def leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each numeric column of the export alone tells the outcome, to expose leaks."""
+    columns = [name for name in INTEGER_COLUMNS if name != LABEL]
+    return leakage.leakage_screen(_labelled(spark, data_dir), columns)
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keep_valid_labels(cast_integers(inputs.table(spark, data_dir, "campaigns")))

@@ -1,7 +1,14 @@
 """The results of the feature queries, stated in DuckDB SQL."""
 
-from pledgecast.plans.common_sql import WITH_CLEAN, categories, cells, term_counts, vocabulary
-from pledgecast.schema import CATEGORY_FEATURES, NUMERIC_FEATURES
+from pledgecast.plans.common_sql import (
+    WITH_CLEAN,
+    categories,
+    cells,
+    integer,
+    term_counts,
+    vocabulary,
+)
+from pledgecast.schema import CATEGORY_FEATURES, INTEGER_COLUMNS, LABEL, NUMERIC_FEATURES
 
 
 def _with_entries(learned_from: str, applied_to: str) -> str:
@@ -86,3 +93,43 @@ SELECT feature, sum(earlier)::BIGINT AS n_past, sum(later)::BIGINT AS n_present,
        1 - sum(least(earlier / (SELECT count(*) FROM training),
                      later / (SELECT count(*) FROM live))) AS drift
 FROM bands GROUP BY feature"""
+
+TRACK_RECORDS = f"""{WITH_CLEAN},
+history AS MATERIALIZED (
+    SELECT creator_id AS creator, project_id AS other, final_status,
+           {integer("state_changed_at")} AS changed_at FROM clean),
+launches AS MATERIALIZED (
+    SELECT origin, doc, project_id, creator_id, {integer("launched_at")} AS launched_at
+    FROM (SELECT 'past' AS origin, * FROM clean
+          UNION ALL BY NAME SELECT 'live' AS origin, * FROM live)),
+counted AS (
+    SELECT origin, doc, project_id, creator_id, launched_at,
+           creator_id IS NOT NULL AND launched_at IS NOT NULL AS known,
+           count(DISTINCT other) AS n, count(DISTINCT other) FILTER (final_status = 1) AS wins
+    FROM launches LEFT JOIN history
+        ON creator = creator_id AND other <> project_id AND changed_at < launched_at
+    GROUP BY ALL)
+SELECT origin, project_id, creator_id, launched_at, CASE WHEN known THEN n END AS n_earlier,
+       CASE WHEN known THEN wins END AS n_succeeded, wins / nullif(n, 0) AS success_rate
+FROM counted"""
+
+_SCREENED = tuple(name for name in INTEGER_COLUMNS if name != LABEL)
+
+LEAKAGE = f"""
+WITH stacked AS MATERIALIZED (
+    SELECT * FROM (SELECT column_name, {integer("column_value")} AS x, {integer(LABEL)} AS y
+                   FROM {cells("campaigns", _SCREENED)})
+    WHERE y IN (0, 1) AND x IS NOT NULL),
+ranked AS (
+    SELECT *, (rank() OVER up_to + count(*) OVER up_to) / 2 AS mid_rank,
+           abs(sum(y) OVER up_to * sum(1 - y) OVER whole
+               - sum(1 - y) OVER up_to * sum(y) OVER whole) AS gap
+    FROM stacked
+    WINDOW whole AS (PARTITION BY column_name), up_to AS (PARTITION BY column_name ORDER BY x))
+SELECT column_name, count(x) AS n_values, count(x) FILTER (y = 1) AS n_positive,
+       (sum(mid_rank * y) - n_positive * (n_positive + 1) / 2)
+           / nullif(n_positive * (n_values - n_positive), 0) AS auc,
+       max(gap) / nullif(n_positive * (n_values - n_positive), 0) AS max_gap,
+       CASE WHEN auc IS NOT NULL THEN first(x ORDER BY gap DESC, x) END AS best_cut
+FROM (SELECT unnest({list(_SCREENED)}) AS column_name) LEFT JOIN ranked USING (column_name)
+GROUP BY column_name"""

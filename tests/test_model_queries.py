@@ -7,8 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pledgecast.ml.models import fit_logistic, fit_tree, score
+from pledgecast.plans import cleaning_sql, evaluation, ingest_sql, inputs, models, streams
 from pledgecast.plans import common_sql as sql
-from pledgecast.plans import evaluation, ingest_sql, models, streams
 from pledgecast.schema import KEY, LABEL
 from tests import brute_force
 from tests.brute_force import Features, Optimum, labels
@@ -24,6 +25,9 @@ QUERIES = [
     evaluation.ranking_quality,
     models.explain_scores,
     models.score_with_exported_model,
+    models.realign_shifted_rows,
+    evaluation.feature_ablation,
+    models.retrain_and_promote_job,
     streams.stream_score_campaigns,
     streams.stream_model_accuracy,
     models.train_logistic,
@@ -31,12 +35,14 @@ QUERIES = [
     models.logistic_loss_history,
     models.tune_logistic,
     models.resume_grid_search,
+    models.refit_saved_search,
     models.score_batch,
     models.score_with_saved_search,
     models.csv_to_scores_job,
     models.train_tree,
     models.score_tree,
     models.score_with_saved_tree,
+    models.portable_scoring_job,
     models.tree_feature_importance,
     models.tune_tree,
     models.save_tuned_model,
@@ -88,6 +94,16 @@ def live(data_dir):
     return records(data_dir, "SELECT * FROM live ORDER BY project_id")
 
 
+@pytest.fixture(scope="module")
+def merged(data_dir):
+    """The table after the feed is merged, with each row's subset and fold."""
+    table = run_sql(data_dir, cleaning_sql.MERGED_CAMPAIGNS).to_pylist()
+    for row in table:
+        row["subset"] = "train" if brute_force.bucket(42, row[KEY]) < 90 else "test"
+        row["fold"] = "fit" if brute_force.bucket(43, row[KEY]) < 70 else "validation"
+    return table
+
+
 @pytest.fixture(scope="module")
 def optimum(training):
     return Optimum(training)
@@ -166,6 +182,44 @@ class TestConvergedModel:
         scores = run(models.score_with_exported_model)
         assert_scores(scores, live, optimum.probabilities(live))
 
+    def test_realigned_rows_are_scored_on_their_restored_values(self, run, optimum, tmp_path):
+        realigned = run(models.realign_shifted_rows)
+        realigned.write.parquet(f"{tmp_path}/realigned.parquet")
+        cleaned = run_sql(str(tmp_path), f"SELECT * FROM {sql.prepared('realigned')}").to_pylist()
+        assert any(row["shifted_by"] for row in cleaned)
+        assert_scores(realigned, cleaned, optimum.probabilities(cleaned))
+
+    def test_ablation_equals_training_on_blanked_columns(self, run, training, held_out, optimum):
+        blanks = {
+            "nothing": {},
+            "text": {"text": ""},
+            "goal": {"goal": 0},
+            "durations": {"days_campaign": 0, "hours_prepa": 0},
+            "codes": {"country2": "", "currency2": ""},
+        }
+        n_terms, width = optimum.features.n_terms, len(optimum.features.names)
+        widths = dict(zip(blanks, [width, width - n_terms, width - 1, width - 2, n_terms + 3]))
+        results = {row.left_out: row for row in run(evaluation.feature_ablation).collect()}
+        assert set(results) == set(blanks)
+        for name, blank in blanks.items():
+            chances = Optimum([row | blank for row in training]).probabilities(held_out)
+            hits, brier = (chances > 0.3) == labels(held_out), (chances - labels(held_out)) ** 2
+            expected = (widths[name], len(hits), hits.sum(), hits.mean(), brier.mean())
+            assert results[name][1:] == pytest.approx(expected)
+
+    def test_retraining_compares_both_optima_on_the_merged_table(
+        self, run, training, merged, live, optimum
+    ):
+        newer, test = where(merged, subset="train"), where(merged, subset="test")
+        optima = [optimum, Optimum(newer)]
+        old, new = (np.sum((each.probabilities(test) > 0.3) == labels(test)) for each in optima)
+        result = run(models.retrain_and_promote_job).orderBy(KEY).toPandas()
+        summary = (len(training), len(newer), len(test), old, new, new > old)
+        assert set(result.iloc[:, 1:7].itertuples(index=False)) == {summary}
+        chances = np.column_stack([each.probabilities(live) for each in optima])
+        np.testing.assert_allclose(result.filter(like="probability"), chances, atol=1e-6)
+        assert (result.prediction == (chances[:, int(new > old)] > 0.3)).all()
+
     def test_backtest(self, spark, data_dir, clean):
         expected = [(1900, 0, 0, 0, 0, None, None)]
         for year in (2021, 2022, 2023):
@@ -245,6 +299,20 @@ class TestLogisticModel:
         assert list(resumed.pop("run_no")) == [1] * 6 + [2] * 6
         pd.testing.assert_frame_equal(resumed, results[resumed.columns])
 
+    def test_a_saved_search_is_kept_and_rerun_on_the_merged_table(self, run, merged):
+        both = run(models.refit_saved_search)
+        saved = both.where("search_run = 'saved'").drop("search_run")
+        assert_same_rows(saved.collect(), run(models.tune_logistic).collect())
+        refitted = both.where("search_run = 'refitted'").orderBy("grid_no").toPandas()
+        fit, validation = (where(merged, subset="train", fold=f) for f in ("fit", "validation"))
+        assert list(refitted.grid_no[refitted.is_best]) == [refitted.accuracy.idxmax() + 1]
+        assert len(refitted) == 12
+        for point in refitted[::4].itertuples():
+            exact = Optimum(fit, point.min_df, point.penalty)
+            hits = (exact.probabilities(validation) > 0.3) == labels(validation)
+            assert point.accuracy == pytest.approx(hits.mean(), abs=0.02)
+            assert (point.n_terms, point.n_fit) == (exact.features.n_terms, len(fit))
+
     def test_standard_forecasts_are_near_their_optimum(self, run, training, live):
         scored = run(models.score_batch).orderBy(KEY).toPandas()
         exact = Optimum(training, penalty=1e-7).probabilities(live)
@@ -310,6 +378,46 @@ class TestTreeModel:
         ]
         assert_same_rows(run(models.score_with_saved_tree).collect(), expected)
 
+    def test_the_root_gains_most_of_what_any_split_could(self, nodes, training, all_features):
+        entries, outcomes = [all_features.entries(row) for row in training], labels(training)
+        root = nodes[1]
+        goes_left = np.array([[row.get(root.feature, 0) <= root.threshold] for row in entries])
+        gained = brute_force.best_split_worth(goes_left, outcomes)
+        # A split that sets n rows apart cannot gain more than 2n, which rules out the rare terms.
+        common = Features(training, min_df=int(gained / 2)).matrix(training)
+        assert gained >= 0.8 * brute_force.best_split_worth(common, outcomes)
+
+    def test_a_saved_tree_favours_goals_below_the_median(self, run, live):
+        chances = run(models.score_with_saved_tree).orderBy(KEY).toPandas().probability
+        goals = np.array([row["goal"] for row in live])
+        assert chances[goals < np.median(goals)].mean() > chances[goals >= np.median(goals)].mean()
+
+    def test_both_exports_give_raw_predictions_alike(
+        self, run, nodes, clean, live, all_features, optimum
+    ):
+        scores, everyone = run(models.portable_scoring_job), clean + live
+        leaves = [self.path(nodes, all_features.entries(row))[-1] for row in everyone]
+        assert_same_rows(
+            rows(scores.where("model = 'tree'"), *scores.columns[1:7]),
+            [
+                (row.get("subset", "live"), row[KEY], row.get(LABEL), leaf.node_id)
+                + (leaf.n_rows - leaf.n_succeeded, leaf.n_succeeded)
+                for row, leaf in zip(everyone, leaves, strict=True)
+            ],
+        )
+        logistic = scores.where("model = 'logistic' and leaf_id is null and raw_0 = -raw_1")
+        assert_scores(
+            logistic.selectExpr(KEY, "1 / (1 + exp(-raw_1)) AS probability"),
+            everyone,
+            optimum.probabilities(everyone),
+        )
+        table = scores.toPandas()
+        is_tree, from_margin = table.model == "tree", brute_force.sigmoid(table.raw_1)
+        expected = np.where(is_tree, table.raw_1 / (table.raw_0 + table.raw_1), from_margin)
+        np.testing.assert_allclose(table.probability_1, expected, atol=1e-12)
+        np.testing.assert_allclose(table.probability_0, 1 - expected, atol=1e-12)
+        assert (table.prediction == (expected > np.where(is_tree, 0.5, 0.3))).all()
+
     def test_importance_follows_from_the_rules(self, run, nodes, all_features):
         def impurity(node_id: int) -> float:
             node = nodes[node_id]
@@ -341,7 +449,7 @@ class TestTreeModel:
         pd.testing.assert_frame_equal(saved, results.assign(metric="accuracy"))
 
     def test_the_training_job_reports_all_four_models(
-        self, run, nodes, training, held_out, all_features
+        self, spark, data_dir, run, nodes, training, held_out, all_features
     ):
         report = {row.model: row for row in run(models.train_job).collect()}
         assert set(report) == {"logistic", "logistic_tuned", "tree", "tree_tuned"}
@@ -353,3 +461,17 @@ class TestTreeModel:
             assert name == "logistic" or row.tp * row.tn > row.fp * row.fn
         predicted = [self.leaf_score(nodes, all_features, row)[2] for row in held_out]
         assert report["tree"][4:8] == confusion(np.array(predicted), labels(held_out))
+
+        learned_from, tested = inputs.training_and_test(spark, data_dir)
+        [regression], [tree] = (
+            run(search).where("is_best").collect()
+            for search in (models.tune_logistic, models.tune_tree)
+        )
+        refits = {
+            "logistic_tuned": fit_logistic(learned_from, regression.min_df, regression.penalty),
+            "tree_tuned": fit_tree(learned_from, tree.max_depth, tree.max_bins),
+        }
+        alone = {name: score(model, tested) for name, model in refits.items()}
+        alone["logistic"] = run(models.score_logistic).where("subset = 'test'")
+        for name, scored in alone.items():
+            assert report[name][4:8] == confusion(*np.array(rows(scored, "prediction", LABEL)).T)

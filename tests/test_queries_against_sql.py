@@ -102,6 +102,8 @@ STATEMENTS = {
     features.feature_statistics: features_sql.FEATURE_STATISTICS,
     features.unseen_values: features_sql.UNSEEN_VALUES,
     features.feature_drift: features_sql.FEATURE_DRIFT,
+    features.creator_track_record: features_sql.TRACK_RECORDS,
+    features.leakage_screen: features_sql.LEAKAGE,
     evaluation.baseline_confusion_matrix: evaluation_sql.BASELINE_CONFUSION,
     evaluation.baseline_accuracy: evaluation_sql.BASELINE_ACCURACY,
     streams.stream_preprocess_csv: ingest_sql.CLEAN_RECORDS,
