@@ -6,8 +6,9 @@ their bytes, which takes O(n log n) for a pre-token of any length. Nothing is sh
 """
 
 import base64
+import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import islice
 from pathlib import Path
@@ -33,16 +34,23 @@ _SLICE_BYTES = 1 << 20
 
 
 class BytePairCodec:
-    """An encoder and decoder for a rank file: lines of a base64 token and its rank."""
+    """An encoder and decoder for a rank file: lines of a base64 token and its rank.
 
-    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
+    Any ``markers`` are special tokens, which take the ids that follow the highest rank.
+    """
+
+    def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN, markers: Sequence[str] = ()):
         entries = [line.split() for line in rank_file.splitlines() if line.strip()]
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         if not all(bytes([byte]) in self._ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self._whole_tokens = PerfectHashTable(self._ranks)
         by_rank = {rank: token for token, rank in self._ranks.items()}
-        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+        ranked = [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
+        self._tokens = pa.array([*ranked, *map(str.encode, markers)], pa.binary())
+        self._token_bytes = pc.binary_length(self._tokens).fill_null(0).to_numpy()
+        self._marker_ids = {name: np.int32([n]) for n, name in enumerate(markers, len(ranked))}
+        self._split_markers = re.compile(f"({'|'.join(map(re.escape, markers)) or '(?!)'})").split
         self._split = regex.compile(pattern).findall
         self._memo = _Memo(self._encode_pre_token)
 
@@ -51,6 +59,14 @@ class BytePairCodec:
         packed = b"".join(map(self._memo.__getitem__, self._split(content, concurrent=False)))
         return np.frombuffer(packed, np.int32)
 
+    def encode_with_offsets(self, content: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text in which markers are tokens, and the byte offsets that bound them."""
+        pieces = self._split_markers(content)
+        pieces[::2] = map(self.encode, pieces[::2])
+        pieces[1::2] = map(self._marker_ids.get, pieces[1::2])
+        ids = np.concatenate(pieces)
+        return ids, np.append(0, self._token_bytes[ids].cumsum())
+
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list is, or if it holds an unknown id."""
         flat = ids.values

@@ -1,6 +1,6 @@
 """Chat formatting with loss masks that are aligned by token offsets.
 
-A conversation is rendered whole and encoded once. The sorted character spans of the turns to learn
+A conversation is rendered whole and encoded once. The sorted byte spans of the turns to learn
 are then intersected with the tokens' spans by binary search. The template's markers are single
 tokens that texts cannot forge, so no token straddles the edge of a turn.
 """
@@ -19,13 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import AddedToken, Tokenizer
 
 from pledgecast.execution import broadcast_if_small, materialize, once_per_worker
 from pledgecast.llm.arrays import bundles, rows_of, to_batches
+from pledgecast.llm.bpe import SPLIT_PATTERN, BytePairCodec
 from pledgecast.llm.documents import text
 from pledgecast.llm.skew import shuffle_width
-from pledgecast.llm.vocabularies import read_tokenizer
 
 _PLACE = "conv_id long, part struct<span: long, cut: int>, whole boolean"
 _FORMATTED = f"{_PLACE}, formatted string, ids array<int>, loss_mask array<boolean>"
@@ -73,15 +72,17 @@ class Template:
         return self._control_starts.sub(lambda match: match[0].removesuffix("\\"), content)
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
-        """The conversation as one text, and the character spans of the texts to learn."""
+        """The conversation as one text, and the byte spans of the texts to learn."""
         rendered, spans, position = [], [], 0
         for role, content in turns:
             head = self.turn_start + self.escape(role) + self.text_start
             body = self.escape(content)
+            start = position + len(head.encode())
+            end = start + len(body.encode())
             if role in self.learned_roles:
-                spans.append((position + len(head), position + len(head) + len(body)))
-            rendered.append(head + body + self.turn_end)
-            position += len(rendered[-1])
+                spans.append((start, end))
+            rendered += [head, body, self.turn_end]
+            position = end + len(self.turn_end.encode())
         return "".join(rendered), spans
 
     def parse(self, rendered: str) -> list[Turn]:
@@ -100,46 +101,41 @@ class Encoded(NamedTuple):
     """A rendered conversation, its tokens, and which of them the loss covers."""
 
     formatted: str
-    ids: list[int]
+    ids: np.ndarray
     loss_mask: np.ndarray
 
 
 class ChatEncoder:
-    """A template together with a tokenizer, to which the template's markers are added."""
+    """A template and a byte-level vocabulary, to which the template's markers are added."""
 
-    def __init__(self, template: Template, tokenizer_definition: str):
+    def __init__(self, template: Template, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         self._template = template
-        self._tokenizer = Tokenizer.from_str(tokenizer_definition)
-        # A post-processor may trim the offsets of tokens that start with a space.
-        self._tokenizer.post_processor = None
-        markers = [AddedToken(marker, normalized=False) for marker in template.markers]
-        self._tokenizer.add_special_tokens(markers)
+        self._codec = BytePairCodec(rank_file, pattern, template.markers)
 
     def encode(self, turns: Iterable[Turn]) -> Encoded:
         """Render and tokenise a conversation, and mask the tokens that overlap a learned text."""
         formatted, spans = self._template.render(turns)
-        encoding = self._tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T
+        ids, offsets = self._codec.encode_with_offsets(formatted)
         span_starts, span_ends = np.array(spans, np.int64).reshape(-1, 2).T
-        firsts = np.searchsorted(token_ends, span_starts, "right")
-        lasts = np.searchsorted(token_starts, span_ends, "left")
-        mask = np.zeros(len(encoding), bool)
+        firsts = np.searchsorted(offsets[1:], span_starts, "right")
+        lasts = np.searchsorted(offsets[:-1], span_ends, "left")
+        mask = np.zeros(len(ids), bool)
         for first, last in zip(firsts, lasts):
             mask[first:last] = True
-        return Encoded(formatted, encoding.ids, mask)
+        return Encoded(formatted, ids, mask)
 
-    def decode(self, ids: list[int], loss_mask: list[bool]) -> tuple[list[Turn], str, int]:
+    def decode(self, ids: np.ndarray, loss_mask: np.ndarray) -> tuple[list[Turn], str, int]:
         """From tokens alone: the turns, the unescaped text under the mask, the rendered length."""
-        formatted = self._tokenizer.decode(ids, skip_special_tokens=False)
-        runs = np.flatnonzero(np.diff(loss_mask, prepend=False, append=False)).reshape(-1, 2)
-        learned = (self._tokenizer.decode(ids[a:b], skip_special_tokens=False) for a, b in runs)
-        loss_text = "".join(map(self._template.unescape, learned))
-        return self._template.parse(formatted), loss_text, len(formatted)
+        edges = np.flatnonzero(np.diff(loss_mask, prepend=False))
+        runs = pa.ListArray.from_arrays(np.int32([0, *edges, len(ids)]), ids)
+        stretches = [content.decode() for content in self._codec.decode(runs).to_pylist()]
+        formatted, learned = "".join(stretches), map(self._template.unescape, stretches[1::2])
+        return self._template.parse(formatted), "".join(learned), len(formatted)
 
 
 def format_conversations(
     turns: DataFrame,
-    tokenizer_path: str | Path,
+    rank_file: str | Path,
     template: Template = Template(),
     part_bytes: int = 1 << 19,
 ) -> DataFrame:
@@ -153,7 +149,7 @@ def format_conversations(
     A null role or text is empty, and the rows without a ``conv_id`` are one conversation. An empty
     table gives no rows, and other columns are ignored.
     """
-    encoder = _worker_encoder(turns, tokenizer_path, template)
+    encoder = _worker_encoder(turns, rank_file, template)
     schema = StructType.fromDDL(_FORMATTED)
 
     def encode(rows: Iterable[tuple]) -> Iterator[tuple]:
@@ -175,18 +171,22 @@ def format_conversations(
 
 
 def read_back(
-    formatted: DataFrame, tokenizer_path: str | Path, template: Template = Template()
+    formatted: DataFrame, rank_file: str | Path, template: Template = Template()
 ) -> DataFrame:
     """Decode each row of ``format_conversations``, to audit what a model would be trained on.
 
     Returns ``conv_id``, ``part``, ``whole``, ``turns``, ``loss_text`` and ``formatted_chars``.
-    With a lossless tokenizer, such as a byte-level one, the turns are those that went in.
     """
-    encoder = _worker_encoder(formatted, tokenizer_path, template)
+    encoder = _worker_encoder(formatted, rank_file, template)
     schema = StructType.fromDDL(_READ_BACK)
 
+    def decode(*cells: pa.Scalar) -> tuple:
+        *place, ids, mask = cells
+        arrays = (cell.values.to_numpy(zero_copy_only=False) for cell in (ids, mask))
+        return *(cell.as_py() for cell in place), *encoder().decode(*arrays)
+
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((*place, *encoder().decode(ids, mask)) for *place, ids, mask in rows_of(batches))
+        rows = (row for batch in batches for row in map(decode, *batch.columns))
         return to_batches(rows, schema, itemgetter(-1))
 
     tokens = formatted.select("conv_id", "part", "whole", "ids", "loss_mask")
@@ -216,6 +216,6 @@ def _with_spans(turns: DataFrame, part_bytes: int) -> DataFrame:
     )
 
 
-def _worker_encoder(table: DataFrame, tokenizer_path: str | Path, template: Template):
-    definition = read_tokenizer(tokenizer_path).to_str()
-    return once_per_worker(table.sparkSession, partial(ChatEncoder, template), definition)
+def _worker_encoder(table: DataFrame, rank_file: str | Path, template: Template):
+    ranks = Path(rank_file).read_bytes()
+    return once_per_worker(table.sparkSession, partial(ChatEncoder, template), ranks)

@@ -98,8 +98,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then digest the turns and the learned text that their tokens hold."""
-    tokenizer = tokenizer_file("byte_bpe_50k.json")
-    return digest_conversations(read_back(format_conversations(turns, tokenizer), tokenizer))
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return digest_conversations(read_back(format_conversations(turns, ranks), ranks))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
