@@ -90,18 +90,19 @@ def similar_vectors(
     connections = findings.where(F.col("kind") == _CONNECTION).select("vec_id", "other")
     roots = connected_components(connections).withColumnRenamed("node", "vec_id")
     classes = (
-        distinct.join(linked, "vec_id", "left")
+        distinct.select("vec_id", "copies")
+        .join(rows.select("vec_id", "digest"), "vec_id")
+        .join(linked, "vec_id", "left")
         .join(roots, "vec_id", "left")
         .select(
-            "shard",
-            "vector",
+            "digest",
             (F.coalesce("n_vectors", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("root", "vec_id").alias("root"),
         )
         .where(F.col("n_links") > 0)
     )
     component_id = F.coalesce("root", "vec_id")
-    return look_up(rows, classes, ["shard", "vector"], spread_by=["vec_id"]).select(
+    return look_up(rows, classes, ["digest"], spread_by=["vec_id"]).select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -111,7 +112,10 @@ def similar_vectors(
 
 
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """Each id with its ``vector`` and the ``shard`` of its label, both null if it cannot link."""
+    """Each id with its ``vector`` and the ``shard`` of its label, both null if it cannot link.
+
+    A 128-bit ``digest`` of the two lets copies look up their results without moving vectors again.
+    """
     vector = F.col("embedding")
     usable = (
         F.isnotnull("vec_id")
@@ -122,7 +126,8 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     shard = F.to_json(F.struct("label", F.size(vector).alias("size")))
     entry = F.when(usable, F.struct(shard.alias("shard"), vector.alias("vector")))
     by_id = embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.max(entry).alias("entry")).select("vec_id", "entry.*")
+    digest = F.array(*[F.xxhash64(F.lit(half), "entry") for half in range(2)]).alias("digest")
+    return by_id.agg(F.max(entry).alias("entry")).select("vec_id", "entry.*", digest)
 
 
 def _find_links(distinct: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:

@@ -12,7 +12,8 @@ from pledgecast.llm.arrays import expand_ranges, run_starts, slices_of_weight
 _LLOYD_STEPS = 8
 _ROWS_PER_MEDOID = 64
 _QUERIES_PER_BLOCK = 512
-_EDGES_PER_STEP = 1 << 14
+_EDGES_PER_STEP = 1 << 12
+_ROUGH_MARGIN = 1e-4
 
 
 def spherical_kmeans(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -55,6 +56,7 @@ class ProximityGraph:
 
     def __init__(self, vectors: np.ndarray, sources: np.ndarray, targets: np.ndarray):
         self._vectors = vectors
+        self._rough_vectors = vectors.astype(np.float32)
         self._targets = targets[np.argsort(sources, kind="stable")]
         self._degrees = np.bincount(sources, minlength=len(vectors))
         self._first_edges = np.cumsum(self._degrees) - self._degrees
@@ -68,27 +70,34 @@ class ProximityGraph:
 
         A search starts at the medoids, and at the query's own node unless that is -1. It keeps
         moving to the closest node that it has seen until ``beam`` visited ones are all closer.
-        The range widens the beam: every node within it is expanded, however many there are.
+        The range widens the beam: every node within it is expanded, however many there are. It
+        steers in single precision with a margin, and what it finds is verified in double.
         """
         for first in range(0, len(queries), _QUERIES_PER_BLOCK):
             block = slice(first, first + _QUERIES_PER_BLOCK)
-            rows, nodes = self._search(queries[block], own_nodes[block], threshold, beam)
-            yield rows + first, nodes
-
-    def _search(self, queries, own_nodes, threshold, beam) -> tuple[np.ndarray, np.ndarray]:
+            rough = queries[block].astype(np.float32)
+            found = self._search(rough, own_nodes[block], threshold - _ROUGH_MARGIN, beam)
+            rows, nodes = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
+            close = queries[first + rows] @ self._vectors[nodes].T >= threshold
+            row_places, node_places = np.nonzero(found[np.ix_(rows, nodes)] & close)
+            yield first + rows[row_places], nodes[node_places]
+
+    def _search(self, queries, own_nodes, threshold, beam) -> np.ndarray:
         shape, every_row = (len(queries), len(self._vectors)), np.arange(len(queries))
-        seen, in_range = np.zeros(shape, bool), np.zeros(shape, bool)
-        waiting = np.full(shape, -np.inf)
-        visited = np.full((len(queries), beam), -np.inf)
+        seen, in_range = np.zeros(shape, bool).ravel(), np.zeros(shape, bool)
+        waiting = np.full(shape, -np.inf, np.float32)
+        visited = np.full((len(queries), beam), -np.inf, np.float32)
 
         def measure(rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            fresh = np.ravel_multi_index((rows, nodes), shape)[~seen[rows, nodes]]
-            fresh.sort()
-            rows, nodes = np.unravel_index(fresh[run_starts(fresh)], shape)
-            cosines = np.einsum("ij,ij->i", queries[rows], self._vectors[nodes])
+            cells = rows * shape[1] + nodes
+            cells = np.sort(cells[~seen[cells]])
+            cells = cells[run_starts(cells)]
+            rows, nodes = np.divmod(cells, shape[1])
+            pairs = queries.take(rows, axis=0), self._rough_vectors.take(nodes, axis=0)
+            cosines = np.einsum("ij,ij->i", *pairs)
             hit = cosines >= threshold
-            seen[rows, nodes], in_range[rows, nodes] = True, hit
-            waiting[rows, nodes] = np.where(hit, -np.inf, cosines)
+            seen[cells] = in_range[rows[hit], nodes[hit]] = True
+            waiting.ravel()[cells] = np.where(hit, -np.inf, cosines)
             return np.stack([rows[hit], nodes[hit]])
 
         entries = np.column_stack([np.tile(self._medoids, (len(queries), 1)), own_nodes])
@@ -100,7 +109,7 @@ class ProximityGraph:
             waiting[moving, closest[moving]] = -np.inf
             rows, nodes = np.hstack([*hits, np.stack([moving, closest[moving]])])
             if not len(rows):
-                return np.nonzero(in_range)
+                return in_range
             hits = [measure(*edges) for edges in self._neighbours(rows, nodes)]
 
     def _neighbours(self, rows, nodes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
