@@ -46,7 +46,7 @@ _PASSAGE_BYTES = 1 << 16
 _OUTPUT_BYTES = 1 << 22
 _MARKS_PER_STEP = 1 << 16
 _ENTRIES_PER_PROBE = 256
-_SHARDS_PER_TASK = 32
+_MAX_TASKS = 200_000
 _MAX_HOT_ANCHORS = 1_000_000
 
 Run = tuple[int, bytes]
@@ -102,22 +102,25 @@ def _variant(documents: DataFrame) -> Column:
 
 
 def _find_marks(texts: DataFrame, sampler: Sampler, sizes: IndexSizes) -> DataFrame:
+    """Run all hops. Each sorts its input, so a task that is run again sends the very same runs."""
     spark = texts.sparkSession
     n_entries, hot_anchors = _measure_load(texts, sampler, sizes)
     n_shards = max(2, shuffle_width(spark), math.ceil(n_entries / sizes.shard_entries))
-    n_tasks = max(shuffle_width(spark), n_shards // _SHARDS_PER_TASK)
+    n_tasks = min(n_shards, _MAX_TASKS)
     n_hops = math.ceil(math.log(n_shards, sizes.fan_out))
     fan_out = math.ceil(n_shards ** (1 / n_hops))
 
     sifter = _Sifter(sampler, sizes, spark.sparkContext.broadcast(hot_anchors))
-    runs = texts.mapInArrow(partial(sifter.sift_texts, n_shards=fan_out), _RUN_SCHEMA)
+    in_order, run_hash = texts.sortWithinPartitions("doc_id", "variant"), F.xxhash64("run")
+    runs = in_order.mapInArrow(partial(sifter.sift_texts, n_shards=fan_out), _RUN_SCHEMA)
     for hop in range(1, n_hops + 1):
         is_last = hop == n_hops
         n_salts = 1 if is_last else math.ceil(n_tasks / fan_out**hop)
         onward = partial(sifter.sift_runs, n_shards=None if is_last else fan_out ** (hop + 1))
+        share = F.col("shard") * n_salts + F.pmod(run_hash, F.lit(n_salts))
         runs = (
-            runs.repartition(n_tasks, "shard", F.pmod(F.xxhash64("run"), F.lit(n_salts)))
-            .sortWithinPartitions("shard")
+            runs.repartitionById(n_tasks, F.pmod(share, F.lit(n_tasks)).cast("int"))
+            .sortWithinPartitions("shard", run_hash)
             .mapInArrow(onward, _RUN_SCHEMA)
         )
     return runs

@@ -134,7 +134,7 @@ class SuffixArray:
         self.rank = rank
 
     def merge_scan(self, batch: "SuffixArray") -> tuple[np.ndarray, np.ndarray]:
-        """Which suffixes of ``batch`` share a whole anchor with some here, and the rows of those."""
+        """Which suffixes of ``batch`` share an anchor with some here, and the rows of those."""
         lows = np.searchsorted(self.anchors, batch.anchors)
         matched = self.anchors.take(lows, mode="clip") == batch.anchors
         lows = np.unique(lows[matched])
@@ -239,7 +239,7 @@ def concatenate(arrays: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress entries or marks. Numbers go first, byte plane by byte plane, where zeros line up."""
+    """Compress entries or marks. Numbers go first, in byte planes, where zeros line up."""
     table = records.view(np.uint8).reshape(len(records), -1)
     numbers, contexts = np.hsplit(table, [_number_bytes(records.dtype)])
     stream = zstandard.ZstdCompressor(level=1).compressobj(records.nbytes)

@@ -27,7 +27,8 @@ def by_dictionary(records: list[tuple], width: int = 50) -> list[tuple]:
             if owners[content[start : start + width]] < doc_id:
                 removed[start : start + width] = b"x" * width
         kept = bytes(byte for byte, gone in zip(content, removed) if not gone)
-        results.append((doc_id, len(content), [m.span() for m in re.finditer(b"x+", removed)], kept))
+        spans = [run.span() for run in re.finditer(b"x+", removed)]
+        results.append((doc_id, len(content), spans, kept))
     return results
 
 
@@ -54,7 +55,11 @@ def test_the_query_equals_the_dictionary(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("sampler", "sizes"),
-    [(Sampler(), IndexSizes()), (Sampler(), IndexSizes(60, 900, 4)), (Sampler(20, 8), IndexSizes())],
+    [
+        (Sampler(), IndexSizes()),
+        (Sampler(), IndexSizes(batch_entries=60, shard_entries=900, fan_out=4)),
+        (Sampler(window_bytes=20, anchor_bytes=8), IndexSizes()),
+    ],
     ids=["one hop", "several hops and hot anchors", "short windows"],
 )
 def test_the_division_of_work_changes_nothing(spark, monkeypatch, sampler, sizes):
