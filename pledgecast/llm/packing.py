@@ -14,19 +14,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pledgecast.execution import broadcast_if_small, materialize, once_per_worker
 from pledgecast.llm.arrays import expand_ranges, slices_of_weight
 from pledgecast.llm.documents import doc_id, text
 from pledgecast.llm.packing_plan import Layout, plan_layouts
 from pledgecast.llm.skew import number_within
-from pledgecast.llm.vocabularies import parse_tokenizer, read_tokenizer
+from pledgecast.llm.text_encoders import TextEncoder, WordwiseEncoder
+from pledgecast.llm.vocabularies import read_tokenizer
 from pledgecast.sources.records import from_records
 
 _ID = np.dtype("<u4")
 _SLICE_BYTES = 1 << 20
-_WORD_BYTES_PER_CALL = 1 << 12
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _SLOT_SCHEMA = (
     "length long, first_number long, end_number long, times long, first_sequence long, "
@@ -45,18 +44,19 @@ def cut_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian
     unsigned 32-bit integers). Set ``wordwise`` for a tokenizer that drops white space and never
-    looks across it: each distinct word of a batch is then encoded once, which is several times
-    faster. A null or empty text is one piece of ``end_id`` alone. Repeated rows and rows without
-    an id get pieces like any other, and other columns are ignored.
+    looks across it: a word that a worker has met is then not encoded again, which is several
+    times faster. A null or empty text is one piece of ``end_id`` alone. Repeated rows and rows
+    without an id get pieces like any other, an empty table gives none, and other columns are
+    ignored.
     """
     definition = read_tokenizer(tokenizer_path).to_str()
-    tokenizer = once_per_worker(documents.sparkSession, parse_tokenizer, definition)
-    encode = _encode_by_word if wordwise else _encode_whole
+    kind = WordwiseEncoder if wordwise else TextEncoder
+    encoder = once_per_worker(documents.sparkSession, kind, definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = list(slices_of_weight(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES))
-            for rows, ids in zip(parts, encode(tokenizer(), batch["text"], parts)):
+            for rows, ids in zip(parts, encoder().encode(batch["text"], parts)):
                 yield _pieces(batch["doc_id"][rows], ids, capacity, end_id)
 
     return documents.select(doc_id(), text().alias("text")).mapInArrow(cut, _PIECE_SCHEMA)
@@ -127,37 +127,6 @@ def _slots(layouts: Mapping[Layout, int]) -> Iterator[dict[str, int]]:
         first_sequence += n_sequences
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array, parts: list[slice]) -> Iterator[pa.Array]:
-    for rows in parts:
-        encoded = (tokenizer.encode(t, add_special_tokens=False) for t in texts[rows].to_pylist())
-        yield pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32()))
-
-
-def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array, parts: list[slice]
-) -> Iterator[pa.Array]:
-    split = pc.ascii_split_whitespace(texts)
-    words = split.values.dictionary_encode()
-    numbered = pa.ListArray.from_arrays(split.offsets, words.indices)
-    del split
-    ids_of_word = _encode_words(tokenizer, words.dictionary)
-    for rows in parts:
-        ids = ids_of_word.take(numbered[rows].flatten())
-        first_words = numbered[rows].offsets.to_numpy()
-        yield pa.ListArray.from_arrays(ids.offsets.take(first_words - first_words[0]), ids.values)
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    ids, counts = [np.zeros(0, _ID)], [[0]]
-    for rows in slices_of_weight(pc.binary_length(words).to_numpy(), _WORD_BYTES_PER_CALL):
-        some = words[rows].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, _ID))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    offsets = np.concatenate(counts).cumsum().astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
-
-
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     offsets = ids.offsets.to_numpy().astype(np.int64)
     tokens = np.insert(ids.values.to_numpy(), offsets[1:], end_id).astype(_ID)

@@ -22,8 +22,3 @@ def read_tokenizer(path: str | Path) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
-
-
-def parse_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer that a JSON text defines."""
-    return Tokenizer.from_str(definition)

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,9 +14,10 @@ from hypothesis import strategies as st
 from pledgecast.llm import queries
 from pledgecast.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from pledgecast.llm.packing_plan import best_fit, plan_layouts, round_up
+from pledgecast.llm.text_encoders import TextEncoder, WordwiseEncoder
 from pledgecast.llm.vocabularies import read_tokenizer, tokenizer_file
-from tests.llm.support import ODD_ROWS, documents, stored_rows
-from tests.support import assert_same_rows, column, rows, table
+from tests.llm.support import ODD_ROWS, documents, prose, stored_rows
+from tests.support import assert_same_rows, column, table
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +49,8 @@ def test_the_query_places_every_piece_in_nearly_the_fewest_sequences(
 ):
     placed = queries.packed_sequences(spark, data_dir).collect()
     stored = stored_rows(data_dir, "SELECT doc_id, text FROM documents")
-    expected = [(*row[:4], zlib.crc32(row[4])) for row in plain_pieces(stored, tokenizer_path, 2048)]
+    pieces = plain_pieces(stored, tokenizer_path, 2048)
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces]
     assert_same_rows([piece[:5] for piece in placed], expected)
     lengths = sequence_lengths(placed)
     assert max(lengths) <= 2048 and len(lengths) <= 1.005 * math.ceil(sum(lengths) / 2048)
@@ -61,6 +64,14 @@ def test_odd_rows_are_cut_as_whole_texts_would_be(spark, tokenizer_path, wordwis
     assert_same_rows(pieces.collect(), plain_pieces(records, tokenizer_path, 64))
 
 
+def test_remembered_words_change_no_id(tokenizer_path):
+    definition = read_tokenizer(tokenizer_path).to_str()
+    whole, by_word = TextEncoder(definition), WordwiseEncoder(definition, memory_bytes=3000)
+    for seed in (1, 2, 1, 3, 3):
+        texts, parts = pa.array([prose(seed), "", prose(-seed)]), [slice(0, 1), slice(1, 3)]
+        assert list(by_word.encode(texts, parts)) == list(whole.encode(texts, parts))
+
+
 def test_assembled_sequences_hold_every_piece_at_its_offset(spark, tokenizer_path):
     placed = place_pieces(cut_pieces(documents(spark, ODD_ROWS[:-1]), tokenizer_path, 100), 100)
     sequences = {row.sequence_id: row for row in assemble_sequences(placed).collect()}
