@@ -138,7 +138,8 @@ def encode(
     """Every row's ``doc_id`` and token ``ids``; with ``round_trip`` also their ``decoded`` bytes.
 
     Null and empty texts have no ids, and long ones are encoded whole. Rows are encoded one by
-    one, so repeated rows and null ids pass through. Other columns are ignored.
+    one, so repeated rows and null ids pass through and an empty table gives no rows. Other
+    columns are ignored.
     """
     ranks = Path(rank_file).read_bytes()
     worker_codec = once_per_worker(documents.sparkSession, BytePairCodec, ranks, pattern)

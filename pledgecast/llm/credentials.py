@@ -161,7 +161,8 @@ def find_credentials(documents: DataFrame, scanner: Scanner = Scanner()) -> Data
     """Every row's ``doc_id`` and ``parts``, a list of ``Part`` records that holds no secret.
 
     Null and empty texts have no parts, and long ones are scanned whole. Rows are judged one by
-    one, so repeated rows and null ids pass through. Other columns are ignored.
+    one, so repeated rows and null ids pass through and an empty table gives no rows. Other
+    columns are ignored.
     """
     return documents.select(doc_id(), per_text(scanner.scan, _PARTS)(text()).alias("parts"))
 

@@ -11,7 +11,7 @@ from pledgecast.llm import queries, suffix_dedup
 from pledgecast.llm.suffix_dedup import IndexSizes, remove_repeats
 from pledgecast.llm.suffix_index import IndexFamily, Passage, Sampler, pack, unpack
 from tests.llm.support import ODD_ROWS, documents, prose, stored_rows
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, table
 
 
 def by_dictionary(records: list[tuple], width: int = 50) -> list[tuple]:
@@ -84,6 +84,16 @@ def test_odd_rows_and_matches_at_the_limit(spark):
     assert_same_rows(remove_repeats(documents(spark, records)).collect(), by_dictionary(records))
 
 
+def test_a_task_sends_the_same_runs_in_whatever_order_its_rows_arrive(spark):
+    records = [(doc_id, 0, text.encode()) for doc_id, text in patchwork(400)]
+
+    def sent(ordered: list[tuple]) -> list[tuple]:
+        texts = table(spark, "doc_id long, variant long, content binary", ordered).coalesce(1)
+        return rows(suffix_dedup._find_marks(texts, Sampler(), IndexSizes(batch_entries=60)))
+
+    assert sent(records) == sent(records[::-1]) != []
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
