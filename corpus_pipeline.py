@@ -3,8 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return the columns that they were given. Every stage's result is written to the
 shared folder and read again, so a lost executor never sends the job back to an earlier stage.
+
+In every stage texts count whole however long they are, rows with a null or repeated id are judged
+each by its own text, extra columns of any name pass through unread, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgecast.execution import materialize, releasing_shuffles, spread
@@ -13,6 +18,8 @@ from pledgecast.llm.exact_dedup import drop_exact_duplicates
 from pledgecast.llm.queries import pack_documents, read_table, toxicity_model
 from pledgecast.llm.simhash import drop_near_duplicates
 from pledgecast.llm.toxicity import drop_toxic
+from pledgecast.session import build_session
+from pledgecast.sources.filesystem import require_absent
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its result as Parquet."""
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to write the placed pieces")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    require_absent(spark, args.output)
+    run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
