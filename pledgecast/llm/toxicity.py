@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pledgecast.execution import broadcast_if_small, materialize, staged
 from pledgecast.llm.documents import doc_id, per_text, text
-from pledgecast.llm.skew import bounded_sample, shuffle_width
+from pledgecast.llm.skew import bounded_sample
 
 # Lower-case names of groups that can take each other's place in a sentence. Each set ends with a
 # word that names no group.
@@ -105,7 +105,6 @@ def fit_toxicity(
         documents.select(doc_id(), text().alias("text"))
         .join(broadcast_if_small(sample), "doc_id")
         .select("text", "toxic")
-        .repartition(shuffle_width(documents.sparkSession), "text")
         .distinct()
     )
     with staged(labelled) as examples:
