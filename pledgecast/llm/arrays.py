@@ -76,6 +76,11 @@ def bundles[Item](
         yield bundle
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. A worker would otherwise carry it from job to job."""
+    pa.default_memory_pool().release_unused()
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as Python values, converted one row at a time."""
     for batch in batches:

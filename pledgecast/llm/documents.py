@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from pledgecast.execution import broadcast_if_small, materialize
-from pledgecast.llm.arrays import slices_of_weight
+from pledgecast.llm.arrays import release_memory, slices_of_weight
 
 _SLICE_BYTES = 1 << 20
 
@@ -47,6 +47,7 @@ def per_text(function: Callable, returns: str) -> Callable[[Column], Column]:
     @F.arrow_udf(spark_type)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
+            release_memory()
             for rows in slices_of_weight(pc.binary_length(texts).to_numpy(), _SLICE_BYTES):
                 yield pa.array([function(value) for value in texts[rows].to_pylist()], arrow_type)
 

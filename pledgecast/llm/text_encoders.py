@@ -7,9 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pledgecast.llm.arrays import slices_of_weight
+from pledgecast.llm.arrays import bundles, release_memory, slices_of_weight
 
 _IDS = pa.list_(pa.uint32())
+_ENCODED_WORDS = pa.schema({"word": pa.string(), "ids": _IDS})
+_STEP_BYTES = 6 << 20
 _WORD_BYTES_PER_CALL = 1 << 12
 
 
@@ -37,26 +39,31 @@ class WordwiseEncoder(TextEncoder):
 
     def __init__(self, definition: str, memory_bytes: int = 64 << 20):
         super().__init__(definition)
-        self._memory_bytes = memory_bytes
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._free_bytes = memory_bytes
+        self._remembered: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array, parts: Iterable[slice]) -> Iterator[pa.ListArray]:
-        numbered, words = _number_words(texts)
-        ids_of_word = self._ids_of(words.cast(pa.string()))
-        for rows in parts:
-            ids = ids_of_word.take(numbered[rows].flatten())
-            bounds = numbered[rows].offsets.to_numpy()
-            yield pa.ListArray.from_arrays(ids.offsets.take(bounds - bounds[0]), ids.values)
+        for step in bundles((texts[rows] for rows in parts), _STEP_BYTES, lambda part: part.nbytes):
+            split = [pc.ascii_split_whitespace(part) for part in step]
+            numbered = pa.chunked_array([words.values for words in split]).dictionary_encode()
+            ids_of_word = self._ids_of(numbered.chunks[-1].dictionary.cast(pa.string()))
+            for words, numbers in zip(split, numbered.chunks, strict=True):
+                ids = ids_of_word.take(numbers.indices)
+                yield pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy()
-        is_new = places < 0
-        new_words = words.filter(is_new)
-        ids = pa.concat_arrays([self._ids, *self._encode_words(new_words)])
-        places = np.where(is_new, len(self._words) + is_new.cumsum() - 1, places)
-        if self._words.nbytes + new_words.nbytes + ids.nbytes <= self._memory_bytes:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+        """Only the distinct ``words`` are hashed; the many remembered ones are streamed past."""
+        remembered = pa.Table.from_batches(self._remembered, _ENCODED_WORDS)
+        known = remembered.filter(pc.is_in(remembered["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        ids = pa.chunked_array(self._encode_words(unknown), _IDS).combine_chunks()
+        new = pa.record_batch([unknown, ids], schema=_ENCODED_WORDS)
+        if len(new) and new.nbytes <= self._free_bytes:
+            self._remembered.append(new)
+            self._free_bytes -= new.nbytes
+        both = pa.Table.from_batches([*known.to_batches(), new])
+        release_memory()
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
         for rows in slices_of_weight(pc.binary_length(words).to_numpy(), _WORD_BYTES_PER_CALL):
@@ -64,10 +71,3 @@ class WordwiseEncoder(TextEncoder):
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
             yield pa.ListArray.from_arrays(offsets.astype(np.int32), np.uint32(encoding.ids))
-
-
-def _number_words(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
-    """Each text as places in a list of the distinct words, and that list."""
-    split = pc.ascii_split_whitespace(texts)
-    words = split.values.dictionary_encode()
-    return pa.ListArray.from_arrays(split.offsets, words.indices), words.dictionary
