@@ -67,7 +67,8 @@ def near_duplicates(
         documents.select(doc_id(), text_hash(), simhash(text_bytes()).alias("fingerprint"))
     )
     distinct = materialize(rows.select("fingerprint").distinct())
-    links = close_fingerprints(distinct, max_distance, key_blocks, max_bucket)
+    # Stored, since two Python steps in one task would double every executor's workers.
+    links = materialize(close_fingerprints(distinct, max_distance, key_blocks, max_bucket))
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = materialize(
         look_up(rows, roots, ["fingerprint"], spread_by=["doc_id"]).withColumn(
