@@ -28,6 +28,24 @@ from pledgecast.llm.perfect_hash import PerfectHashTable
 # The pre-token pattern that the public 50k byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode gained after version 16. The tiktoken library splits them as
+# unassigned characters, and so does this codec, however recent the ``regex`` library's tables are.
+_AFTER_UNICODE_16 = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5"
+    "\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+)
+# The first class is quick to test, and spares most characters the long second one.
+_RECENT_CHARACTER = re.compile(f"[^\0-\u0557](?<=[{_AFTER_UNICODE_16}])")
+_NEVER_ASSIGNED = "\uffff"
+
 _MEMO_ENTRIES = 500_000
 _MEMO_MAX_CHARACTERS = 40
 _SLICE_BYTES = 1 << 20
@@ -51,12 +69,12 @@ class BytePairCodec:
         self._token_bytes = pc.binary_length(self._tokens).fill_null(0).to_numpy()
         self._marker_ids = {name: np.int32([n]) for n, name in enumerate(markers, len(ranked))}
         self._split_markers = re.compile(f"({'|'.join(map(re.escape, markers)) or '(?!)'})").split
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._memo = _Memo(self._encode_pre_token)
 
     def encode(self, content: str) -> np.ndarray:
         """The ids of one text. The strings of special tokens are ordinary text."""
-        packed = b"".join(map(self._memo.__getitem__, self._split(content, concurrent=False)))
+        packed = b"".join(map(self._memo.__getitem__, self._split(content)))
         return np.frombuffer(packed, np.int32)
 
     def encode_with_offsets(self, content: str) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +93,12 @@ class BytePairCodec:
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def _split(self, content: str) -> list[str]:
+        if content.isascii() or not _RECENT_CHARACTER.search(content):
+            return self._pattern.findall(content, concurrent=False)
+        masked = _RECENT_CHARACTER.sub(_NEVER_ASSIGNED, content)
+        return [content[slice(*match.span())] for match in self._pattern.finditer(masked)]
+
     def _encode_pre_token(self, pre_token: str) -> bytes:
         piece = pre_token.encode()
         rank = self._whole_tokens.get(piece)
