@@ -1,68 +1,29 @@
 """Removal of long repeated passages with a sharded, logarithmic family of suffix arrays.
 
-Each task cuts its input into batches. A batch gets a sparse suffix array, is merge-scanned against
-the task's existing levels, and then joins them. What survives is dealt to shards by anchor as
-sorted, compressed runs, and every shard feeds its runs through a family of its own, where all
-equal windows meet. Copies within a task are settled before anything moves, so a passage that a
-third of the corpus shares is no hot key. Bytes are compared exactly; hashes only choose shards.
+``suffix_index`` holds the family that one task keeps, and ``suffix_runs`` spreads such families
+over the cluster. They mark the windows that a text loses, and this module cuts those out. For a
+corpus that arrives batch by batch, ``suffix_store`` keeps the levels between jobs.
 """
 
-import math
-import zlib
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pledgecast.execution import materialize, releasing_shuffles, staged
-from pledgecast.llm.arrays import bundles, deal, rows_of, run_starts, to_batches, window_hashes
+from pledgecast.execution import materialize, releasing_shuffles
+from pledgecast.llm.arrays import bundles, to_batches
 from pledgecast.llm.documents import doc_id, text_bytes, text_hash
-from pledgecast.llm.skew import shuffle_width
-from pledgecast.llm.suffix_index import (
-    MARK,
-    IndexFamily,
-    Passage,
-    Sampler,
-    concatenate,
-    pack,
-    set_bits,
-    unpack,
-)
-
-# A run holds packed entries for its shard or, under a negative shard, marks on their way out.
-_RUN_SCHEMA = "shard long, run binary"
+from pledgecast.llm.suffix_index import MARK, Sampler, concatenate, set_bits, unpack
+from pledgecast.llm.suffix_runs import IndexSizes, plan_shards, sift, text_source
+
 _MARK_SCHEMA = ", ".join(f"{field} long" for field in MARK.names)
 _CUT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-
-_PASSAGE_BYTES = 1 << 16
-_OUTPUT_BYTES = 1 << 22
 _MARKS_PER_STEP = 1 << 16
-_ENTRIES_PER_PROBE = 256
-_MAX_TASKS = 200_000
-_MAX_HOT_ANCHORS = 1_000_000
-
-Run = tuple[int, bytes]
-
-
-@dataclass(frozen=True)
-class IndexSizes:
-    """How the work is divided. None of these changes the result.
-
-    An entry takes about 120 bytes. A task deals to at most ``fan_out`` shards, so that runs stay
-    long enough to compress; a corpus that needs more is dealt in several hops.
-    """
-
-    batch_entries: int = 50_000
-    shard_entries: int = 350_000
-    fan_out: int = 512
 
 
 def remove_repeats(
@@ -77,8 +38,14 @@ def remove_repeats(
     neither loses nor takes anything. An empty table gives no rows; other columns are ignored.
     """
     texts = documents.select(doc_id(), _variant(documents), text_bytes().alias("content"))
+    source = text_source(texts, sampler)
     with releasing_shuffles(documents.sparkSession):
-        packed = materialize(_find_marks(texts.where(F.isnotnull("doc_id")), sampler, sizes))
+        packed = materialize(sift(source, plan_shards(source, sampler, sizes), sampler, sizes))
+    return cut_marked(texts, packed, sampler)
+
+
+def cut_marked(texts: DataFrame, packed: DataFrame, sampler: Sampler) -> DataFrame:
+    """Apply ``packed`` runs of marks to rows of ``doc_id``, ``variant`` and ``content``."""
     marks = (
         packed.mapInArrow(_unpack_marks, _MARK_SCHEMA)
         .groupBy("doc_id", "variant")
@@ -101,106 +68,6 @@ def _variant(documents: DataFrame) -> Column:
     return (text_hash() if ids_repeat else F.lit(0).cast("long")).alias("variant")
 
 
-def _find_marks(texts: DataFrame, sampler: Sampler, sizes: IndexSizes) -> DataFrame:
-    """Run all hops. Each sorts its input, so a task that is run again sends the very same runs."""
-    spark = texts.sparkSession
-    n_entries, hot_anchors = _measure_load(texts, sampler, sizes)
-    n_shards = max(2, shuffle_width(spark), math.ceil(n_entries / sizes.shard_entries))
-    n_tasks = min(n_shards, _MAX_TASKS)
-    n_hops = math.ceil(math.log(n_shards, sizes.fan_out))
-    fan_out = math.ceil(n_shards ** (1 / n_hops))
-
-    sifter = _Sifter(sampler, sizes, spark.sparkContext.broadcast(hot_anchors))
-    in_order, run_hash = texts.sortWithinPartitions("doc_id", "variant"), F.xxhash64("run")
-    runs = in_order.mapInArrow(partial(sifter.sift_texts, n_shards=fan_out), _RUN_SCHEMA)
-    for hop in range(1, n_hops + 1):
-        is_last = hop == n_hops
-        n_salts = 1 if is_last else math.ceil(n_tasks / fan_out**hop)
-        onward = partial(sifter.sift_runs, n_shards=None if is_last else fan_out ** (hop + 1))
-        share = F.col("shard") * n_salts + F.pmod(run_hash, F.lit(n_salts))
-        runs = (
-            runs.repartitionById(n_tasks, F.pmod(share, F.lit(n_tasks)).cast("int"))
-            .sortWithinPartitions("shard", run_hash)
-            .mapInArrow(onward, _RUN_SCHEMA)
-        )
-    return runs
-
-
-def _measure_load(texts: DataFrame, sampler: Sampler, sizes: IndexSizes) -> tuple[int, np.ndarray]:
-    """About how many entries there will be, and the anchors that would crowd a shard."""
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(0)
-        for bundle in bundles(_text_entries(batches, sampler), sizes.batch_entries):
-            entries = concatenate(bundle)
-            probed = entries[random.random(len(entries)) < 1 / _ENTRIES_PER_PROBE]
-            yield pa.record_batch({"anchor": sampler.anchor_hashes(probed).view(np.int64)})
-
-    with staged(texts.mapInArrow(probe, "anchor long")) as probes:
-        crowding = F.col("count") * _ENTRIES_PER_PROBE > sizes.shard_entries / 8
-        hot = probes.groupBy("anchor").count().where(crowding)
-        hottest = hot.orderBy(F.desc("count")).limit(_MAX_HOT_ANCHORS).toArrow()["anchor"]
-        return probes.count() * _ENTRIES_PER_PROBE, hottest.to_numpy().view(np.uint64)
-
-
-def _text_entries(batches: Iterable[pa.RecordBatch], sampler: Sampler) -> Iterator[np.ndarray]:
-    """The entries of all texts. Long ones are taken in passages that overlap by almost a window."""
-    overlap = sampler.window_bytes - 1
-    passages = (
-        Passage(identifier, variant, start, content[start : start + _PASSAGE_BYTES + overlap])
-        for identifier, variant, content in rows_of(batches)
-        for start in range(0, len(content) - overlap, _PASSAGE_BYTES)
-    )
-    return map(sampler.entries, bundles(passages, _PASSAGE_BYTES, lambda part: len(part.content)))
-
-
-@dataclass(frozen=True)
-class _Sifter:
-    """The work of one hop: settle what meets in a task, and deal the rest to ``n_shards``."""
-
-    sampler: Sampler
-    sizes: IndexSizes
-    hot_anchors: Broadcast
-
-    def sift_texts(self, batches, n_shards: int) -> Iterator[pa.RecordBatch]:
-        return _run_batches(self._sift(_text_entries(batches, self.sampler), n_shards))
-
-    def sift_runs(self, batches, n_shards: int | None) -> Iterator[pa.RecordBatch]:
-        for shard, runs in groupby(rows_of(batches), itemgetter(0)):
-            entries = (unpack(run, self.sampler.entry) for _, run in runs)
-            yield from _run_batches(runs if shard < 0 else self._sift(entries, n_shards))
-
-    def _sift(self, entries: Iterable[np.ndarray], n_shards: int | None) -> Iterator[Run]:
-        family = IndexFamily(self.sampler)
-        for batch in bundles(entries, self.sizes.batch_entries):
-            if len(marks := family.add(concatenate(batch))):
-                packed = pack(marks[np.lexsort((marks["start"], marks["doc_id"]))])
-                yield ~zlib.crc32(packed), packed
-            if n_shards and len(family) >= self.sizes.shard_entries:
-                yield from self._deal(family.drain(), n_shards)
-        if n_shards and len(family):
-            yield from self._deal(family.drain(), n_shards)
-
-    def _deal(self, entries: np.ndarray, n_shards: int) -> Iterator[Run]:
-        """Deal entries by anchor, except that those of a hot anchor go window by window."""
-        hashes = self.sampler.anchor_hashes(entries)
-        if (hot := np.isin(hashes, self.hot_anchors.value)).any():
-            rows, bits, windows = self.sampler.windows(entries[hot])
-            singles = entries[hot].take(rows)
-            singles["windows"] = 1 << bits
-            entries = concatenate([entries[~hot], singles])
-            hashes = np.append(hashes[~hot], window_hashes(windows, self.sampler.window_bytes))
-        shards = deal(hashes, n_shards)
-        order = np.argsort(shards, kind="stable")
-        for rows in np.split(order, np.flatnonzero(run_starts(shards[order])))[1:]:
-            yield int(shards[rows[0]]), pack(entries.take(rows))
-
-
-def _run_batches(runs: Iterable[Run]) -> Iterator[pa.RecordBatch]:
-    for bundle in bundles(runs, _OUTPUT_BYTES, lambda run: len(run[1])):
-        yield pa.record_batch([pa.array(column) for column in zip(*bundle)], ["shard", "run"])
-
-
 def _unpack_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     unpacked = (unpack(run.as_py(), MARK) for batch in batches for run in batch["run"])
     for marks in map(concatenate, bundles(unpacked, _MARKS_PER_STEP)):

@@ -149,9 +149,9 @@ class IndexFamily:
     at most log2(n) + 1 of them, and no entry has been merged more often than that.
     """
 
-    def __init__(self, sampler: Sampler):
+    def __init__(self, sampler: Sampler, levels: Iterable[SuffixArray] = ()):
         self._sampler = sampler
-        self.levels: list[SuffixArray] = []
+        self.levels = list(levels)
 
     def __len__(self) -> int:
         return sum(len(level.entries) for level in self.levels)
@@ -159,6 +159,16 @@ class IndexFamily:
     def add(self, entries: np.ndarray) -> np.ndarray:
         """Index a batch and return a ``MARK`` for each entry, new or old, that gave up windows."""
         batch = SuffixArray(self._sampler, entries)
+        marks = self.scan(batch)
+        while self.levels and self.levels[-1].rank == batch.rank:
+            merged = concatenate([self.levels.pop().entries, batch.entries])
+            batch = SuffixArray(self._sampler, merged, batch.rank + 1)
+        if len(batch.entries):
+            self.levels.append(batch)
+        return marks
+
+    def scan(self, batch: SuffixArray) -> np.ndarray:
+        """Settle a batch against itself and every level, as ``add`` does, without keeping it."""
         follows_its_like = ~run_starts(batch.anchors)
         matched = follows_its_like | np.roll(follows_its_like, -1)
         matches = []
@@ -166,14 +176,7 @@ class IndexFamily:
             in_batch, rows = level.merge_scan(batch)
             matched |= in_batch
             matches.append((level, rows))
-        marks = self._settle([*matches, (batch, np.flatnonzero(matched))])
-
-        while self.levels and self.levels[-1].rank == batch.rank:
-            merged = concatenate([self.levels.pop().entries, batch.entries])
-            batch = SuffixArray(self._sampler, merged, batch.rank + 1)
-        if len(batch.entries):
-            self.levels.append(batch)
-        return marks
+        return self._settle([*matches, (batch, np.flatnonzero(matched))])
 
     def drain(self) -> np.ndarray:
         """Empty the family, which must hold something, into one sorted run of entries."""

@@ -7,9 +7,11 @@ import re
 import numpy as np
 import pytest
 
-from pledgecast.llm import queries, suffix_dedup
-from pledgecast.llm.suffix_dedup import IndexSizes, remove_repeats
+from pledgecast.llm import queries, suffix_runs, suffix_store
+from pledgecast.llm.suffix_dedup import remove_repeats
 from pledgecast.llm.suffix_index import IndexFamily, Passage, Sampler, pack, unpack
+from pledgecast.llm.suffix_runs import IndexSizes, plan_shards, sift, text_source
+from pledgecast.llm.suffix_store import PassageIndex
 from tests.llm.support import ODD_ROWS, documents, prose, stored_rows
 from tests.support import assert_same_rows, rows, table
 
@@ -63,7 +65,7 @@ def test_the_query_equals_the_dictionary(spark, data_dir):
     ids=["one hop", "several hops and hot anchors", "short windows"],
 )
 def test_the_division_of_work_changes_nothing(spark, monkeypatch, sampler, sizes):
-    monkeypatch.setattr(suffix_dedup, "_PASSAGE_BYTES", 300)
+    monkeypatch.setattr(suffix_runs, "_PASSAGE_BYTES", 300)
     records = patchwork(150)
     result = remove_repeats(documents(spark, records).repartition(5), sampler, sizes)
     assert_same_rows(result.collect(), by_dictionary(records, sampler.window_bytes))
@@ -89,7 +91,9 @@ def test_a_task_sends_the_same_runs_in_whatever_order_its_rows_arrive(spark):
 
     def sent(ordered: list[tuple]) -> list[tuple]:
         texts = table(spark, "doc_id long, variant long, content binary", ordered).coalesce(1)
-        return rows(suffix_dedup._find_marks(texts, Sampler(), IndexSizes(batch_entries=60)))
+        sampler, sizes = Sampler(), IndexSizes(batch_entries=60)
+        source = text_source(texts, sampler)
+        return rows(sift(source, plan_shards(source, sampler, sizes), sampler, sizes))
 
     assert sent(records) == sent(records[::-1]) != []
 
@@ -114,6 +118,41 @@ def test_levels_merge_like_a_binary_counter_and_hold_each_window_once():
     np.testing.assert_array_equal(unpack(pack(entries), sampler.entry), entries)
 
 
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"sizes": IndexSizes(60, 900, fan_out=2), "max_broadcast_bytes": 0}],
+    ids=["broadcast", "joined, with several hops and hot anchors"],
+)
+def test_batches_against_stored_levels_equal_one_run(spark, tmp_path, monkeypatch, options):
+    monkeypatch.setattr(suffix_store, "_BYTES_PER_VISIT", 2000)
+    records = sorted(patchwork(150))
+    results, n_levels = [], []
+    for batch in (records[:90], records[90:94], records[94:106], records[106:]):
+        index = PassageIndex(spark, str(tmp_path), **options)
+        results += index.add(documents(spark, batch)).collect()
+        n_levels.append(len(index.levels()))
+    assert_same_rows(results, by_dictionary(records))
+    assert n_levels[:3] == [1, 2, 2]
+    assert len(index.superseded()) == 1
+
+
+def test_a_batch_can_be_added_again_and_an_empty_one_changes_nothing(spark, tmp_path):
+    index = PassageIndex(spark, str(tmp_path))
+    for _ in range(2):
+        assert_same_rows(index.add(documents(spark, ODD_ROWS)).collect(), by_dictionary(ODD_ROWS))
+    (level,) = index.levels()
+    assert index.add(documents(spark, [])).collect() == []
+    assert [after.part for after in index.levels()] == [level.part]
+    with pytest.raises(ValueError, match="built with"):
+        PassageIndex(spark, str(tmp_path), Sampler(window_bytes=40)).add(documents(spark, []))
+
+
+def test_a_late_document_loses_nothing_to_larger_ids(spark, tmp_path):
+    index, text = PassageIndex(spark, str(tmp_path)), prose("late")
+    kept = [index.add(documents(spark, [(doc_id, text)])).first().kept for doc_id in (9, 1, 5)]
+    assert kept == [text.encode(), text.encode(), b""]
+
+
 def test_anchors_must_fit_their_windows():
     with pytest.raises(ValueError, match="anchor"):
         Sampler(window_bytes=100, anchor_bytes=16)
