@@ -11,7 +11,7 @@ from pledgecast.llm.credentials import find_credentials
 from pledgecast.llm.documents import doc_id, text_bytes, text_hash
 from pledgecast.llm.embedding_dedup import similar_vectors
 from pledgecast.llm.exact_dedup import exact_duplicates
-from pledgecast.llm.packing import cut_pieces, place_pieces
+from pledgecast.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from pledgecast.llm.simhash import near_duplicates
 from pledgecast.llm.skew import look_up
 from pledgecast.llm.suffix_dedup import remove_repeats
@@ -132,9 +132,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(documents: DataFrame) -> DataFrame:
     """The placed pieces of ``documents``, each with a checksum instead of its token ids."""
-    tokenizer = tokenizer_file("word_bpe_49k.json")
-    pieces = cut_pieces(spread(documents), tokenizer, SEQUENCE_TOKENS, end_id=0, wordwise=True)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = _pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return place_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def training_sequences(documents: DataFrame) -> DataFrame:
+    """The packed sequences of ``documents`` with their token ids, as a trainer reads them."""
+    return assemble_sequences(place_pieces(_pieces(documents), SEQUENCE_TOKENS))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +161,11 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
 
 
+def _pieces(documents: DataFrame) -> DataFrame:
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    return cut_pieces(spread(documents), tokenizer, SEQUENCE_TOKENS, end_id=0, wordwise=True)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
