@@ -9,13 +9,14 @@ each by its own text, extra columns of any name pass through unread, and no rows
 """
 
 from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgecast.execution import materialize, releasing_shuffles, spread
 from pledgecast.llm.credentials import redact_credentials
 from pledgecast.llm.exact_dedup import drop_exact_duplicates
-from pledgecast.llm.queries import pack_documents, read_table, toxicity_model
+from pledgecast.llm.queries import pack_documents, read_table, toxicity_model, training_sequences
 from pledgecast.llm.simhash import drop_near_duplicates
 from pledgecast.llm.toxicity import drop_toxic
 from pledgecast.session import build_session
@@ -61,22 +62,34 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the placed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _apply(spark, STAGES, sf_dir)
+
+
+def sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but with one row per sequence, which holds the token ids themselves."""
+    return training_sequences(_apply(spark, STAGES[:-1], sf_dir))
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     """Run the pipeline from the command line and store its result as Parquet."""
     parser = ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="where to write the placed pieces")
-    args = parser.parse_args()
+    parser.add_argument("output", help="where to write the sequences")
+    parser.add_argument(
+        "--places-only", action="store_true", help="write where each piece goes, without its ids"
+    )
+    args = parser.parse_args(arguments)
     spark = build_session("corpus pipeline")
     require_absent(spark, args.output)
-    run(spark, args.data).write.parquet(args.output)
+    (run if args.places_only else sequences)(spark, args.data).write.parquet(args.output)
+
+
+def _apply(spark: SparkSession, stages: Sequence[tuple[str, Callable]], sf_dir: str) -> DataFrame:
+    docs = read_table(spark, sf_dir, "documents")
+    with releasing_shuffles(spark):
+        for _, stage in stages:
+            docs = materialize(stage(spark, docs, sf_dir))
+    return docs
 
 
 if __name__ == "__main__":
