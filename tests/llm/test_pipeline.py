@@ -1,12 +1,15 @@
 """The corpus pipeline. Its planted insults and credentials are made up for the tests."""
 
+import zlib
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pledgecast.execution import materialize
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import rows, table, unreliable
+from tests.support import assert_same_rows, rows, table, unreliable
 
 CLEAN = [(number, prose(number)) for number in range(100, 160)]
 TOXIC = [(number, f"{prose(number)} you dimwit") for number in range(200, 220)]
@@ -55,5 +58,17 @@ def test_a_steady_run_gives_the_same_pieces_as_one_with_failing_tasks(spark, fol
     assert rows(corpus_pipeline.run(spark, folder)) == rows(outputs[-1])
 
 
+def test_the_command_writes_the_tokens_of_every_piece(spark, folder, outputs, tmp_path):
+    corpus_pipeline.main([folder, f"{tmp_path}/sequences"])
+    written = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    pieces = [
+        (key, len(ids), zlib.crc32(ids))
+        for row in written
+        for key, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+    ]
+    assert_same_rows(outputs[-1].select("doc_id", "length", "ids_crc32").collect(), pieces)
+    assert len(written) == outputs[-1].select("sequence_id").distinct().count()
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
