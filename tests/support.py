@@ -183,9 +183,14 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     finally:
         context._jsc.clearJobGroup()
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    job_ids = tracker.getJobIdsForGroup(group)
+    stage_ids = {stage_id for job in map(tracker.getJobInfo, job_ids) for stage_id in job.stageIds}
+    # A long session forgets skipped stages first, however recent. Those that ran must all be known.
+    stages = [history.lastStageAttempt(n) for n in stage_ids if tracker.getStageInfo(n)]
+    ran = [stage for stage in stages if stage.status().name() == "COMPLETE"]
+    assert len(ran) == sum(history.job(job_id).numCompletedStages() for job_id in job_ids)
+    for stage in ran:
         totals["read"] += stage.inputRecords()
         totals["shuffled"] += stage.shuffleWriteRecords()
         totals["wrote"] += stage.outputRecords()
