@@ -25,6 +25,7 @@ from pledgecast.llm.arrays import bundles, rows_of, to_batches
 from pledgecast.llm.bpe import SPLIT_PATTERN, BytePairCodec
 from pledgecast.llm.documents import text
 from pledgecast.llm.skew import shuffle_width
+from pledgecast.operators.ranking import running_totals
 
 _PLACE = "conv_id long, part struct<span: long, cut: int>, whole boolean"
 _FORMATTED = f"{_PLACE}, formatted string, ids array<int>, loss_mask array<boolean>"
@@ -34,6 +35,10 @@ _READ_BACK = (
 )
 _BYTES_PER_TURN = 32
 
+# The rows of one step share a span. A text's opening parts tied turns without moving their texts.
+_STEP = ("conv_id", "turn", "role", "opening")
+_OPENING_CHARACTERS = 32
+
 Turn = tuple[str, str]
 
 
@@ -142,8 +147,8 @@ def format_conversations(
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to tokenised conversations.
 
     Returns ``conv_id``, ``part``, ``whole``, ``formatted``, ``ids`` and ``loss_mask``. A
-    conversation of over ``part_bytes`` is not ``whole``: it is spread over tasks by ranges of turn
-    numbers and comes as several rows, which in ``part`` order add up to exactly its encoding.
+    conversation of over ``part_bytes`` is not ``whole``: it is spread over tasks in spans of about
+    that size and comes as several rows, which in ``part`` order add up to exactly its encoding.
 
     Rows go by turn, null last, and ties by role and then text; repeated rows are repeated turns.
     A null role or text is empty, and the rows without a ``conv_id`` are one conversation. An empty
@@ -198,21 +203,27 @@ def _with_spans(turns: DataFrame, part_bytes: int) -> DataFrame:
     size = F.octet_length("role") + F.octet_length("text").cast("long") + _BYTES_PER_TURN
     sized = turns.select(
         F.col("conv_id").cast("long"), "turn", text("role").alias("role"), text().alias("text")
-    ).withColumn("size", size)
-    number = F.col("turn").cast("double")
+    ).withColumns({"size": size, "opening": F.substring("text", 1, _OPENING_CHARACTERS)})
     oversized = materialize(
         sized.groupBy(F.col("conv_id").alias("oversized_id"))
-        .agg(
-            F.ceil(F.sum("size") / part_bytes).alias("n_spans"),
-            F.min(number).alias("first"),
-            F.max(number).alias("last"),
-        )
-        .where(F.col("n_spans") > 1)
+        .agg(F.sum("size").alias("n_bytes"))
+        .where(F.col("n_bytes") > part_bytes)
     )
-    progress = (number - F.col("first")) / (F.col("last") - F.col("first") + 1)
-    same = F.col("conv_id").eqNullSafe(F.col("oversized_id"))
-    return sized.join(broadcast_if_small(oversized), same, "left").withColumn(
-        "span", F.coalesce(F.floor(progress * F.col("n_spans")), "n_spans")
+    if oversized.isEmpty():
+        return sized.withColumn("span", F.lit(None).cast("long"))
+    is_oversized = F.equal_null("conv_id", "oversized_id")
+    spans = _spans(sized.join(broadcast_if_small(oversized), is_oversized, "left_semi"), part_bytes)
+    same_step = [F.equal_null(key, f"step_{key}") for key in _STEP]
+    return sized.join(broadcast_if_small(materialize(spans)), same_step, "left")
+
+
+def _spans(sized: DataFrame, part_bytes: int) -> DataFrame:
+    """Each step's ``span``, by the bytes before it, so that uneven turn numbers do no harm."""
+    steps = materialize(sized.groupBy(*_STEP).agg(F.sum("size").alias("size")))
+    order = [F.asc_nulls_last("turn"), "role", "opening"]
+    return running_totals(steps, ["conv_id"], order, {"end": "size"}).select(
+        *[F.col(key).alias(f"step_{key}") for key in _STEP],
+        F.floor((F.col("end") - F.col("size")) / part_bytes).alias("span"),
     )
 
 
