@@ -9,6 +9,7 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import islice
 from pathlib import Path
@@ -62,10 +63,10 @@ class BytePairCodec:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         if not all(bytes([byte]) in self._ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
-        self._whole_tokens = PerfectHashTable(self._ranks)
         by_rank = {rank: token for token, rank in self._ranks.items()}
         ranked = [by_rank.get(rank) for rank in range(max(by_rank) + 1)]
-        self._tokens = pa.array([*ranked, *map(str.encode, markers)], pa.binary())
+        self._token_objects = np.array([*ranked, *map(str.encode, markers)], object)
+        self._tokens = pa.array(self._token_objects, pa.binary())
         self._token_bytes = pc.binary_length(self._tokens).fill_null(0).to_numpy()
         self._marker_ids = {name: np.int32([n]) for n, name in enumerate(markers, len(ranked))}
         self._split_markers = re.compile(f"({'|'.join(map(re.escape, markers)) or '(?!)'})").split
@@ -83,7 +84,7 @@ class BytePairCodec:
         pieces[::2] = map(self.encode, pieces[::2])
         pieces[1::2] = map(self._marker_ids.get, pieces[1::2])
         ids = np.concatenate(pieces)
-        return ids, np.append(0, self._token_bytes[ids].cumsum())
+        return ids, self._offsets(ids)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list is, or if it holds an unknown id."""
@@ -93,6 +94,18 @@ class BytePairCodec:
         joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def decode_with_offsets(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The bytes of one list of known ids, and the byte offsets that bound its tokens."""
+        return b"".join(self._token_objects[ids].tolist()), self._offsets(ids)
+
+    def _offsets(self, ids: np.ndarray) -> np.ndarray:
+        return np.append(0, self._token_bytes[ids].cumsum())
+
+    @cached_property
+    def _whole_tokens(self) -> PerfectHashTable:
+        """Built on first use, since a worker that only decodes never needs it."""
+        return PerfectHashTable(self._ranks)
+
     def _split(self, content: str) -> list[str]:
         if content.isascii() or not _RECENT_CHARACTER.search(content):
             return self._pattern.findall(content, concurrent=False)

@@ -9,7 +9,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -131,9 +131,9 @@ class ChatEncoder:
 
     def decode(self, ids: np.ndarray, loss_mask: np.ndarray) -> tuple[list[Turn], str, int]:
         """From tokens alone: the turns, the unescaped text under the mask, the rendered length."""
-        edges = np.flatnonzero(np.diff(loss_mask, prepend=False))
-        runs = pa.ListArray.from_arrays(np.int32([0, *edges, len(ids)]), ids)
-        stretches = [content.decode() for content in self._codec.decode(runs).to_pylist()]
+        content, offsets = self._codec.decode_with_offsets(ids)
+        edges = [0, *offsets[:-1][np.diff(loss_mask, prepend=False)].tolist(), len(content)]
+        stretches = [content[start:end].decode() for start, end in pairwise(edges)]
         formatted, learned = "".join(stretches), map(self._template.unescape, stretches[1::2])
         return self._template.parse(formatted), "".join(learned), len(formatted)
 
