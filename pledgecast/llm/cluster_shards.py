@@ -2,12 +2,13 @@
 
 A vector has one *home* shard, where searches count it. At each split it also *spills* into the
 second-nearest cluster, which ties neighbouring graphs together, and it *visits* every other cluster
-whose border is close, only to search there. Oversized shards are split again, so a label that
-holds a third of all rows is never gathered.
+whose border or centre is close, only to search there. Oversized shards are split again, so a label
+that holds a third of all rows is never gathered.
 
 A crowd of near copies would visit all of its own many shards. So where a shard's worth of vectors
 lies within half the link angle of one point, they are set apart as a *ball*: by the triangle
-inequality they are all linked, and only vectors from outside need to search among them.
+inequality they are all linked, and only vectors from outside need to search among them. Those
+search every shard of the ball, whose borders lie far closer together than a link is long.
 """
 
 import math
@@ -80,9 +81,9 @@ def assign_shards(vectors: DataFrame, threshold: float, sharding: Sharding) -> D
         pending = materialize(_split(pending, oversized, _Splitter(threshold, sharding)))
 
 
-def in_blocks(rows: DataFrame, shared: DataFrame):
+def in_blocks(rows: DataFrame, shared: DataFrame, deal_by: str = "vec_id"):
     """Cogroup each of a shard's ``n_blocks`` shares of ``rows`` with all its ``shared`` rows."""
-    one_block = F.pmod(F.xxhash64("vec_id"), "n_blocks")
+    one_block = F.pmod(F.xxhash64(deal_by), "n_blocks")
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     left, right = (
         side.withColumn("block", block).drop("n_blocks")
@@ -133,8 +134,7 @@ class _Splitter:
             children, roles = [_BALL, "/0"], self._roles_around_ball(vectors @ centres[0], role)
         else:
             children = [f"/{number}" for number in range(len(centres))]
-            searches = (role == VISITOR) | (not _in_ball(block))
-            roles = self._roles_in_clusters(vectors, centres, role, searches)
+            roles = self._roles_in_clusters(vectors, centres, role, _in_ball(block))
         rows, child = np.nonzero(roles != ABSENT)
         shards = pa.array([block["shard"][0].as_py() + name for name in children])
         routed = {name: block[name].take(rows) for name in block.column_names}
@@ -146,7 +146,7 @@ class _Splitter:
         in_ball[inside & (role == HOME)] = HOME
         return np.column_stack([in_ball, np.where(inside, VISITOR, role)]).astype(role.dtype)
 
-    def _roles_in_clusters(self, vectors, centres, role, searches) -> np.ndarray:
+    def _roles_in_clusters(self, vectors, centres, role, in_ball) -> np.ndarray:
         # The noise deals out vectors that differ in length but not in direction.
         cosines = vectors @ centres.T
         cosines += _NOISE * np.random.default_rng(0).random(cosines.shape)
@@ -157,8 +157,11 @@ class _Splitter:
         reach = link_length * min(1, self.sharding.probe / math.sqrt(vectors.shape[1]))
         gaps = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0) + _NOISE)
         near = cosines[rows, nearest, None] - cosines <= reach * gaps[nearest] + 2 * _NOISE
+        # In a tight cloud links run right across the clusters, however far their borders are.
+        near |= cosines >= self._cosine_at(1.5)
 
-        roles = np.where(near & searches[:, None], VISITOR, ABSENT).astype(role.dtype)
+        visits = np.broadcast_to((role == VISITOR)[:, None], near.shape) if in_ball else near
+        roles = np.where(visits, VISITOR, ABSENT).astype(role.dtype)
         roles[role == HOME, second[role == HOME]] = SPILL
         roles[rows, nearest] = role
         return roles

@@ -4,17 +4,20 @@ Exact copies are collapsed first. The distinct vectors are dealt to overlapping
 graph is built on each, and every vector's adjacency lists are united. Each vector then runs a
 range search on the part of the united graph that lies in each of its shards, and every hit is
 verified in double precision. Finally recall is audited against brute force, and the search is
-repeated more widely if it falls short. Crowded neighbourhoods are counted, never listed.
+repeated more widely if it falls short. A link counts once for each of its ends, whichever of them
+found it. Links travel as bit matrices between two home shards, never as a row each.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pledgecast.execution import broadcast_if_small, materialize
 from pledgecast.llm.arrays import run_starts
@@ -31,11 +34,23 @@ from pledgecast.llm.components import connected_components, local_stars
 from pledgecast.llm.graph_index import ProximityGraph, robust_prune
 from pledgecast.llm.skew import bounded_sample, look_up
 
-# What a search reports of a vector: how many vectors it links to in one shard; one direct link,
-# with the copies at its other end; or a vector that it is connected to, directly or not.
-_TALLY, _LINK, _CONNECTION = range(3)
+# What is reported of a vector: how many vectors of one home shard or ball it links to, or a vector
+# that it is connected to, directly or not.
+_TALLY, _CONNECTION = range(2)
 _FINDINGS = ("kind", "vec_id", "other", "n_vectors")
-_MAX_LISTED_LINKS = 32
+# What queries from one home shard found in another, or in their own. ``ids`` and ``copies`` list
+# the queries and then the nodes, and ``bits`` is the packed matrix of the links between them.
+_HITS = pa.schema(
+    {
+        "low_home": pa.int64(),
+        "high_home": pa.int64(),
+        "n_queries": pa.int64(),
+        "ids": pa.list_(pa.int64()),
+        "copies": pa.list_(pa.int64()),
+        "bits": pa.binary(),
+    }
+)
+_ROWS_PER_STEP = 256
 _AUDIT_ROWS_PER_STEP = 4096
 
 
@@ -143,10 +158,18 @@ def _find_links(distinct: DataFrame, threshold: float, settings: GraphSettings)
     queries = assigned.where((F.col("role") == VISITOR) | ball.isNull())
     n_blocks = F.ceil(F.count("*") / settings.sharding.block_rows).alias("n_blocks")
     blocks = broadcast_if_small(materialize(queries.groupBy("shard").agg(n_blocks)))
-    graphs = members.join(adjacency, "vec_id")
-    searched = in_blocks(queries.join(blocks, "shard"), graphs.join(blocks, "shard")).applyInArrow(
-        lambda block, nodes: _search(block, nodes, threshold, settings.beam),
-        ", ".join(f"{name} long" for name in _FINDINGS),
+    home = F.xxhash64("shard").alias("home")
+    graphs = members.join(adjacency, "vec_id").select("*", home)
+    homes = assigned.where(F.col("role") == HOME).select("vec_id", home)
+    queries = queries.join(broadcast_if_small(materialize(homes)), "vec_id")
+    searched = (
+        in_blocks(queries.join(blocks, "shard"), graphs.join(blocks, "shard"), deal_by="home")
+        .applyInArrow(
+            lambda block, nodes: _search(block, nodes, threshold, settings.beam),
+            from_arrow_schema(_HITS),
+        )
+        .groupBy("low_home", "high_home")
+        .applyInArrow(lambda hits: _unite(hits), ", ".join(f"{name} long" for name in _FINDINGS))
     )
     in_balls = assigned.where((F.col("role") == HOME) & ball.isNotNull())
     return searched.union(_within_balls(in_balls.select(ball.alias("ball"), "vec_id", "copies")))
@@ -173,7 +196,11 @@ def _build(shard: pa.Table, settings: GraphSettings) -> pa.Table:
 
 def _search(block: pa.Table, nodes: pa.Table, threshold: float, beam: int) -> pa.Table:
     """What a block of queries finds among the vectors that are at home in one shard."""
+    if not len(block) or not len(nodes):
+        return _HITS.empty_table()
+    block = block.sort_by([("home", "ascending"), ("vec_id", "ascending")])
     nodes = nodes.sort_by("vec_id")
+    home, query_homes = nodes["home"][0].as_py(), block["home"].to_numpy()
     node_ids, query_ids = nodes["vec_id"].to_numpy(), block["vec_id"].to_numpy()
     node_copies, query_copies = nodes["copies"].to_numpy(), block["copies"].to_numpy()
     at_home = nodes["role"].to_numpy() == HOME
@@ -186,29 +213,60 @@ def _search(block: pa.Table, nodes: pa.Table, threshold: float, beam: int) -> pa
     inside = targets >= 0
     graph = ProximityGraph(unit_vectors(nodes["vector"]), sources[inside], targets[inside])
 
-    findings = []
+    def packed(rows: np.ndarray, hits: np.ndarray) -> dict:
+        matrix = np.zeros((rows[-1] - rows[0] + 1, len(node_ids)), bool)
+        matrix[rows - rows[0], hits] = True
+        finders, found = np.flatnonzero(matrix.any(axis=1)), np.flatnonzero(matrix.any(axis=0))
+        return {
+            "low_home": min(home, query_homes[rows[0]]),
+            "high_home": max(home, query_homes[rows[0]]),
+            "n_queries": len(finders),
+            "ids": np.append(query_ids[rows[0] + finders], node_ids[found]),
+            "copies": np.append(query_copies[rows[0] + finders], node_copies[found]),
+            "bits": np.packbits(matrix[np.ix_(finders, found)]).tobytes(),
+        }
+
+    matrices = []
     queries, own_nodes = unit_vectors(block["vector"]), place(block["vec_id"])
     for rows, hits in graph.range_search(queries, own_nodes, threshold, beam):
         counted = at_home[hits] & (query_ids[rows] != node_ids[hits])
         rows, hits = rows[counted], hits[counted]
-        firsts = np.flatnonzero(run_starts(rows))
-        tallied = query_ids[rows[firsts]]
-        findings.append((_TALLY, tallied, tallied, np.add.reduceat(node_copies[hits], firsts)))
-        findings.append((_CONNECTION, *local_stars(query_ids[rows], node_ids[hits]), 0))
-        few = np.bincount(rows)[rows] <= _MAX_LISTED_LINKS
-        rows, hits = rows[few], hits[few]
-        findings.append((_LINK, query_ids[rows], node_ids[hits], node_copies[hits]))
-        findings.append((_LINK, node_ids[hits], query_ids[rows], query_copies[rows]))
+        for start, end in pairwise([*np.flatnonzero(run_starts(query_homes[rows])), len(rows)]):
+            matrices.append(packed(rows[start:end], hits[start:end]))
+    return pa.Table.from_pylist(matrices, _HITS)
+
+
+def _unite(hits: pa.Table) -> pa.Table:
+    """The findings between two home shards, with each link once even if both its ends found it."""
+    listed_ids, listed_copies = (pc.list_flatten(hits[key]).to_numpy() for key in ("ids", "copies"))
+    ids, firsts = np.unique(listed_ids, return_index=True)
+    linked = np.zeros((len(ids), len(ids)), bool)
+    for n_queries, ends, bits in zip(hits["n_queries"], hits["ids"], hits["bits"]):
+        finders, found = np.split(np.searchsorted(ids, ends.values), [n_queries.as_py()])
+        cells = np.unpackbits(np.frombuffer(bits.as_py(), np.uint8))[: len(finders) * len(found)]
+        linked[np.ix_(finders, found)] |= cells.view(bool).reshape(len(finders), -1)
+    linked |= linked.T
+    findings = [
+        (_TALLY, ids, ids, np.einsum("ij,j->i", linked, listed_copies[firsts])),
+        (_CONNECTION, *_stars(ids, linked), 0),
+    ]
     columns = np.hstack([np.broadcast_arrays(*finding) for finding in findings])
     return pa.table(list(columns), list(_FINDINGS))
 
 
+def _stars(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links that connect what a symmetric matrix does, listing a few rows at a time."""
+    stars = []
+    for first in range(0, len(ids), _ROWS_PER_STEP):
+        rows, others = np.nonzero(linked[first : first + _ROWS_PER_STEP, first:])
+        stars.append(local_stars(ids[first + rows], ids[first + others]))
+    return local_stars(*np.hstack(stars))
+
+
 def _count_links(findings: DataFrame) -> DataFrame:
-    """Per vector, its own tally or, if that is more, its listed links from either end."""
+    """Per vector, the sum of its tallies, no two of which share a link."""
     tallies = findings.where(F.col("kind") == _TALLY)
-    links = findings.where(F.col("kind") == _LINK).distinct()
-    by_kind = tallies.union(links).groupBy("vec_id", "kind").agg(F.sum("n_vectors").alias("n"))
-    return by_kind.groupBy("vec_id").agg(F.max("n").alias("n_vectors"))
+    return tallies.groupBy("vec_id").agg(F.sum("n_vectors").alias("n_vectors"))
 
 
 def _audit(distinct: DataFrame, linked: DataFrame, threshold: float, n_queries: int) -> float:

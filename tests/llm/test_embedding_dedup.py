@@ -74,6 +74,19 @@ def test_shards_are_bounded_and_a_crowd_does_not_visit_itself(spark, planted):
     assert len(inside) >= 400 and visitors and not inside & visitors
 
 
+@pytest.mark.parametrize("n_fringe", [100, 400])
+def test_a_split_crowd_and_its_fringe_count_every_link_at_both_ends(spark, n_fringe):
+    draw = np.random.default_rng(9)
+    centre = unit(draw.normal(size=(1, 64)))
+    crowd = around(draw, centre[[0] * 700], 0.998)
+    fringe = around(draw, centre[[0] * n_fringe], 0.95)
+    vectors = np.vstack([crowd, fringe, crowd[:5], fringe[:5]])
+    records = [(key, vector, 1) for key, vector in enumerate(vectors.tolist())]
+    settings = GraphSettings(sharding=SMALL_SHARDS)
+    found = similar_vectors(table(spark, SCHEMA, records), settings=settings)
+    assert rows(found, *RESULT) == all_pairs(records)
+
+
 def test_the_audit_refuses_a_search_that_misses_links(spark, planted):
     narrow = replace(SMALL_SHARDS, probe=0, fan_out=64)
     settings = GraphSettings(degree=1, beam=1, sharding=narrow, max_attempts=1)
