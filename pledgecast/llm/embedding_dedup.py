@@ -8,14 +8,14 @@ repeated more widely if it falls short. A link counts once for each of its ends,
 found it. Links travel as bit matrices between two home shards, never as a row each.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,7 +32,7 @@ from pledgecast.llm.cluster_shards import (
 )
 from pledgecast.llm.components import connected_components, local_stars
 from pledgecast.llm.graph_index import ProximityGraph, robust_prune
-from pledgecast.llm.skew import bounded_sample, look_up
+from pledgecast.llm.skew import look_up
 
 # What is reported of a vector: how many vectors of one home shard or ball it links to, or a vector
 # that it is connected to, directly or not.
@@ -51,16 +51,18 @@ _HITS = pa.schema(
     }
 )
 _ROWS_PER_STEP = 256
-_AUDIT_ROWS_PER_STEP = 4096
+_AUDIT_BLOCK_FACTOR = 2
 
 
 @dataclass(frozen=True)
 class GraphSettings:
     """How the graph is built, searched and audited.
 
-    ``degree`` and ``alpha`` govern pruning and ``beam`` the greedy search. The audit compares up
-    to ``audit_queries`` vectors with all rows. Below ``min_recall`` the beam and the probing of
-    shards are doubled, and after ``max_attempts`` the job fails rather than return a poor result.
+    ``degree`` and ``alpha`` govern pruning and ``beam`` the greedy search. The audit compares
+    every vector whose id is divisible by ``audit_every`` with all rows of its label. Where those
+    are fewer than that share of the table, or than ``audit_queries``, a hash picks the rest. Below
+    ``min_recall`` the beam and the probing of shards are doubled, and after ``max_attempts`` the
+    job fails rather than return a poor result.
     """
 
     degree: int = 16
@@ -70,6 +72,7 @@ class GraphSettings:
     audit_queries: int = 1000
     min_recall: float = 0.95
     max_attempts: int = 4
+    audit_every: int = 20
 
 
 def similar_vectors(
@@ -78,7 +81,8 @@ def similar_vectors(
     """Link rows of ``vec_id``, ``embedding`` and ``label`` with equal labels and a high cosine.
 
     Returns one row per id: ``vec_id``, ``n_links`` (other vectors linked directly),
-    ``component_id`` (the smallest id reachable), ``kept`` and the run's ``audited_recall``.
+    ``component_id`` (the smallest id reachable), ``kept`` and the run's ``audited_recall``, which
+    is null if no audited vector has a link that a search had to find.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero
     or holds a null or non-finite number. Vectors of different lengths never link. Rows that share
@@ -86,16 +90,18 @@ def similar_vectors(
     and other columns are ignored.
     """
     rows = materialize(_usable_vectors(embeddings))
-    distinct = materialize(
+    audited = F.bool_or(F.col("vec_id") % settings.audit_every == 0).alias("audited")
+    marked = materialize(
         rows.where(F.isnotnull("shard"))
         .groupBy("shard", "vector")
-        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), audited)
     )
+    distinct, audit_queries = marked.drop("audited"), _audit_queries(marked, settings)
     for _ in range(settings.max_attempts):
         findings = materialize(_find_links(distinct, threshold, settings))
         linked = materialize(_count_links(findings))
-        recall = _audit(distinct, linked, threshold, settings.audit_queries)
-        if recall >= settings.min_recall:
+        recall = _audit(audit_queries, distinct, linked, threshold, settings.sharding)
+        if recall is None or recall >= settings.min_recall:
             break
         wider = replace(settings.sharding, probe=2 * settings.sharding.probe)
         settings = replace(settings, beam=2 * settings.beam, sharding=wider)
@@ -122,7 +128,7 @@ def similar_vectors(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
@@ -269,44 +275,55 @@ def _count_links(findings: DataFrame) -> DataFrame:
     return tallies.groupBy("vec_id").agg(F.sum("n_vectors").alias("n_vectors"))
 
 
-def _audit(distinct: DataFrame, linked: DataFrame, threshold: float, n_queries: int) -> float:
-    """Recall on a sample of queries: over all their links or averaged by query, whichever is less.
+def _audit_queries(vectors: DataFrame, settings: GraphSettings) -> DataFrame:
+    """All vectors that are marked ``audited``, and others by lot if those are too few."""
+    n_vectors, n_marked = vectors.agg(F.count("*"), F.count_if("audited")).first()
+    wanted = max(settings.audit_queries, math.ceil(n_vectors / settings.audit_every))
+    lot = F.pmod(F.xxhash64("vec_id"), F.lit(max(1, n_vectors - n_marked)))
+    return vectors.where(F.col("audited") | (lot < wanted - n_marked)).drop("audited")
 
-    Links are verified, so those found are among the true ones and counting them is enough.
+
+def _audit(
+    queries: DataFrame, distinct: DataFrame, linked: DataFrame, threshold: float, sharding: Sharding
+) -> float | None:
+    """Recall over all links of the queries or averaged by query, whichever is less; None if none.
+
+    Links are verified, so those found are among the true ones and counting them is enough. Each
+    bounded part of a label's queries meets each bounded block of its rows in a task.
     """
-    sample = bounded_sample(distinct, "vec_id", n_queries).toArrow()
-    queries = distinct.sparkSession.sparkContext.broadcast(
-        {
-            shard: (rows["vec_id"].to_numpy(), unit_vectors(rows["vector"]))
-            for shard, rows in _by_shard(sample)
-        }
+    size = _AUDIT_BLOCK_FACTOR * sharding.block_rows
+    n_parts, n_blocks = (
+        side.groupBy("shard").agg(F.ceil(F.count("*") / size).alias(name))
+        for side, name in ((queries, "n_parts"), (distinct, "n_blocks"))
     )
+    sizes = broadcast_if_small(materialize(n_parts.join(n_blocks, "shard")))
 
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _AUDIT_ROWS_PER_STEP):
-                block = pa.Table.from_batches([batch.slice(first, _AUDIT_ROWS_PER_STEP)])
-                asked = pc.is_in(block["shard"], pa.array(list(queries.value), pa.string()))
-                for shard, rows in _by_shard(block.filter(asked)):
-                    ids, vectors = queries.value[shard]
-                    close = vectors @ unit_vectors(rows["vector"]).T >= threshold
-                    close &= ids[:, None] != rows["vec_id"].to_numpy()
-                    yield pa.record_batch({"vec_id": ids, "n": close @ rows["copies"].to_numpy()})
+    def dealt(side: DataFrame, part: Column) -> DataFrame:
+        parts = side.join(sizes, "shard").withColumn("part", part)
+        return parts.withColumn("shard", F.concat_ws("/", "shard", "part")).drop("part", "n_parts")
 
+    one_part = F.pmod(F.xxhash64("vec_id", "shard"), "n_parts")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
     found = F.least(F.coalesce("n_vectors", F.lit(0)), "n")
-    recall = (
-        distinct.mapInArrow(brute_force, "vec_id long, n long")
-        .where(F.col("n") > 0)
+    return (
+        in_blocks(dealt(distinct, every_part), dealt(queries, one_part))
+        .applyInArrow(lambda rows, part: _true_links(part, rows, threshold), "vec_id long, n long")
         .groupBy("vec_id")
         .agg(F.sum("n").alias("n"))
         .join(linked, "vec_id", "left")
         .agg(F.least(F.sum(found) / F.sum("n"), F.avg(found / F.col("n"))))
         .first()[0]
     )
-    queries.destroy()
-    return 1.0 if recall is None else recall
 
 
-def _by_shard(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
-    for shard in table["shard"].unique():
-        yield shard.as_py(), table.filter(pc.equal(table["shard"], shard))
+def _true_links(queries: pa.Table, rows: pa.Table, threshold: float) -> pa.Table:
+    """By brute force, the queries that link to any of ``rows``, and to how many with the copies."""
+    ids, counts = queries["vec_id"].to_numpy(), np.zeros(len(queries), np.int64)
+    if len(queries) and len(rows):
+        asked, vectors = unit_vectors(queries["vector"]), unit_vectors(rows["vector"])
+        row_ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
+        for first in range(0, len(ids), _ROWS_PER_STEP):
+            some = slice(first, first + _ROWS_PER_STEP)
+            close = (asked[some] @ vectors.T >= threshold) & (ids[some, None] != row_ids)
+            counts[some] = np.einsum("ij,j->i", close, copies)
+    return pa.table({"vec_id": ids[counts > 0], "n": counts[counts > 0]})

@@ -94,6 +94,33 @@ def test_the_audit_refuses_a_search_that_misses_links(spark, planted):
         similar_vectors(table(spark, SCHEMA, planted[:800]), 0.5, settings)
 
 
+def test_recall_is_null_if_the_audit_saw_no_link(spark):
+    found = similar_vectors(table(spark, SCHEMA, [(20, [1.0, 0.0], 1), (21, [0.0, 1.0], 1)]))
+    assert rows(found, "audited_recall") == [(None,), (None,)]
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
+def test_the_audit_meets_a_rare_link_of_a_twentieth_id_across_its_blocks(spark):
+    draw = np.random.default_rng(10)
+    vectors = unit(draw.normal(size=(200, 32)))
+    vectors[7] = around(draw, vectors[140], 0.99)
+    records = [(key, vector, 1) for key, vector in enumerate(vectors.tolist())]
+    settings = GraphSettings(sharding=Sharding(block_rows=3), audit_queries=1)
+    found = similar_vectors(table(spark, SCHEMA, records), settings=settings)
+    assert rows(found, *RESULT, "audited_recall") == [(*row, 1.0) for row in all_pairs(records)]
+
+
+def test_a_search_that_misses_the_only_link_of_a_large_table_is_refused(spark, monkeypatch):
+    draw = np.random.default_rng(11)
+    vectors = unit(draw.normal(size=(6000, 32)))
+    vectors[8] = around(draw, vectors[140], 0.99)
+    records = [(key, vector, key % 4) for key, vector in enumerate(vectors.tolist())]
+    nothing = table(spark, "kind long, vec_id long, other long, n_vectors long", [])
+    monkeypatch.setattr("pledgecast.llm.embedding_dedup._find_links", lambda *_: nothing)
+    with pytest.raises(RuntimeError, match="recall is only 0.000"):
+        similar_vectors(table(spark, SCHEMA, records), settings=GraphSettings(max_attempts=1))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     x, bent, further = [1.0, 0.0], [0.95, 0.3], [0.8, 0.6]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
