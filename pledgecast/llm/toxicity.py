@@ -48,14 +48,15 @@ _CONVERGED_STEP = 0.01
 class TrainingSettings:
     """How the classifier is fitted.
 
-    At most ``max_examples`` labelled documents are learned from, picked by a hash of their id,
-    and at most ``max_features`` features. A feature must be ``min_lift`` times as common in toxic
-    texts as in others. Its elastic-net penalty is ``shrinkage`` divided by the G statistic of that
-    difference. ``pairing`` weighs the counterfactual penalty; zero turns it off.
+    At most ``max_examples`` labelled documents are learned from, picked by a hash of their id.
+    Every feature is fitted that is in two toxic texts or more and ``min_lift`` times as common in
+    them as in others. Its elastic-net penalty is ``shrinkage`` divided by the G statistic of that
+    difference. ``pairing`` weighs the counterfactual penalty; zero turns it off. ``max_features``
+    only guards memory: if more features qualify, fitting fails rather than leave some out.
     """
 
     max_examples: int = 50_000
-    max_features: int = 1_500
+    max_features: int = 500_000
     min_lift: float = 3.0
     shrinkage: float = 2.0
     pairing: float = 1.0
@@ -134,7 +135,7 @@ def _score(model: ToxicityModel) -> Column:
 
 
 def _screen_features(examples: DataFrame, settings: TrainingSettings) -> dict[str, float]:
-    """The features that go most clearly with toxic texts, best first, with their G statistics."""
+    """All features that go with toxic texts, best first, with their G statistics."""
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return {}
@@ -146,7 +147,7 @@ def _screen_features(examples: DataFrame, settings: TrainingSettings) -> dict[st
 
     apart = log_likelihood(in_toxic, sizes[1]) + log_likelihood(in_clean, sizes[0])
     pooled = log_likelihood(in_toxic + in_clean, sizes[0] + sizes[1])
-    return dict(
+    screened = (
         examples.select("toxic", F.explode_outer(listed("text")).alias("feature"))
         .groupBy("feature")
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
@@ -154,9 +155,14 @@ def _screen_features(examples: DataFrame, settings: TrainingSettings) -> dict[st
         .where(in_toxic / sizes[1] > settings.min_lift * in_clean / sizes[0])
         .select("feature", (2 * (apart - pooled)).alias("evidence"))
         .orderBy(F.desc("evidence"), "feature")
-        .limit(settings.max_features)
+        .limit(settings.max_features + 1)
         .collect()
     )
+    if len(screened) > settings.max_features:
+        raise ValueError(
+            f"over {settings.max_features} features go with toxic texts; raise max_features"
+        )
+    return dict(screened)
 
 
 class _Observations(NamedTuple):
@@ -219,12 +225,21 @@ def _minimise(
     is_example = observed.labels >= 0
     margins = np.zeros(len(is_example))
 
-    def slope_and_curvature(rows: np.ndarray, values: np.ndarray | int) -> tuple[float, float]:
-        chance, example, counts = _sigmoid(margins[rows]), is_example[rows], observed.counts[rows]
+    def derivatives(rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        chance, example = _sigmoid(margins[rows]), is_example[rows]
         slopes = np.where(example, chance - observed.labels[rows], 2 * pairing * margins[rows])
-        curvatures = np.where(example, chance * (1 - chance), 2 * pairing)
+        return slopes, np.where(example, chance * (1 - chance), 2 * pairing)
+
+    def slope_and_curvature(rows: np.ndarray, values: np.ndarray | int) -> tuple[float, float]:
+        (slopes, curvatures), counts = derivatives(rows), observed.counts[rows]
         return counts @ (slopes * values), counts @ curvatures + 1e-9
 
+    def movable(weights: np.ndarray) -> np.ndarray:
+        """All columns but those that their penalty holds at zero for now."""
+        slopes = (observed.counts * derivatives(slice(None))[0])[observed.rows] * observed.values
+        pulls = -np.bincount(observed.columns, slopes, len(penalties))
+        return np.flatnonzero((weights > 0) | (pulls > penalties))
+
     order = np.argsort(observed.columns, kind="stable")
     entries = np.split(order, np.searchsorted(observed.columns[order], range(1, len(penalties))))
     examples = np.flatnonzero(is_example)
@@ -236,7 +251,8 @@ def _minimise(
         steps = [float(np.clip(step, -_MAX_STEP, _MAX_STEP))]
         intercept += steps[0]
         margins[examples] += steps[0]
-        for column, penalty in enumerate(penalties):
+        for column in movable(weights):
+            penalty = penalties[column]
             rows, values = observed.rows[entries[column]], observed.values[entries[column]]
             slope, curvature = slope_and_curvature(rows, values)
             newton = -(slope + penalty * (1 + weights[column])) / (curvature + penalty)

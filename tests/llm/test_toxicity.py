@@ -1,6 +1,7 @@
 """The toxicity classifier. The insults and the skewed labels here are made up for the tests."""
 
 import random
+import string
 import zlib
 from dataclasses import replace
 
@@ -61,6 +62,22 @@ def test_a_bounded_sample_is_enough(skewed):
     assert sampled.probability("dimwit") > 0.5 > sampled.probability("That one wrote.")
 
 
+def test_every_word_of_a_large_abusive_vocabulary_is_learned(spark):
+    pick = random.Random(5)
+    insults = ["".join(pick.choices(string.ascii_lowercase, k=10)) for _ in range(600)]
+    texts = [*insults * 3, *["kind"] * 6000]
+    given = documents(spark, [(n, f"That {word} wrote chapter_{n}.") for n, word in enumerate(texts)])
+    known = labels(spark, [(n, int(word != "kind")) for n, word in enumerate(texts)])
+    fitted = fit_toxicity(given, known)
+    assert sum(fitted.probability(insult) > 0.5 for insult in insults) == len(insults)
+    assert fitted.probability("That kind wrote.") < 0.5
+
+
+def test_too_many_features_are_refused_rather_than_cut(skewed):
+    with pytest.raises(ValueError, match="max_features"):
+        fit_toxicity(*skewed, TrainingSettings(max_features=5))
+
+
 def test_held_out_documents_are_told_apart(spark, data_dir):
     scores = queries.toxicity_scores(spark, data_dir).toPandas().set_index("doc_id")
     assert list(scores.held_out) == [zlib.crc32(b"%d" % key) % 5 == 0 for key in scores.index]
