@@ -2,7 +2,7 @@
 
 Strong detectors are reported wherever they match. Weak ones, such as a user name, a host or a
 random-looking word, would flood a report on their own, so they count only where an interval join
-finds a complementary part nearby in the same scope: a paragraph, or a section of a settings file.
+finds a complementary part in the same scope: a paragraph, or a section of a settings file.
 No scope crosses a document, so the join runs where the text lies and nothing is shuffled.
 """
 
@@ -12,6 +12,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -25,6 +26,20 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 # A blank line, a rule between YAML documents, or the header of an INI section.
 _SCOPE_BREAK = re.compile(r"\n[ \t]*(?:(?:---|\[[\w .-]+\])[ \t]*)?\r?(?=\n)")
 
+# The alphabets that keys are written in, with their sizes. Hyphens only group hexadecimal digits,
+# as in a UUID, and a key may follow a short tag such as ``0x`` or ``live_``.
+_ALPHABETS = [
+    (re.compile(rf"(?:0x|[A-Za-z_]{{1,12}}[_-])??({symbols})=*"), size)
+    for symbols, size in (
+        ("[0-9]{16,}", 10),
+        ("(?:[0-9A-Fa-f]-?){16,}+", 16),
+        ("[0-9A-Z]{16,}|[0-9a-z]{16,}", 36),
+        ("[0-9A-Za-z+/_-]{16,}", 64),
+    )
+]
+# Bits by which a random key may fall short of the average: about four standard deviations.
+_ENTROPY_SLACK = 0.5
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -32,7 +47,8 @@ class Detector:
 
     Matches are leftmost and do not overlap. One is dropped if its value, which is the pattern's
     last group or else the whole match, has under ``min_length`` characters or under
-    ``min_entropy`` bits for each of them.
+    ``min_entropy`` bits for each of them. A value with fewer bits still stands if it is about as
+    varied as a random one of its own alphabet and length.
     """
 
     kind: str
@@ -46,7 +62,7 @@ class Detector:
         """The start and end of every match that stands."""
         for match in re.finditer(self.pattern, content, re.ASCII):
             value = match[match.re.groups]
-            if len(value) >= self.min_length and _entropy(value) >= self.min_entropy:
+            if len(value) >= self.min_length and _is_varied(value, self.min_entropy):
                 yield match.span()
 
 
@@ -109,10 +125,11 @@ class Scanner:
     """The detectors to run, and how many characters may lie between linked parts.
 
     A secret is completed by an identifier or an endpoint, and those are completed by a secret.
+    Without a ``reach``, parts link over their whole scope.
     """
 
     detectors: tuple[Detector, ...] = DETECTORS
-    reach: int = 300
+    reach: int | None = None
 
     def scan(self, content: str) -> list[Part]:
         """The parts to report, by start and then in the order of the detectors."""
@@ -149,12 +166,15 @@ class Scanner:
             yield from self._interval_join(right, left)
 
     def _interval_join(self, parts: list[Part], partners: list[Part]) -> Iterator[Part]:
-        """Give each part the first of the sorted ``partners`` that lies within reach, if any."""
-        furthest_ends = list(accumulate((partner.end for partner in partners), max))
+        """Give each part the nearest of the sorted ``partners``, if one lies within reach."""
+        starts = [partner.start for partner in partners]
+        furthest = list(accumulate(partners, lambda a, b: b if b.end > a.end else a))
         for part in parts:
-            first = bisect_left(furthest_ends, part.start - self.reach)
-            linked = first < len(partners) and partners[first].start <= part.end + self.reach
-            yield part._replace(partner_start=partners[first].start) if linked else part
+            after = bisect_left(starts, part.end)
+            around = furthest[max(0, after - 1) : after] + partners[after : after + 1]
+            gaps = [(max(p.start - part.end, part.start - p.end), p.start) for p in around]
+            linked = gaps and (self.reach is None or min(gaps)[0] <= self.reach)
+            yield part._replace(partner_start=min(gaps)[1]) if linked else part
 
 
 def find_credentials(documents: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
@@ -189,6 +209,30 @@ def redact_credentials(
     return rows.select(row.alias("row")).select("row.*")
 
 
+def _is_varied(value: str, min_entropy: float) -> bool:
+    if _entropy(value) >= min_entropy:
+        return True
+    for alphabet, size in _ALPHABETS:
+        if match := alphabet.fullmatch(value):
+            key = match[1].replace("-", "") if size == 16 else match[1]
+            if _entropy(key) >= _random_entropy(size, len(key)) - _ENTROPY_SLACK:
+                return True
+    return False
+
+
+@cache
+def _random_entropy(size: int, length: int) -> float:
+    """The average ``_entropy`` of ``length`` characters drawn evenly from ``size`` symbols."""
+    if length > 8 * size:
+        # Miller's approximation, which is close once every symbol is expected several times.
+        return math.log2(size) - (size - 1) / (2 * length * math.log(2))
+    chances = {
+        n / length: math.comb(length, n) * size**-n * (1 - 1 / size) ** (length - n)
+        for n in range(1, length + 1)
+    }
+    return -size * sum(chance * share * math.log2(share) for share, chance in chances.items())
+
+
 def _entropy(value: str) -> float:
     shares = [count / len(value) for count in Counter(value).values()]
     return -sum(share * math.log2(share) for share in shares)

@@ -69,11 +69,51 @@ def test_weak_parts_count_only_beside_a_complementary_one(text, expected):
     assert kinds(text) == expected
 
 
-@pytest.mark.parametrize("gap", ["\n\n", "\r\n \r\n", "\n[other profile]\n", "\n---\n", " " * 301])
-def test_links_end_at_the_scope_and_the_reach(gap):
+@pytest.mark.parametrize("gap", ["\n\n", "\r\n \r\n", "\n[other profile]\n", "\n---\n"])
+def test_links_end_at_the_scope(gap):
     assert kinds(ACCESS_ID + gap + OPAQUE) == kinds(OPAQUE + gap + ACCESS_ID) == ["access"]
 
 
+def test_links_end_at_a_reach_that_is_asked_for():
+    for text in (ACCESS_ID + " " * 301 + OPAQUE, OPAQUE + " " * 301 + ACCESS_ID):
+        assert [part.kind for part in Scanner(reach=300).scan(text)] == ["access"]
+
+
+def test_parts_link_over_a_whole_long_section_each_to_its_nearest_partner():
+    text = "[db]\nuser=ada\nhost=db.example.test\n" + "retries=3\n" * 500 + "pwd=hunter2"
+    assert kinds(text) == ["account", "host", "passcode"]
+    assert not re.search("ada|example|hunter2", Scanner().redact(text, "#"))
+    *_, secret, identifier = Scanner().scan(f"{text}\nuser=bob")
+    assert secret.partner_start == identifier.start
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "9F3A7C1E5B2D8046A1C3E5F79B0D2468",
+        "0x9F3A7C1E5B2D8046A1C3E5F79B0D2468",
+        "3f2b8c1e-7a4d-4e96-b05c-d19f6a27e843",
+        "live_3F2B8C1E-7A4D-4E96-B05C-D19F6A27E843",
+        "MADEUP7Q2XK4MZ3AU6DPE5WQ7XK2RT4B",
+    ],
+)
+def test_a_key_is_judged_by_its_own_alphabet_and_length(key):
+    assert kinds(f"{ACCESS_ID} {key}") == ["access", "opaque"] and kinds(key) == []
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "AB" * 20,
+        "-" * 40,
+        "00000000-0000-0000-0000-000000000000",
+        "how-to-configure-the-database-server",
+    ],
+)
+def test_fillers_and_slugs_are_not_keys(value):
+    assert kinds(f"{ACCESS_ID} {value}") == ["access"]
+
+
 def test_linked_parts_point_at_each_other():
     secret, identifier = Scanner().scan("🚀" + OPAQUE + " " * 300 + ACCESS_ID)
     assert (secret.start, secret.partner_start) == (identifier.partner_start, 341) == (1, 341)
