@@ -49,8 +49,9 @@ class TreeSettings:
     Segments on fewer than ``min_pages`` pages become ``*`` where a node has ``min_variants`` of
     them. Other siblings with ``min_labels`` labels fall into ``n_bands`` bands by their share of
     bad pages, and merge with their band unless they differ from it by more than ``max_z`` standard
-    errors. Whatever lies below ``max_depth`` segments is matched by ``**``. Purity is smoothed
-    with ``prior_weight`` labels at the overall share, and rejects from ``max_purity`` on.
+    errors. Paths count to their end, unless a ``max_depth`` is given, below which ``**`` matches
+    all. Purity is smoothed with ``prior_weight`` labels at the overall share, and rejects from
+    ``max_purity`` on.
     """
 
     min_pages: int = 5
@@ -58,7 +59,7 @@ class TreeSettings:
     min_labels: int = 5
     n_bands: int = 3
     max_z: float = 2.0
-    max_depth: int = 8
+    max_depth: int | None = None
     prior_weight: float = 5.0
     max_purity: float = 0.7
 
@@ -116,11 +117,12 @@ def judge_urls(
 def path_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """From page counts per ``host`` and ``shape`` to ``template``, ``purity`` and ``rejected``."""
     shapes = materialize(shapes.withColumn("template", F.lit("")))
-    depth, n_labelled, n_bad = shapes.agg(
-        F.max(F.size("shape")), F.sum("n_labelled"), F.sum("n_bad")
-    ).first()
-    for level in range(depth or 0):
-        shapes = materialize(_grow(shapes, level, settings))
+    n_labelled, n_bad = shapes.agg(F.sum("n_labelled"), F.sum("n_bad")).first()
+    done = 0
+    while (level := _next_fork(shapes, done, settings)) is not None:
+        shapes = materialize(_grow(_follow(shapes, done, level - done), level, settings))
+        done = level + 1
+    shapes = _follow(shapes, done, F.size("shape"))
 
     prior_bad = settings.prior_weight * n_bad / n_labelled if n_labelled else 0.0
     purity = F.try_divide(F.col("n_bad") + prior_bad, F.col("n_labelled") + settings.prior_weight)
@@ -131,15 +133,37 @@ def path_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return look_up(shapes.drop(*_COUNTS), templates, _NODE, spread_by=["shape"])
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column, max_depth: int | None) -> Column:
     """A path's segments with ids and numbers replaced. Literal ``*`` and ``{`` get a ``%``."""
     plain = F.replace(F.replace(path, F.lit("*"), F.lit("%*")), F.lit("{"), F.lit("%{"))
     general = F.regexp_replace(F.regexp_replace(plain, _OPAQUE_ID, "{id}"), "[0-9]+", "{n}")
+    if max_depth is None:
+        parts = F.split(general, "/")
+        return F.slice(parts, 2, F.size(parts))
     parts = F.split(general, "/", max_depth + 2)
     segments = F.slice(parts, 2, max_depth)
     return F.when(F.size(parts) > max_depth + 1, F.array_append(segments, "**")).otherwise(segments)
 
 
+def _next_fork(shapes: DataFrame, done: int, settings: TreeSettings) -> int | None:
+    """The first level from ``done`` on that has enough branches below a node for any to merge.
+
+    No other level needs a pass, so a path is not costly merely for being long.
+    """
+    rest = F.posexplode(F.slice("shape", done + 1, F.size("shape"))).alias("offset", "segment")
+    branches = _add_up(shapes.select(*_NODE, *_COUNTS, rest), *_NODE, "offset", "segment")
+    n_judged = F.count_if(F.col("n_labelled") >= max(1, settings.min_labels))
+    may_merge = (F.count("*") >= settings.min_variants) | (n_judged > 1)
+    levels = branches.groupBy(*_NODE, "offset").agg(may_merge.alias("may_merge"))
+    return levels.where("may_merge").agg(F.min("offset") + done).first()[0]
+
+
+def _follow(shapes: DataFrame, level: int, n_segments: Column | int) -> DataFrame:
+    """Extend each shape's template by up to ``n_segments`` of its own, from ``level`` on."""
+    segments = F.slice("shape", level + 1, n_segments)
+    return shapes.withColumn("template", F.concat_ws("/", "template", segments))
+
+
 def _grow(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     """Extend each shape's template by the branch that its segment at ``level`` belongs to."""
     shapes = shapes.withColumn("segment", F.get("shape", level))

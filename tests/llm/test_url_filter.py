@@ -85,6 +85,22 @@ def test_ids_deep_paths_and_literal_stars_are_generalised_safely(learned):
     assert learned["e.test/*/0123456789abcdef01/b/c/d"] == ("/%*/{id}/b/**", "allow")
 
 
+def test_branches_that_part_deep_in_a_path_get_their_own_verdicts(spark):
+    trunk, endless = "/a" * 40, "/long" * 50_000
+    paths = [
+        (f"{trunk}/{branch}/{'x' * n}", branch == "casino" if n > 1 else None)
+        for branch in ("casino", "news")
+        for n in range(1, 31)
+    ]
+    records = [(n, f"https://a.test{path}", bad) for n, (path, bad) in enumerate(paths)]
+    judged = judge_urls(table(spark, SCHEMA, [*records, (60, f"https://a.test{endless}", None)]))
+    assert rows(judged, "page_id", "template", "verdict") == [
+        *((n, f"{trunk}/casino/*", "block") for n in range(30)),
+        *((n, f"{trunk}/news/*", "allow") for n in range(30, 60)),
+        (60, endless, "allow"),
+    ]
+
+
 def test_odd_urls_are_parsed_and_ruled_as_defined(spark):
     urls = [
         *(None, "", "example.net/en/", "://", "x://net", "http://net/", "http://planet/"),
