@@ -3,11 +3,13 @@
 In that job every task counts labels per leaf and cut for its own rows, the counts are shuffled by
 feature, each reducer finds its best split of every leaf, and one winner per leaf is collected.
 Rows never move, and a leaf that holds most of them is spread over all tasks like any other.
+Python holds one block of rows or one slice of the counts at a time, however large a task is.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +19,25 @@ from pyspark.sql import functions as F
 
 from pledgecast.execution import cached
 from pledgecast.functions.vectors import vector_size
-from pledgecast.ml.batches import SparseRows, run_starts
+from pledgecast.ml.batches import SparseRows, flatten, nest, run_starts
 from pledgecast.ml.tree.binning import find_cuts
-from pledgecast.ml.tree.histograms import Cuts, Level, merge
+from pledgecast.ml.tree.histograms import Cuts, Histogram, Level, merge
 from pledgecast.ml.tree.nodes import ROOT, Node, Tree
 
 # Node ids double with every level and have to fit 32 bits.
 MAX_DEPTH = 30
 
-# A counting task sends its histogram off at the first size. Shards are numerous enough that none
-# could reach the second even if every leaf held every cut. A cell takes 16 bytes.
-_MAX_CELLS_PER_COUNTER = 4_000_000
-_MAX_CELLS_PER_SHARD = 32_000_000
+# A counting task takes rows in blocks of about the first size, and sends its histogram off at the
+# second. A slice has so few leaves that it could not pass the third even if each held every cut.
+_ENTRIES_PER_BLOCK = 750_000
+_MAX_CELLS_PER_COUNTER = 250_000
+_MAX_CELLS_PER_SLICE = 500_000
 
-_BLOCK_SCHEMA = "labels binary, lengths binary, cuts binary"
-_PARTIAL_SCHEMA = "shard int, cells binary, counts binary"
+_BYTES_PER_CELL = 16
+_CODEC = "zstd"
+
+_LOCATED_SCHEMA = "label int, cuts array<int>"
+_PARTIAL_SCHEMA = "shard int, slice bigint, n_cells bigint, cells binary"
 _SPLIT_SCHEMA = "leaf bigint, cut bigint, gain double, n_rows bigint, n_succeeded bigint"
 
 
@@ -79,17 +85,17 @@ def _root(examples: DataFrame) -> tuple[Node, int]:
 
 
 def _locate_entries(examples: DataFrame, shared: Broadcast) -> DataFrame:
-    """Blocks of rows with one cut number per entry, which is all that the levels read."""
+    """Each row's label and one cut number per entry, which is all that the levels read."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = Cuts(**shared.value)
         for batch in batches:
             rows, cut = cuts.locate(SparseRows.from_vectors(batch["features"]))
-            labels, lengths = batch["label"].to_numpy(), np.bincount(rows, minlength=len(batch))
-            block = [[part.astype(np.int32).tobytes()] for part in (labels, lengths, cut)]
-            yield pa.record_batch(block, ["labels", "lengths", "cuts"])
+            labels = batch["label"].to_numpy().astype(np.int32)
+            entries = nest(len(batch), rows, cut.astype(np.int32))
+            yield pa.record_batch({"label": labels, "cuts": entries})
 
-    return examples.mapInArrow(locate, _BLOCK_SCHEMA)
+    return examples.mapInArrow(locate, _LOCATED_SCHEMA)
 
 
 def _grow(trees: list[Tree], located: DataFrame, shared: Broadcast, limits: GrowthLimits) -> None:
@@ -105,24 +111,27 @@ def _grow(trees: list[Tree], located: DataFrame, shared: Broadcast, limits: Grow
         ]
         if not leaves:
             return
-        needed = math.ceil(2 * len(leaves) * len(cuts.feature) / _MAX_CELLS_PER_SHARD)
-        level = _describe_level(trees, leaves, min(n_tasks, max(cores, needed)), limits.min_rows)
+        n_slices = math.ceil(2 * len(leaves) * len(cuts.feature) / _MAX_CELLS_PER_SLICE)
+        n_shards = min(n_tasks, max(cores, n_slices))
+        level = _describe_level(trees, leaves, cuts, n_shards, limits.min_rows)
         for split in _best_splits(located, shared, level):
             if split.gain >= limits.min_gain:
                 _apply(*leaves[split.leaf], cuts, split)
 
 
 def _describe_level(
-    trees: list[Tree], leaves: list[tuple[Tree, Node]], n_shards: int, min_rows: int
+    trees: list[Tree], leaves: list[tuple[Tree, Node]], cuts: Cuts, n_shards: int, min_rows: int
 ) -> Level:
     numbers = {leaf: number for number, leaf in enumerate(leaves)}
     leaf_no = [np.array([numbers.get((tree, node), -1) for node in tree.nodes]) for tree in trees]
+    cells_per_leaf = 2 * int(np.bincount(cuts.feature % n_shards).max())
     return Level(
         routes=[tree.routes() for tree in trees],
         leaf_no=leaf_no,
         n_rows=np.array([node.n_rows for _, node in leaves]),
         n_succeeded=np.array([node.n_succeeded for _, node in leaves]),
         n_shards=n_shards,
+        leaves_per_slice=max(1, _MAX_CELLS_PER_SLICE // cells_per_leaf),
         min_rows=min_rows,
     )
 
@@ -132,18 +141,21 @@ def _best_splits(located: DataFrame, shared: Broadcast, level: Level) -> list[Ro
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = Cuts(**shared.value)
-        blocks = (level.count(cuts, *block) for block in _unpack(batches, np.int32))
-        for cells, counts in merge(blocks, _MAX_CELLS_PER_COUNTER):
-            yield _pack(cells // level.shard_width(cuts), cells, counts)
+        counted = (each for block in _blocks(batches) for each in level.count(cuts, *block))
+        for cells, counts in merge(counted, _MAX_CELLS_PER_COUNTER):
+            yield _pack(*level.places(cuts, cells), cells, counts)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole_shard in merge(_unpack(batches, np.int64)):
-            yield pa.record_batch(level.best_splits(Cuts(**shared.value), whole_shard))
+        cuts = Cuts(**shared.value)
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for _, parts in groupby(rows, lambda row: row["slice"].as_py()):
+            for whole_slice in merge(map(_unpack, parts)):
+                yield pa.record_batch(level.best_splits(cuts, whole_slice))
 
     candidates = (
         located.mapInArrow(count, _PARTIAL_SCHEMA)
         .repartitionById(level.n_shards, "shard")
-        .drop("shard")
+        .sortWithinPartitions("slice")
         .mapInArrow(search, _SPLIT_SCHEMA)
     )
     winner = F.expr("max_by(struct(*), struct(gain, -cut))").alias("winner")
@@ -157,20 +169,42 @@ def _apply(tree: Tree, leaf: Node, cuts: Cuts, split: Row) -> None:
     tree.split(leaf, int(cuts.feature[split.cut]), threshold, inner if threshold >= 0 else outer)
 
 
-def _pack(shards: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """One shuffle row per shard rather than per cell."""
-    starts = run_starts(shards)
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The labels of a few batches at a time, with the row and cut of each of their entries."""
+    batches = iter(batches)
+    for first in batches:
+        joined, n_entries = [first], len(first["cuts"].values)
+        while n_entries < _ENTRIES_PER_BLOCK and (batch := next(batches, None)) is not None:
+            joined.append(batch)
+            n_entries += max(len(batch["cuts"].values), len(batch))
+        labels, entries = (each.combine_chunks() for each in pa.Table.from_batches(joined).columns)
+        rows, cut = flatten(entries)
+        yield labels.to_numpy(), rows, cut.to_numpy()
+
+
+def _pack(
+    shards: np.ndarray, slices: np.ndarray, cells: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """One compressed shuffle row per slice rather than a row per cell.
+
+    Counts and the steps from cell to cell are small, so their bytes shrink well place by place.
+    """
+    starts, steps = run_starts(slices), np.diff(cells, prepend=0)
+    steps[starts] = cells[starts]
+    parts = np.split(np.column_stack([steps, counts]).view(np.uint8), starts[1:])
     return pa.record_batch(
         {
             "shard": shards[starts].astype(np.int32),
-            "cells": [part.tobytes() for part in np.split(cells, starts[1:])],
-            "counts": [part.tobytes() for part in np.split(counts, starts[1:])],
+            "slice": slices[starts],
+            "n_cells": np.diff(starts, append=len(cells)),
+            "cells": [pa.compress(part.T.tobytes(), _CODEC, asbytes=True) for part in parts],
         }
     )
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], dtype: type) -> Iterator[list[np.ndarray]]:
-    """The binary fields of each row, as arrays."""
-    for batch in batches:
-        for fields in zip(*batch.columns, strict=True):
-            yield [np.frombuffer(field.as_buffer(), dtype) for field in fields]
+def _unpack(row: pa.StructScalar) -> Histogram:
+    """The cells and counts of one row of ``_pack``."""
+    size = row["n_cells"].as_py() * _BYTES_PER_CELL
+    by_place = np.frombuffer(pa.decompress(row["cells"].as_buffer(), size, _CODEC), np.uint8)
+    steps, counts = by_place.reshape(_BYTES_PER_CELL, -1).T.copy().view(np.int64).T
+    return np.cumsum(steps), counts

@@ -15,7 +15,7 @@ from pledgecast.ml.batches import SparseRows, run_starts, sum_by_key
 
 Histogram = tuple[np.ndarray, np.ndarray]
 
-_MIN_CELLS_TO_MERGE = 2_000_000
+_MIN_CELLS_TO_MERGE = 250_000
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,8 @@ class Level:
 
     ``leaf_no[t]`` gives that number for each node position of tree t, or -1. A histogram cell is
     one integer made of shard, leaf, cut and label, in that order of significance. A feature's
-    cells all fall in one shard, so each shard can be searched alone.
+    cells all fall in one shard. A *slice* is a shard's cells for ``leaves_per_slice`` consecutive
+    leaves, and each slice can be searched alone.
     """
 
     routes: list[Routes]
@@ -81,28 +82,31 @@ class Level:
     n_rows: np.ndarray
     n_succeeded: np.ndarray
     n_shards: int
+    leaves_per_slice: int
     min_rows: int
 
     def count(
-        self, cuts: Cuts, labels: np.ndarray, lengths: np.ndarray, cut: np.ndarray
-    ) -> Histogram:
-        """The histogram of a block of rows, each with a label and so many located entries."""
-        rows = np.repeat(np.arange(len(labels)), lengths)
+        self, cuts: Cuts, labels: np.ndarray, rows: np.ndarray, cut: np.ndarray
+    ) -> Iterator[Histogram]:
+        """Each tree's histogram of a block of labelled rows, from the row and cut of each entry."""
         batch = cuts.stand_ins(len(labels), rows, cut)
         shard_and_label = batch.indices % self.n_shards * self.shard_width(cuts) + labels[rows]
-        cells = []
         for routes, leaf_no, usable in zip(self.routes, self.leaf_no, cuts.usable, strict=True):
             leaf, own_cut = leaf_no[routes.leaves(batch)][rows], usable[cut]
             cell = shard_and_label + (leaf * len(cuts.feature) + own_cut) * 2
-            cells.append(cell[(leaf >= 0) & (own_cut >= 0)])
-        return np.unique(np.concatenate(cells), return_counts=True)
+            yield np.unique(cell[(leaf >= 0) & (own_cut >= 0)], return_counts=True)
 
     def shard_width(self, cuts: Cuts) -> np.int64:
         """How many cell numbers each shard spans."""
         return np.int64(len(self.n_rows)) * len(cuts.feature) * 2
 
+    def places(self, cuts: Cuts, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shard of each cell, and a number for its slice that no other slice has."""
+        shards, leaf = np.divmod(cells // (len(cuts.feature) * 2), len(self.n_rows))
+        return shards, shards * len(self.n_rows) + leaf // self.leaves_per_slice
+
     def best_splits(self, cuts: Cuts, histogram: Histogram) -> dict[str, np.ndarray]:
-        """For each leaf, the cut of one shard that lowers its impurity most; the first on ties."""
+        """For each leaf, the cut of one slice that lowers its impurity most; the first on ties."""
         leaf, cut, n_rows, n_succeeded = self._outer_sides(cuts, histogram)
 
         # The Gini gain is 2 * surplus**2 / (outer rows * inner rows), where the surplus is how many

@@ -5,7 +5,14 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 
-from pledgecast.ml.tree import GrowthLimits, SparseTreeClassifier, binning, grow_trees, histograms
+from pledgecast.ml.tree import (
+    GrowthLimits,
+    SparseTreeClassifier,
+    binning,
+    grow_trees,
+    growing,
+    histograms,
+)
 from pledgecast.ml.tree.binning import find_cuts
 from tests.brute_force import best_split_worth
 from tests.support import settings, values
@@ -178,3 +185,20 @@ def test_histograms_add_up_alike_however_they_are_compacted_and_sent(monkeypatch
     assert (len(sent) > 1) == (max_cells < 50)
     [merged] = histograms.merge(sent)
     np.testing.assert_array_equal(merged, np.unique(batches, return_counts=True))
+
+
+def test_splits_are_searched_in_bounded_slices_to_the_same_trees(examples, monkeypatch):
+    bin_counts, limits, max_cells = [5, 16, 100], GrowthLimits(max_depth=4), 500
+    expected = grow_trees(examples, bin_counts, limits)
+
+    class BoundedLevel(histograms.Level):
+        def best_splits(self, cuts, histogram):
+            if len(histogram[0]) > max_cells:
+                raise MemoryError(f"{len(histogram[0])} cells at once")
+            return super().best_splits(cuts, histogram)
+
+    monkeypatch.setattr(growing, "Level", BoundedLevel)
+    monkeypatch.setattr(growing, "_MAX_CELLS_PER_SLICE", max_cells, raising=False)
+    for n_partitions in (1, 3):
+        sliced = grow_trees(examples.coalesce(n_partitions), bin_counts, limits)
+        assert [tree.nodes for tree in sliced] == [tree.nodes for tree in expected]
