@@ -1,5 +1,6 @@
 """Top-k, row numbering and running totals that never sort a large group in one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from pledgecast.execution import broadcast_if_small, materialize
 # Up to this k, Spark cuts each group to its best k rows in every task before it shuffles.
 _MAP_SIDE_TOP_K = 1_000
 MAX_ROWS_PER_SORT = 1_000_000
+ROWS_PER_RANGE = 200_000
 
 
 def most_frequent_first(count: str, *values: str) -> list[Column]:
@@ -91,10 +93,17 @@ def running_totals(
 
     The order is cut into even ranges, each range is summed alone, and the totals of those before
     it are added. Range bounds come from a sample, so the ranges are stored: both readers below,
-    and any task that is run again, must see the same ones.
+    and any task that is run again, must see the same ones. The table is counted first, so that a
+    larger one gets more ranges rather than longer ones.
     """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    n_ranges = math.ceil(table.count() / ROWS_PER_RANGE)
+    # Left to itself, Spark sizes tasks by compressed bytes, a small fraction of what a sort holds.
+    n_tasks = [max(n_ranges, cores)] if n_ranges > 1 else []
     range_id = F.struct(F.spark_partition_id().alias("_range_no"), *by)
-    ranged = materialize(table.repartitionByRange(*by, *order).withColumn("_range", range_id))
+    ranged = materialize(
+        table.repartitionByRange(*n_tasks, *by, *order).withColumn("_range", range_id)
+    )
 
     in_group = Window.partitionBy(*[f"_range.{key}" for key in by]).orderBy("_range._range_no")
     sums = ranged.groupBy("_range").agg(*[F.sum(of).alias(name) for name, of in amounts.items()])
@@ -106,4 +115,5 @@ def running_totals(
         (F.col(f"_{name}") + F.sum(of).over(so_far)).alias(name) for name, of in amounts.items()
     ]
     offsets = broadcast_if_small(sums.select("_range", *before))
-    return ranged.join(offsets, "_range").select(*table.columns, *totals)
+    by_range = ranged.repartition(*n_tasks, "_range")
+    return by_range.join(offsets, "_range").select(*table.columns, *totals)

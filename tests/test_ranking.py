@@ -1,9 +1,12 @@
 """Top-k and row numbering, on both their small and their distributed paths."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from pledgecast.operators import ranking
 from pledgecast.operators.ranking import most_frequent_first, number_rows, top_rows_per_group
 from tests.support import assert_same_rows, plan_of, table
 
@@ -62,3 +65,11 @@ def test_top_rows_per_group(spark, counts, k):
     best = top_rows_per_group(stored, ["topic"], most_frequent_first(*ORDER), k)
     expected = [(topic, no + 1, word, n) for topic, word, n, no in numbered(counts) if no < k]
     assert_same_rows(best.collect(), expected)
+
+
+def test_a_larger_table_is_summed_in_more_tasks_rather_than_longer_ones(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 100, raising=False)
+    totals = ranking.running_totals(spark.range(6000), [], ["id"], {"total": "id"})
+    summed = sorted(totals.withColumn("task", F.spark_partition_id()).collect())
+    assert [row.total for row in summed] == [n * (n + 1) // 2 for n in range(6000)]
+    assert max(Counter(row.task for row in summed).values()) < 800
