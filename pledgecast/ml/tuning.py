@@ -18,7 +18,7 @@ from pyspark.ml.param import Params
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from pledgecast.execution import gather, in_parallel, staged
+from pledgecast.execution import cached, gather, in_parallel, staged
 from pledgecast.functions.numbers import checksum
 from pledgecast.ml.batches import SparseRows, nest
 from pledgecast.ml.features import FeatureModel, Featurizer
@@ -33,6 +33,11 @@ from pledgecast.sources.records import from_records
 
 METRIC = "accuracy"
 
+_IN_FIT = "in_fit"
+
+# Fits that run side by side cache no more rows than this between them, for each core.
+MAX_OVERLAPPING_ROWS_PER_CORE = 1_500_000
+
 _LOGISTIC_RESULTS = (
     "grid_no int, min_df int, penalty double, n_terms int, n_fit bigint, n_validation bigint, "
     "accuracy double, is_best boolean, run_no int"
@@ -120,18 +125,22 @@ class Search:
 
     def rate(self, training: DataFrame, features: FeaturesByCutOff) -> DataFrame:
         """The results of all points, given features that were learned on the fit fold."""
-        if isinstance(self.grid, TreeGrid):
-            return _rate_trees(self, training, features)
-        return _rate_regressions(self, training, features)
+        return self._rate(_with_folds(self, training), features)
 
     def fit(self, training: DataFrame) -> "TunedModel":
-        """Rate all points and refit the winner. The texts' terms are counted once for both."""
-        of_fold, of_all = self.featurizer.fit_nested(training, self.folds.learns(), self.min_dfs)
-        results = self.rate(training, of_fold)
-        best = best_point(results).asDict()
-        model = fit_classifier(training, of_all[self.min_df_at(best)], self.classifier_at(best))
+        """Rate all points and refit the winner. Rows are computed and terms counted only once."""
+        with staged(_with_folds(self, training)) as rows:
+            of_fold, of_all = self.featurizer.fit_nested(rows, F.col(_IN_FIT), self.min_dfs)
+            results = self._rate(rows, of_fold)
+            best = best_point(results).asDict()
+            model = fit_classifier(rows, of_all[self.min_df_at(best)], self.classifier_at(best))
         return TunedModel(model, results, self)
 
+    def _rate(self, rows: DataFrame, features: FeaturesByCutOff) -> DataFrame:
+        if isinstance(self.grid, TreeGrid):
+            return _rate_trees(self, rows, features)
+        return _rate_regressions(self, rows, features)
+
 
 @dataclass(frozen=True)
 class TunedModel:
@@ -182,7 +191,8 @@ def search_logistic(
     that are rented by the slot; the results then hold the points finished so far.
     """
     search = Search(grid, logistic_regression(), folds)
-    return _rate_regressions(search, training, journal_path=journal_path, budget=budget)
+    with staged(_with_folds(search, training)) as rows:
+        return _rate_regressions(search, rows, journal_path=journal_path, budget=budget)
 
 
 def search_tree(
@@ -195,26 +205,37 @@ def search_tree(
     validation fold.
     """
     search = Search(grid, SparseTreeClassifier(), folds)
-    return search.rate(training, _fit_fold_features(search, training))
+    with staged(_with_folds(search, training)) as rows:
+        return _rate_trees(search, rows, _fit_fold_features(search, rows))
+
 
+def _with_folds(search: Search, training: DataFrame) -> DataFrame:
+    """The columns that a search reads, and whether each row is in the fit fold."""
+    read = dict.fromkeys([search.folds.key, LABEL, *search.featurizer.input_columns])
+    return training.select(*read, search.folds.learns().alias(_IN_FIT))
+
+
+def _folds(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where(_IN_FIT), rows.where(~F.col(_IN_FIT))
 
-def _fit_fold_features(search: Search, training: DataFrame) -> FeaturesByCutOff:
-    return search.featurizer.fit_cut_offs(training.where(search.folds.learns()), search.min_dfs)
+
+def _fit_fold_features(search: Search, rows: DataFrame) -> FeaturesByCutOff:
+    return search.featurizer.fit_cut_offs(rows.where(_IN_FIT), search.min_dfs)
 
 
 def _rate_regressions(
     search: Search,
-    training: DataFrame,
+    rows: DataFrame,
     features: FeaturesByCutOff | None = None,
     journal_path: str | None = None,
     budget: int | None = None,
 ) -> DataFrame:
-    spark, points = training.sparkSession, search.grid.points
-    identity = _describe_folds(search, training)
+    spark, points = rows.sparkSession, search.grid.points
+    identity = _describe_folds(search, rows)
     journal = SearchJournal(spark, journal_path, identity)
     if waiting := [point for point in points if journal.result(point) is None][:budget]:
-        features = features or _fit_fold_features(search, training)
-        _fit_regressions(search, training, features, waiting, journal)
+        features = features or _fit_fold_features(search, rows)
+        _fit_regressions(search, rows, features, waiting, journal)
     results = [
         {"grid_no": grid_no, **point, **identity, **result}
         for grid_no, point in enumerate(points, start=1)
@@ -223,12 +244,10 @@ def _rate_regressions(
     return from_records(spark, _mark_best(results), _LOGISTIC_RESULTS)
 
 
-def _describe_folds(search: Search, training: DataFrame) -> dict:
+def _describe_folds(search: Search, rows: DataFrame) -> dict:
     """The rows in each fold, and a digest of every value and setting that results depend on."""
-    read = dict.fromkeys([search.folds.key, LABEL, *search.featurizer.input_columns])
-    rows = training.select(*read, search.folds.learns().alias("in_fit"))
     n_fit, n_validation, of_rows = rows.agg(
-        F.count_if("in_fit"), F.count_if(~F.col("in_fit")), checksum(rows.columns)
+        F.count_if(_IN_FIT), F.count_if(~F.col(_IN_FIT)), checksum(rows.columns)
     ).collect()[0]
     if n_fit == 0:
         raise ValueError("there are no rows to learn from")
@@ -242,54 +261,71 @@ def _settings_of(stage: Params) -> list[tuple]:
 
 def _fit_regressions(
     search: Search,
-    training: DataFrame,
+    rows: DataFrame,
     features: FeaturesByCutOff,
     points: list[dict],
     journal: SearchJournal,
 ) -> None:
-    """Fit and record ``points``. The texts are encoded once, however many points there are.
+    """Fit and record ``points``, cut-off by cut-off."""
+    spark, width = rows.sparkSession, _fits_at_once(rows.where(_IN_FIT))
+    groups: dict[int, list[dict]] = {}
+    for point in points:
+        groups.setdefault(point["min_df"], []).append(point)
+    fits = [
+        partial(_fit_cut_off, search, rows, features[min_df], own, journal, width)
+        for min_df, own in groups.items()
+    ]
+    in_parallel(spark, fits, max(1, width // max(map(len, groups.values()))))
+
 
-    All are rated in one pass over the validation fold, unless each must be stored on finishing.
+def _fits_at_once(fit_rows: DataFrame) -> int:
+    """Each fit caches its own copy of the rows, so only small ones that idle cores overlap."""
+    cores = fit_rows.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = math.ceil(4 * cores / gather(fit_rows).rdd.getNumPartitions())
+    return max(1, min(to_fill_cores, MAX_OVERLAPPING_ROWS_PER_CORE * cores // fit_rows.count()))
+
+
+def _fit_cut_off(
+    search: Search,
+    rows: DataFrame,
+    features: FeatureModel,
+    points: list[dict],
+    journal: SearchJournal,
+    width: int,
+) -> None:
+    """Fit and record ``points`` that share their ``features``, ``width`` at a time.
+
+    Every fit reads the vectors twice before it iterates, so they are encoded once and cached. All
+    points are rated in one pass over the validation fold, unless each must be stored on finishing.
     """
-    spark = training.sparkSession
-    fit_rows, validation_rows = search.folds.split(training)
-    min_dfs = sorted({point["min_df"] for point in points})
-    vectors = [features[min_df].vector(spark).alias(f"df_{min_df}") for min_df in min_dfs]
-
-    with (
-        staged(fit_rows.select(LABEL, *vectors)) as stored,
-        staged(validation_rows.select(LABEL, *vectors)) as held_out,
-    ):
-        examples = gather(stored)
-
-        def fit(point: dict) -> tuple[str, Model]:
-            column = f"df_{point['min_df']}"
-            own = examples.select(LABEL, F.col(column).alias("features"))
-            fitted = column, search.classifier_at(point).fit(own)
+    spark = rows.sparkSession
+    with cached(rows.select(_IN_FIT, LABEL, features.vector(spark).alias("vector"))) as vectors:
+        fit_rows, held_out = _folds(vectors)
+        examples = gather(fit_rows).select(LABEL, F.col("vector").alias("features"))
+
+        def fit(point: dict) -> Model:
+            model = search.classifier_at(point).fit(examples)
             if journal.is_stored:
-                record([point], [fitted])
-            return fitted
+                record([point], [model])
+            return model
 
-        def record(finished: list[dict], fitted: list[tuple[str, Model]]) -> None:
+        def record(finished: list[dict], models: list[Model]) -> None:
             hits = F.expr(f"avg(int(prediction = {LABEL}))")
-            predictions = predict_together(held_out, dict(enumerate(fitted)))
+            numbered = {number: ("vector", model) for number, model in enumerate(models)}
+            predictions = predict_together(held_out, numbered)
             accuracies = dict(predictions.groupBy("model").agg(hits).collect())
             for number, point in enumerate(finished):
-                n_terms = features[point["min_df"]].n_terms
-                journal.record(point, {"n_terms": n_terms, METRIC: accuracies.get(number)})
+                journal.record(point, {"n_terms": features.n_terms, METRIC: accuracies.get(number)})
 
-        # Each fit caches its own copy of the rows, so fits overlap only if one leaves cores idle.
-        cores = spark.sparkContext.defaultParallelism
-        width = math.ceil(4 * cores / examples.rdd.getNumPartitions())
-        all_fitted = in_parallel(spark, [partial(fit, point) for point in points], width)
+        fitted = in_parallel(spark, [partial(fit, point) for point in points], width)
         if not journal.is_stored:
-            record(points, all_fitted)
+            record(points, fitted)
 
 
-def _rate_trees(search: Search, training: DataFrame, by_cut_off: FeaturesByCutOff) -> DataFrame:
+def _rate_trees(search: Search, rows: DataFrame, by_cut_off: FeaturesByCutOff) -> DataFrame:
     points, max_bins = search.grid.points, sorted(search.grid.max_bins)
     features = by_cut_off[search.min_df_at(points[-1])]
-    fit_rows, validation_rows = search.folds.split(training)
+    fit_rows, validation_rows = _folds(rows)
     with encoded(fit_rows, features) as examples:
         deepest = search.classifier_at(points[-1]).limits
         trees = grow_trees(examples.withColumnRenamed(LABEL, "label"), max_bins, deepest)
@@ -300,7 +336,7 @@ def _rate_trees(search: Search, training: DataFrame, by_cut_off: FeaturesByCutOf
         | _measure_tree(*grown[point["max_bins"]], point["max_depth"])
         for point in points
     ]
-    return from_records(training.sparkSession, _mark_best(results), _TREE_RESULTS)
+    return from_records(rows.sparkSession, _mark_best(results), _TREE_RESULTS)
 
 
 def _count_arrivals(examples: DataFrame, trees: list[Tree]) -> list[list[Row]]:

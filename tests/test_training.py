@@ -20,7 +20,7 @@ from pledgecast.ml.models import fit_converged_logistic, fit_logistic, fit_tree,
 from pledgecast.ml.tree import SparseTreeClassifier
 from pledgecast.operators.splitting import TEST_SPLIT, VALIDATION_SPLIT, HashSplit
 from pledgecast.schema import KEY, LABEL
-from tests.support import clean_table, rows, table, values
+from tests.support import clean_table, executed_plans, rows, scans_in, table, values
 
 SMALL_GRID = tuning.LogisticGrid(min_dfs=(5, 10_000), penalties=(0.01, 1.0))
 
@@ -169,3 +169,15 @@ def test_the_stages_work_in_mllib_pipelines_and_searches(campaigns, tmp_path):
     assert search.fit(campaigns).bestModel.stages[0].n_terms == 8
     search.getEstimator().save(f"{tmp_path}/unfitted")
     assert Pipeline.load(f"{tmp_path}/unfitted").getStages()[1].getOrDefault("maxDepth") == 2
+
+
+def n_scans(source, action) -> int:
+    """How often ``action`` reads the stored table ``source``."""
+    marked = source.where(F.col(KEY) != -123456)
+    with executed_plans(source.sparkSession) as plans:
+        action(marked)
+    return len(scans_in(plans, "-123456"))
+
+
+def test_tuning_computes_its_training_rows_once(campaigns):
+    assert n_scans(campaigns, partial(tuning.tune_logistic, grid=SMALL_GRID)) == 1
