@@ -202,3 +202,9 @@ def test_splits_are_searched_in_bounded_slices_to_the_same_trees(examples, monke
     for n_partitions in (1, 3):
         sliced = grow_trees(examples.coalesce(n_partitions), bin_counts, limits)
         assert [tree.nodes for tree in sliced] == [tree.nodes for tree in expected]
+
+
+def test_a_counting_task_does_not_hoard_its_histograms():
+    counted = ((np.arange(50_000) + 50_000 * n, np.ones(50_000, np.int64)) for n in range(40))
+    sent = [len(cells) for cells, _ in histograms.merge(counted, growing._MAX_CELLS_PER_COUNTER)]
+    assert sum(sent) == 2_000_000 and max(sent) <= 600_000
