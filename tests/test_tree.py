@@ -1,6 +1,7 @@
 """The sparse tree, against exhaustive search and against MLlib's tree."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
@@ -208,3 +209,13 @@ def test_a_counting_task_does_not_hoard_its_histograms():
     counted = ((np.arange(50_000) + 50_000 * n, np.ones(50_000, np.int64)) for n in range(40))
     sent = [len(cells) for cells, _ in histograms.merge(counted, growing._MAX_CELLS_PER_COUNTER)]
     assert sum(sent) == 2_000_000 and max(sent) <= 600_000
+
+
+def test_a_counting_task_takes_every_row_once_in_bounded_blocks(monkeypatch):
+    monkeypatch.setattr(growing, "_ENTRIES_PER_BLOCK", 20)
+    located = [{"label": number % 2, "cuts": [number] * (number % 4)} for number in range(50)]
+    seen = []
+    for labels, rows, cut in growing._blocks(pa.Table.from_pylist(located).to_batches(4)):
+        assert len(cut) <= 24
+        seen += [{"label": label, "cuts": list(cut[rows == n])} for n, label in enumerate(labels)]
+    assert seen == located
