@@ -181,3 +181,8 @@ def n_scans(source, action) -> int:
 
 def test_tuning_computes_its_training_rows_once(campaigns):
     assert n_scans(campaigns, partial(tuning.tune_logistic, grid=SMALL_GRID)) == 1
+
+
+def test_a_loaded_search_computes_its_new_rows_once(spark, campaigns, tmp_path):
+    store.save_tuned_model(spark, tuning.tune_logistic(campaigns, SMALL_GRID), str(tmp_path))
+    assert n_scans(campaigns, store.load_tuned_model(spark, str(tmp_path)).search.fit) == 1
