@@ -186,3 +186,8 @@ def test_tuning_computes_its_training_rows_once(campaigns):
 def test_a_loaded_search_computes_its_new_rows_once(spark, campaigns, tmp_path):
     store.save_tuned_model(spark, tuning.tune_logistic(campaigns, SMALL_GRID), str(tmp_path))
     assert n_scans(campaigns, store.load_tuned_model(spark, str(tmp_path)).search.fit) == 1
+
+
+def test_each_run_of_a_resumed_search_computes_its_rows_once(campaigns, tmp_path):
+    run = partial(tuning.search_logistic, grid=SMALL_GRID, journal_path=str(tmp_path), budget=2)
+    assert [n_scans(campaigns, run) for _ in range(2)] == [1, 1]
