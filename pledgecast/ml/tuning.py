@@ -329,7 +329,7 @@ def _rate_trees(search: Search, rows: DataFrame, by_cut_off: FeaturesByCutOff) -
     with encoded(fit_rows, features) as examples:
         deepest = search.classifier_at(points[-1]).limits
         trees = grow_trees(examples.withColumnRenamed(LABEL, "label"), max_bins, deepest)
-    arrivals = _count_arrivals(features.transform(validation_rows), trees)
+    arrivals = _count_arrivals(validation_rows, features, trees)
     grown = dict(zip(max_bins, zip(trees, arrivals, strict=True), strict=True))
     results = [
         {**point, "n_features": features.n_features}
@@ -339,19 +339,22 @@ def _rate_trees(search: Search, rows: DataFrame, by_cut_off: FeaturesByCutOff) -
     return from_records(rows.sparkSession, _mark_best(results), _TREE_RESULTS)
 
 
-def _count_arrivals(examples: DataFrame, trees: list[Tree]) -> list[list[Row]]:
-    """For each tree, how many rows of each label reach each leaf."""
+def _count_arrivals(rows: DataFrame, features: FeatureModel, trees: list[Tree]) -> list[list[Row]]:
+    """For each tree, how many rows of each label reach each leaf.
+
+    The two functions are nested, so that one Python worker encodes the rows and walks the trees.
+    """
     routes = [tree.routes() for tree in trees]
     node_ids = [np.array([node.node_id for node in tree.nodes], np.int32) for tree in trees]
 
     def find_leaves(vectors: pa.Array) -> pa.Array:
         batch = SparseRows.from_vectors(vectors)
         leaves = [ids[route.leaves(batch)] for ids, route in zip(node_ids, routes, strict=True)]
-        rows = np.repeat(np.arange(batch.n_rows), len(routes))
-        return nest(batch.n_rows, rows, np.column_stack(leaves).ravel())
+        owners = np.repeat(np.arange(batch.n_rows), len(routes))
+        return nest(batch.n_rows, owners, np.column_stack(leaves).ravel())
 
-    leaves = F.posexplode(F.arrow_udf(find_leaves, "array<int>")("features"))
-    reached = examples.select(LABEL, leaves.alias("tree_no", "node_id"))
+    leaves = F.arrow_udf(find_leaves, "array<int>")(features.vector(rows.sparkSession))
+    reached = rows.select(LABEL, F.posexplode(leaves).alias("tree_no", "node_id"))
     counts = reached.groupBy("tree_no", "node_id", LABEL).agg(F.count("*").alias("n")).collect()
     return [[row for row in counts if row.tree_no == number] for number in range(len(trees))]
 

@@ -1,6 +1,7 @@
 """Fitting, searching and saving models, on made-up campaigns with a planted signal."""
 
 import random
+import re
 from functools import partial
 from itertools import product
 
@@ -191,3 +192,10 @@ def test_a_loaded_search_computes_its_new_rows_once(spark, campaigns, tmp_path):
 def test_each_run_of_a_resumed_search_computes_its_rows_once(campaigns, tmp_path):
     run = partial(tuning.search_logistic, grid=SMALL_GRID, journal_path=str(tmp_path), budget=2)
     assert [n_scans(campaigns, run) for _ in range(2)] == [1, 1]
+
+
+def test_the_tree_search_takes_one_python_worker_per_task(spark, campaigns):
+    with executed_plans(spark) as plans:
+        tuning.search_tree(campaigns, tuning.TreeGrid(max_depths=(1,), max_bins=(2, 20)))
+    outlines = [re.split(r"== Initial Plan ==|\n\n", plan)[0] for plan in plans]
+    assert max(outline.count("ArrowEvalPython") for outline in outlines) == 1
