@@ -33,6 +33,9 @@ _ENTRIES_PER_BLOCK = 750_000
 _MAX_CELLS_PER_COUNTER = 250_000
 _MAX_CELLS_PER_SLICE = 500_000
 
+# Spark hands a reducer its packed counts in large batches, so more rows must mean more reducers.
+_MAX_ENTRIES_PER_SHARD = 20_000_000
+
 _BYTES_PER_CELL = 16
 _CODEC = "zstd"
 
@@ -102,6 +105,7 @@ def _grow(trees: list[Tree], located: DataFrame, shared: Broadcast, limits: Grow
     cuts = Cuts(**shared.value)
     cores = located.sparkSession.sparkContext.defaultParallelism
     n_tasks = located.rdd.getNumPartitions()
+    [[entries_per_row]] = located.agg(F.avg(F.size("cuts"))).collect()
     for depth in range(limits.max_depth):
         leaves = [
             (tree, node)
@@ -112,7 +116,9 @@ def _grow(trees: list[Tree], located: DataFrame, shared: Broadcast, limits: Grow
         if not leaves:
             return
         n_slices = math.ceil(2 * len(leaves) * len(cuts.feature) / _MAX_CELLS_PER_SLICE)
-        n_shards = min(n_tasks, max(cores, n_slices))
+        n_entries = entries_per_row * sum(node.n_rows for _, node in leaves)
+        fewest_shards = math.ceil(n_entries / _MAX_ENTRIES_PER_SHARD)
+        n_shards = max(fewest_shards, min(n_tasks, max(cores, n_slices)))
         level = _describe_level(trees, leaves, cuts, n_shards, limits.min_rows)
         for split in _best_splits(located, shared, level):
             if split.gain >= limits.min_gain:

@@ -219,3 +219,21 @@ def test_a_counting_task_takes_every_row_once_in_bounded_blocks(monkeypatch):
         assert len(cut) <= 24
         seen += [{"label": label, "cuts": list(cut[rows == n])} for n, label in enumerate(labels)]
     assert seen == located
+
+
+def test_more_rows_are_searched_by_more_reducers_to_the_same_tree(spark, monkeypatch):
+    matrix, labels = [[1, 0, 1, 0], [0, 1, 0, 1]] * 5, [0, 1] * 5
+    best_splits, n_shards = growing._best_splits, []
+
+    def watch(located, shared, level):
+        n_shards.append(level.n_shards)
+        return best_splits(located, shared, level)
+
+    monkeypatch.setattr(growing, "_best_splits", watch)
+    monkeypatch.setattr(growing, "_MAX_ENTRIES_PER_SHARD", 20, raising=False)
+    for copies in (1, 3):
+        one_task = examples_of(spark, matrix * copies, labels * copies).coalesce(1)
+        [tree] = grow_trees(one_task, [2], GrowthLimits(max_depth=1))
+        found = [(node.feature_index, node.n_succeeded / copies) for node in tree.nodes]
+        assert found == [(0, 5), (None, 5), (None, 0)]
+    assert n_shards == [1, 3]
