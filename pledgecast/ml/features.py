@@ -227,6 +227,12 @@ class FeatureModel(Model, _FeatureParams, TableBackedModel):
             pa.table({"feature": self.names, "feature_index": indices, **columns})
         )
 
+    def mask_in(self, wider: "FeatureModel") -> np.ndarray | None:
+        """Which features of ``wider`` are this model's, if it has them all, alike and in order."""
+        mask = pc.is_in(wider.names, self.names)
+        is_part = self.term_rule == wider.term_rule and wider.table.filter(mask).equals(self.table)
+        return mask.to_numpy(zero_copy_only=False) if is_part else None
+
     def require_broadcastable(self) -> None:
         """Fail if the model is too large to be sent to every executor."""
         if self.table.nbytes > MAX_LAYOUT_BYTES:

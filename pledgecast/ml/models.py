@@ -1,6 +1,6 @@
 """Fitting and applying a campaign model: a ``PipelineModel`` of features and a classifier."""
 
-from collections.abc import Hashable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from contextlib import AbstractContextManager
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -24,28 +24,32 @@ from pledgecast.operators.reshaping import named_rows
 from pledgecast.schema import FAILED, LABEL, SUCCEEDED
 from pledgecast.sources.records import from_records
 
+Keeper = Callable[[DataFrame], AbstractContextManager[DataFrame]]
 
-def encoded(training: DataFrame, features: FeatureModel) -> AbstractContextManager[DataFrame]:
-    """The vectors and labels of ``training``, stored for the many passes that a solver makes."""
-    return staged(features.transform(training).select("features", LABEL))
+
+def encoded(
+    training: DataFrame, features: FeatureModel, keep: Keeper = staged
+) -> AbstractContextManager[DataFrame]:
+    """The vectors and labels of ``training``, kept for the many passes that a solver makes."""
+    return keep(features.transform(training).select("features", LABEL))
 
 
 def fit_encoded(
     examples: DataFrame, features: FeatureModel, classifier: Estimator
 ) -> PipelineModel:
     """Fit any ``pyspark.ml`` classifier on ``encoded`` rows."""
-    if examples.select(LABEL).isEmpty():
-        raise ValueError("there are no rows to learn from")
     if isinstance(classifier, LogisticRegression):
         examples = gather(examples)
+    if examples.select(LABEL).isEmpty():
+        raise ValueError("there are no rows to learn from")
     return PipelineModel([features, classifier.fit(examples)])
 
 
 def fit_classifier(
-    training: DataFrame, features: FeatureModel, classifier: Estimator
+    training: DataFrame, features: FeatureModel, classifier: Estimator, keep: Keeper = staged
 ) -> PipelineModel:
     """Fit a classifier behind fitted features, encoding each row once."""
-    with encoded(training, features) as examples:
+    with encoded(training, features, keep) as examples:
         return fit_encoded(examples, features, classifier)
 
 

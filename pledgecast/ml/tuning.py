@@ -5,7 +5,8 @@ Everything, features included, is learned on the ``fit`` fold and rated by accur
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import product
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.param import Params
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -56,6 +58,7 @@ PARAMETER_NAMES = {
 }
 
 FeaturesByCutOff = Mapping[int, FeatureModel]
+Folds = tuple[DataFrame, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -133,7 +136,9 @@ class Search:
             of_fold, of_all = self.featurizer.fit_nested(rows, F.col(_IN_FIT), self.min_dfs)
             results = self._rate(rows, of_fold)
             best = best_point(results).asDict()
-            model = fit_classifier(rows, of_all[self.min_df_at(best)], self.classifier_at(best))
+            features, winner = of_all[self.min_df_at(best)], self.classifier_at(best)
+            keep = staged if isinstance(self.grid, TreeGrid) else cached
+            model = fit_classifier(rows, features, winner, keep)
         return TunedModel(model, results, self)
 
     def _rate(self, rows: DataFrame, features: FeaturesByCutOff) -> DataFrame:
@@ -215,7 +220,7 @@ def _with_folds(search: Search, training: DataFrame) -> DataFrame:
     return training.select(*read, search.folds.learns().alias(_IN_FIT))
 
 
-def _folds(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _folds(rows: DataFrame) -> Folds:
     return rows.where(_IN_FIT), rows.where(~F.col(_IN_FIT))
 
 
@@ -266,16 +271,46 @@ def _fit_regressions(
     points: list[dict],
     journal: SearchJournal,
 ) -> None:
-    """Fit and record ``points``, cut-off by cut-off."""
+    """Fit and record ``points``, cut-off by cut-off, from one encoding where that serves all."""
     spark, width = rows.sparkSession, _fits_at_once(rows.where(_IN_FIT))
     groups: dict[int, list[dict]] = {}
     for point in points:
         groups.setdefault(point["min_df"], []).append(point)
-    fits = [
-        partial(_fit_cut_off, search, rows, features[min_df], own, journal, width)
-        for min_df, own in groups.items()
-    ]
-    in_parallel(spark, fits, max(1, width // max(map(len, groups.values()))))
+    widest = features[min(groups)]
+    with _encoded_folds(rows, widest) as shared:
+
+        def fit(min_df: int) -> None:
+            own = features[min_df]
+            mask = own.mask_in(widest)
+            with _encoded_folds(rows, own) if mask is None else _masked(shared, mask) as folds:
+                _fit_cut_off(search, folds, own.n_terms, groups[min_df], journal, width)
+
+        fits = [partial(fit, min_df) for min_df in sorted(groups)]
+        in_parallel(spark, fits, max(1, width // max(map(len, groups.values()))))
+
+
+@contextmanager
+def _encoded_folds(rows: DataFrame, features: FeatureModel) -> Iterator[Folds]:
+    """Both folds' vectors, cached apart because every fit reads the first twice before it steps."""
+    fit_rows, held_out = (encoded(fold, features, cached) for fold in _folds(rows))
+    with fit_rows as examples, held_out as validation:
+        yield examples, validation
+
+
+@contextmanager
+def _masked(folds: Folds, mask: np.ndarray) -> Iterator[Folds]:
+    """``folds`` with the features outside ``mask`` set to zero in the rows to learn from.
+
+    Such features get no weight, so the model is that of the others alone, whatever rows it scores.
+    """
+    if mask.all():
+        yield folds
+        return
+    examples, validation = folds
+    factors = mask.astype(float)
+    zeroing = ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="own")
+    with cached(zeroing.transform(examples).selectExpr("own AS features", LABEL)) as masked:
+        yield masked, validation
 
 
 def _fits_at_once(fit_rows: DataFrame) -> int:
@@ -287,39 +322,37 @@ def _fits_at_once(fit_rows: DataFrame) -> int:
 
 def _fit_cut_off(
     search: Search,
-    rows: DataFrame,
-    features: FeatureModel,
+    folds: Folds,
+    n_terms: int,
     points: list[dict],
     journal: SearchJournal,
     width: int,
 ) -> None:
-    """Fit and record ``points`` that share their ``features``, ``width`` at a time.
+    """Fit and record ``points`` that share their encoded ``folds``, ``width`` at a time.
 
-    Every fit reads the vectors twice before it iterates, so they are encoded once and cached. All
-    points are rated in one pass over the validation fold, unless each must be stored on finishing.
+    All points are rated in one pass over the validation fold, unless each must be stored on
+    finishing.
     """
-    spark = rows.sparkSession
-    with cached(rows.select(_IN_FIT, LABEL, features.vector(spark).alias("vector"))) as vectors:
-        fit_rows, held_out = _folds(vectors)
-        examples = gather(fit_rows).select(LABEL, F.col("vector").alias("features"))
-
-        def fit(point: dict) -> Model:
-            model = search.classifier_at(point).fit(examples)
-            if journal.is_stored:
-                record([point], [model])
-            return model
-
-        def record(finished: list[dict], models: list[Model]) -> None:
-            hits = F.expr(f"avg(int(prediction = {LABEL}))")
-            numbered = {number: ("vector", model) for number, model in enumerate(models)}
-            predictions = predict_together(held_out, numbered)
-            accuracies = dict(predictions.groupBy("model").agg(hits).collect())
-            for number, point in enumerate(finished):
-                journal.record(point, {"n_terms": features.n_terms, METRIC: accuracies.get(number)})
-
-        fitted = in_parallel(spark, [partial(fit, point) for point in points], width)
-        if not journal.is_stored:
-            record(points, fitted)
+    fit_rows, held_out = folds
+    examples = gather(fit_rows)
+
+    def fit(point: dict) -> Model:
+        model = search.classifier_at(point).fit(examples)
+        if journal.is_stored:
+            record([point], [model])
+        return model
+
+    def record(finished: list[dict], models: list[Model]) -> None:
+        hits = F.expr(f"avg(int(prediction = {LABEL}))")
+        numbered = {number: ("vector", model) for number, model in enumerate(models)}
+        predictions = predict_together(held_out.withColumnRenamed("features", "vector"), numbered)
+        accuracies = dict(predictions.groupBy("model").agg(hits).collect())
+        for number, point in enumerate(finished):
+            journal.record(point, {"n_terms": n_terms, METRIC: accuracies.get(number)})
+
+    fitted = in_parallel(examples.sparkSession, [partial(fit, point) for point in points], width)
+    if not journal.is_stored:
+        record(points, fitted)
 
 
 def _rate_trees(search: Search, rows: DataFrame, by_cut_off: FeaturesByCutOff) -> DataFrame:

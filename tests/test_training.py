@@ -5,9 +5,11 @@ import re
 from functools import partial
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Params
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import functions as F
@@ -15,9 +17,15 @@ from pyspark.sql import functions as F
 from pledgecast.execution import in_parallel, materialize
 from pledgecast.functions.numbers import checksum
 from pledgecast.ml import inspection, store, tuning
-from pledgecast.ml.features import Featurizer
+from pledgecast.ml.features import FeatureModel, Featurizer
 from pledgecast.ml.logistic import logistic_regression
-from pledgecast.ml.models import fit_converged_logistic, fit_logistic, fit_tree, score
+from pledgecast.ml.models import (
+    fit_classifier,
+    fit_converged_logistic,
+    fit_logistic,
+    fit_tree,
+    score,
+)
 from pledgecast.ml.tree import SparseTreeClassifier
 from pledgecast.operators.splitting import TEST_SPLIT, VALIDATION_SPLIT, HashSplit
 from pledgecast.schema import KEY, LABEL
@@ -199,3 +207,30 @@ def test_the_tree_search_takes_one_python_worker_per_task(spark, campaigns):
         tuning.search_tree(campaigns, tuning.TreeGrid(max_depths=(1,), max_bins=(2, 20)))
     outlines = [re.split(r"== Initial Plan ==|\n\n", plan)[0] for plan in plans]
     assert max(outline.count("ArrowEvalPython") for outline in outlines) == 1
+
+
+def test_tuning_encodes_each_row_once_to_search_and_once_to_refit(spark, campaigns, monkeypatch):
+    vector, n_encoded = FeatureModel.vector, spark.sparkContext.accumulator(0)
+
+    def tally(vectors: pa.Array) -> pa.Array:
+        n_encoded.add(len(vectors))
+        return vectors
+
+    tallied = F.arrow_udf(tally, VectorUDT())
+    monkeypatch.setattr(FeatureModel, "vector", lambda *given: tallied(vector(*given)))
+    tuning.tune_logistic(campaigns, tuning.LogisticGrid((5, 150, 10_000), (0.01,)))
+    assert n_encoded.value == 2 * campaigns.count()
+
+
+@pytest.mark.parametrize(("vocabulary_size", "n_terms"), [(1, [1, 1]), (2, [2, 1])])
+def test_a_higher_cut_off_learns_from_its_own_terms_only(spark, vocabulary_size, n_terms):
+    kinds = [("loud " * 9, 1), ("wide", 1), ("wide", 1), ("wide", 1), *[("", 0)] * 6]
+    training = materialize(clean_table(spark, *[{"text": t, LABEL: won} for t, won in kinds * 20]))
+    fit, validation = VALIDATION_SPLIT.split(training)
+    features = Featurizer(vocabSize=vocabulary_size).fit_cut_offs(fit, [1, 25])
+    search = tuning.Search(tuning.LogisticGrid((1, 25), (0.01,)), logistic_regression())
+    results = search.rate(training, features).orderBy("grid_no")
+    alone = [fit_classifier(fit, own, logistic_regression(0.01)) for own in features.values()]
+    expected = [accuracy(model, validation) for model in alone]
+    assert values(results, "accuracy") == expected and expected[0] != expected[1]
+    assert values(results, "n_terms") == n_terms
