@@ -1,10 +1,13 @@
 """The finished points of a grid search, kept so that a stopped search can go on."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from pledgecast.execution import in_parallel
+from pledgecast.ml.features import FeatureModel
 from pledgecast.sources.commits import CommitFolder, fingerprint
 from pledgecast.sources.filesystem import FileSystem
 
@@ -18,9 +21,11 @@ class SearchJournal:
     """
 
     def __init__(self, spark: SparkSession, path: str | None, identity: Mapping):
+        self._spark = spark
         self._identity = dict(identity)
         self._results: dict[str, dict] = {}
         self._folder = CommitFolder(spark, path) if path else None
+        self._features = CommitFolder(spark, f"{path}/features") if path else None
         self._files = FileSystem(spark, path) if path else None
         for name, file in (self._folder.committed() if path else {}).items():
             entry = json.loads(self._files.read_text(file))
@@ -34,6 +39,26 @@ class SearchJournal:
         """Whether results outlast this object."""
         return self._folder is not None
 
+    def features(
+        self, min_dfs: Sequence[int], learn: Callable[[], Mapping[int, FeatureModel]]
+    ) -> Mapping[int, FeatureModel]:
+        """The features of each cut-off. Only the first run has to ``learn`` them."""
+        if not self._features:
+            return learn()
+        spark, name = self._spark, fingerprint(sorted(self._identity.items()), sorted(min_dfs))
+        if stored := self._features.committed().get(name):
+            load = FeatureModel.read().session(spark).load
+            loaded = in_parallel(spark, [partial(load, f"{stored}/{each}") for each in min_dfs])
+            return dict(zip(min_dfs, loaded, strict=True))
+        learned = learn()
+
+        def write(folder: str) -> None:
+            saves = {each: learned[each].write().session(spark).save for each in min_dfs}
+            in_parallel(spark, [partial(save, f"{folder}/{each}") for each, save in saves.items()])
+
+        self._features.commit(name, write)
+        return learned
+
     def result(self, point: Mapping) -> dict | None:
         """The result of a point, if this run or an earlier one finished it."""
         return self._results.get(_name(point))

@@ -191,9 +191,9 @@ def search_logistic(
 ) -> DataFrame:
     """The accuracy of every point of ``grid``; the first of equally good points wins.
 
-    With a ``journal_path`` each point is stored as it finishes, and a later call on the same rows
-    fits only those still missing. A ``budget`` ends this call after that many fits, for clusters
-    that are rented by the slot; the results then hold the points finished so far.
+    With a ``journal_path`` the features are stored, and each point as it finishes. A later call on
+    the same rows fits only the points still missing. A ``budget`` ends this call after that many
+    fits, for clusters that are rented by the slot; the results then hold the finished points.
     """
     search = Search(grid, logistic_regression(), folds)
     with staged(_with_folds(search, training)) as rows:
@@ -239,7 +239,8 @@ def _rate_regressions(
     identity = _describe_folds(search, rows)
     journal = SearchJournal(spark, journal_path, identity)
     if waiting := [point for point in points if journal.result(point) is None][:budget]:
-        features = features or _fit_fold_features(search, rows)
+        learn = partial(_fit_fold_features, search, rows)
+        features = features or journal.features(search.min_dfs, learn)
         _fit_regressions(search, rows, features, waiting, journal)
     results = [
         {"grid_no": grid_no, **point, **identity, **result}

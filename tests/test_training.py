@@ -234,3 +234,11 @@ def test_a_higher_cut_off_learns_from_its_own_terms_only(spark, vocabulary_size,
     expected = [accuracy(model, validation) for model in alone]
     assert values(results, "accuracy") == expected and expected[0] != expected[1]
     assert values(results, "n_terms") == n_terms
+
+
+def test_a_resumed_search_does_not_count_its_terms_again(campaigns, tmp_path, monkeypatch):
+    unbroken = tuning.search_logistic(campaigns, SMALL_GRID)
+    run = partial(tuning.search_logistic, campaigns, SMALL_GRID, journal_path=str(tmp_path))
+    run(budget=1)
+    monkeypatch.setattr(Featurizer, "fit_cut_offs", lambda *_: pytest.fail("counted again"))
+    assert rows(run().drop("run_no")) == rows(unbroken.drop("run_no"))
