top_terms_per_creator: move small creators' texts once

Symptom: The query shuffled over three times the bytes of its table, 218 MB for 0.07 GB.
Evidence: Small creators hardly repeat a term, so 6.4 million counts were shuffled by creator and term (119 MB), and 5.5 million of them again by creator (99 MB).
Fix: Measure the creators, shuffle the small ones' texts once, and count and rank them where they meet, in tasks that grow in number with the text. Large creators and small tables keep the two-step plan. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 528 s, shuffle 2.28 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.57 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 671 -> 285 MB; at 6 GB of input CPU 2566 -> 1838 s, shuffle 14.33 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 9.42 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 585 -> 507 s, shuffle 2.28 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.57 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 671 -> 285 MB.

@@ -1,13 +1,13 @@
 """Ways to run a DataFrame well: reuse it, cut its lineage, spread it, or broadcast it safely."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -18,7 +18,11 @@ Result = TypeVar("Result")
 
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 MIN_ROWS_PER_TASK = 25_000
+MIN_COLOCATED_BYTES = 16 * 1024 * 1024
+MAX_LARGE_GROUPS = 10_000
 _BYTES_PER_FIELD = 16
+# A task with whole groups aggregates and sorts at once, so it gets less than a task of a scan.
+_TASKS_PER_SPLIT = 8
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -101,6 +105,31 @@ def gather(stored: DataFrame) -> DataFrame:
     return stored.coalesce(max(1, math.ceil(stored.count() / MIN_ROWS_PER_TASK)))
 
 
+def colocate_small_groups(rows: DataFrame, by: Sequence[str], n_bytes: Column) -> list[DataFrame]:
+    """Divide ``rows`` into parts that share no group, with each small group whole in one task.
+
+    Groupings and windows on ``by`` then need no further shuffle for the small groups. A group whose
+    ``n_bytes`` would fill over a quarter of a task stays where it lies, in a second part. ``rows``
+    is read once to measure it and once for each part, so it should be cheap to read. It comes back
+    as it is if it is too small to repay that, or has more than ``MAX_LARGE_GROUPS`` large groups.
+    """
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if not by or estimated_bytes < MIN_COLOCATED_BYTES:
+        return [rows]
+    spark, group = rows.sparkSession, F.xxhash64(*by)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    with staged(rows.groupBy(group.alias("group")).agg(F.sum(n_bytes).alias("n_bytes"))) as sizes:
+        total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
+        n_splits = max(math.ceil(total / split_bytes), spark.sparkContext.defaultParallelism)
+        n_tasks = _TASKS_PER_SPLIT * n_splits
+        oversized = sizes.where(F.col("n_bytes") > total / n_tasks / 4)
+        large = [row.group for row in oversized.take(MAX_LARGE_GROUPS + 1)]
+    if len(large) > MAX_LARGE_GROUPS:
+        return [rows]
+    is_large = group.isin(large)
+    return [rows.where(~is_large).repartition(n_tasks, *by), rows.where(is_large)]
+
+
 def once_per_worker(
     spark: SparkSession, build: Callable[..., Result], *arguments
 ) -> Callable[[], Result]:

@@ -1,15 +1,17 @@
 """Terms, vocabularies and TF-IDF as plain tables.
 
 Every row of the input is one document, whether or not its key repeats. Whatever concerns a single
-document is worked out inside its row, so documents need no identifier and are never shuffled.
+document is worked out inside its row, so documents need no identifier. They are shuffled only to
+rank the terms of small groups, whose texts are smaller than their counts.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgecast.execution import broadcast_if_small, materialize
+from pledgecast.execution import broadcast_if_small, colocate_small_groups, materialize
 from pledgecast.functions.text import ENGLISH_TERMS, TermRule
 from pledgecast.operators.outcomes import success_rates
 from pledgecast.operators.ranking import most_frequent_first, number_rows, top_rows_per_group
@@ -144,9 +146,16 @@ def tfidf(
 def top_terms_per_group(
     documents: DataFrame, by: Sequence[str], k: int = 5, rule: TermRule = ENGLISH_TERMS
 ) -> DataFrame:
-    """The ``k`` most used terms of each group of documents."""
+    """The ``k`` most used terms of each group of documents.
+
+    A small group hardly repeats a term, so its texts move once and are counted and ranked where
+    they meet. A large group is counted where it lies, and only its counts move. ``documents`` is
+    read up to three times: ``materialize`` a costly one first.
+    """
     order = most_frequent_first("occurrences", "term")
-    return top_rows_per_group(term_statistics(documents, rule, by), by, order, k)
+    parts = colocate_small_groups(documents, by, F.octet_length(TEXT))
+    tops = [top_rows_per_group(term_statistics(part, rule, by), by, order, k) for part in parts]
+    return reduce(lambda left, right: left.unionByName(right), tops)
 
 
 def term_success_rates(clean: DataFrame, min_df: int, rule: TermRule = ENGLISH_TERMS) -> DataFrame:

@@ -1,15 +1,29 @@
 """Words, vocabularies, TF-IDF and category codes on tables small enough to work out by hand."""
 
 import math
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from pledgecast import execution
 from pledgecast.ml.features import Featurizer
 from pledgecast.ml.tagging import top_terms_per_document
 from pledgecast.operators import categories, coverage, terms, words
 from pledgecast.operators.splitting import TEST_SPLIT, HashSplit
 from tests import brute_force
-from tests.support import assert_same_rows, clean_table, column, rows, settings, values
+from tests.support import (
+    assert_same_rows,
+    clean_table,
+    column,
+    rows,
+    rows_moved,
+    settings,
+    table,
+    values,
+)
+
+CREATOR_TEXTS = "creator_id long, text string"
 
 
 def documents(spark, *texts):
@@ -91,6 +105,69 @@ def test_lift_is_null_when_nothing_succeeded(spark):
     assert rows(terms.term_success_rates(failures, min_df=1)) == [("x", 1, 0, 0.0, None)]
 
 
+@pytest.fixture
+def colocating(monkeypatch):
+    """Treat every table as large enough to bring its small groups together."""
+    monkeypatch.setattr(execution, "MIN_COLOCATED_BYTES", 0, raising=False)
+
+
+def top_five_by_hand(records: list[tuple]) -> list[tuple]:
+    used, holders = defaultdict(Counter), defaultdict(Counter)
+    for creator, text in records:
+        used[creator].update(brute_force.terms(text or ""))
+        holders[creator].update(set(brute_force.terms(text or "")))
+    return [
+        (creator, place, term, counts[term], holders[creator][term])
+        for creator, counts in used.items()
+        for place, term in enumerate(sorted(sorted(counts), key=counts.get, reverse=True)[:5], 1)
+    ]
+
+
+@pytest.mark.usefixtures("colocating")
+def test_small_creators_shuffle_their_rows_and_not_their_terms(spark):
+    records = [(n, " ".join(f"w{n + word}" for word in range(30))) for n in range(400)]
+    with rows_moved(spark) as moved:
+        top = rows(terms.top_terms_per_group(table(spark, CREATOR_TEXTS, records), ["creator_id"]))
+    assert_same_rows(top, top_five_by_hand(records))
+    assert moved["shuffled"] < 3 * len(records)
+
+
+@pytest.mark.usefixtures("colocating")
+@pytest.mark.parametrize(("agency", "max_large"), [(7, 5), (None, 5), (7, 0)])
+def test_top_terms_are_exact_for_large_small_and_odd_groups(spark, monkeypatch, agency, max_large):
+    monkeypatch.setattr(execution, "MAX_LARGE_GROUPS", max_large)
+    records = [(n % 150, f"Zine w{n % 7} w{n % 11} the w{n} dice zine") for n in range(300)]
+    records += [(agency, f"film w{n % 9} w{n % 4} film") for n in range(200)]
+    records += [(None, "opera"), (None, None), (-1, None), (-2, ""), (-3, "of the"), (7, None)] * 2
+    top = terms.top_terms_per_group(table(spark, CREATOR_TEXTS, records), ["creator_id"])
+    assert_same_rows(rows(top), top_five_by_hand(records))
+
+
+@pytest.mark.usefixtures("colocating")
+@pytest.mark.parametrize("records", [[], [(1, None), (None, None)]])
+def test_no_texts_give_no_top_terms(spark, records):
+    assert terms.top_terms_per_group(table(spark, CREATOR_TEXTS, records), ["creator_id"]).isEmpty()
+
+
+@pytest.mark.usefixtures("colocating")
+def test_a_heavy_group_stays_spread_and_more_bytes_get_more_tasks(spark):
+    def n_tasks(n_rows: int) -> int:
+        keyed = spark.range(n_rows).select(F.when(F.col("id") % 100 > 0, F.col("id")).alias("key"))
+        n_bytes = F.when(F.col("key").isNull(), 2_900).otherwise(100)
+        small, large = execution.colocate_small_groups(keyed, ["key"], n_bytes)
+        assert values(large, "key") == [None] * (n_rows // 100)
+        assert len(set(values(large, F.spark_partition_id()))) == keyed.rdd.getNumPartitions()
+        return small.rdd.getNumPartitions()
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16000"}):
+        assert (n_tasks(1_000), n_tasks(3_000)) == (64, 192)
+
+
+def test_a_small_table_is_not_measured_for_its_groups(spark):
+    few = spark.range(100)
+    assert execution.colocate_small_groups(few, ["id"], F.lit(8)) == [few]
+
+
 def test_unseen_and_null_codes_share_the_spare_index(spark):
     index = categories.index_categories(column(spark, "c string", ["US", "US", "GB", ""]), ["c"])
     live = column(spark, "c string", ["US", "", "GB", "us", None])
