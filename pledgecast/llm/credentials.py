Secret scan: run the detectors only on texts that can match

Symptom: The credential_spans query took 211 CPU s/GB, 193 of them in Python.
Evidence: Python tried the assignment, passcode, hex and opaque patterns at every character of every text. That was nearly all of the scan's time, although few texts hold any match.
Fix: Search each whole text once with Arrow's linear-time RE2 for any secret or strong part, and run the unchanged detectors and linking where one occurs. Redaction does the same. A scanner with custom secret or strong patterns still scans every text in Python.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 265 -> 169 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1366 -> 384 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 39 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 171 -> 131 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,8 @@ Strong detectors are reported wherever they match. Weak ones, such as a user nam
 random-looking word, would flood a report on their own, so they count only where an interval join
 finds a complementary part in the same scope: a paragraph, or a section of a settings file.
 No scope crosses a document, so the join runs where the text lies and nothing is shuffled.
+Python tries each pattern at every character, so one linear pass of RE2 for all of them first picks
+out the texts that can hold something to report.
 """
 
 import math
@@ -67,8 +69,10 @@ class Detector:
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_WORD_START = "(?<![a-z])"
 
-# The default detectors: three strong ones, then the weak ones.
+# The default detectors: three strong ones, then the weak ones. Without ``_WORD_START``, each
+# pattern must be one that RE2 reads too, and that matches there wherever it does in Python.
 DETECTORS = (
     Detector(
         "assign",
@@ -82,14 +86,14 @@ DETECTORS = (
     Detector(
         "passcode",
         SECRET,
-        rf"(?i)(?<![a-z])(pwd|pass|pin|key){_ASSIGNED}([^\s\"',;]{{4,}})",
+        rf"(?i){_WORD_START}(pwd|pass|pin|key){_ASSIGNED}([^\s\"',;]{{4,}})",
         weak=True,
     ),
     Detector("url_password", SECRET, r"://[^\s:/@]*:([^\s/@]+)@", weak=True),
     Detector(
         "account",
         IDENTIFIER,
-        r"(?i)(?<![a-z])(user(?:_?name)?|login|uid|(?:client|account|key)_?id)"
+        rf"(?i){_WORD_START}(user(?:_?name)?|login|uid|(?:client|account|key)_?id)"
         rf"{_ASSIGNED}([\w.@-]+)",
         weak=True,
     ),
@@ -97,7 +101,7 @@ DETECTORS = (
     Detector(
         "host",
         ENDPOINT,
-        rf"(?i)(?<![a-z])(host(?:name)?|server|endpoint){_ASSIGNED}([\w.-]+(?::\d+)?)",
+        rf"(?i){_WORD_START}(host(?:name)?|server|endpoint){_ASSIGNED}([\w.-]+(?::\d+)?)",
         weak=True,
     ),
 )
@@ -131,6 +135,17 @@ class Scanner:
     detectors: tuple[Detector, ...] = DETECTORS
     reach: int | None = None
 
+    def cue(self) -> str | None:
+        """An RE2 pattern that occurs in every text with something to report.
+
+        Such a text has a secret or a strong part. None if a custom pattern looks for those, as RE2
+        may read it differently.
+        """
+        patterns = [d.pattern for d in self.detectors if d.role == SECRET or not d.weak]
+        if not set(patterns) <= {detector.pattern for detector in DETECTORS}:
+            return None
+        return "|".join(f"(?:{pattern.replace(_WORD_START, '')})" for pattern in patterns)
+
     def scan(self, content: str) -> list[Part]:
         """The parts to report, by start and then in the order of the detectors."""
         secrets = self._find(content, [d for d in self.detectors if d.role == SECRET])
@@ -184,7 +199,8 @@ def find_credentials(documents: DataFrame, scanner: Scanner = Scanner()) -> Data
     one, so repeated rows and null ids pass through and an empty table gives no rows. Other
     columns are ignored.
     """
-    return documents.select(doc_id(), per_text(scanner.scan, _PARTS)(text()).alias("parts"))
+    scan = per_text(scanner.scan, _PARTS, scanner.cue(), otherwise=[])
+    return documents.select(doc_id(), scan(text()).alias("parts"))
 
 
 def redact_credentials(
@@ -198,7 +214,7 @@ def redact_credentials(
     Where a text changes, ``length_column`` is set to its new length if the table has that column.
     A row with nothing to report stays as it is, null text included.
     """
-    redact = per_text(lambda content: scanner.redact(content, marker), "string")
+    redact = per_text(lambda content: scanner.redact(content, marker), "string", scanner.cue())
     redacted = F.col("redacted")
     changed = F.col("row").withField("text", redacted)
     if length_column in documents.columns:

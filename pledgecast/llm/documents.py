@@ -39,8 +39,14 @@ def text_hash() -> Column:
     return F.xxhash64(text_bytes()).alias("text_hash")
 
 
-def per_text(function: Callable, returns: str) -> Callable[[Column], Column]:
-    """Lift a function of one non-null text to columns, a megabyte of an Arrow batch at a time."""
+def per_text(
+    function: Callable, returns: str, cue: str | None = None, otherwise: object = None
+) -> Callable[[Column], Column]:
+    """Lift a function of one non-null text to columns, a megabyte of an Arrow batch at a time.
+
+    With a ``cue``, an RE2 pattern, Arrow first searches the whole batch for it. A text without a
+    match gives ``otherwise`` and never reaches the function.
+    """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -48,8 +54,13 @@ def per_text(function: Callable, returns: str) -> Callable[[Column], Column]:
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             release_memory()
+            hits = pc.match_substring_regex(texts, cue).to_pylist() if cue else [True] * len(texts)
             for rows in slices_of_weight(pc.binary_length(texts).to_numpy(), _SLICE_BYTES):
-                yield pa.array([function(value) for value in texts[rows].to_pylist()], arrow_type)
+                cells = zip(texts[rows], hits[rows])
+                yield pa.array(
+                    [function(cell.as_py()) if hit else otherwise for cell, hit in cells],
+                    arrow_type,
+                )
 
     return on_texts
 

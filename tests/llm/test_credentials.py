@@ -3,13 +3,21 @@
 import hashlib
 import re
 
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pledgecast.llm import queries
-from pledgecast.llm.credentials import Scanner, find_credentials, redact_credentials
+from pledgecast.llm.credentials import (
+    DETECTORS,
+    SECRET,
+    Detector,
+    Scanner,
+    find_credentials,
+    redact_credentials,
+)
 from tests.llm.support import ODD_ROWS, documents, stored_rows
 from tests.support import assert_same_rows, plan_of, rows
 
@@ -136,5 +144,51 @@ def test_odd_rows_pass_through_and_long_texts_are_scanned_to_their_end(spark):
     )
 
 
+def test_texts_that_can_hold_no_credential_never_reach_the_detectors(spark):
+    class Refusing(Scanner):
+        def scan(self, content):
+            raise ValueError("a harmless text was scanned")
+
+    records = [*ODD_ROWS, (8, "Key facts: user = ada has a password, see https://example.test")]
+    given = documents(spark, records)
+    found = find_credentials(given, Refusing())
+    assert_same_rows(found.collect(), [(doc_id, []) for doc_id, _ in records])
+    assert_same_rows(rows(redact_credentials(given, Refusing()), "doc_id", "text"), records)
+
+
+@settings(max_examples=500, database=None, deadline=None)
+@given(
+    st.tuples(
+        st.text(max_size=2),
+        st.sampled_from(["PassWd", "API_key", "ſecret", "Pin", "\u212aey", "pwd", "://é", "AKIA"]),
+        st.sampled_from(["", "=", ":", '" : "', "'='", "\t="]),
+        st.sampled_from(["", "\v", "é森🚀\0", "\x85\xa0\u2028\x1c", "0a" * 12, ACCESS_ID, OPAQUE]),
+        st.text("aZ9-@ \n\ufffd", max_size=8),
+    ).map("".join)
+)
+def test_the_cue_misses_no_secret_and_no_strong_part(text):
+    for detector in DETECTORS:
+        if (detector.role == SECRET or not detector.weak) and any(detector.find(text)):
+            for scanner in (Scanner(), Scanner((detector,))):
+                assert pc.match_substring_regex(text, scanner.cue()).as_py()
+
+
+def test_picking_out_texts_changes_no_result(spark):
+    texts = [None, "", "USER=ada\nPIN=é森🚀é", "db://:hunter2@x host=x", ACCESS_ID, "0a" * 12] * 2
+    # Deliberately corrupted, made-up text: bytes that are not UTF-8 stand for a password.
+    stored = F.coalesce("text", F.lit(b"user=ada pwd=\xff\xff\xff\xff").cast("string"))
+    given = documents(spark, enumerate(texts)).withColumn("text", stored).coalesce(1)
+    read = ["user=ada pwd=" + "\ufffd" * 4 if text is None else text for text in texts]
+    found = [list(map(tuple, parts)) for _, parts in rows(find_credentials(given))]
+    assert found == [Scanner().scan(text) for text in read] and sum(map(bool, found)) == 10
+
+
+@pytest.mark.parametrize("pattern", [r"(?<=id )(\d)\1{5}", r"7{,6}7"])
+def test_a_custom_pattern_keeps_its_python_meaning(spark, pattern):
+    scanner = Scanner((*DETECTORS, Detector("custom", SECRET, pattern)))
+    redacted = redact_credentials(documents(spark, [(1, "id 777777")]), scanner, "#")
+    assert rows(redacted, "text") == [("id #",)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_credentials(documents(spark, [])).collect() == []
