Exact dedup: leave chunks that occur once out of the shuffle

Symptom: The exact_copies query shuffled 690 MB for 0.51 GB of documents.
Evidence: 579 MB were the bytes of all chunks, moved to prove that no two share an identifier. Most identifiers occur only once and cannot collide.
Fix: Count identifiers in the stored recipes first, and compare the bytes of every chunk whose identifier may repeat, as told by Spark's Bloom filter. The filter has no false negatives and stays within Spark's 8 MB limit; beyond about 16 million repeated identifiers it is skipped and all chunks move as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 331 -> 293 s, shuffle 0.82 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.27 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 138 -> 103 MB; at 6 GB of input CPU 1208 -> 992 s, shuffle 8.62 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 18.52 -> 12.70 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 243 -> 126 MB; with hot keys, at 0.6 GB of input CPU 214 -> 236 s, shuffle 0.24 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.39 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -1,9 +1,9 @@
 """Exact deduplication by content-defined chunk recipes.
 
-Texts are cut where their content says so, and each chunk is named by a short digest. The distinct
-chunks cross the network once, to prove that no name stands for two byte strings. From then on a
-document is its recipe, the ordered list of its chunks' names, which is under a hundredth of its
-size: grouping and joining move recipes, never texts.
+Texts are cut where their content says so, and each chunk is named by a short digest. Chunks whose
+name occurs more than once cross the network, to prove that no name stands for two byte strings.
+For all else a document is its recipe, the ordered list of its chunks' names, which is under a
+hundredth of its size: grouping and joining move recipes, never texts.
 """
 
 import hashlib
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pledgecast.execution import materialize
 from pledgecast.llm.arrays import window_hashes
+from pledgecast.llm.bloom import might_be_among
 from pledgecast.llm.documents import doc_id, keep_only, per_text, text_bytes, text_hash
 from pledgecast.llm.skew import look_up
 
@@ -70,10 +71,21 @@ def chunk_store(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame
     return chunks.where(F.col("chunk_id").isNotNull()).distinct()
 
 
-def verified_chunker(documents: DataFrame, chunker: Chunker = Chunker()) -> Chunker:
-    """``chunker``, with identifiers lengthened until no two different chunks share one."""
+def verified_chunker(
+    documents: DataFrame, chunker: Chunker = Chunker(), stored_recipes: DataFrame | None = None
+) -> Chunker:
+    """``chunker``, with identifiers lengthened until no two different chunks share one.
+
+    An identifier that occurs once names one chunk, so only the bytes of the others need to meet.
+    ``stored_recipes``, the ``recipes`` of the same documents and chunker, saves a pass.
+    """
+    listed = recipes(documents, chunker) if stored_recipes is None else stored_recipes
+    uses = listed.select(F.explode("recipe").alias("chunk_id")).groupBy("chunk_id").count()
+    repeated = materialize(uses.where(F.col("count") > 1).select("chunk_id"))
+    # A lengthened identifier begins with the short one, so one filter serves every length.
+    may_repeat = might_be_among(F.substring("chunk_id", 1, chunker.id_bytes), repeated)
     while True:
-        meanings = chunk_store(documents, chunker).groupBy("chunk_id").count()
+        meanings = chunk_store(documents, chunker).where(may_repeat).groupBy("chunk_id").count()
         if meanings.where(F.col("count") > 1).isEmpty():
             return chunker
         if chunker.id_bytes >= _DIGEST_BYTES:
@@ -98,7 +110,10 @@ def exact_duplicates(documents: DataFrame, chunker: Chunker = Chunker()) -> Data
     whole. Repeated rows each count and get the same verdict. A row without an id stays only if
     none of its group has one. An empty table gives no rows, and other columns are ignored.
     """
-    stored = materialize(recipes(documents, verified_chunker(documents, chunker)))
+    stored = materialize(recipes(documents, chunker))
+    verified = verified_chunker(documents, chunker, stored)
+    if verified != chunker:
+        stored = materialize(recipes(documents, verified))
     groups = (
         stored.groupBy("recipe")
         .agg(F.max("doc_id").alias("largest_id"), F.count("*").alias("n_rows"))

@@ -1,4 +1,4 @@
-"""Salted joins, numbering, sampling and connected components."""
+"""Salted joins, Bloom filters, numbering, sampling and connected components."""
 
 import random
 from itertools import pairwise
@@ -7,10 +7,11 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pledgecast.llm.arrays import whole_groups
+from pledgecast.llm.bloom import MAX_BITS_SETTING, might_be_among
 from pledgecast.llm.components import connected_components
 from pledgecast.llm.skew import bounded_sample, look_up, number_within
 from tests.llm.support import smallest_reachable
-from tests.support import rows, settings, table
+from tests.support import rows, settings, table, values
 
 
 def test_a_hot_key_is_looked_up_in_many_tasks(spark):
@@ -28,6 +29,19 @@ def test_a_hot_key_is_looked_up_in_many_tasks(spark):
     assert found.task.value_counts().max() < 600
 
 
+def test_a_bloom_filter_passes_every_key_and_gives_way_when_it_would_overflow(spark):
+    numbers, keys = spark.range(10_000), spark.range(0, 10_000, 10)
+
+    def passed(keys) -> set[int]:
+        return set(values(numbers.where(might_be_among(F.col("id"), keys)), "id"))
+
+    found = passed(keys)
+    assert found >= set(range(0, 10_000, 10)) and len(found) < 1_100
+    assert passed(keys.limit(0)) == set()
+    with settings(spark, {MAX_BITS_SETTING: "1024"}):
+        assert len(passed(keys)) == 10_000
+
+
 def test_rows_are_numbered_without_gaps_on_any_layout(spark):
     keyed = spark.range(300).withColumn("key", F.least("id", F.lit(2)))
     numbered = rows(number_within(keyed, "key", ["id"], "n"))

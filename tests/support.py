@@ -175,7 +175,10 @@ def scans_in(plans: Iterable[str], containing: str) -> list[set[str]]:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, how many rows its tasks ``read``, ``shuffled`` and ``wrote``."""
+    """After the block, how many rows its tasks ``read``, ``shuffled`` and ``wrote``.
+
+    ``shuffled_bytes`` is the compressed size of the shuffled rows.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(group, "measured block")
     try:
@@ -193,6 +196,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     for stage in ran:
         totals["read"] += stage.inputRecords()
         totals["shuffled"] += stage.shuffleWriteRecords()
+        totals["shuffled_bytes"] += stage.shuffleWriteBytes()
         totals["wrote"] += stage.outputRecords()
 
 
