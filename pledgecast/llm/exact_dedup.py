Exact dedup: carry each text's digest instead of joining it back

Symptom: The exact_copies query still shuffled 188 MB for 0.51 GB and read the texts three times.
Fix: Compute the digest in the pass that makes the recipes and keep it with its row. exact_duplicates takes such small columns as its new carry argument.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 331 -> 293 s, shuffle 0.82 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.27 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 138 -> 103 MB; at 6 GB of input CPU 1208 -> 992 s, shuffle 8.62 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 18.52 -> 12.70 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 243 -> 126 MB; with hot keys, at 0.6 GB of input CPU 214 -> 236 s, shuffle 0.24 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.39 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 120 -> 120 MB.

@@ -7,11 +7,11 @@ hundredth of its size: grouping and joining move recipes, never texts.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgecast.execution import materialize
@@ -93,27 +93,35 @@ def verified_chunker(
         chunker = replace(chunker, id_bytes=2 * chunker.id_bytes)
 
 
-def recipes(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """Every row's ``doc_id``, ``text_hash`` and ``recipe``, its chunk identifiers in order."""
+def recipes(
+    documents: DataFrame, chunker: Chunker = Chunker(), carry: Sequence[Column] = ()
+) -> DataFrame:
+    """Every row's ``doc_id``, ``text_hash`` and ``recipe``, its chunk identifiers in order.
+
+    The columns of ``carry`` follow.
+    """
     recipe = per_text(
         lambda content: [chunker.identify(chunk) for chunk in chunker.chunks(content)],
         "array<binary>",
     )
-    return documents.select(doc_id(), text_hash(), recipe(text_bytes()).alias("recipe"))
+    return documents.select(doc_id(), text_hash(), recipe(text_bytes()).alias("recipe"), *carry)
 
 
-def exact_duplicates(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
+def exact_duplicates(
+    documents: DataFrame, chunker: Chunker = Chunker(), carry: Sequence[Column] = ()
+) -> DataFrame:
     """Group documents whose texts are equal byte for byte; the largest id of a group stays.
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``n_chunks``
     and ``text_hash``. Null and empty texts form one group, and texts of any length are compared
     whole. Repeated rows each count and get the same verdict. A row without an id stays only if
     none of its group has one. An empty table gives no rows, and other columns are ignored.
+    The columns of ``carry``, which should be small and have new names, come back with the verdicts.
     """
-    stored = materialize(recipes(documents, chunker))
+    stored = materialize(recipes(documents, chunker, carry))
     verified = verified_chunker(documents, chunker, stored)
     if verified != chunker:
-        stored = materialize(recipes(documents, verified))
+        stored = materialize(recipes(documents, verified, carry))
     groups = (
         stored.groupBy("recipe")
         .agg(F.max("doc_id").alias("largest_id"), F.count("*").alias("n_rows"))
@@ -126,7 +134,7 @@ def exact_duplicates(documents: DataFrame, chunker: Chunker = Chunker()) -> Data
         F.coalesce("n_rows", F.lit(1)).alias("group_size"),
         keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
         F.size("recipe").alias("n_chunks"),
-        "text_hash",
+        *stored.drop("doc_id", "recipe").columns,
     )
 
 

@@ -8,7 +8,7 @@ from pledgecast.llm import bpe
 from pledgecast.llm.chat import format_conversations, read_back
 from pledgecast.llm.chat_audit import digest_conversations
 from pledgecast.llm.credentials import find_credentials
-from pledgecast.llm.documents import doc_id, text_bytes, text_hash
+from pledgecast.llm.documents import text_bytes
 from pledgecast.llm.embedding_dedup import similar_vectors
 from pledgecast.llm.exact_dedup import exact_duplicates
 from pledgecast.llm.packing import assemble_sequences, cut_pieces, place_pieces
@@ -44,14 +44,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many have the very same text and which of them stays."""
     documents = read_documents(spark, data_dir)
-    digests = documents.select(
-        F.struct(doc_id(), text_hash()).alias("row"), _sha256(text_bytes()).alias("text_sha256")
-    )
-    return (
-        exact_duplicates(documents)
-        .withColumn("row", F.struct("doc_id", "text_hash"))
-        .join(digests.distinct(), "row")
-        .select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    # The digest is shuffled with its row, and as bytes it is half the size.
+    digest = F.unhex(_sha256(text_bytes())).alias("digest")
+    return exact_duplicates(documents, carry=[digest]).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
 
 
